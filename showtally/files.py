@@ -4,6 +4,7 @@ import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class Entry(NamedTuple):
@@ -58,3 +59,8 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")

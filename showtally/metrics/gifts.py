@@ -1,6 +1,6 @@
 """Gift metrics. A presenter sends a gift, and the recipient is the host who gets it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions.money import MONEY, price_in
@@ -9,6 +9,11 @@ from showtally.settings import VCY, VFC
 from showtally.sources.inputs import Sources
 
 
+def gift_values() -> dict[str, Column]:
+    """What a gift adds to the total of each currency."""
+    return {"vcy_received": price_in(VCY), "vfc_received": price_in(VFC)}
+
+
 def gift_metrics(gifts: DataFrame) -> DataFrame:
     """Each day's recipients and presenters over all currencies, and its value in the main two.
 
@@ -17,8 +22,7 @@ def gift_metrics(gifts: DataFrame) -> DataFrame:
     return by_day(gifts, "send_time").agg(
         F.count_distinct("compere_id").alias("recipient"),
         F.count_distinct("uuid").alias("presenter"),
-        F.sum(price_in(VCY)).cast(MONEY).alias("vcy_received"),
-        F.sum(price_in(VFC)).cast(MONEY).alias("vfc_received"),
+        *(F.sum(value).cast(MONEY).alias(name) for name, value in gift_values().items()),
     )
 
 

@@ -1,6 +1,6 @@
 """Host, show and game metrics. A host, or compere, is counted by the room ``rid``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.operators.containment import with_has_game
@@ -21,6 +21,20 @@ HOST_METRICS = (
 )
 
 
+def show_type_tests() -> dict[str, Column]:
+    """For each count of shows, whether a row belongs to it."""
+    return {"normal_show": F.col("type") == NORMAL_SHOW, "paid_show": F.col("type") == PAID_SHOW}
+
+
+def game_kind_tests() -> dict[str, Column]:
+    """For each count of games, whether a row belongs to it."""
+    return {"cheating_dice": F.col("game_id") == CHEATING_DICE, "qna": F.col("game_id") == QNA}
+
+
+def _counts(tests: dict[str, Column]) -> list[Column]:
+    return [F.count_if(test).alias(name) for name, test in tests.items()]
+
+
 def first_shows(shows: DataFrame) -> DataFrame:
     """Each room's ``first_start``. The shows without a room form one more row."""
     return having(shows, "start_time").groupBy("rid").agg(F.min("start_time").alias("first_start"))
@@ -40,9 +54,7 @@ def host_arrivals(rooms: DataFrame) -> DataFrame:
 def show_counts(shows: DataFrame) -> DataFrame:
     """The rooms that start a show, and the normal and paid shows, of each day."""
     return by_day(shows, "start_time").agg(
-        F.count_distinct("rid").alias("active_compere"),
-        F.count_if(F.col("type") == NORMAL_SHOW).alias("normal_show"),
-        F.count_if(F.col("type") == PAID_SHOW).alias("paid_show"),
+        F.count_distinct("rid").alias("active_compere"), *_counts(show_type_tests())
     )
 
 
@@ -63,10 +75,7 @@ def interactive_counts(shows: DataFrame, games: DataFrame) -> DataFrame:
 
 def game_kinds(games: DataFrame) -> DataFrame:
     """Each day's games of cheating dice and Q&A, whether inside a show or not."""
-    return by_day(games, "game_start").agg(
-        F.count_if(F.col("game_id") == CHEATING_DICE).alias("cheating_dice"),
-        F.count_if(F.col("game_id") == QNA).alias("qna"),
-    )
+    return by_day(games, "game_start").agg(*_counts(game_kind_tests()))
 
 
 def host_history(shows: DataFrame) -> DataFrame:

@@ -4,9 +4,16 @@ Adaptive execution splits a skewed join only when both sides come straight from
 when one side was just aggregated on the join key, which is the usual shape of a lookup.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showtally.workspace import cached
+
 HOT_KEY_ROWS_OPTION = "spark.showtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 500_000
 # Any key beyond these holds less than a thousandth of the rows.
@@ -25,19 +32,27 @@ class Salted:
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(_DEFAULT_HOT_KEY_ROWS)))
         sizes = rows.groupBy(key).count().where(F.col("count") > limit)
         hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-        self.rows = rows
         self.key = key
         self.hot_keys = list(hot)
-        self.salts = min(_MAX_SALTS, 1 + max(hot.values(), default=0) // limit)
+        self._rows, self._on = rows, [key]
+        if hot:
+            salts = min(_MAX_SALTS, 1 + max(hot.values()) // limit)
+            is_hot = F.col(key).isin([value for value in hot if value is not None])
+            salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*rows.columns), F.lit(salts)))
+            self._rows, self._on = rows.withColumn("_salt", salt.otherwise(0)), [key, "_salt"]
+            self._all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join to ``other``, whose rows for hot keys are copied to each salt."""
-        if not self.hot_keys:
-            return self.rows.join(other, self.key, how)
-        key = F.col(self.key)
-        is_hot = key.isin([value for value in self.hot_keys if value is not None])
-        own_salt = F.pmod(F.hash(*self.rows.columns), F.lit(self.salts))
-        all_salts = F.sequence(F.lit(0), F.when(is_hot, self.salts - 1).otherwise(0))
-        spread = self.rows.withColumn("_salt", F.when(is_hot | key.isNull(), own_salt).otherwise(0))
-        copied = other.withColumn("_salt", F.explode(all_salts))
-        return spread.join(copied, [self.key, "_salt"], how).drop("_salt")
+        if self.hot_keys:
+            other = other.withColumn("_salt", F.explode(self._all_salts))
+        return self._rows.join(other, self._on, how).drop("_salt")
+
+    @contextmanager
+    def pinned(self) -> Iterator[Self]:
+        """The same rows, shuffled and sorted once, so that a loop's joins move only the others."""
+        arranged = self._rows.repartition(*self._on).sortWithinPartitions(*self._on)
+        with cached(arranged):
+            pinned = copy(self)
+            pinned._rows = arranged
+            yield pinned

@@ -29,6 +29,12 @@ def calendar(spark: SparkSession, days: Collection[date]) -> DataFrame:
     return spark.sql(f"SELECT explode(CAST(array({literals}) AS array<date>)) AS day")
 
 
+def days_in(rows: DataFrame, time: str = "day") -> list[date]:
+    """The days that occur in a column, in order."""
+    days = having(rows, time).select(F.to_date(time)).distinct()
+    return sorted(day for (day,) in days.collect())
+
+
 def on_days(rows: DataFrame, time: str, days: Collection[date]) -> DataFrame:
     """The rows whose time falls on one of the days.
 

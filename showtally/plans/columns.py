@@ -35,16 +35,17 @@ HISTORY_METRICS = (
 MONEY_METRICS = ("vcy_received", "vfc_received", "recharged_amount")
 
 
-def _typed(metrics: Iterable[str]) -> str:
+def typed_metrics(metrics: Iterable[str]) -> str:
+    """The metrics as part of a schema."""
     return ", ".join(f"{name} {MONEY if name in MONEY_METRICS else 'bigint'}" for name in metrics)
 
 
 _STORED_KEY = "id bigint, update_time timestamp_ntz, processing_date date"
 
-REPORT_SCHEMA = f"id bigint, processing_date date, {_typed(DAILY_METRICS)}"
-STORED_REPORT_SCHEMA = f"{_STORED_KEY}, {_typed(DAILY_METRICS)}"
-HISTORY_SCHEMA = f"processing_date date, {_typed(HISTORY_METRICS)}"
-STORED_HISTORY_SCHEMA = f"{_STORED_KEY}, {_typed(HISTORY_METRICS)}"
+REPORT_SCHEMA = f"id bigint, processing_date date, {typed_metrics(DAILY_METRICS)}"
+STORED_REPORT_SCHEMA = f"{_STORED_KEY}, {typed_metrics(DAILY_METRICS)}"
+HISTORY_SCHEMA = f"processing_date date, {typed_metrics(HISTORY_METRICS)}"
+STORED_HISTORY_SCHEMA = f"{_STORED_KEY}, {typed_metrics(HISTORY_METRICS)}"
 SNAPSHOT_SCHEMA = (
-    f"run_id bigint, run_time timestamp_ntz, processing_date date, {_typed(DAILY_METRICS)}"
+    f"run_id bigint, run_time timestamp_ntz, processing_date date, {typed_metrics(DAILY_METRICS)}"
 )

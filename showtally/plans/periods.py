@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.money import MONEY, price_in
+from showtally.functions.money import MONEY
 from showtally.functions.times import month_start, week_start
+from showtally.metrics.gifts import gift_values
 from showtally.operators.frames import conform, having
 from showtally.operators.series import align
-from showtally.settings import VCY, VFC
 from showtally.sources.inputs import Sources
 
 PERIOD_SCHEMA = (
@@ -44,11 +44,10 @@ def _per_period(rows: DataFrame, time: str, member: str, count: str, **sums: Col
 
 def period_report(sources: Sources) -> DataFrame:
     """One row per week and month with any activity, and one that starts on the first such day."""
-    currencies = {"vcy_received": price_in(VCY), "vfc_received": price_in(VFC)}
     amount = {"recharged_amount": F.col("money")}
     periods = align(
         _per_period(sources.shows, "start_time", "rid", "active_hosts", shows=F.lit(1)),
-        _per_period(sources.gifts, "send_time", "uuid", "senders", **currencies),
+        _per_period(sources.gifts, "send_time", "uuid", "senders", **gift_values()),
         _per_period(sources.payments, "complete_time", "uuid", "payers", **amount),
         _per_period(sources.launches, "ts", "identity", "active_users"),
         keys=("grain", "period"),

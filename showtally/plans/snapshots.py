@@ -1,35 +1,39 @@
 """The daily report as each scheduled run saw it, for all runs in one pass.
 
-Every metric is restated as increments: a row adds to its ``day`` from the instant ``at`` which it
-became known, and a distinct member adds 1 when it is first seen. A run's reading is the sum of the
-increments up to its clock, so the sources are read once and not once per run.
+Every metric is restated as increments, and a distinct member adds 1 when it is first seen. A run's
+reading is the sum of the increments up to its clock, so the sources are not read once per run.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.functions.money import price_in
 from showtally.functions.times import HOUR, hour_start, span
 from showtally.metrics.accounts import counted_devices
-from showtally.metrics.auth import is_counted_launch, is_counted_login
 from showtally.metrics.hosts import first_shows, show_starts
 from showtally.operators.containment import first_games
 from showtally.operators.frames import conform, having, stack
 from showtally.operators.salting import Salted
-from showtally.operators.series import by_day
 from showtally.plans.columns import DAILY_METRICS, SNAPSHOT_SCHEMA
+from showtally.plans.increments import (
+    MEMBER_KEY,
+    adding,
+    member_increments,
+    member_sightings,
+    summed_increments,
+)
 from showtally.plans.schedule import daily_runs
-from showtally.settings import CHEATING_DICE, LAUNCH, LOGIN, NORMAL_SHOW, PAID_SHOW, QNA, VCY, VFC
 from showtally.sources.inputs import Sources
 
 
 def metric_snapshots(sources: Sources) -> DataFrame:
     """One row per valid daily run: its day's 18 metrics over the data as of its ``run_time``."""
     runs = daily_runs(sources.runs)
+    first_sightings = member_sightings(sources).groupBy(*MEMBER_KEY).agg(F.min("at").alias("at"))
     increments = stack(
-        *_show_increments(sources.shows, sources.games),
-        *_money_increments(sources.gifts, sources.payments),
-        *_user_increments(sources),
+        summed_increments(sources),
+        member_increments(first_sightings),
+        _host_increments(sources.shows, sources.games),
+        _account_increments(sources.accounts, sources.devices),
     )
     readings = runs.withColumns({"day": F.col("processing_date"), "at": F.col("run_time")})
     # There are only a few rows per hour and run from here on.
@@ -41,24 +45,9 @@ def metric_snapshots(sources: Sources) -> DataFrame:
     return conform(having(totals, "run_id"), SNAPSHOT_SCHEMA).fillna(0)
 
 
-def _adding(rows: DataFrame, time: str, **amounts: Column) -> DataFrame:
-    named = (amount.alias(name) for name, amount in amounts.items())
-    return having(rows, time).select(F.to_date(time).alias("day"), F.col(time).alias("at"), *named)
-
-
-def _one_if(condition: Column) -> Column:
-    return condition.cast("int")
-
-
-def _first_of_day(rows: DataFrame, time: str, *member: str) -> DataFrame:
-    return by_day(having(rows, *member), time, *member).agg(F.min(time).alias("at"))
-
-
-def _new_members(rows: DataFrame, time: str, member: str, metric: str) -> DataFrame:
-    return _first_of_day(rows, time, member).select("day", "at", F.lit(1).alias(metric))
-
-
-def _show_increments(shows: DataFrame, games: DataFrame) -> list[DataFrame]:
+def _host_increments(shows: DataFrame, games: DataFrame) -> DataFrame:
+    has_room = F.col("rid").isNotNull().cast("int")
+    rooms = adding(first_shows(shows), "first_start", new_compere=F.lit(1), total_compere=has_room)
     # A show is known to be interactive once it has closed and a game inside it has started.
     interactive = (
         first_games(shows, games)
@@ -67,58 +56,19 @@ def _show_increments(shows: DataFrame, games: DataFrame) -> list[DataFrame]:
         .join(show_starts(shows), ["rid", "start_time"])
         .select(F.to_date("start_time").alias("day"), "at", "show_rows")
     )
-    return [
-        _adding(
-            first_shows(shows),
-            "first_start",
-            new_compere=F.lit(1),
-            total_compere=_one_if(F.col("rid").isNotNull()),
-        ),
-        _new_members(shows, "start_time", "rid", "active_compere"),
-        _adding(
-            shows,
-            "start_time",
-            normal_show=_one_if(F.col("type") == NORMAL_SHOW),
-            paid_show=_one_if(F.col("type") == PAID_SHOW),
-        ),
-        interactive.withColumnRenamed("show_rows", "interactive_show"),
-        _adding(
-            games,
-            "game_start",
-            cheating_dice=_one_if(F.col("game_id") == CHEATING_DICE),
-            qna=_one_if(F.col("game_id") == QNA),
-        ),
-    ]
-
+    return stack(rooms, interactive.withColumnRenamed("show_rows", "interactive_show"))
 
-def _money_increments(gifts: DataFrame, payments: DataFrame) -> list[DataFrame]:
-    return [
-        _new_members(gifts, "send_time", "compere_id", "recipient"),
-        _new_members(gifts, "send_time", "uuid", "presenter"),
-        _adding(gifts, "send_time", vcy_received=price_in(VCY), vfc_received=price_in(VFC)),
-        _new_members(payments, "complete_time", "uuid", "user_recharged"),
-        _adding(payments, "complete_time", recharged_amount=F.col("money")),
-    ]
 
-
-def _user_increments(sources: Sources) -> list[DataFrame]:
-    accounts = sources.accounts
-    identities = _first_of_day(sources.auth_events(LOGIN, LAUNCH), "ts", "action", "identity")
+def _account_increments(accounts: DataFrame, devices: DataFrame) -> DataFrame:
     # An account without a creation time keeps a null instant, which sorts before every run.
     created = accounts.groupBy(
         F.col("active_device").alias("did"), F.col("created_time").alias("at")
     ).count()
-    users = Salted(created, "did").join(counted_devices(sources.devices))
-    return [
-        _adding(accounts, "created_time", user_registered=F.lit(1)),
-        _adding(
-            identities,
-            "at",
-            user_logined=_one_if(is_counted_login()),
-            dau=_one_if(is_counted_launch()),
-        ),
+    users = Salted(created, "did").join(counted_devices(devices))
+    return stack(
+        adding(accounts, "created_time", user_registered=F.lit(1)),
         users.select("at", (F.col("count") * F.col("device_rows")).alias("total_user")),
-    ]
+    )
 
 
 def _summed_between_runs(increments: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """One handle on all inputs, wherever they are stored."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showtally.files import file_stream
 from showtally.functions.columns import evaluated_once
 from showtally.functions.devices import device_attributes
 from showtally.functions.times import from_epoch
@@ -75,6 +76,14 @@ class Sources:
         """The same sources with other log lines."""
         return self.with_tables({schemas.ACCESS_LOG: lines})
 
+    def with_streams(self, inbox: str, tables: Iterable[Table]) -> Self:
+        """The same sources with some tables streamed from Parquet files put into ``inbox/NAME``."""
+
+        def stream(table: Table) -> DataFrame:
+            return file_stream(self.spark).schema(table.schema).parquet(f"{inbox}/{table.name}")
+
+        return self.with_tables({table: stream(table) for table in tables})
+
     @property
     def shows(self) -> DataFrame:
         """One row per show."""

@@ -94,9 +94,8 @@ class LogFolder:
     def stream(self) -> DataFrame:
         """The lines of files as they appear. A file is read once, so it must be finished."""
         names = f"{files.literal_path(self.base_name)}*"
-        reader = self.spark.readStream.option("pathGlobFilter", names)
-        # By default Spark skips a file that is a week older than the newest one it has seen.
-        return _named_lines(reader.option("maxFileAge", "36500d").text(self.path))
+        reader = files.file_stream(self.spark).option("pathGlobFilter", names)
+        return _named_lines(reader.text(self.path))
 
     def _read(self, entries: Sequence[files.Entry]) -> DataFrame:
         if not entries:
