@@ -54,6 +54,11 @@ class Warehouse:
         """Each day's logins and active users."""
         return DayTable(self.spark, f"{self.folder}/identity_counts", IDENTITY_COUNTS_SCHEMA)
 
+    @property
+    def closed_days(self) -> DayTable:
+        """Each day's logins and active users as published at its close, and never revised."""
+        return DayTable(self.spark, f"{self.folder}/closed_days", IDENTITY_COUNTS_SCHEMA)
+
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse of its own for one run, in the shared folder."""

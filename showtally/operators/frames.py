@@ -1,8 +1,10 @@
 """Shaping frames: fixed schemas, empty frames and unions."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -23,6 +25,15 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as constants in a plan, which unlike ``createDataFrame`` needs no Python task."""
+    if not rows:
+        return empty_frame(spark, schema)
+    kind = StructType.fromDDL(schema)
+    structs = (F.struct(*map(F.lit, row)).cast(kind) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

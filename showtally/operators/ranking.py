@@ -66,13 +66,13 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, score: str, identifier: str) -> DataFrame:
-    """Number all rows by falling ``score`` as ``position``, from 1.
+    """Number all rows from 1 as ``position``, by falling ``score`` to within about a percent.
 
-    Equal scores are ordered by a hash of the unique ``identifier``, which lets them be split.
+    Scores that close are ordered by a hash of the unique ``identifier``, so that ties can be split.
     """
-    scrambled = F.xxhash64(identifier)
-    leading = [(-F.col(score)).alias("score"), F.shiftright(scrambled, 58).alias("part")]
-    ordered = rows.withColumns(
-        {"order": F.struct(*leading, identifier), "position": F.lit(1).cast("long")}
-    )
-    return running(ordered, [], "order", {"position": F.sum}, F.struct(*leading)).drop("order")
+    block = [
+        (-magnitude(score)).alias("band"),
+        F.shiftright(F.xxhash64(identifier), 58).alias("part"),
+    ]
+    ordered = rows.withColumns({"order": F.struct(*block, identifier), "position": F.lit(1)})
+    return running(ordered, [], "order", {"position": F.sum}, F.struct(*block)).drop("order")

@@ -56,3 +56,11 @@ class Salted:
             pinned = copy(self)
             pinned._rows = arranged
             yield pinned
+
+
+def reshuffled(aggregate: DataFrame) -> DataFrame:
+    """Give up an aggregate's partitioning, so that adaptive execution can split a join to it.
+
+    This costs a shuffle of the small side, and suits a large side that is too costly to count.
+    """
+    return aggregate.hint("rebalance")

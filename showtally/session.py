@@ -14,6 +14,8 @@ SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A report compiles more classes than the default cache holds, and streams rerun it often.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -56,8 +56,7 @@ class DayTable(PartitionedTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert each day's row, or replace the stored one."""
-        writers = self.spark.sparkContext.defaultParallelism
-        self.replace_partitions(rows.repartition(writers, *self.partition_by))
+        self.replace_partitions(rows)
 
 
 @dataclass(frozen=True)

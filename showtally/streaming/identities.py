@@ -89,7 +89,7 @@ def query_stream_daily_identities(spark: SparkSession, data_dir: str) -> DataFra
 def query_stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily logins and active users, as published once an hour after each day's end."""
     sources = Sources.parquet(spark, data_dir)
-    counts = empty_warehouse(spark).identity_counts
+    counts = empty_warehouse(spark).closed_days
     replay_log_files(
         sources, lambda lines, runner: close_days(sources.with_log(lines), counts, runner)
     )
