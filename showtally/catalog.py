@@ -10,6 +10,7 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,21 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_for(query: Query) -> str | None:
-    """One self-contained DuckDB statement for the query's result, or None if there is none."""
+    """The statement for the query's result, or None if there is none."""
     name = query.__name__.removeprefix(_PREFIX)
-    path = Path(inspect.getfile(query)).with_name(f"{name}.sql")
-    if not path.exists():
-        return None
-    statement = path.read_text(encoding="utf-8")
+    return load_sql(name) if name in _sql_files() else None
+
+
+def load_sql(name: str) -> str:
+    """``NAME.sql`` as one self-contained DuckDB statement."""
+    statement = _sql_files()[name]
     views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views(statement).items())
-    return f"WITH {views}\nFROM (\n{statement})" if views else statement
+    return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
+
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in _ROOT.rglob("*.sql")}
 
 
 def _views(statement: str) -> dict[str, str]:
@@ -48,7 +56,6 @@ def _views(statement: str) -> dict[str, str]:
     views: dict[str, str] = {}
     for names in _USES.findall(statement):
         for name in names.split(", "):
-            (path,) = _ROOT.rglob(f"{name}.sql")
-            text = path.read_text(encoding="utf-8")
+            text = _sql_files()[name]
             views |= _views(text) | {name: text}
     return views

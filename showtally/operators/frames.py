@@ -5,23 +5,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
-def _typed_columns(schema: str) -> list[tuple[str, str]]:
-    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+def column_types(schema: str) -> dict[str, str]:
+    """Each column's type in a flat schema written as ``name type, name type``."""
+    return dict(column.split(" ") for column in schema.split(", "))
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the schema's columns, picked by name, in its order and with its types."""
     return rows.selectExpr(
-        *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in _typed_columns(schema))
+        *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in column_types(schema).items())
     )
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that Catalyst knows to be empty, and so removes from joins and unions."""
-    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in _typed_columns(schema))
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in column_types(schema).items())
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
@@ -29,8 +29,7 @@ def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     """A few rows as constants in a plan, which unlike ``createDataFrame`` needs no Python task."""
     if not rows:
         return empty_frame(spark, schema)
-    kind = StructType.fromDDL(schema)
-    structs = (F.struct(*map(F.lit, row)).cast(kind) for row in rows)
+    structs = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 

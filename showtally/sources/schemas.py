@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+
+from showtally.operators.frames import column_types
 
 # The partition column that an extract adds to its copy of a table.
 EXTRACT_DAY = "day"
@@ -24,8 +25,7 @@ class Table:
     @property
     def types(self) -> dict[str, str]:
         """Each column's type, in declared order."""
-        fields = StructType.fromDDL(self.schema).fields
-        return {field.name: field.dataType.simpleString() for field in fields}
+        return column_types(self.schema)
 
     def check(self, rows: DataFrame) -> None:
         """Raise ``SchemaMismatch`` unless ``rows`` hold every declared column as declared."""
