@@ -11,6 +11,7 @@ from showtally.operators.airtime import front_shows
 from showtally.operators.containment import SHOW_BOUNDS, game_counts, with_has_game
 from showtally.operators.frames import having
 from showtally.operators.running import as_of
+from showtally.operators.series import by_day
 from showtally.settings import NORMAL_SHOW, PAID_SHOW, VCY
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize
@@ -84,6 +85,21 @@ def show_format_yield(shows: DataFrame, games: DataFrame, gifts: DataFrame) -> D
     )
 
 
+def query_shows_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's shows and hosts of every type, including the types that the report ignores."""
+    shows = Sources.parquet(spark, data_dir).shows
+    return by_day(shows, "start_time", F.col("type").alias("show_type")).agg(
+        F.count("*").alias("shows"), F.count_distinct("rid").alias("hosts")
+    )
+
+
+def query_games_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's games and rooms of every kind, including the kinds that the report ignores."""
+    return by_day(Sources.parquet(spark, data_dir).games, "game_start", "game_id").agg(
+        F.count("*").alias("games"), F.count_distinct("room_id").alias("rooms")
+    )
+
+
 def query_interactive_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shows that count as interactive, with the number of games inside each."""
     sources = Sources.parquet(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.log_fields import endpoint, status_in_class, whole_number
+from showtally.functions.log_fields import LOG_FIELDS, endpoint, status_in_class, whole_number
 from showtally.functions.times import hour_start
 from showtally.functions.tokens import token_identity, token_shape
 from showtally.operators.frames import having
@@ -52,6 +52,12 @@ def endpoint_health(requests: DataFrame) -> DataFrame:
     )
 
 
+def query_access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line split into its 11 text fields, with a null ``ts`` if it is unreadable."""
+    parsed = access_log.parse_lines(Sources.parquet(spark, data_dir).log_lines)
+    return parsed.select("file_name", *LOG_FIELDS, "ts", "day")
+
+
 def query_requests_by_prefix(
     spark: SparkSession, data_dir: str, prefix: str = "POST /v1/passport/"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from functools import cached_property
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from showtally.catalog import all_queries
 from showtally.jobs.daily import catch_up, report_days, run_daily
@@ -92,6 +92,10 @@ class Call:
         folder = self.required("logs")
         return LogFolder(self.spark, folder, self.settings.log_base_name)
 
+    def log_stream(self) -> DataFrame:
+        """The lines of the log folder's files as they appear."""
+        return self.logs().stream(continuous=bool(self.options.interval))
+
     def sources_with_logs(self) -> Sources:
         """The input tables, with the whole log folder in place of the log table if one is given."""
         sources = self.sources()
@@ -158,18 +162,18 @@ def _extract(call: Call) -> None:
 
 STREAMS = {
     "report": lambda call, runner: report_refresh.keep_report(
-        call.arriving(SHOWS, GAMES, GIFTS, PAYMENTS).with_log(call.logs().stream()),
+        call.arriving(SHOWS, GAMES, GIFTS, PAYMENTS).with_log(call.log_stream()),
         call.warehouse(),
         runner,
     ),
     "identities": lambda call, runner: identities.keep_identity_counts(
-        call.sources().with_log(call.logs().stream()), call.warehouse().identity_counts, runner
+        call.sources().with_log(call.log_stream()), call.warehouse().identity_counts, runner
     ),
     "day-close": lambda call, runner: identities.close_days(
-        call.sources().with_log(call.logs().stream()), call.warehouse().closed_days, runner
+        call.sources().with_log(call.log_stream()), call.warehouse().closed_days, runner
     ),
     "requests": lambda call, runner: ingest_continuously(
-        call.logs().stream(), call.output(RequestStore, "streamed_requests"), runner
+        call.log_stream(), call.output(RequestStore, "streamed_requests"), runner
     ),
     "gift-windows": lambda call, runner: gifts.keep_gift_windows(
         call.arriving(GIFTS), call.output(gifts.window_table, "gift_windows"), runner

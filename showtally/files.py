@@ -17,7 +17,7 @@ class Entry(NamedTuple):
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -56,6 +56,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot move {source} to {destination}")
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time, by which a stream orders the files that wait for it."""
+    system, target = _resolve(spark, path)
+    system.setTimes(target, epoch_millis, -1)
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.money import MONEY
+from showtally.functions.tokens import names_a_device
 from showtally.operators.frames import stack
 from showtally.operators.series import by_day, fill_calendar
-from showtally.settings import VCY
+from showtally.settings import LAUNCH, VCY
 from showtally.sources.inputs import Sources
 
 
@@ -21,8 +22,9 @@ def headline_series(sources: Sources) -> DataFrame:
         return days.agg(value.cast(MONEY).alias("actual")).withColumn("metric", F.lit(metric))
 
     vcy_gifts = sources.gifts.where(F.col("money_type") == VCY)
+    device = F.when(names_a_device(), F.col("identity"))
     observed = stack(
-        series("dau", sources.launches.groupBy("day"), F.count_distinct("identity")),
+        series("dau", sources.auth_events(LAUNCH).groupBy("day"), F.count_distinct(device)),
         series("shows", by_day(sources.shows, "start_time"), F.count("*")),
         series("vcy_received", by_day(vcy_gifts, "send_time"), F.sum("t_price")),
         series("recharged_amount", by_day(sources.payments, "complete_time"), F.sum("money")),

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions.times import DAY, day_key, moment
@@ -12,12 +12,13 @@ from showtally.metrics.accounts import registrations, total_users
 from showtally.metrics.auth import identity_counts
 from showtally.metrics.gifts import gift_metrics
 from showtally.metrics.payments import recharge_metrics
-from showtally.operators.frames import conform, empty_frame
-from showtally.operators.series import align, calendar, on_days, to_date_total
+from showtally.operators.frames import conform, empty_frame, stack
+from showtally.operators.series import align, calendar, days_in, on_days, to_date_total
 from showtally.plans.columns import REPORT_SCHEMA
 from showtally.settings import LAUNCH, LOGIN
 from showtally.sources.access_log import lines_for_days
 from showtally.sources.inputs import Sources
+from showtally.sources.schemas import GAMES, GIFTS, PAYMENTS, SHOWS
 
 
 def daily_report(sources: Sources, days: Collection[date]) -> DataFrame:
@@ -68,3 +69,11 @@ def report_rows(sources: Sources, days: Collection[date], *series: DataFrame) ->
         }
     )
     return conform(rows.where("wanted"), REPORT_SCHEMA).fillna(0)
+
+
+def query_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 metrics of every day with a show, game, gift or payment, without storing them."""
+    sources = Sources.parquet(spark, data_dir)
+    tables = (SHOWS, GAMES, GIFTS, PAYMENTS)
+    times = stack(*(sources.read(t).select(F.col(t.time_column).alias("time")) for t in tables))
+    return daily_report(sources, days_in(times, "time"))

@@ -41,6 +41,11 @@ def history_report(sources: Sources, trim: bool = True) -> DataFrame:
     return conform(series.withColumnsRenamed(_REPORT_NAMES), HISTORY_SCHEMA).fillna(0)
 
 
+def query_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history report for the days that the logs cover in full, without storing it."""
+    return history_report(Sources.parquet(spark, data_dir))
+
+
 def query_history_report_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history report for all days, also those from before the logs begin."""
     return history_report(Sources.parquet(spark, data_dir), trim=False)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from showtally.functions.money import MONEY
 from showtally.functions.times import month_start, week_start
+from showtally.functions.tokens import names_a_device
 from showtally.metrics.gifts import gift_values
 from showtally.operators.frames import conform, having
 from showtally.operators.series import align
+from showtally.settings import LAUNCH
 from showtally.sources.inputs import Sources
 
 PERIOD_SCHEMA = (
@@ -45,11 +47,13 @@ def _per_period(rows: DataFrame, time: str, member: str, count: str, **sums: Col
 def period_report(sources: Sources) -> DataFrame:
     """One row per week and month with any activity, and one that starts on the first such day."""
     amount = {"recharged_amount": F.col("money")}
+    device = F.when(names_a_device(), F.col("identity"))
+    launches = sources.auth_events(LAUNCH).withColumn("device", device)
     periods = align(
         _per_period(sources.shows, "start_time", "rid", "active_hosts", shows=F.lit(1)),
         _per_period(sources.gifts, "send_time", "uuid", "senders", **gift_values()),
         _per_period(sources.payments, "complete_time", "uuid", "payers", **amount),
-        _per_period(sources.launches, "ts", "identity", "active_users"),
+        _per_period(launches, "ts", "device", "active_users"),
         keys=("grain", "period"),
     )
     first_day = F.least(*(name for name in periods.columns if name.endswith("_since")))

@@ -35,8 +35,7 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        stored = self.database.reader(self.spark).option("dbtable", self.name).load()
-        return conform(stored, self.schema)
+        return conform(self.database.load(self.spark, self.name), self.schema)
 
     def _merge(self, rows: DataFrame, update: bool) -> None:
         rows = conform(rows, self.schema)

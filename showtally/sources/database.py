@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField, TimestampType
 
@@ -23,33 +25,42 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        """A reader that streams rows and keeps times without a zone as they are."""
+    def load(
+        self, spark: SparkSession, relation: str, parts: list[str] | None = None
+    ) -> DataFrame:
+        """A table or subquery, with one task per condition in ``parts``. Rows are streamed."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(url=self.url, **options)
+        return spark.read.jdbc(self.url, relation, predicates=parts, properties=options)
 
     def read(self, spark: SparkSession, table: Table, zone: str) -> DataFrame:
         """Read a table split on its time column, or on its first column if it has no time."""
-        split_on = table.time_column or next(iter(table.types))
-        extent = f"SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {table.name}"
-        low, high = self.reader(spark).option("query", extent).load().first()
-        reader = self.reader(spark).option("dbtable", table.name)
-        if low != high:
-            reader = reader.options(
-                partitionColumn=split_on,
-                lowerBound=str(low),
-                upperBound=str(high),
-                numPartitions=self.connections,
-            )
-        rows = reader.load()
+        column = table.time_column or next(iter(table.types))
+        extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}) extent"
+        low, high = self.load(spark, extent).first()
+        rows = self.load(spark, table.name, _ranges(column, low, high, self.connections))
         declared = table.types
         return rows.select(
-            _widened(column, declared[column.name.lower()], zone).alias(column.name.lower())
-            for column in rows.schema
-            if column.name.lower() in declared
+            [
+                _widened(stored, declared[name], zone).alias(name)
+                for stored in rows.schema
+                if (name := stored.name.lower()) in declared
+            ]
         )
 
 
+def _ranges(column: str, low: int | datetime, high: int | datetime, count: int) -> list[str] | None:
+    """Conditions that cover every row once. Spark's own splitting refuses times without a zone."""
+    if low == high or count < 2:
+        return None
+    steps = sorted({low + (high - low) * number // count for number in range(1, count)})
+    cuts = [f"'{step}'" if isinstance(step, datetime) else step for step in steps]
+    return [
+        f"{column} < {cuts[0]} OR {column} IS NULL",
+        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
+        f"{column} >= {cuts[-1]}",
+    ]
+
+
 def _widened(column: StructField, declared: str, zone: str) -> Column:
     """The column as its declared type where nothing is lost by that, else unchanged."""
     value, kind = F.col(column.name), column.dataType

@@ -91,11 +91,17 @@ class LogFolder:
         chosen = files_for_day(self.base_name, day, present)
         return self._read([present[name] for name in chosen if name in present])
 
-    def stream(self) -> DataFrame:
-        """The lines of files as they appear. A file is read once, so it must be finished."""
+    def stream(self, continuous: bool = False) -> DataFrame:
+        """The lines of files as they appear. A file is read once, so it must be finished.
+
+        Spark rereads a whole batch for every path in it that looks like a glob pattern. Files are
+        taken one at a time if there is such a path, or if a ``continuous`` stream may yet meet one.
+        """
         names = f"{files.literal_path(self.base_name)}*"
         reader = files.file_stream(self.spark).option("pathGlobFilter", names)
-        return _named_lines(reader.text(self.path))
+        if continuous or any(files.literal_path(e.path) != e.path for e in self.entries()):
+            reader = reader.option("maxFilesPerTrigger", 1)
+        return _named_lines(reader.text(files.literal_path(self.path)))
 
     def _read(self, entries: Sequence[files.Entry]) -> DataFrame:
         if not entries:

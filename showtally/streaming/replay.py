@@ -4,8 +4,9 @@ The data is delivered in several parts. The job is started anew for each part, f
 progress, as a scheduler would do it.
 """
 
+import time
 from collections.abc import Callable, Sequence
-from itertools import batched
+from itertools import batched, count
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -56,7 +57,9 @@ def replay_log_files(
     files.make_folder(spark, inbox.path)
     restored = restore_log_folder(sources.access_log_lines, base_name).entries()
     waiting = sorted(restored, key=lambda entry: (entry.name == base_name, entry.name))
+    arrival_times = count(int(time.time()) * 1000, 1000)
     for delivery in batched(waiting, ceil(len(waiting) / deliveries) or 1):
         for entry in delivery:
             files.move(spark, entry.path, f"{inbox.path}/{entry.name}")
+            files.set_modified(spark, f"{inbox.path}/{entry.name}", next(arrival_times))
         job(inbox.stream(), Runner(f"{root}/job")).awaitTermination()

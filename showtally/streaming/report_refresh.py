@@ -90,13 +90,13 @@ class _Refresh:
         if not days:
             return
         report = self.warehouse.report
-        stored = report.read().select("id", F.struct(*DAILY_METRICS).alias("stored"))
-        kept_total = F.when(F.col("processing_date") < max(days), F.col("stored.total_user"))
+        stored = report.read().select("id", *DAILY_METRICS)
+        kept_total = F.when(F.col("processing_date") < max(days), F.col("stored_total"))
         changed = (
             report_rows(self.sources, days, totals, *other_series)
-            .join(stored, "id", "left")
+            .join(stored.select("id", F.col("total_user").alias("stored_total")), "id", "left")
             .withColumn("total_user", F.coalesce(kept_total, "total_user"))
-            .where(~F.struct(*DAILY_METRICS).eqNullSafe(F.col("stored")))
+            .join(stored, stored.columns, "left_anti")
             .withColumn("update_time", moment(self.sources.settings.now()))
         )
         report.upsert(materialize(changed))
