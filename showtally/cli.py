@@ -17,7 +17,7 @@ from showtally.jobs.daily import catch_up, report_days, run_daily
 from showtally.jobs.extract import control_totals, extract_tables
 from showtally.jobs.history import backfill_history, store_snapshots
 from showtally.jobs.ingest import RequestStore, ingest
-from showtally.jobs.restatement import restate
+from showtally.jobs.restatement import restate_report
 from showtally.jobs.warehouse import Warehouse
 from showtally.operators.series import date_range
 from showtally.plans.schedule import HISTORY_COMMANDS, FutureProcessingTime, reporting_day
@@ -70,6 +70,10 @@ class Call:
         """The session."""
         return build_session(f"showtally {self.options.command}")
 
+    def days(self) -> list[date]:
+        """The range of days that was asked for."""
+        return date_range(self.required("first_day"), self.required("last_day"))
+
     def database(self, url: str) -> Database:
         """A connection with the options from the file that ``--jdbc-options`` names."""
         file = configparser.ConfigParser(interpolation=None)
@@ -129,8 +133,7 @@ def _summarize(call: Call) -> None:
 
 def _range(call: Call) -> None:
     """Upsert the daily report from --first-day through --last-day."""
-    days = date_range(call.required("first_day"), call.required("last_day"))
-    report_days(call.sources_with_logs(), call.warehouse(), days, call.clock)
+    report_days(call.sources_with_logs(), call.warehouse(), call.days(), call.clock)
 
 
 def _catch_up(call: Call) -> None:
@@ -144,8 +147,8 @@ def _snapshots(call: Call) -> None:
 
 
 def _restate(call: Call) -> None:
-    """Recount logins and active users from all logs, and store the days that change."""
-    restate(call.sources_with_logs(), call.warehouse().identity_counts).show()
+    """Correct the report's log metrics from --first-day through --last-day for late lines."""
+    restate_report(call.sources_with_logs(), call.warehouse(), call.days(), call.clock).show()
 
 
 def _ingest(call: Call) -> None:

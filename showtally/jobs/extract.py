@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from showtally.functions.money import MONEY, total
 from showtally.functions.times import from_epoch
 from showtally.operators.frames import stack
+from showtally.session import side_by_side
 from showtally.sinks.parquet import VersionedTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import EXTRACT_DAY, GIFTS, OPERATIONAL_TABLES, PAYMENTS, USERS, Table
@@ -26,9 +27,10 @@ def extract_tables(sources: Sources, folder: str) -> None:
     originals = {table: sources.read(table) for table in OPERATIONAL_TABLES}
     for table, rows in originals.items():
         table.check(rows)
-    for table, rows in originals.items():
+
+    def publish(table: Table) -> None:
         copy = VersionedTable(sources.spark, f"{folder}/{table.name}")
-        rows = rows.select(*table.types)
+        rows = originals[table].select(*table.types)
         if table.time_column:
             dated = rows.withColumn(EXTRACT_DAY, _day_of(table, sources.settings.zone))
             # Rebalancing gathers small days into few files and splits a large day over many tasks.
@@ -36,6 +38,8 @@ def extract_tables(sources: Sources, folder: str) -> None:
         else:
             copy.publish(rows)
 
+    side_by_side(sources.spark, publish, OPERATIONAL_TABLES)
+
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and money per table and day, read back from the copies."""

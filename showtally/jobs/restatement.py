@@ -4,18 +4,24 @@ A daily run reads only the files in which the day's lines are expected. A line w
 a missed rotation, puts some of them elsewhere.
 """
 
+from collections.abc import Collection
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.jobs.warehouse import empty_warehouse
+from showtally.functions.times import moment
+from showtally.jobs.warehouse import Warehouse, empty_warehouse
 from showtally.metrics.auth import identity_counts
-from showtally.operators.series import align
+from showtally.operators.series import align, on_days
 from showtally.settings import LAUNCH, LOGIN
 from showtally.sinks.parquet import DayTable
 from showtally.sources.inputs import Sources
 from showtally.sources.log_folder import archives_in, files_for_day_column
 from showtally.workspace import materialize
 
+_STORED_NAMES = {"new_logins": "user_logined", "new_dau": "dau"}
+
 
 def counts_from_own_files(sources: Sources) -> DataFrame:
     """What the daily runs count, for every day with a request in any file."""
@@ -26,17 +32,37 @@ def counts_from_own_files(sources: Sources) -> DataFrame:
     return identity_counts(sources.requests.withColumn("action", seen_action))
 
 
-def restate(sources: Sources, counts: DayTable) -> DataFrame:
-    """Recount from all files, rewrite only the days that differ, and return their old and new."""
-    stored = counts.read().toDF("day", "old_logins", "old_dau")
-    recounted = identity_counts(sources.auth_events(LOGIN, LAUNCH))
-    changes = materialize(
-        align(stored, recounted.toDF("day", "new_logins", "new_dau"))
-        .fillna(0)
+def _changes(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The old and new counts of the stored days that ``events`` count differently."""
+    old = stored.toDF("day", "old_logins", "old_dau")
+    new = identity_counts(events).toDF("day", "new_logins", "new_dau")
+    return materialize(
+        align(old, new)
         .where("old_logins != new_logins OR old_dau != new_dau")
         .select("day", "old_logins", "new_logins", "old_dau", "new_dau")
     )
-    counts.upsert(changes.withColumnsRenamed({"new_logins": "user_logined", "new_dau": "dau"}))
+
+
+def restate(sources: Sources, counts: DayTable) -> DataFrame:
+    """Recount from all files, rewrite only the days that differ, and return their old and new."""
+    changes = _changes(counts.read(), sources.auth_events(LOGIN, LAUNCH))
+    counts.upsert(changes.withColumnsRenamed(_STORED_NAMES))
+    return changes
+
+
+def restate_report(
+    sources: Sources, warehouse: Warehouse, days: Collection[date], clock: datetime
+) -> DataFrame:
+    """The same for the stored daily report, on days that the logs still cover in full."""
+    stored = warehouse.report.read()
+    events = on_days(sources.auth_events(LOGIN, LAUNCH), "ts", days)
+    changes = _changes(stored.select("processing_date", *_STORED_NAMES.values()), events)
+    corrected = (
+        stored.drop(*_STORED_NAMES.values())
+        .join(changes.withColumnsRenamed(_STORED_NAMES), F.col("processing_date") == F.col("day"))
+        .withColumn("update_time", moment(clock))
+    )
+    warehouse.report.upsert(materialize(corrected))
     return changes
 
 

@@ -9,6 +9,7 @@ from showtally.metrics.accounts import device_labels
 from showtally.models.features import feature_array
 from showtally.models.training import Evaluated, classifier_quality, fit_probability
 from showtally.operators.frames import stack
+from showtally.session import side_by_side
 from showtally.settings import LAUNCH, LOGIN
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize
@@ -90,7 +91,7 @@ def predict_robots(requests: DataFrame, devices: DataFrame) -> Evaluated:
         predict = fit_probability(examples.where(F.col("fold") != fold), "is_robot")
         return predict(examples.where(F.col("fold") == fold))
 
-    scored = stack(*map(held_out, range(FOLDS))).select(
+    scored = stack(*side_by_side(examples.sparkSession, held_out, range(FOLDS))).select(
         "did", "requests", "is_robot", "fold", F.col("prediction").alias("probability")
     )
     return Evaluated(scored, classifier_quality(scored, "is_robot"))

@@ -27,6 +27,14 @@ def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _centres(points: DataFrame, count: int) -> list[list[float]]:
+    few = points.take(count + 1)
+    if len(few) <= count:
+        return [row.features.tolist() for row in few]
+    model = KMeans(k=count, seed=_SEED, weightCol="count", maxIter=100, tol=1e-3).fit(points)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def fit_segments(payers: DataFrame, segments: int = 5) -> DataFrame:
     """The scaling and the k-means centres, numbered by the rising mean amount of their payers."""
     spark = payers.sparkSession
@@ -40,8 +48,7 @@ def fit_segments(payers: DataFrame, segments: int = 5) -> DataFrame:
     point = _point(means, scales)
     weighted = payers.groupBy(*RFM_COLUMNS).count()
     points = materialize(weighted.withColumn("features", array_to_vector(F.array(*point))))
-    model = KMeans(k=segments, seed=_SEED, weightCol="count", maxIter=100, tol=1e-3).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = _centres(points, segments)
     amounts = payers.groupBy(_nearest(point, centres).alias("cluster")).agg(
         F.avg("amount").alias("amount")
     )

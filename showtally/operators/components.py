@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by graph contraction, after Bögeholz, Brand and Todor (2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,15 @@ from showtally.workspace import materialize_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that one of the two-column edges links to another node.
 
-    In each step every node joins its lowest-ranked neighbour, or stays if it ranks lower itself.
-    With fresh random ranks the graph shrinks by a constant factor per step, so even a long chain
-    takes only logarithmically many. A component is named after one of its nodes.
+    In each step every node takes the name with the lowest hash among itself and its neighbours, and
+    nodes of one name merge. Hashes are in random order along any chain, so the graph shrinks by a
+    steady factor and the steps grow with the logarithm of its size. A hub soon has the lowest hash
+    around, and then takes in all its neighbours at once. A component is named after one node.
     """
     edges = _simple(edges.toDF("a", "b"))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(steps))
+        leaders = _leaders(edges)
         steps.append(leaders)
         edges = _simple(
             edges.join(leaders.toDF("a", "leader_a"), "a")
@@ -37,9 +38,8 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    # The first step ranks by name, which at once collapses stars drawn around a lowest name.
-    rank = F.struct(F.xxhash64("choice", F.lit(seed)), "choice") if seed else F.col("choice")
+def _leaders(edges: DataFrame) -> DataFrame:
+    rank = F.struct(F.xxhash64("choice"), "choice")
     ends = F.explode(F.array("a", "b"))
     choices = edges.withColumn("node", ends).withColumn("choice", ends)
     return materialize_table(choices.groupBy("node").agg(F.min_by("choice", rank).alias("leader")))

@@ -1,7 +1,9 @@
-"""A Spark session with the options that the jobs are tuned for."""
+"""The Spark session: the options that the jobs are tuned for, and sharing it among threads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
@@ -25,3 +27,10 @@ def build_session(
     """Start a session, or return the running one. ``spark-submit`` supplies a missing master."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """Call ``work`` on a few items at once, so that their Spark jobs fill the cluster together."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [call.result() for call in calls]

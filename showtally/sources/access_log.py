@@ -24,6 +24,30 @@ from showtally.functions.tokens import token_identity
 _MAX_DAY_STAMPS = 7
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the array of ``fields``, and some working columns.
+
+    Nearly every line is ``a b c d e "f" g h "i" "j" "k"``. Three plain splits take that layout
+    apart in a fraction of the time of the general pattern, which is left for all other lines.
+    """
+    has_usual_layout = F.expr(
+        "size(pieces) = 9 AND get(pieces, 4) = ' ' AND get(pieces, 6) = ' '"
+        " AND size(head) = 6 AND get(head, 5) = ''"
+        " AND size(middle) = 4 AND get(middle, 0) = '' AND get(middle, 3) = ''"
+    )
+    usual_fields = F.expr(
+        "array(head[0], head[1], head[2], head[3], head[4], pieces[1], middle[1], middle[2],"
+        " pieces[3], pieces[5], pieces[7])"
+    )
+    fields = F.when(has_usual_layout, usual_fields).otherwise(split_fields("line"))
+    return (
+        lines.withColumn("pieces", F.split("line", '"'))
+        .withColumn("head", F.split(F.get("pieces", 0), " "))
+        .withColumn("middle", F.split(F.get("pieces", 2), " "))
+        .withColumn("fields", evaluated_once(fields))
+    )
+
+
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add the 11 text fields, the time ``ts``, its ``day`` and the token's ``identity``.
 
@@ -34,7 +58,7 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         time = F.coalesce(time, F.raise_error(F.concat(F.lit("unreadable log line: "), "line")))
     return (
-        lines.withColumn("fields", evaluated_once(split_fields("line")))
+        _with_fields(lines)
         .select(*lines.columns, *(field("fields", name).alias(name) for name in LOG_FIELDS))
         .withColumn("ts", evaluated_once(time))
         .withColumns({"day": F.to_date("ts"), "identity": token_identity("token")})

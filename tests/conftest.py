@@ -22,6 +22,7 @@ def spark():
         ),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the session's zone. This one skips an hour on 2024-03-10.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -5,7 +5,7 @@ import pytest
 from showtally import cli
 from showtally.jobs.warehouse import Warehouse
 from tests.comparison import assert_rows
-from tests.tables import at, write_log_files, write_tables
+from tests.tables import LAUNCH, at, log_line, token, write_log_files, write_tables
 from tests.worked_example import DAILY_VALUES, DAY, DAY_ID, HISTORY_ROWS, TABLES
 
 
@@ -54,6 +54,15 @@ def test_a_range_can_be_reported_from_an_extract(run, warehouse, tmp_path):
     assert_rows(stored, [(DAY_ID, DAY, *DAILY_VALUES.values())])
 
 
+def test_restating_corrects_only_the_log_metrics(run, warehouse, tmp_path):
+    run("--clock", "2024-03-03 00:05")
+    late = ("access.log-20240309.gz", log_line(at("03-02 12:00"), LAUNCH, token("late")))
+    write_log_files(tmp_path / "logs", [late])
+    run("restate", "--first-day", "2024-03-01", "--last-day", str(DAY), "--clock", "2024-03-10")
+    corrected = DAILY_VALUES | {"dau": 2}
+    assert_rows(warehouse.report.read(), [(DAY_ID, at("03-10"), DAY, *corrected.values())])
+
+
 def test_a_stream_reads_the_log_folder(run, warehouse):
     run("stream", "identities")
     assert_rows(warehouse.identity_counts.read(only=[DAY]), [(DAY, 2, 1)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions import log_fields, times, tokens
 from showtally.functions.devices import device_attributes
+from showtally.functions.log_fields import LOG_FIELDS
 from showtally.operators.frames import literal_frame
 from showtally.sources.access_log import parse_lines
 from tests.tables import at
@@ -38,6 +39,19 @@ def test_fields_split_at_single_spaces_outside_quotes(check):
     check(log_fields.split_fields, cases)
 
 
+def test_the_shortcut_for_usual_lines_agrees_with_the_general_pattern(spark):
+    usual = 'a b c d e "f f" g h "i" "j j" "k"'
+    edited = {
+        usual[:position] + text + usual[position + removed :]
+        for position in range(len(usual) + 1)
+        for removed in (0, 1, 2, len(usual))
+        for text in ("", " ", '"', "x", '" ', ' "')
+    }
+    parsed = parse_lines(spark.createDataFrame([(line,) for line in edited], "line string"))
+    general = (log_fields.field(log_fields.split_fields("line"), name) for name in LOG_FIELDS)
+    assert parsed.select(*LOG_FIELDS).collect() == parsed.select(*general).collect()
+
+
 def test_only_real_times_in_the_exact_form_are_read(check):
     cases = {
         "[29/Feb/2024:23:59:59": datetime(2024, 2, 29, 23, 59, 59),
