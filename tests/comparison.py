@@ -13,7 +13,7 @@ _SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "i
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which the folder's tables are views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for table in ALL_TABLES:
         path = Path(data_dir, f"{table.name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path

@@ -1,4 +1,10 @@
-"""Every query against its SQL, on sample, odd and empty tables."""
+"""Every query against its SQL, on odd, sample and empty tables.
+
+On so few rows a query mostly waits for planning, so the checks run in a pool of threads, each in a
+session of its own, and a test only waits for its check.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,32 +13,41 @@ from showtally.operators.salting import HOT_KEY_ROWS_OPTION
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_tables(spark, odd_dir, set_option, name):
-    set_option(HOT_KEY_ROWS_OPTION, 3)
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, odd_dir), sql_for(query), odd_dir)
+CASES = [
+    (tables, name)
+    for name, query in QUERIES.items()
+    for tables in (("odd", "sample", "empty") if sql_for(query) else ("empty",))
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_tables(spark, small_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, small_dir), sql_for(query), small_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    query = QUERIES[name]
-    result = query(spark, empty_dir)
-    if sql := sql_for(query):
-        assert_matches_sql(result, sql, empty_dir)
+def check_query(session, name: str, data_dir: str) -> None:
+    result = QUERIES[name](session, data_dir)
+    if sql := sql_for(QUERIES[name]):
+        assert_matches_sql(result, sql, data_dir)
     else:
         assert len(result.collect()) == (168 if name == "active_users_forecast" else 0)
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir, small_dir, empty_dir):
+    folders = {"odd": odd_dir, "sample": small_dir, "empty": empty_dir}
+    selected = [item for item in request.session.items if item.function is test_query]
+    pool, started = ThreadPoolExecutor(6), {}
+    for item in selected:
+        tables, name = item.callspec.params["tables"], item.callspec.params["name"]
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(HOT_KEY_ROWS_OPTION, 3)
+        started[tables, name] = pool.submit(check_query, session, name, folders[tables])
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(checks, tables, name):
+    checks[tables, name].result()
+
+
 @pytest.mark.parametrize("name", ["host_history", "recharge_history"])
 def test_history_series_come_oldest_day_first(spark, small_dir, name):
     days = [row.day for row in QUERIES[name](spark, small_dir).collect()]
