@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showtally.sources.access_log import parse_lines, requests
+from showtally.sources.access_log import parse_lines
 from showtally.sources.inputs import Sources
-from showtally.sources.log_folder import archives_in, files_for_day_column, restore_log_folder
+from showtally.sources.log_folder import (
+    archive_day,
+    archives_in,
+    files_for_day_column,
+    restore_log_folder,
+)
 
 
 def log_file_summary(lines: DataFrame) -> DataFrame:
@@ -34,13 +39,14 @@ def log_file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def rotation_coverage(lines: DataFrame, base_name: str) -> DataFrame:
+def rotation_coverage(sources: Sources) -> DataFrame:
     """For each day, the files that a daily run reads and the requests it finds and misses."""
-    chosen = files_for_day_column(base_name, F.col("day"), archives_in(lines, base_name))
+    base_name = sources.settings.log_base_name
+    archives = archives_in(sources.log_lines, base_name)
+    chosen = files_for_day_column(base_name, F.col("day"), archives)
     found = F.array_contains("chosen", F.col("file_name"))
     return (
-        requests(lines)
-        .groupBy("day", "file_name")
+        sources.requests.groupBy("day", "file_name")
         .count()
         .withColumn("chosen", chosen)
         .groupBy(
@@ -53,6 +59,24 @@ def rotation_coverage(lines: DataFrame, base_name: str) -> DataFrame:
     )
 
 
+def archive_delays(requests: DataFrame, base_name: str) -> DataFrame:
+    """Archived requests by the days between their own and their archive's.
+
+    0 and 1 are normal. ``share_by_then`` tells how far back a restatement has to reach.
+    """
+    delay = F.datediff(archive_day(base_name, F.col("file_name")), "day").alias("days_later")
+    delays = (
+        requests.groupBy("day", "file_name")
+        .count()
+        .where(delay.isNotNull())
+        .groupBy(delay)
+        .agg(F.sum("count").alias("requests"), F.count("*").alias("days"))
+    )
+    by_then = F.sum("requests").over(Window.orderBy("days_later"))
+    overall = F.sum("requests").over(Window.partitionBy())
+    return delays.withColumn("share_by_then", by_then / overall)
+
+
 def query_log_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time span, unreadable lines and overlap of every access log in a folder."""
     logs = restore_log_folder(Sources.parquet(spark, data_dir).log_lines)
@@ -61,5 +85,10 @@ def query_log_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_rotated_log_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rotated files chosen for each day, and how many of its requests lie elsewhere."""
+    return rotation_coverage(Sources.parquet(spark, data_dir))
+
+
+def query_log_archive_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a request its line reaches an archive."""
     sources = Sources.parquet(spark, data_dir)
-    return rotation_coverage(sources.log_lines, sources.settings.log_base_name)
+    return archive_delays(sources.requests, sources.settings.log_base_name)

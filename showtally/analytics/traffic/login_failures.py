@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from showtally.functions.times import MINUTE, SECOND, clock_seconds, slot, slots_between, span
 from showtally.operators.frames import having
-from showtally.sources.access_log import requests_mentioning
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize
 
@@ -18,10 +17,8 @@ _WINDOWS_PER_BLOCK = 24
 
 def login_failures(sources: Sources) -> DataFrame:
     """Address, time and token of every refused login."""
-    login = sources.settings.login_endpoint
-    requests = having(requests_mentioning(sources.log_lines, login), "ip_addr")
-    refused = F.col("status").isin(*REFUSED_STATUSES) & F.col("request").startswith(login)
-    return requests.where(refused).select("ip_addr", "ts", "token")
+    logins = having(sources.requests_to(sources.settings.login_endpoint), "ip_addr")
+    return logins.where(F.col("status").isin(*REFUSED_STATUSES)).select("ip_addr", "ts", "token")
 
 
 def failure_bursts(

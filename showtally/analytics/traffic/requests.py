@@ -7,8 +7,7 @@ from showtally.functions.log_fields import LOG_FIELDS, endpoint, status_in_class
 from showtally.functions.times import hour_start
 from showtally.functions.tokens import token_identity, token_shape
 from showtally.operators.frames import having
-from showtally.sources import access_log
-from showtally.sources.access_log import succeeded
+from showtally.sources.access_log import parse_lines, succeeded
 from showtally.sources.inputs import Sources
 
 _HIT_COLUMNS = ("ts", "token", "day")
@@ -16,19 +15,18 @@ _HIT_COLUMNS = ("ts", "token", "day")
 _BODY_SIZE_DIGITS = 12
 
 
-def requests_by_prefix(lines: DataFrame, prefix: str) -> DataFrame:
+def requests_by_prefix(sources: Sources, prefix: str) -> DataFrame:
     """The successful requests that start with a literal text; anything may follow it."""
-    requests = access_log.requests_mentioning(lines, prefix)
-    return requests.where(succeeded() & F.col("request").startswith(prefix)).select(*_HIT_COLUMNS)
+    return sources.requests_to(prefix).where(succeeded()).select(*_HIT_COLUMNS)
 
 
-def requests_by_regex(lines: DataFrame, pattern: str) -> DataFrame:
+def requests_by_regex(sources: Sources, pattern: str) -> DataFrame:
     """The successful requests that match a Java regular expression.
 
     The pattern gets a leading ``^``, which ties only its first alternative to the start.
     """
     matches = F.col("request").rlike("^" + pattern.removeprefix("^"))
-    return access_log.requests(lines).where(succeeded() & matches).select(*_HIT_COLUMNS)
+    return sources.requests.where(succeeded() & matches).select(*_HIT_COLUMNS)
 
 
 def token_identities(requests: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def endpoint_health(requests: DataFrame) -> DataFrame:
 
 def query_access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line split into its 11 text fields, with a null ``ts`` if it is unreadable."""
-    parsed = access_log.parse_lines(Sources.parquet(spark, data_dir).log_lines)
+    parsed = parse_lines(Sources.parquet(spark, data_dir).log_lines)
     return parsed.select("file_name", *LOG_FIELDS, "ts", "day")
 
 
@@ -62,14 +60,14 @@ def query_requests_by_prefix(
     spark: SparkSession, data_dir: str, prefix: str = "POST /v1/passport/"
 ) -> DataFrame:
     """Time and token of the successful requests to an endpoint given as literal text."""
-    return requests_by_prefix(Sources.parquet(spark, data_dir).log_lines, prefix)
+    return requests_by_prefix(Sources.parquet(spark, data_dir), prefix)
 
 
 def query_requests_by_regex(
     spark: SparkSession, data_dir: str, pattern: str = "POST /v[0-9]+/passport/login[ ?]|/wallet"
 ) -> DataFrame:
     """Time and token of the successful requests that match a regular expression."""
-    return requests_by_regex(Sources.parquet(spark, data_dir).log_lines, pattern)
+    return requests_by_regex(Sources.parquet(spark, data_dir), pattern)
 
 
 def query_token_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,8 +101,10 @@ class Call:
         return self.logs().stream(continuous=bool(self.options.interval))
 
     def sources_with_logs(self) -> Sources:
-        """The input tables, with the whole log folder in place of the log table if one is given."""
+        """The input tables, with the request table or the log folder if one of them is given."""
         sources = self.sources()
+        if self.options.requests:
+            return sources.with_requests(RequestStore(self.spark, self.options.requests).requests())
         return sources.with_log(self.logs().read_all()) if self.options.logs else sources
 
     def arriving(self, *tables: Table) -> Sources:
@@ -251,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--tables", help="folder of NAME.parquet tables, or a JDBC URL")
     add("--extracted", action="store_true", help="--tables is a folder made by extract")
     add("--logs", help="the web server's log folder")
+    add("--requests", help="the table made by ingest, to read in place of the whole log folder")
     add("--inbox", help="folder in whose NAME subfolders streamed Parquet files arrive")
     add("--target", help="folder of the output tables")
     add("--report-database", help="JDBC URL of the daily and history tables, if not in --target")

@@ -56,7 +56,7 @@ def day_stamp(day: date) -> str:
 
 def whole_number(text: ColumnLike, max_digits: int = 18) -> Column:
     """The text as a number if it is 1 to ``max_digits`` ASCII digits, else null."""
-    text = as_column(text)
+    text = as_column(text).cast("string")
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("long"))
 
 

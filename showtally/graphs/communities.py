@@ -9,10 +9,10 @@ between them (Liu and Murata, 2010). No step is random.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.graphs.gift_network import HOST, SENDER, gift_edges
+from showtally.graphs.gift_network import HOST, SENDER, Side, gift_network
 from showtally.operators.frames import stack
 from showtally.operators.ranking import top_k
-from showtally.operators.salting import Salted, reshuffled
+from showtally.operators.salting import reshuffled
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize_table
 
@@ -23,51 +23,49 @@ def fan_communities(gifts: DataFrame, min_gain: float = 0.002) -> DataFrame:
     A community is named by its lowest host id. The search ends when a step adds less than
     ``min_gain`` to the modularity.
     """
-    edges = materialize_table(gift_edges(gifts))
-    all_gifts = edges.agg(F.sum("gifts")).first()[0] or 1
-    with Salted(edges, HOST).pinned() as by_host, Salted(edges, SENDER).pinned() as by_sender:
-        alone = edges.groupBy(HOST).agg(F.sum("gifts").alias("weight"))
-        hosts = materialize_table(alone.withColumn("community", F.col(HOST)))
-        best_modularity = -1.0
+    with gift_network(gifts) as (senders, hosts):
+        all_gifts = hosts.nodes.agg(F.sum("weight")).first()[0] or 1
+        host_labels = hosts.nodes.withColumn("community", F.col(HOST))
+        modularity = -1.0
         while True:
-            senders = _best_communities(by_host, hosts, SENDER, all_gifts)
+            sender_labels = _best_communities(senders, hosts, host_labels, all_gifts)
+            labelled = _labelled_edges(hosts, host_labels, sender_labels)
             flows = materialize_table(
-                _labelled(by_host, hosts, senders)
-                .groupBy("giving", "receiving")
-                .agg(F.sum("gifts").alias("gifts"))
+                labelled.groupBy("giving", "receiving").agg(F.sum("gifts").alias("gifts"))
             )
             volumes = materialize_table(_volumes(flows, all_gifts))
-            excess = F.sum(F.col("inside") - F.col("given") * F.col("received"))
-            gain = (volumes.agg(excess).first()[0] or 0.0) - best_modularity
+            gain = _modularity(volumes) - modularity
             if gain > 0:
-                best, best_modularity = (hosts, senders), best_modularity + gain
+                best_edges, best_hosts, modularity = labelled, host_labels, modularity + gain
             if gain < min_gain:
-                return _members(materialize_table(_labelled(by_host, *best)), best[0])
-            moves = _merges(flows, volumes, all_gifts)
-            merged = senders.join(moves, "community", "left").withColumn(
-                "community", F.coalesce("partner", "community")
-            )
-            hosts = _best_communities(by_sender, merged, HOST, all_gifts)
+                return materialize_table(_members(best_edges, best_hosts))
+            merged = sender_labels.join(_merges(flows, volumes, all_gifts), "community", "left")
+            merged = merged.withColumn("community", F.coalesce("partner", "community"))
+            host_labels = _best_communities(hosts, senders, merged, all_gifts)
 
 
-def _best_communities(links: Salted, fixed: DataFrame, mover: str, all_gifts: int) -> DataFrame:
-    """Put every ``mover`` where its gifts exceed the expected number by most."""
-    shares = fixed.groupBy("community").agg((F.sum("weight") / all_gifts).alias("share"))
-    ties = materialize_table(
-        links.join(fixed.select(links.key, "community"))
-        .groupBy(mover, "community")
+def _best_communities(movers: Side, others: Side, labels: DataFrame, all_gifts: int) -> DataFrame:
+    """Given the others' labels, put each mover where its gifts exceed chance by most."""
+    shares = labels.groupBy("community").agg((F.sum("weight") / all_gifts).alias("share"))
+    options = (
+        others.edges.join(labels.select(others.key, "community"))
+        .groupBy(movers.key, "community")
         .agg(F.sum("gifts").alias("gifts"))
+        .join(movers.nodes, movers.key)
+        .join(reshuffled(shares), "community")
     )
-    weights = ties.groupBy(mover).agg(F.sum("gifts").alias("weight"))
-    options = ties.join(reshuffled(weights), mover).join(reshuffled(shares), "community")
     excess = F.col("gifts") - F.col("weight") * F.col("share")
-    chosen = top_k(options, [mover], [excess.desc(), "community"], 1)
-    return materialize_table(chosen.select(mover, "weight", "community"))
+    chosen = top_k(options, [movers.key], [excess.desc(), "community"], 1)
+    return materialize_table(chosen.select(movers.key, "weight", "community"))
+
 
+def _labelled_edges(hosts: Side, host_labels: DataFrame, sender_labels: DataFrame) -> DataFrame:
+    received = hosts.edges.join(host_labels.select(HOST, F.col("community").alias("receiving")))
+    return received.join(sender_labels.select(SENDER, F.col("community").alias("giving")), SENDER)
 
-def _labelled(by_host: Salted, hosts: DataFrame, senders: DataFrame) -> DataFrame:
-    received = by_host.join(hosts.select(HOST, F.col("community").alias("receiving")))
-    return received.join(senders.select(SENDER, F.col("community").alias("giving")), SENDER)
+
+def _modularity(volumes: DataFrame) -> float:
+    return volumes.selectExpr("sum(inside - given * received)").first()[0] or 0.0
 
 
 def _volumes(flows: DataFrame, all_gifts: int) -> DataFrame:
@@ -95,10 +93,9 @@ def _merges(flows: DataFrame, volumes: DataFrame, all_gifts: int) -> DataFrame:
             "gain", F.expr("exchanged - (given * partner_received + received * partner_given)")
         )
     )
-    is_smaller = F.struct(F.expr("given + received").alias("size"), "partner") < F.struct(
-        F.expr("partner_given + partner_received").alias("size"),
-        F.col("community").alias("partner"),
-    )
+    size, partner_size = F.expr("given + received"), F.expr("partner_given + partner_received")
+    has_higher_id = F.col("community") > F.col("partner")
+    is_smaller = (size < partner_size) | ((size == partner_size) & has_higher_id)
     favourites = top_k(options.where("gain > 0"), ["community"], [F.desc("gain"), "partner"], 1)
     wishes = materialize_table(favourites.where(is_smaller).select("community", "partner"))
     return wishes.join(wishes.select(F.col("community").alias("partner")), "partner", "left_anti")

@@ -1,9 +1,15 @@
 """The network of senders and the hosts they give to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.operators.frames import having
+from showtally.operators.salting import Salted
+from showtally.workspace import materialize_table
 
 SENDER = "uuid"
 HOST = "compere_id"
@@ -12,3 +18,29 @@ HOST = "compere_id"
 def gift_edges(gifts: DataFrame) -> DataFrame:
     """One row per sender and host, weighted by their number of ``gifts`` in any currency."""
     return having(gifts, SENDER, HOST).groupBy(SENDER, HOST).agg(F.count("*").alias("gifts"))
+
+
+@dataclass(frozen=True)
+class Side:
+    """The senders or the hosts.
+
+    ``nodes`` has each one's ``weight`` in gifts and its number of ``partners``. ``edges`` are all
+    the edges, arranged for joins on ``key``.
+    """
+
+    key: str
+    nodes: DataFrame
+    edges: Salted
+
+
+@contextmanager
+def gift_network(gifts: DataFrame) -> Iterator[tuple[Side, Side]]:
+    """The senders and the hosts, for an algorithm that goes back and forth between them."""
+    edges = materialize_table(gift_edges(gifts))
+
+    def nodes(key: str) -> DataFrame:
+        sizes = (F.sum("gifts").alias("weight"), F.count("*").alias("partners"))
+        return materialize_table(edges.groupBy(key).agg(*sizes))
+
+    with Salted(edges, SENDER).pinned() as by_sender, Salted(edges, HOST).pinned() as by_host:
+        yield Side(SENDER, nodes(SENDER), by_sender), Side(HOST, nodes(HOST), by_host)

@@ -5,8 +5,7 @@ from math import sqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.graphs.gift_network import HOST, SENDER, gift_edges
-from showtally.operators.salting import Salted
+from showtally.graphs.gift_network import HOST, Side, gift_network
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize_table
 
@@ -21,48 +20,43 @@ def host_influence(gifts: DataFrame, damping: float = 0.85, tolerance: float = 5
     A host's ``floor`` is what a step gives it when all hosts have nothing. Once no host moves by
     more than ``tolerance`` times its floor, no rank is off by more than that share of itself.
     """
-    edges = materialize_table(gift_edges(gifts))
-    nodes = sum(edges.agg(F.count_distinct(SENDER), F.count_distinct(HOST)).first())
     root = sqrt(1 - damping**2)
     stride, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
+    rank, move = F.col("rank"), F.col("stepped") - F.col("rank")
+    first_guess = rank / (1 - damping**2)
+    start = {"floor": rank, "rank": first_guess, "previous": first_guess, "unsettled": F.lit(True)}
+    advance = {
+        "rank": rank + stride * move + momentum * (rank - F.col("previous")),
+        "previous": rank,
+        "unsettled": F.abs(move) > tolerance * F.col("floor"),
+    }
+    with gift_network(gifts) as (senders, hosts):
 
-    def spread(links: Salted, ranks: DataFrame, receiver: str) -> DataFrame:
-        shares = ranks.select(links.key, (F.col("rank") / F.col("weight")).alias("per_gift"))
-        inflow = F.sum(F.col("gifts") * F.col("per_gift"))
-        return (
-            links.join(shares)
-            .groupBy(receiver)
-            .agg(
-                (1 - damping + damping * inflow).alias("rank"),
-                F.sum("gifts").alias("weight"),
-                F.count("*").alias("partners"),
-            )
-        )
+        def step(ranks: DataFrame) -> DataFrame:
+            return _pass_on(_pass_on(ranks, hosts, senders, damping), senders, hosts, damping)
 
-    with Salted(edges, HOST).pinned() as by_host, Salted(edges, SENDER).pinned() as by_sender:
+        state = materialize_table(step(hosts.nodes.withColumn("rank", F.lit(0))).withColumns(start))
+        while not state.where("unsettled").isEmpty():
+            stepped = step(state).select(HOST, rank.alias("stepped"))
+            advanced = state.join(stepped, HOST).withColumns(advance)
+            state = materialize_table(advanced.drop("stepped"))
+    # Ranks average 1 over all nodes, and "previous" is the one that passed the test.
+    score = F.col("previous") / max(1, senders.nodes.count() + hosts.nodes.count())
+    return state.select(HOST, F.col("partners").alias("senders"), score.alias("score"))
 
-        def step(hosts: DataFrame) -> DataFrame:
-            return spread(by_sender, spread(by_host, hosts, SENDER), HOST)
 
-        empty = edges.select(HOST).distinct().withColumns({"rank": F.lit(0.0), "weight": F.lit(1)})
-        start = F.col("rank") / (1 - damping**2)
-        hosts = materialize_table(
-            step(empty).withColumns({"floor": F.col("rank"), "rank": start, "previous": start})
+def _pass_on(ranks: DataFrame, givers: Side, takers: Side, damping: float) -> DataFrame:
+    shares = ranks.select(givers.key, (F.col("rank") / F.col("weight")).alias("per_gift"))
+    inflow = F.sum(F.col("gifts") * F.col("per_gift"))
+    return (
+        givers.edges.join(shares)
+        .groupBy(takers.key)
+        .agg(
+            (1 - damping + damping * inflow).alias("rank"),
+            F.sum("gifts").alias("weight"),
+            F.count("*").alias("partners"),
         )
-        while True:
-            stepped = step(hosts).select(HOST, F.col("rank").alias("stepped"))
-            move = F.col("stepped") - F.col("rank")
-            pushed = F.col("rank") + stride * move + momentum * (F.col("rank") - F.col("previous"))
-            unsettled = F.abs(move) > tolerance * F.col("floor")
-            hosts = materialize_table(
-                hosts.drop("stepped")
-                .join(stepped, HOST)
-                .withColumns({"rank": pushed, "previous": F.col("rank"), "unsettled": unsettled})
-            )
-            if hosts.where("unsettled").isEmpty():
-                break
-    score = F.col("stepped") / max(nodes, 1)
-    return hosts.select(HOST, F.col("partners").alias("senders"), score.alias("score"))
+    )
 
 
 def query_host_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:

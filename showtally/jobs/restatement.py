@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from showtally.functions.times import moment
 from showtally.jobs.warehouse import Warehouse, empty_warehouse
 from showtally.metrics.auth import identity_counts
-from showtally.operators.series import align, on_days
+from showtally.operators.series import align
 from showtally.settings import LAUNCH, LOGIN
 from showtally.sinks.parquet import DayTable
 from showtally.sources.inputs import Sources
@@ -55,7 +55,7 @@ def restate_report(
 ) -> DataFrame:
     """The same for the stored daily report, on days that the logs still cover in full."""
     stored = warehouse.report.read()
-    events = on_days(sources.auth_events(LOGIN, LAUNCH), "ts", days)
+    events = sources.auth_events(LOGIN, LAUNCH, days=days)
     changes = _changes(stored.select("processing_date", *_STORED_NAMES.values()), events)
     corrected = (
         stored.drop(*_STORED_NAMES.values())

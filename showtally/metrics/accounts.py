@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.operators.frames import having
-from showtally.operators.series import by_day
+from showtally.operators.series import by_day, to_date_total
 from showtally.sources.inputs import Sources
 
 
@@ -38,6 +38,22 @@ def total_users(accounts: DataFrame, devices: DataFrame) -> DataFrame:
     return matched.agg(F.coalesce(pairs, F.lit(0)).alias("total_user"))
 
 
+def total_user_history(accounts: DataFrame, devices: DataFrame) -> DataFrame:
+    """The user total by each day on which a counted account was created, on today's devices.
+
+    Accounts without a creation time count from the start, so the last value is the report's.
+    """
+    created = accounts.groupBy(
+        F.col("active_device").alias("did"), F.to_date("created_time").alias("day")
+    ).agg(F.count("*").alias("accounts"))
+    series = (
+        created.join(counted_devices(devices), "did")
+        .groupBy("day")
+        .agg(F.sum(F.col("accounts") * F.col("device_rows")).alias("new_users"))
+    )
+    return having(series.withColumn("total_user", to_date_total("new_users")), "day")
+
+
 def accounts_by_app(accounts: DataFrame, devices: DataFrame) -> DataFrame:
     """Account-device pairs by app, and by the reason why the user total counts or drops them."""
     apps = devices.groupBy("did", "app_id", "is_robot").agg(F.count("*").alias("device_rows"))
@@ -69,6 +85,12 @@ def query_total_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_users(sources.accounts, sources.devices)
 
 
+def query_total_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the user total grew, which a backfilled report cannot show: it repeats today's value."""
+    sources = Sources.parquet(spark, data_dir)
+    return total_user_history(sources.accounts, sources.devices)
+
+
 def query_accounts_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """A breakdown of the user total by app, with the robots and unmatched accounts it drops."""
     sources = Sources.parquet(spark, data_dir)

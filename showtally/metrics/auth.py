@@ -46,7 +46,8 @@ def token_counts(events: DataFrame) -> DataFrame:
 
 def auth_history(sources: Sources) -> DataFrame:
     """``token_counts`` over all access logs, without the first day, which they cover in part."""
-    events = sources.with_log(sources.access_log_lines).auth_events(SIGN_UP, LOGIN)
+    in_access_log = F.col("file_name").startswith(sources.settings.log_base_name)
+    events = sources.auth_events(SIGN_UP, LOGIN).where(in_access_log)
     numbered = token_counts(events).withColumn("nth", F.row_number().over(Window.orderBy("day")))
     return numbered.where(F.col("nth") > 1).drop("nth")
 

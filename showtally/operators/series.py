@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from showtally.functions.columns import ColumnLike, as_column
 from showtally.functions.times import DAY, during
 from showtally.operators.frames import having, stack
-from showtally.sources.schemas import EXTRACT_DAY
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -39,16 +38,18 @@ def on_days(rows: DataFrame, time: str, days: Collection[date]) -> DataFrame:
     """The rows whose time falls on one of the days.
 
     The filter is a range on the bare column, which Parquet and JDBC scans accept. Rows that carry
-    their day, as those of an extract do, are also pruned by it.
+    their ``day``, as those of a partitioned table do, are also pruned by it.
     """
     if not days:
         return rows.limit(0)
     first, last = min(days), max(days)
     rows = rows.where(during(time, first, last + DAY))
-    if EXTRACT_DAY in rows.columns:
-        return rows.where(F.col(EXTRACT_DAY).isin(list(days)))
+    day = F.to_date(time)
+    if "day" in rows.columns:
+        day = F.col("day")
+        rows = rows.where(day.between(first, last))
     has_gaps = len(set(days)) <= (last - first).days
-    return rows.where(F.to_date(time).isin(list(days))) if has_gaps else rows
+    return rows.where(day.isin(list(days))) if has_gaps else rows
 
 
 def by_day(rows: DataFrame, time: ColumnLike, *keys: ColumnLike) -> GroupedData:

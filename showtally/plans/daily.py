@@ -16,7 +16,6 @@ from showtally.operators.frames import conform, empty_frame, stack
 from showtally.operators.series import align, calendar, days_in, on_days, to_date_total
 from showtally.plans.columns import REPORT_SCHEMA
 from showtally.settings import LAUNCH, LOGIN
-from showtally.sources.access_log import lines_for_days
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import GAMES, GIFTS, PAYMENTS, SHOWS
 
@@ -32,18 +31,20 @@ def daily_report(sources: Sources, days: Collection[date]) -> DataFrame:
     all_shows, all_games = sources.shows, sources.games
     shows = on_days(all_shows, "start_time", days)
     shows_to_date = all_shows.where(F.col("start_time") < moment(max(days) + DAY))
-    later_games = all_games.where(F.col("game_start") >= moment(min(days)))
-    events = sources.with_log(lines_for_days(sources.log_lines, days)).auth_events(LOGIN, LAUNCH)
+    games_in_reach = all_games.where(
+        (F.col("game_start") >= moment(min(days)))
+        & (F.col("game_end") <= shows.agg(F.max("close_time")).scalar())
+    )
     return report_rows(
         sources,
         days,
         hosts.host_arrivals(hosts.first_shows(shows_to_date)),
         hosts.show_counts(shows),
-        hosts.interactive_counts(shows, later_games),
+        hosts.interactive_counts(shows, games_in_reach),
         hosts.game_kinds(on_days(all_games, "game_start", days)),
         gift_metrics(on_days(sources.gifts, "send_time", days)),
         recharge_metrics(on_days(sources.payments, "complete_time", days)),
-        identity_counts(on_days(events, "ts", days)),
+        identity_counts(sources.auth_events(LOGIN, LAUNCH, days=days)),
     )
 
 
@@ -53,11 +54,10 @@ def report_rows(sources: Sources, days: Collection[date], *series: DataFrame) ->
     The series must include the host arrivals of all history. ``total_user`` has no date: it is the
     present count on every row.
     """
-    accounts = sources.accounts
     aligned = align(
         calendar(sources.spark, days).withColumn("wanted", F.lit(True)),
-        registrations(on_days(accounts, "created_time", days)),
-        total_users(accounts, sources.devices).withColumn("day", F.lit(min(days))),
+        registrations(sources.accounts_created_on(days)),
+        total_users(sources.accounts, sources.devices).withColumn("day", F.lit(min(days))),
         *series,
     )
     rows = aligned.withColumns(

@@ -1,9 +1,10 @@
--- uses: device_launches
+-- uses: readable_lines
 WITH facts AS (
     SELECT start_time AS t, 1 AS show_row, rid FROM live_histories
     UNION ALL BY NAME SELECT send_time AS t, uuid AS sender, money_type, t_price FROM income_log
     UNION ALL BY NAME SELECT complete_time AS t, uuid AS payer, money FROM payment_history
-    UNION ALL BY NAME SELECT ts AS t, identity FROM device_launches
+    UNION ALL BY NAME
+    SELECT ts AS t, nullif(identity, '') AS identity FROM readable_lines WHERE action = 'launch'
 ), grains AS (
     SELECT *, unnest(['week', 'month', 'all']) AS grain,
         unnest([date_trunc('week', t), date_trunc('month', t), NULL]) AS period

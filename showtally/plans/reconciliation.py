@@ -41,8 +41,8 @@ def reconcile_reports(sources: Sources, days: Collection[date]) -> DataFrame:
         by_day(on_days(sources.shows, "start_time", days), "start_time").agg(
             F.count("*").alias("shows")
         ),
-        registrations(on_days(sources.accounts, "created_time", days)),
-        _log_counts(on_days(sources.auth_events(SIGN_UP, LOGIN), "ts", days)),
+        registrations(sources.accounts_created_on(days)),
+        _log_counts(sources.auth_events(SIGN_UP, LOGIN, days=days)),
         recharge_metrics(on_days(sources.payments, "complete_time", days)),
         _shifted_payments(sources, days),
     ).fillna(0)

@@ -31,10 +31,10 @@ class KeyedTable:
         """Store the batch's changes, which must be unique on the keys."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        rows = changes.withColumn("batch", F.lit(batch_id))
+        rows = changes.withColumn("version", F.lit(batch_id))
         if batch_id and batch_id % self.compact_every == 0:
             latest = self._latest(stack(rows, self._versions(before=batch_id)))
-            rows = latest.where(~F.col(DELETED) | (F.col("batch") == batch_id))
+            rows = latest.where(~F.col(DELETED) | (F.col("version") == batch_id))
         self._batches.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
@@ -47,8 +47,9 @@ class KeyedTable:
         return conform(latest.where(~F.col(DELETED)), self.schema)
 
     def changed_in(self, batch_id: int) -> DataFrame:
-        """At least the rows that a batch inserted or updated."""
-        return conform(self._batches.read(only=[batch_id]).where(~F.col(DELETED)), self.schema)
+        """The rows that a batch inserted or updated."""
+        own = self._batches.read(only=[batch_id]).where(F.col("version") == batch_id)
+        return conform(own.where(~F.col(DELETED)), self.schema)
 
     def keep_lowest(
         self, candidates: DataFrame, value: str, batch_id: int, where: Column | None = None
@@ -64,7 +65,7 @@ class KeyedTable:
 
     @property
     def _batches(self) -> PartitionedTable:
-        schema = f"{self.schema}, {DELETED} boolean, batch bigint"
+        schema = f"{self.schema}, {DELETED} boolean, version bigint, batch bigint"
         return PartitionedTable(self.spark, self.path, schema, ("batch",))
 
     def _versions(self, before: int | None) -> DataFrame:
@@ -73,4 +74,4 @@ class KeyedTable:
         return self._batches.read(only=[n for n in stored if n >= base])
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_k(versions, self.keys, [F.desc("batch")], 1)
+        return top_k(versions, self.keys, [F.desc("version")], 1)

@@ -4,7 +4,6 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from functools import reduce
 from operator import or_
-from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +69,9 @@ def requests(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("ts").isNotNull()).drop("line")
 
 
-def requests_mentioning(lines: DataFrame, text: str) -> DataFrame:
-    """The requests whose line holds ``text``; other lines are dropped before they are parsed."""
-    return requests(lines.where(F.col("line").contains(text)))
-
-
-def lines_for_days(lines: DataFrame, days: Collection[date]) -> DataFrame:
+def lines_for_days(lines: DataFrame, days: Collection[date] | None) -> DataFrame:
     """At least the lines of the given days. For a few days, most others are dropped unparsed."""
-    if len(days) > _MAX_DAY_STAMPS:
+    if days is None or len(days) > _MAX_DAY_STAMPS:
         return lines
     stamped = (F.col("line").contains(day_stamp(day)) for day in days)
     return lines.where(reduce(or_, stamped, F.lit(False)))
@@ -94,13 +88,3 @@ def action_of(endpoints: Mapping[str, str]) -> Column:
         F.when(F.col("request").startswith(prefix), action) for action, prefix in endpoints.items()
     )
     return F.when(succeeded(), F.coalesce(*actions))
-
-
-def auth_events(lines: DataFrame, endpoints: Mapping[str, str]) -> DataFrame:
-    """The successful requests to the given endpoints, each with its ``action``."""
-    return (
-        requests_mentioning(lines, commonprefix(list(endpoints.values())))
-        .withColumn("action", action_of(endpoints))
-        .where(F.col("action").isNotNull())
-        .select("file_name", "ts", "day", "action", "token", "identity")
-    )

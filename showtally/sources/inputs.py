@@ -1,7 +1,9 @@
 """One handle on all inputs, wherever they are stored."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from datetime import date
+from os.path import commonprefix
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from showtally.files import file_stream
 from showtally.functions.columns import evaluated_once
 from showtally.functions.devices import device_attributes
-from showtally.functions.times import from_epoch
+from showtally.functions.times import DAY, day_key, from_epoch
 from showtally.functions.tokens import names_a_device
+from showtally.operators.series import on_days
 from showtally.settings import DEFAULT_SETTINGS, LAUNCH, Settings
 from showtally.sinks.parquet import VersionedTable
 from showtally.sources import access_log, schemas
@@ -29,6 +32,7 @@ class Sources:
     spark: SparkSession
     read: Callable[[Table], DataFrame]
     settings: Settings = DEFAULT_SETTINGS
+    request_table: DataFrame | None = None
 
     @classmethod
     def parquet(
@@ -74,7 +78,11 @@ class Sources:
 
     def with_log(self, lines: DataFrame) -> Self:
         """The same sources with other log lines."""
-        return self.with_tables({schemas.ACCESS_LOG: lines})
+        return replace(self.with_tables({schemas.ACCESS_LOG: lines}), request_table=None)
+
+    def with_requests(self, requests: DataFrame) -> Self:
+        """The same sources with requests from the ingest job's table, so that nothing is parsed."""
+        return replace(self, request_table=requests)
 
     def with_streams(self, inbox: str, tables: Iterable[Table]) -> Self:
         """The same sources with some tables streamed from Parquet files put into ``inbox/NAME``."""
@@ -115,21 +123,20 @@ class Sources:
         created = from_epoch("created", self.settings.zone)
         return self.read(schemas.USERS).withColumn("created_time", created)
 
+    def accounts_created_on(self, days: Collection[date]) -> DataFrame:
+        """The accounts created on one of the days, with bounds in epoch seconds for the scan."""
+        start, end = (day_key(F.lit(d), self.settings.zone) for d in (min(days), max(days) + DAY))
+        accounts = self.accounts.where(F.col("created").between(start, end))
+        return on_days(accounts, "created_time", days)
+
     @property
     def devices(self) -> DataFrame:
         """One row per device registration. ``is_robot`` is null where ``app_id`` is."""
         info = evaluated_once(device_attributes("device_info")).alias("info")
-        return (
-            self.read(schemas.DEVICES)
-            .select("did", info)
-            .select("did", "info.*")
-            .withColumn(
-                "is_robot",
-                F.when(
-                    F.col("app_id").isNotNull(), F.col("app_id").isin(*self.settings.robot_app_ids)
-                ),
-            )
-        )
+        app_id = F.col("info.app_id")
+        is_robot = F.when(app_id.isNotNull(), app_id.isin(*self.settings.robot_app_ids))
+        parsed = self.read(schemas.DEVICES).select("did", info)
+        return parsed.select("did", "info.*", is_robot.alias("is_robot"))
 
     @property
     def log_lines(self) -> DataFrame:
@@ -144,13 +151,32 @@ class Sources:
     @property
     def requests(self) -> DataFrame:
         """Every readable line with its fields, and its ``action`` if it has one."""
-        action = access_log.action_of(self.settings.endpoints)
-        return access_log.requests(self.log_lines).withColumn("action", action)
+        requests = self.request_table
+        if requests is None:
+            requests = access_log.requests(self.log_lines)
+        return requests.withColumn("action", access_log.action_of(self.settings.endpoints))
 
-    def auth_events(self, *actions: str) -> DataFrame:
-        """Only the requests with one of the given actions, which is cheaper than all of them."""
+    def requests_to(self, prefix: str, days: Collection[date] | None = None) -> DataFrame:
+        """The requests that start with ``prefix``, on the given days or on all.
+
+        Lines that do not even hold that text are dropped before they are parsed.
+        """
+        requests = self.request_table
+        if requests is None:
+            lines = self.log_lines.where(F.col("line").contains(prefix))
+            requests = access_log.requests(access_log.lines_for_days(lines, days))
+        requests = requests.where(F.col("request").startswith(prefix))
+        return requests if days is None else on_days(requests, "ts", days)
+
+    def auth_events(self, *actions: str, days: Collection[date] | None = None) -> DataFrame:
+        """The successful requests that stand for one of the given actions."""
         endpoints = {action: self.settings.endpoints[action] for action in actions}
-        return access_log.auth_events(self.log_lines, endpoints)
+        return (
+            self.requests_to(commonprefix(list(endpoints.values())), days)
+            .withColumn("action", access_log.action_of(endpoints))
+            .where(F.col("action").isNotNull())
+            .select("file_name", "ts", "day", "action", "token", "identity")
+        )
 
     @property
     def launches(self) -> DataFrame:

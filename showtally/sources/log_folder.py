@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from showtally import files
 from showtally.functions.times import DAY
 from showtally.operators.frames import empty_frame
+from showtally.operators.series import days_in
 from showtally.settings import DEFAULT_SETTINGS
 from showtally.sources.schemas import ACCESS_LOG
 from showtally.workspace import new_folder
@@ -54,10 +55,18 @@ def files_for_day_column(base_name: str, day: Column, present: Collection[str])
     )
 
 
+def archive_day(base_name: str, file_name: Column) -> Column:
+    """The day on which an archive was cut; null for any other file."""
+    pattern = rf"\A\Q{base_name}\E-(\d{{8}})\Q{GZIP_SUFFIX}\E\z"
+    digits = F.regexp_extract(file_name, pattern, 1)
+    return F.regexp_replace(digits, r"(....)(..)(..)", "$1-$2-$3").try_cast("date")
+
+
 def archives_in(lines: DataFrame, base_name: str) -> list[str]:
     """The names of the archives that stored lines came from: at most one per calendar day."""
-    is_archive = F.col("file_name").rlike(rf"\A\Q{base_name}\E-\d{{8}}\Q{GZIP_SUFFIX}\E\z")
-    return [name for (name,) in lines.select("file_name").distinct().where(is_archive).collect()]
+    names = lines.select("file_name").distinct()
+    cut_days = days_in(names.withColumn("day", archive_day(base_name, F.col("file_name"))))
+    return [archive_name(base_name, day) for day in cut_days]
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

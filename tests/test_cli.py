@@ -45,11 +45,12 @@ def test_both_history_commands_insert_each_day_once(run, warehouse):
     assert_rows(warehouse.history.read().drop("id"), expected)
 
 
-def test_a_range_can_be_reported_from_an_extract(run, warehouse, tmp_path):
+def test_a_range_can_be_reported_from_an_extract_and_the_request_table(run, warehouse, tmp_path):
     copies = str(tmp_path / "copies")
     run("extract", "--target", copies)
+    run("ingest", "--target", copies)
     days = ["--first-day", str(DAY), "--last-day", str(DAY)]
-    run("range", "--tables", copies, "--extracted", *days)
+    run("range", "--tables", copies, "--extracted", "--requests", f"{copies}/requests", *days)
     stored = warehouse.report.read().drop("update_time")
     assert_rows(stored, [(DAY_ID, DAY, *DAILY_VALUES.values())])
 

@@ -16,7 +16,7 @@ from showtally.operators.salting import HOT_KEY_ROWS_OPTION, Salted, reshuffled
 from showtally.plans.daily import daily_report
 from showtally.sources.schemas import GAMES
 from showtally.workspace import materialize, shared_folder
-from tests.worked_example import DAY, TABLES
+from tests.worked_example import DAY, DAY_ID, TABLES
 
 
 @pytest.fixture
@@ -52,6 +52,7 @@ def test_a_days_report_filters_at_the_scans_and_parses_lines_once(sources_of, se
     pushed = " ".join(re.findall(r"PushedFilters: .*?ReadSchema", plan))
     for column in ("start_time", "game_start", "send_time", "complete_time"):
         assert f"GreaterThanOrEqual({column},2024-03-02T00:00)" in pushed
+    assert f"GreaterThanOrEqual(created,{DAY_ID})" in pushed
     assert "StringContains(line,POST /v1/passport/)" in pushed
     assert "StringContains(line,[02/Mar/2024:)" in pushed
     assert plan.count("regexp_extract_all(") == plan.count("split(line") == 1
