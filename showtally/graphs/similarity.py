@@ -1,86 +1,107 @@
 """Each host's most similar hosts, by the Jaccard index of their senders. The result is exact.
 
-Pairing the hosts of a sender costs the square of their number, so it is done only for narrow
-senders. Wide senders are handled per class: hosts with the same wide senders are interchangeable as
-far as those go, and of such hosts the ones with the smallest audience are the most similar.
+Pairing the hosts of a sender costs the square of their number. So senders are sorted into tiers by
+how many hosts they reach, and a tier pairs classes of hosts: those that have the same senders in
+this tier and all wider ones. A sender who gives to every host thus pairs only a few classes.
+
+Two hosts' shared senders are counted in full in the narrowest tier in which they share one. Among
+the hosts with one such count, those with the smallest audience are the most similar, so only these
+need to be offered as candidates.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.graphs.gift_network import HOST, SENDER, gift_edges
-from showtally.operators.frames import having, stack
+from showtally.operators.frames import stack
 from showtally.operators.ranking import top_k
-from showtally.operators.salting import Salted
+from showtally.operators.salting import Salted, reshuffled
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize_table
 
-# A sender with more hosts than this is wide. It changes the cost, never the result.
-NARROW_SENDER_HOSTS = 64
+# The reach of the narrowest tier, and the factor to the next. They change cost, never the result.
+NARROWEST_REACH = 64
+_TIER_FACTOR = 4
+# A set of senders is named by two independent 64-bit hashes.
+_SEEDS = (1, 2)
 
 
 def similar_hosts(
-    edges: DataFrame, k: int = 5, min_shared: int = 2, narrow_limit: int = NARROW_SENDER_HOSTS
+    edges: DataFrame, k: int = 5, min_shared: int = 2, narrowest: int = NARROWEST_REACH
 ) -> DataFrame:
     """Each host's top ``k`` among the hosts that share at least ``min_shared`` senders with it."""
-    edges = materialize_table(edges.select(SENDER, HOST))
-    reach = edges.groupBy(SENDER).agg(F.count("*").alias("reach"))
-    edges = materialize_table(Salted(edges, SENDER).join(reach))
-    is_wide = F.col("reach") > narrow_limit
-    # Two independent 64-bit sums fingerprint the set of a host's wide senders.
-    sums = (
-        F.sum(F.when(is_wide, F.xxhash64(F.lit(seed), SENDER).cast("decimal(28,0)")))
-        for seed in (1, 2)
-    )
+    edges = _with_tiers(materialize_table(edges.select(SENDER, HOST)), narrowest)
+    tiers = sorted(edges.agg(F.collect_set("tier")).first()[0] or [0], reverse=True)
     hosts = materialize_table(
-        edges.groupBy(HOST).agg(
-            F.count("*").alias("audience"),
-            F.nullif(F.concat_ws(":", *sums), F.lit("")).alias("class"),
-        )
+        edges.groupBy(HOST).agg(F.count("*").alias("audience"), _sender_sets(tiers).alias("class"))
     )
-    others = hosts.toDF("other_id", "other_audience", "other_class")
-    narrow = edges.where(~is_wide & (F.col("reach") > 1))
-    candidates = (
-        _overlaps(narrow.select(SENDER, HOST), HOST, "other_id", "shared_senders")
-        .where(F.col(HOST) != F.col("other_id"))
-        .join(hosts, HOST)
-        .join(others, "other_id")
-    )
-    if not edges.where(is_wide).isEmpty():
-        candidates = _add_wide_senders(candidates, edges.where(is_wide), hosts, others, k)
+    wider: dict[int, DataFrame] = {}
+    candidates = []
+    for depth, tier in enumerate(tiers, start=1):
+        members = hosts.withColumn("class", _class_at("class", depth))
+        pairs = _class_pairs(edges.where(F.col("tier") == tier), members)
+        counted = _plus_wider_tiers(pairs, wider).where(F.col("shared") >= min_shared)
+        candidates.append(_best_members(counted, members, k))
+        wider[depth] = pairs
     union = F.col("audience") + F.col("other_audience") - F.col("shared_senders")
-    scored = candidates.where(F.col("shared_senders") >= min_shared).withColumn(
-        "jaccard", F.col("shared_senders") / union
+    scored = (
+        stack(*candidates)
+        .groupBy(HOST, "other_id", "audience", "other_audience")
+        .agg(F.max("shared").alias("shared_senders"))
+        .withColumn("jaccard", F.col("shared_senders") / union)
     )
     best = top_k(scored, [HOST], [F.desc("jaccard"), "other_id"], k)
     return best.select(HOST, "place", "other_id", "shared_senders", "jaccard")
 
 
-def _overlaps(memberships: DataFrame, name: str, other: str, count: str) -> DataFrame:
-    """The number of senders that two values of ``name`` have in common."""
-    pairs = memberships.join(memberships.withColumnRenamed(name, other), SENDER)
-    return pairs.groupBy(name, other).agg(F.count("*").alias(count))
+def _with_tiers(edges: DataFrame, narrowest: int) -> DataFrame:
+    """The edges with their sender's ``tier``; none for a sender of a single host."""
+    reach = F.count("*")
+    tier = F.greatest(F.ceil(F.log(float(_TIER_FACTOR), reach / narrowest)), F.lit(0))
+    senders = edges.groupBy(SENDER).agg(F.when(reach > 1, tier).alias("tier"))
+    return materialize_table(Salted(edges, SENDER).join(senders))
 
 
-def _add_wide_senders(
-    pairs: DataFrame, wide_edges: DataFrame, hosts: DataFrame, others: DataFrame, k: int
-) -> DataFrame:
-    """Complete the counts of ``pairs``, and add the best pairs that share wide senders only."""
-    memberships = materialize_table(wide_edges.join(hosts, HOST).select(SENDER, "class").distinct())
-    classes = materialize_table(_overlaps(memberships, "class", "other_class", "wide"))
-    completed = pairs.join(classes, ["class", "other_class"], "left").withColumn(
-        "shared_senders", F.col("shared_senders") + F.coalesce("wide", F.lit(0))
+def _sender_sets(tiers: list[int]) -> Column:
+    """The names of a host's set of senders in each tier, widest first."""
+    hashes = (
+        F.bit_xor(F.when(F.col("tier") == tier, F.xxhash64(F.lit(seed), SENDER)).otherwise(0))
+        for tier in tiers
+        for seed in _SEEDS
     )
-    # One more than k is kept, because a host may find itself among them.
+    return F.array(*hashes)
+
+
+def _class_at(sender_sets: str, depth: int) -> Column:
+    return F.slice(sender_sets, 1, depth * len(_SEEDS))
+
+
+def _class_pairs(tier_edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The number of the tier's senders that two classes have ``shared``."""
+    reached = materialize_table(tier_edges.join(members, HOST).select(SENDER, "class").distinct())
+    pairs = reached.join(reached.toDF(SENDER, "other_class"), SENDER)
+    return pairs.groupBy("class", "other_class").agg(F.count("*").alias("shared"))
+
+
+def _plus_wider_tiers(pairs: DataFrame, wider: dict[int, DataFrame]) -> DataFrame:
+    for depth, counts in wider.items():
+        enclosing = {"a": _class_at("class", depth), "b": _class_at("other_class", depth)}
+        pairs = (
+            pairs.withColumns(enclosing)
+            .join(reshuffled(counts.toDF("a", "b", "more")), ["a", "b"], "left")
+            .selectExpr("class", "other_class", "shared + coalesce(more, 0) AS shared")
+        )
+    return pairs
+
+
+def _best_members(pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """For each host and count of shared senders, the partners with the smallest audiences."""
+    others = members.toDF("other_id", "other_audience", "other_class")
     smallest_first = ["other_audience", "other_id"]
-    delegates = top_k(having(others, "other_class"), ["other_class"], smallest_first, k + 1)
-    offers = top_k(classes.join(delegates, "other_class"), ["class", "wide"], smallest_first, k + 1)
-    offered = hosts.join(offers, "class").withColumnRenamed("wide", "shared_senders")
-    return (
-        stack(completed, offered.where(F.col(HOST) != F.col("other_id")))
-        .groupBy(HOST, "other_id", "audience", "other_audience")
-        .agg(F.max("shared_senders").alias("shared_senders"))
-    )
+    # One more than k is kept, because a host may find itself among them.
+    delegates = reshuffled(top_k(others, ["other_class"], smallest_first, k + 1))
+    offers = top_k(pairs.join(delegates, "other_class"), ["class", "shared"], smallest_first, k + 1)
+    return members.join(offers, "class").where(F.col(HOST) != F.col("other_id"))
 
 
 def query_similar_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

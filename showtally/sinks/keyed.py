@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showtally.operators.frames import conform, stack
 from showtally.operators.ranking import top_k
+from showtally.operators.running import Folds
 from showtally.sinks.parquet import PartitionedTable
 
 # A true value in this optional column of a change removes the row with its key.
@@ -51,17 +52,20 @@ class KeyedTable:
         own = self._batches.read(only=[batch_id]).where(F.col("version") == batch_id)
         return conform(own.where(~F.col(DELETED)), self.schema)
 
-    def keep_lowest(
-        self, candidates: DataFrame, value: str, batch_id: int, where: Column | None = None
+    def accumulate(
+        self, rows: DataFrame, folds: Folds, batch_id: int, where: Column | None = None
     ) -> None:
-        """Store each key's lowest candidate ``value`` if it is new or below the stored one."""
-        stored = self.read(before=batch_id, where=where).withColumnRenamed(value, "stored")
-        lowest = (
-            stack(candidates, stored)
-            .groupBy(*self.keys)
-            .agg(F.min(value).alias(value), F.min("stored").alias("stored"))
-        )
-        self.upsert(lowest.where(F.isnull("stored") | (F.col(value) < F.col("stored"))), batch_id)
+        """Fold ``rows`` into the stored rows with their keys, and store those that change.
+
+        ``where`` may narrow the stored rows that are read to a superset of those keys.
+        """
+        stored = self.read(before=batch_id, where=where).withColumn("is_stored", F.lit(True))
+        is_changed = F.count("is_stored") == 0
+        for name, fold in folds.items():
+            is_changed |= ~fold(name).eqNullSafe(F.max(F.when(F.col("is_stored"), F.col(name))))
+        values = (fold(name).alias(name) for name, fold in folds.items())
+        folded = stack(rows, stored).groupBy(*self.keys).agg(is_changed.alias("changed"), *values)
+        self.upsert(folded.where("changed"), batch_id)
 
     @property
     def _batches(self) -> PartitionedTable:

@@ -9,9 +9,11 @@ from showtally.jobs.warehouse import empty_warehouse
 from showtally.metrics.auth import IDENTITY_KEY, identity_counts, identity_totals
 from showtally.plans.schedule import CLOSING_GRACE
 from showtally.settings import LAUNCH, LOGIN
+from showtally.sinks.keyed import KeyedTable
 from showtally.sinks.parquet import DayTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import ACCESS_LOG
+from showtally.streaming.deduplication import first_arrivals
 from showtally.streaming.replay import replay_log_files, replay_tables
 from showtally.streaming.runner import Runner
 from showtally.workspace import cached
@@ -21,9 +23,15 @@ _CLOSING = "closing"
 
 def keep_identity_counts(arriving: Sources, counts: DayTable, runner: Runner) -> StreamingQuery:
     """Replace the counts of the days that each batch changes. No line is ever too late."""
-    seen = arriving.auth_events(LOGIN, LAUNCH).select(*IDENTITY_KEY).dropDuplicates()
-    totals = seen.groupBy("day").agg(*identity_totals())
-    return runner.for_each_batch(totals, lambda changed, _: counts.upsert(changed))
+    totals = KeyedTable(arriving.spark, f"{runner.folder}/totals", counts.schema, ("day",))
+
+    def add(new_identities: DataFrame, batch_id: int) -> None:
+        gains = new_identities.groupBy("day").agg(*identity_totals())
+        totals.accumulate(gains, {"user_logined": F.sum, "dau": F.sum}, batch_id)
+        counts.upsert(totals.changed_in(batch_id))
+
+    seen = arriving.auth_events(LOGIN, LAUNCH).select(*IDENTITY_KEY)
+    return runner.for_each_batch(first_arrivals(seen), add)
 
 
 def close_days(arriving: Sources, counts: DayTable, runner: Runner) -> StreamingQuery:

@@ -64,7 +64,7 @@ class ShowMatcher:
             if earliest is not None:
                 found = first_games(near, near.withColumnRenamed("rid", "room_id"))
                 same_shows = F.col("start_time").between(moment(earliest), moment(latest))
-                self.matches.keep_lowest(found, "first_game_start", batch_id, same_shows)
+                self.matches.accumulate(found, {"first_game_start": F.min}, batch_id, same_shows)
 
     def filed(self, days: Collection[date]) -> DataFrame:
         """The shows and games that reach into the days, once for each such ``day``."""

@@ -9,10 +9,19 @@ from showtally.operators.frames import having
 from showtally.sinks.keyed import KeyedTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import PAYMENTS
+from showtally.streaming.deduplication import first_arrivals
 from showtally.streaming.replay import replay_tables
 from showtally.streaming.runner import Runner
 from showtally.workspace import new_folder
 
+_FOLDS = {
+    "known_account": F.max,
+    "payments": F.sum,
+    "amount": F.sum,
+    "first_payment": F.min,
+    "last_payment": F.max,
+}
+
 
 def payer_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each payer's totals."""
@@ -25,23 +34,18 @@ def payer_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def keep_payer_totals(arriving: Sources, payers: KeyedTable, runner: Runner) -> StreamingQuery:
     """Upsert the payers that each batch changes. Equal rows are one payment, however far apart."""
-    totals = (
-        having(arriving.payments, *PAYMENTS.types)
-        .dropDuplicates()
-        .groupBy("uuid")
-        .agg(
+
+    def add(new_payments: DataFrame, batch_id: int) -> None:
+        gains = new_payments.groupBy("uuid").agg(
             F.count("*").alias("payments"),
             total("money").alias("amount"),
             F.min("complete_time").alias("first_payment"),
             F.max("complete_time").alias("last_payment"),
         )
-    )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
         known = arriving.accounts.select("uuid", F.lit(True).alias("known_account"))
-        payers.upsert(changed.join(known, "uuid", "left").fillna(False), batch_id)
+        payers.accumulate(gains.join(known, "uuid", "left").fillna(False), _FOLDS, batch_id)
 
-    return runner.for_each_batch(totals, store)
+    return runner.for_each_batch(first_arrivals(having(arriving.payments, *PAYMENTS.types)), add)
 
 
 def query_stream_payer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Keep the stored daily report current as log lines, shows, games, gifts and payments arrive.
 
-The metrics that depend on one day alone are running totals in Spark's state, so old log lines,
-gifts and payments are never read again. Three metrics reach across days and have tables of their
-own: a late show can move a room's first day, and a late game can make an older show interactive.
+The metrics that depend on one day alone are running totals, to which each batch adds its rows and
+its new members, so old log lines, gifts and payments are never read again. Three metrics reach
+across days: a late show can move a room's first day, and a late game can make an older show
+interactive. They have tables of their own.
 """
 
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from showtally.plans.daily import report_rows
 from showtally.sinks.keyed import KeyedTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import ACCESS_LOG, GAMES, GIFTS, PAYMENTS, SHOWS
+from showtally.streaming.deduplication import first_arrivals
 from showtally.streaming.interactive_shows import ShowMatcher, match_table
 from showtally.streaming.replay import replay_tables
 from showtally.streaming.runner import Runner
@@ -30,19 +32,19 @@ from showtally.workspace import cached, materialize
 
 STREAMED_TABLES = (ACCESS_LOG, SHOWS, GAMES, GIFTS, PAYMENTS)
 
-_RUNNING_METRICS = (*increments.SUMMED_METRICS, *increments.DISTINCT_METRICS)
+_RUNNING_TOTALS = dict.fromkeys((*increments.SUMMED_METRICS, *increments.DISTINCT_METRICS), F.sum)
 
 
 def keep_report(arriving: Sources, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Upsert the report rows that each batch changes. No row is ever too late."""
-    members = increments.member_sightings(arriving).select(*increments.MEMBER_KEY).dropDuplicates()
-    day_totals = (
-        stack(increments.summed_increments(arriving), increments.member_increments(members))
-        .groupBy("day")
-        .agg(*(F.sum(name).alias(name) for name in _RUNNING_METRICS))
+    sightings = increments.member_sightings(arriving).select(*increments.MEMBER_KEY)
+    # One query carries increments, shows and games, so that they share one saved position.
+    rows = stack(
+        increments.summed_increments(arriving).drop("at"),
+        increments.member_increments(first_arrivals(sightings)),
+        having(arriving.shows, "start_time"),
+        game_bounds(arriving.games),
     )
-    # One query carries all three kinds of row, so that they share one saved position.
-    rows = stack(day_totals, having(arriving.shows, "start_time"), game_bounds(arriving.games))
     return runner.for_each_batch(rows, _Refresh(arriving, warehouse, runner.folder).absorb)
 
 
@@ -53,12 +55,12 @@ class _Refresh:
     folder: str
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._table("day_totals", f"day date, {typed_metrics(_RUNNING_METRICS)}", "day")
+        totals = self._table("day_totals", f"day date, {typed_metrics(_RUNNING_TOTALS)}", "day")
         rooms = self._table("rooms", "rid bigint, first_start timestamp_ntz", "rid")
         interactive = self._table("interactive", "day date, interactive_show bigint", "day")
         with cached(batch):
-            totals.upsert(having(batch, "day"), batch_id)
-            rooms.keep_lowest(first_shows(batch), "first_start", batch_id)
+            totals.accumulate(having(batch, "day"), _RUNNING_TOTALS, batch_id)
+            rooms.accumulate(first_shows(batch), {"first_start": F.min}, batch_id)
             interactive.upsert(self._recount_interactive(having(batch, "rid"), batch_id), batch_id)
         self._publish(totals.read(), host_arrivals(rooms.read()), interactive.read())
 

@@ -38,8 +38,8 @@ def test_pagerank_equals_the_solved_equations(spark, tmp_path, set_option):
         assert row.score == pytest.approx(exact[index[row.compere_id]], rel=5e-4)
 
 
-@pytest.mark.parametrize(("narrow_limit", "min_shared"), [(0, 2), (5, 2), (5, 1), (99, 2)])
-def test_similar_hosts_are_exact_however_many_senders_are_wide(spark, narrow_limit, min_shared):
+@pytest.mark.parametrize(("narrowest", "min_shared"), [(1, 2), (5, 2), (5, 1), (99, 2)])
+def test_similar_hosts_are_exact_however_many_tiers_there_are(spark, narrowest, min_shared):
     random = Random(6)
     reach = [40, 40, 30, 12, *random.choices([1, 2, 3, 5], k=50)]
     edges = [(str(s), host) for s, n in enumerate(reach) for host in random.sample(range(40), n)]
@@ -56,7 +56,7 @@ def test_similar_hosts_are_exact_however_many_senders_are_wide(spark, narrow_lim
         for place, (negated, other, shared) in enumerate(partners[:5], start=1):
             expected.append((host, place, other, shared, -negated))
     frame = spark.createDataFrame(edges, "uuid string, compere_id bigint")
-    assert_rows(similar_hosts(frame, 5, min_shared, narrow_limit), expected)
+    assert_rows(similar_hosts(frame, 5, min_shared, narrowest), expected)
 
 
 def test_planted_communities_are_found(sources_of):

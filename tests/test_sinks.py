@@ -84,5 +84,5 @@ def test_keyed_table_updates_deletes_repeats_and_compacts(spark, tmp_path, rows)
     assert_rows(table.read(), [(MONDAY, 3), (WEDNESDAY, 4)])
     assert all("batch=3" in name for name in table.read().inputFiles())
     assert_rows(table.changed_in(3), [(WEDNESDAY, 4)])
-    table.keep_lowest(rows((MONDAY, 5), (WEDNESDAY, 2), (WEDNESDAY, 1)), "value", 4)
+    table.accumulate(rows((MONDAY, 5), (WEDNESDAY, 2), (WEDNESDAY, 1)), {"value": F.min}, 4)
     assert_rows(table.changed_in(4), [(WEDNESDAY, 1)])
