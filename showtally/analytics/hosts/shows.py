@@ -9,8 +9,10 @@ from showtally.functions.times import HOUR, MICROSECOND, seconds_between, span
 from showtally.metrics.hosts import show_starts
 from showtally.operators.airtime import front_shows
 from showtally.operators.containment import SHOW_BOUNDS, game_counts, with_has_game
+from showtally.operators.copies import count_copies, restore_copies
 from showtally.operators.frames import having
 from showtally.operators.running import as_of
+from showtally.operators.salting import reshuffled
 from showtally.operators.series import by_day
 from showtally.settings import NORMAL_SHOW, PAID_SHOW, VCY
 from showtally.sources.inputs import Sources
@@ -23,13 +25,14 @@ def interactive_shows(shows: DataFrame, games: DataFrame) -> DataFrame:
     A row without games of its own is listed if it shares room and start with a row that has some.
     """
     with_games = materialize(game_counts(shows, games).where(F.col("games") > 0))
-    starts = materialize(with_games.select("rid", "start_time").distinct())
-    return (
-        shows.join(starts, ["rid", "start_time"], "left_semi")
+    starts = reshuffled(with_games.select("rid", "start_time").distinct())
+    listed = (
+        count_copies(shows.withColumnRenamed("type", "show_type"), *SHOW_BOUNDS, "show_type")
+        .join(starts, ["rid", "start_time"])
         .join(with_games, list(SHOW_BOUNDS), "left")
-        .select(*SHOW_BOUNDS, F.col("type").alias("show_type"), "games")
         .fillna(0, "games")
     )
+    return restore_copies(listed, *SHOW_BOUNDS, "show_type", "games")
 
 
 def show_gift_attribution(shows: DataFrame, gifts: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showtally.operators.copies import count_copies, restore_copies
+from showtally.operators.frames import stack
 from showtally.operators.running import as_of
 from showtally.sources.inputs import Sources
+from showtally.sources.schemas import GAMES
 
 
 def orphan_games(games: DataFrame, shows: DataFrame) -> DataFrame:
@@ -19,21 +22,22 @@ def orphan_games(games: DataFrame, shows: DataFrame) -> DataFrame:
         F.col("close_time").alias("on_air_until"),
         F.when(F.col("close_time").isNull(), F.col("start_time")).alias("unclosed_since"),
     )
-    instant = ["room_id", "game_start"]
+    distinct = count_copies(games, *GAMES.types)
+    incomplete = F.isnull("room_id") | F.isnull("game_start") | F.isnull("game_end")
     folds = {"on_air_until": F.max, "unclosed_since": F.max}
-    rooms = as_of(games.select(instant), started, ["room_id"], "game_start", folds)
-    contained = F.coalesce(F.col("on_air_until") >= F.col("game_end"), F.lit(False))
     reason = (
-        F.when(F.isnull("room_id") | F.isnull("game_start") | F.isnull("game_end"), "incomplete")
-        .when(F.col("on_air_until") >= F.col("game_start"), "overrun")
+        F.when(F.col("on_air_until") >= F.col("game_start"), "overrun")
         .when(F.to_date("unclosed_since") == F.to_date("game_start"), "show_unclosed")
         .otherwise("off_air")
     )
-    return (
-        games.join(rooms, instant, "left")
-        .where(~contained)
-        .select("room_id", "game_id", "game_start", "game_end", reason.alias("reason"))
+    outside = as_of(distinct.where(~incomplete), started, ["room_id"], "game_start", folds).where(
+        F.isnull("on_air_until") | (F.col("on_air_until") < F.col("game_end"))
     )
+    orphans = stack(
+        distinct.where(incomplete).withColumn("reason", F.lit("incomplete")),
+        outside.withColumn("reason", reason),
+    )
+    return restore_copies(orphans, *GAMES.types, "reason")
 
 
 def query_orphan_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from showtally.functions.money import MONEY, total
 from showtally.functions.times import HOUR, MICROSECOND, WEEK, seconds_between, span
 from showtally.metrics.payments import top_ups
+from showtally.operators.copies import count_copies, restore_copies
 from showtally.operators.frames import having, stack
 from showtally.operators.funnels import next_step
 from showtally.operators.ranking import exact_median
@@ -52,32 +53,27 @@ def spend_funnel(
 def gifts_with_last_recharge(gifts: DataFrame, payments: DataFrame) -> DataFrame:
     """Each vcy gift with its sender's latest top-up by then, and the vcy given since that."""
     sent = having(gifts, "uuid", "send_time").where(F.col("money_type") == VCY)
-    instant = ["uuid", "send_time"]
-    recharges = top_ups(payments).select("uuid", F.col("complete_time").alias("send_time"), "money")
-    recharge = F.struct(F.col("send_time").alias("recharge_time"), "recharge_amount")
-    timeline = (
-        stack(sent.select(*instant, "t_price"), recharges)
-        .groupBy(instant)
-        .agg(total("t_price").alias("given_since"), total("money").alias("recharge_amount"))
+    gift = ("uuid", "compere_id", "send_time", "t_price")
+    recharges = (
+        top_ups(payments)
+        .groupBy("uuid", F.col("complete_time").alias("recharge_time"))
+        .agg(total("money").alias("recharge_amount"))
         .select(
-            *instant, "given_since", F.when(F.col("recharge_amount") > 0, recharge).alias("latest")
+            "uuid",
+            F.col("recharge_time").alias("send_time"),
+            F.struct("recharge_time", "recharge_amount").alias("latest"),
         )
     )
+    timeline = stack(count_copies(sent, *gift), recharges)
+    value = F.coalesce(F.col("t_price") * F.col("copies"), F.lit(0))
     funded = materialize(
         running(timeline, ["uuid"], "send_time", {"latest": F.max})
-        .where(F.col("latest").isNotNull())
-        .select(*instant, "given_since", "latest.*")
-    )
-    spent = running(funded, ["uuid", "recharge_time"], "send_time", {"given_since": F.sum})
-    return sent.join(spent, instant, "left").select(
-        "uuid",
-        "compere_id",
-        "send_time",
-        "t_price",
-        "recharge_time",
-        "recharge_amount",
-        F.col("given_since").cast(MONEY),
+        .where(F.col("copies").isNotNull())
+        .select(*gift, "copies", "latest.*", F.when(F.isnotnull("latest"), value).alias("given"))
     )
+    spent = running(funded, ["uuid", "recharge_time"], "send_time", {"given": F.sum})
+    spent = spent.withColumn("given_since", F.col("given").cast(MONEY))
+    return restore_copies(spent, *gift, "recharge_time", "recharge_amount", "given_since")
 
 
 def query_spend_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import configparser
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import cached_property
 from pathlib import Path
@@ -22,7 +22,7 @@ from showtally.jobs.warehouse import Warehouse
 from showtally.operators.series import date_range
 from showtally.plans.schedule import HISTORY_COMMANDS, FutureProcessingTime, reporting_day
 from showtally.session import build_session
-from showtally.settings import DEFAULT_SETTINGS, Settings
+from showtally.settings import OPTION_PREFIX, Settings
 from showtally.sources.database import Database
 from showtally.sources.inputs import Sources
 from showtally.sources.log_folder import LogFolder
@@ -52,27 +52,25 @@ class Call:
         return value
 
     @cached_property
-    def settings(self) -> Settings:
-        """The settings as the options change them."""
-        return Settings(
-            zone=self.options.zone,
-            log_base_name=self.options.log_base_name,
-            robot_app_ids=tuple(self.options.robot_app_id or DEFAULT_SETTINGS.robot_app_ids),
-        )
+    def spark(self) -> SparkSession:
+        """The session, with the settings that the call changes."""
+        spark = build_session(f"showtally {self.options.command}")
+        for name in asdict(Settings()):
+            if (value := getattr(self.options, name)) is not None:
+                spark.conf.set(OPTION_PREFIX + name, value)
+        return spark
 
     @cached_property
     def clock(self) -> datetime:
         """The time of this call on the business clock."""
-        return self.options.clock or self.settings.now()
-
-    @cached_property
-    def spark(self) -> SparkSession:
-        """The session."""
-        return build_session(f"showtally {self.options.command}")
+        return self.options.clock or Settings.from_session(self.spark).now()
 
     def days(self) -> list[date]:
         """The range of days that was asked for."""
-        return date_range(self.required("first_day"), self.required("last_day"))
+        first, last = self.required("first_day"), self.required("last_day")
+        if last < first:
+            raise UsageError("--last-day is before --first-day")
+        return date_range(first, last)
 
     def database(self, url: str) -> Database:
         """A connection with the options from the file that ``--jdbc-options`` names."""
@@ -86,15 +84,14 @@ class Call:
         """The input tables."""
         location = self.required("tables")
         if location.startswith("jdbc:"):
-            return Sources.database(self.spark, self.database(location), self.settings)
+            return Sources.database(self.spark, self.database(location))
         if self.options.extracted:
-            return Sources.extract(self.spark, location, self.settings)
-        return Sources.parquet(self.spark, location, self.settings, as_stored)
+            return Sources.extract(self.spark, location)
+        return Sources.parquet(self.spark, location, as_stored)
 
     def logs(self) -> LogFolder:
         """The log folder."""
-        folder = self.required("logs")
-        return LogFolder(self.spark, folder, self.settings.log_base_name)
+        return LogFolder(self.spark, self.required("logs"))
 
     def log_stream(self) -> DataFrame:
         """The lines of the log folder's files as they appear."""
@@ -264,9 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--last-day", type=date.fromisoformat)
     add("--untrimmed", action="store_true", help="keep the history from before the logs begin")
     add("--interval", help="keep a stream running, with a batch every so often: '5 minutes'")
-    add("--zone", default=DEFAULT_SETTINGS.zone, help="business time zone (default: %(default)s)")
-    add("--log-base-name", default=DEFAULT_SETTINGS.log_base_name, help="default: %(default)s")
-    add("--robot-app-id", action="append", help="app id of a robot; may be repeated")
+    for name, default in asdict(Settings()).items():
+        shown = ",".join(default) if isinstance(default, tuple) else default
+        add(f"--{name.replace('_', '-')}", metavar="VALUE", help=f"default: {shown}")
     return parser
 
 
@@ -277,7 +274,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        reporting_day(call.clock, call.options.processing_time)
+        if call.options.processing_time:
+            reporting_day(call.clock, call.options.processing_time)
         COMMANDS[call.options.command](call)
     except (UsageError, FutureProcessingTime) as error:
         parser.error(str(error))

@@ -11,6 +11,7 @@ from showtally.plans.history import history_report
 from showtally.plans.snapshots import metric_snapshots
 from showtally.sources.inputs import Sources
 from showtally.sources.log_folder import restore_log_folder
+from showtally.sources.schemas import RUNS
 
 EXAMPLE_CLOCKS = (datetime(2024, 3, 18, 21), datetime(2024, 3, 18, 22))
 
@@ -24,8 +25,9 @@ def backfill_history(
 
 
 def store_snapshots(sources: Sources, warehouse: Warehouse) -> None:
-    """Append the reading of every daily run that has none stored yet."""
-    warehouse.snapshots.insert_new(metric_snapshots(sources))
+    """Append the reading of every daily run that has none yet. Only those runs' days are read."""
+    pending = sources.runs.join(warehouse.snapshots.read(), "run_id", "left_anti")
+    warehouse.snapshots.append(metric_snapshots(sources.with_tables({RUNS: pending})))
 
 
 def query_history_backfill_job(

@@ -23,6 +23,14 @@ def game_bounds(games: DataFrame) -> DataFrame:
     return complete.select(F.col("room_id").alias("rid"), "game_start", "game_end")
 
 
+def games_in_reach(shows: DataFrame, games: DataFrame) -> DataFrame:
+    """The games from the shows' first start to their last close. The bounds reach the scan."""
+    first, last = shows.agg(F.min("start_time")), shows.agg(F.max("close_time"))
+    return games.where(
+        (F.col("game_start") >= first.scalar()) & (F.col("game_end") <= last.scalar())
+    )
+
+
 def with_has_game(shows: DataFrame, games: DataFrame) -> DataFrame:
     """The distinct rows of ``shows`` that have a room and a start, with ``has_game``.
 

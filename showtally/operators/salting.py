@@ -12,9 +12,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showtally.settings import OPTION_PREFIX
 from showtally.workspace import cached
 
-HOT_KEY_ROWS_OPTION = "spark.showtally.hotKeyRows"
+HOT_KEY_ROWS_OPTION = f"{OPTION_PREFIX}hot_key_rows"
 _DEFAULT_HOT_KEY_ROWS = 500_000
 # Any key beyond these holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000

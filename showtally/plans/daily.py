@@ -12,6 +12,7 @@ from showtally.metrics.accounts import registrations, total_users
 from showtally.metrics.auth import identity_counts
 from showtally.metrics.gifts import gift_metrics
 from showtally.metrics.payments import recharge_metrics
+from showtally.operators.containment import games_in_reach
 from showtally.operators.frames import conform, empty_frame, stack
 from showtally.operators.series import align, calendar, days_in, on_days, to_date_total
 from showtally.plans.columns import REPORT_SCHEMA
@@ -31,16 +32,13 @@ def daily_report(sources: Sources, days: Collection[date]) -> DataFrame:
     all_shows, all_games = sources.shows, sources.games
     shows = on_days(all_shows, "start_time", days)
     shows_to_date = all_shows.where(F.col("start_time") < moment(max(days) + DAY))
-    games_in_reach = all_games.where(
-        (F.col("game_start") >= moment(min(days)))
-        & (F.col("game_end") <= shows.agg(F.max("close_time")).scalar())
-    )
+    later_games = all_games.where(F.col("game_start") >= moment(min(days)))
     return report_rows(
         sources,
         days,
         hosts.host_arrivals(hosts.first_shows(shows_to_date)),
         hosts.show_counts(shows),
-        hosts.interactive_counts(shows, games_in_reach),
+        hosts.interactive_counts(shows, games_in_reach(shows, later_games)),
         hosts.game_kinds(on_days(all_games, "game_start", days)),
         gift_metrics(on_days(sources.gifts, "send_time", days)),
         recharge_metrics(on_days(sources.payments, "complete_time", days)),

@@ -4,6 +4,9 @@ A row adds to its ``day`` from the instant ``at`` which it happened. In this for
 summed up to any instant, or kept as a running total. The functions work on batches and on streams.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +57,11 @@ def summed_increments(sources: Sources) -> DataFrame:
     )
 
 
-def member_sightings(sources: Sources) -> DataFrame:
+def member_sightings(sources: Sources, days: Collection[date] | None = None) -> DataFrame:
     """Every occurrence of a ``member`` of a distinct count, which ``metric`` names.
 
-    A login or launch that counts for neither metric has none, and only marks its day.
+    A login or launch that counts for neither metric has none, and only marks its day. With
+    ``days``, the log lines of other days are skipped.
     """
 
     def seen(rows: DataFrame, time: str, member: str, metric: str) -> DataFrame:
@@ -65,7 +69,7 @@ def member_sightings(sources: Sources) -> DataFrame:
         return adding(having(rows, member), time, metric=F.lit(metric), member=text)
 
     counted_as = F.when(is_counted_login(), "user_logined").when(is_counted_launch(), "dau")
-    events = sources.auth_events(LOGIN, LAUNCH)
+    events = sources.auth_events(LOGIN, LAUNCH, days=days)
     return stack(
         seen(sources.shows, "start_time", "rid", "active_compere"),
         seen(sources.gifts, "send_time", "compere_id", "recipient"),

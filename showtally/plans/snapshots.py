@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from showtally.functions.times import HOUR, hour_start, span
 from showtally.metrics.accounts import counted_devices
 from showtally.metrics.hosts import first_shows, show_starts
-from showtally.operators.containment import first_games
+from showtally.operators.containment import first_games, games_in_reach
 from showtally.operators.frames import conform, having, stack
 from showtally.operators.salting import Salted
+from showtally.operators.series import days_in, on_days
 from showtally.plans.columns import DAILY_METRICS, SNAPSHOT_SCHEMA
 from showtally.plans.increments import (
     MEMBER_KEY,
@@ -28,11 +29,13 @@ from showtally.sources.inputs import Sources
 def metric_snapshots(sources: Sources) -> DataFrame:
     """One row per valid daily run: its day's 18 metrics over the data as of its ``run_time``."""
     runs = daily_runs(sources.runs)
-    first_sightings = member_sightings(sources).groupBy(*MEMBER_KEY).agg(F.min("at").alias("at"))
+    days = days_in(runs, "processing_date")
+    sightings = on_days(member_sightings(sources, days), "at", days)
     increments = stack(
-        summed_increments(sources),
-        member_increments(first_sightings),
-        _host_increments(sources.shows, sources.games),
+        on_days(summed_increments(sources), "at", days),
+        member_increments(sightings.groupBy(*MEMBER_KEY).agg(F.min("at").alias("at"))),
+        _arrival_increments(sources.shows),
+        _interactive_increments(on_days(sources.shows, "start_time", days), sources.games),
         _account_increments(sources.accounts, sources.devices),
     )
     readings = runs.withColumns({"day": F.col("processing_date"), "at": F.col("run_time")})
@@ -45,18 +48,21 @@ def metric_snapshots(sources: Sources) -> DataFrame:
     return conform(having(totals, "run_id"), SNAPSHOT_SCHEMA).fillna(0)
 
 
-def _host_increments(shows: DataFrame, games: DataFrame) -> DataFrame:
+def _arrival_increments(shows: DataFrame) -> DataFrame:
     has_room = F.col("rid").isNotNull().cast("int")
-    rooms = adding(first_shows(shows), "first_start", new_compere=F.lit(1), total_compere=has_room)
+    return adding(first_shows(shows), "first_start", new_compere=F.lit(1), total_compere=has_room)
+
+
+def _interactive_increments(shows: DataFrame, games: DataFrame) -> DataFrame:
     # A show is known to be interactive once it has closed and a game inside it has started.
-    interactive = (
-        first_games(shows, games)
+    return (
+        first_games(shows, games_in_reach(shows, games))
         .groupBy("rid", "start_time")
         .agg(F.min(F.greatest("close_time", "first_game_start")).alias("at"))
         .join(show_starts(shows), ["rid", "start_time"])
         .select(F.to_date("start_time").alias("day"), "at", "show_rows")
+        .withColumnRenamed("show_rows", "interactive_show")
     )
-    return stack(rooms, interactive.withColumnRenamed("show_rows", "interactive_show"))
 
 
 def _account_increments(accounts: DataFrame, devices: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """The service's vocabulary, and the values that differ between deployments."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, tzinfo
+from typing import Self
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import SparkSession
+
 # Codes used in the operational tables: gift currencies, show types and game kinds.
 VCY = "vcy"
 VFC = "vfc"
@@ -17,6 +20,8 @@ LAUNCH = "launch"
 LOGIN = "login"
 SIGN_UP = "sign_up"
 
+OPTION_PREFIX = "spark.showtally."
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -35,6 +40,17 @@ class Settings:
     sign_up_endpoint: str = "POST /v1/passport/reg_user"
     robot_app_ids: tuple[str, ...] = ("example.robot.android", "example.robot.ios")
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Self:
+        """The defaults, changed by options such as ``spark.showtally.zone``. Lists take commas."""
+        changes = {}
+        for name, default in asdict(cls()).items():
+            text = spark.conf.get(OPTION_PREFIX + name, None)
+            if text is not None:
+                is_list = isinstance(default, tuple)
+                changes[name] = type(default)(filter(None, text.split(",")) if is_list else text)
+        return cls(**changes)
+
     @property
     def endpoints(self) -> dict[str, str]:
         """The text that a request starts with, for each action."""
@@ -53,6 +69,3 @@ class Settings:
     def now(self) -> datetime:
         """The present time on the business clock, whatever the machine's zone."""
         return datetime.now(self.tzinfo).replace(tzinfo=None)
-
-
-DEFAULT_SETTINGS = Settings()

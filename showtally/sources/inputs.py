@@ -15,7 +15,7 @@ from showtally.functions.devices import device_attributes
 from showtally.functions.times import DAY, day_key, from_epoch
 from showtally.functions.tokens import names_a_device
 from showtally.operators.series import on_days
-from showtally.settings import DEFAULT_SETTINGS, LAUNCH, Settings
+from showtally.settings import LAUNCH, Settings
 from showtally.sinks.parquet import VersionedTable
 from showtally.sources import access_log, schemas
 from showtally.sources.database import Database
@@ -24,24 +24,18 @@ from showtally.sources.schemas import Table
 
 @dataclass(frozen=True)
 class Sources:
-    """The input tables, and the views of them that depend on the settings.
+    """The input tables, and the views of them that depend on the session's settings.
 
     A table is opened only when it is asked for, so a job needs no tables but its own.
     """
 
     spark: SparkSession
     read: Callable[[Table], DataFrame]
-    settings: Settings = DEFAULT_SETTINGS
+    settings: Settings
     request_table: DataFrame | None = None
 
     @classmethod
-    def parquet(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULT_SETTINGS,
-        as_stored: bool = False,
-    ) -> Self:
+    def parquet(cls, spark: SparkSession, folder: str, as_stored: bool = False) -> Self:
         """Tables kept as ``folder/NAME.parquet``.
 
         They are read with their declared schemas, or with ``as_stored`` as the files describe them.
@@ -51,25 +45,22 @@ class Sources:
             reader = spark.read if as_stored else spark.read.schema(table.schema)
             return reader.parquet(f"{folder}/{table.name}.parquet")
 
-        return cls(spark, read, settings)
+        return cls(spark, read, Settings.from_session(spark))
 
     @classmethod
-    def extract(
-        cls, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
-    ) -> Self:
+    def extract(cls, spark: SparkSession, folder: str) -> Self:
         """The day-partitioned copies made by the extract job."""
 
         def read(table: Table) -> DataFrame:
             copy = VersionedTable(spark, f"{folder}/{table.name}")
             return copy.read(f"{table.schema}, {schemas.EXTRACT_DAY} date")
 
-        return cls(spark, read, settings)
+        return cls(spark, read, Settings.from_session(spark))
 
     @classmethod
-    def database(
-        cls, spark: SparkSession, database: Database, settings: Settings = DEFAULT_SETTINGS
-    ) -> Self:
+    def database(cls, spark: SparkSession, database: Database) -> Self:
         """Tables in a relational database."""
+        settings = Settings.from_session(spark)
         return cls(spark, lambda table: database.read(spark, table, settings.zone), settings)
 
     def with_tables(self, tables: Mapping[Table, DataFrame]) -> Self:

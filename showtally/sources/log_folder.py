@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from showtally import files
 from showtally.functions.times import DAY
 from showtally.operators.frames import empty_frame
 from showtally.operators.series import days_in
-from showtally.settings import DEFAULT_SETTINGS
+from showtally.settings import Settings
 from showtally.sources.schemas import ACCESS_LOG
 from showtally.workspace import new_folder
 
@@ -81,7 +82,11 @@ class LogFolder:
 
     spark: SparkSession
     path: str
-    base_name: str = DEFAULT_SETTINGS.log_base_name
+
+    @cached_property
+    def base_name(self) -> str:
+        """The name of the live file, which the names of all access logs start with."""
+        return Settings.from_session(self.spark).log_base_name
 
     def entries(self) -> list[files.Entry]:
         """The files directly in the folder whose name starts with the base name."""
@@ -131,16 +136,14 @@ class LogFolder:
         return _named_lines(self.spark.read.text([files.literal_path(e.path) for e in entries]))
 
 
-def restore_log_folder(
-    lines: DataFrame, base_name: str = DEFAULT_SETTINGS.log_base_name
-) -> LogFolder:
+def restore_log_folder(lines: DataFrame) -> LogFolder:
     """Write archived lines back out as the files they came from, in a new shared folder.
 
     A file has one writer, so each is streamed by one task; different files are written in parallel.
     """
     spark = lines.sparkSession
     root = new_folder(spark, "logs")
-    folder = LogFolder(spark, f"{root}/files", base_name)
+    folder = LogFolder(spark, f"{root}/files")
     files.make_folder(spark, folder.path)
     packed = F.col("file_name").endswith(GZIP_SUFFIX)
     for codec, chosen in (("gzip", packed), ("none", ~packed)):

@@ -51,12 +51,12 @@ def replay_log_files(
     deliveries: int = DELIVERIES,
 ) -> None:
     """Stream the access logs to the job as whole files: archives by name, then the live file."""
-    spark, base_name = sources.spark, sources.settings.log_base_name
+    spark = sources.spark
     root = new_folder(spark, "replay")
-    inbox = LogFolder(spark, f"{root}/inbox", base_name)
+    inbox = LogFolder(spark, f"{root}/inbox")
     files.make_folder(spark, inbox.path)
-    restored = restore_log_folder(sources.access_log_lines, base_name).entries()
-    waiting = sorted(restored, key=lambda entry: (entry.name == base_name, entry.name))
+    restored = restore_log_folder(sources.access_log_lines).entries()
+    waiting = sorted(restored, key=lambda entry: (entry.name == inbox.base_name, entry.name))
     arrival_times = count(int(time.time()) * 1000, 1000)
     for delivery in batched(waiting, ceil(len(waiting) / deliveries) or 1):
         for entry in delivery:

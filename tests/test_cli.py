@@ -21,7 +21,7 @@ def warehouse(spark, target):
 
 @pytest.fixture
 def run(spark, tmp_path, target, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name: spark.newSession())
     tables = write_tables(tmp_path / "tables", **TABLES | {"access_log": []})
     logs = write_log_files(tmp_path / "logs", TABLES["access_log"])
     places = ["--tables", tables, "--logs", logs, "--target", str(target)]
@@ -76,12 +76,18 @@ def test_queries_are_listed_and_run_by_name(run, spark, target, capsys):
     assert_rows(spark.read.parquet(str(target)), [(2,)])
 
 
+def test_settings_reach_the_queries(run, spark, target):
+    run("query", "total_users", "--robot-app-ids", "example.app,other")
+    assert_rows(spark.read.parquet(str(target)), [(1,)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["Summarize"], "invalid choice"),
         (["--clock", "2024-03-02 10:15", "--processing-time", "2024-03-02 11:00"], "later hour"),
         (["range"], "needs --first-day"),
+        (["range", "--first-day", "2024-03-02", "--last-day", "2024-03-01"], "is before"),
         (["query", "nothing"], "needs one of"),
     ],
 )

@@ -1,11 +1,9 @@
 """The report plans against a worked example."""
 
-from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from showtally import Settings
 from showtally.plans.daily import daily_report
 from showtally.plans.history import history_report
 from showtally.plans.schedule import FutureProcessingTime, reporting_day
@@ -19,9 +17,11 @@ def test_daily_report(sources_of):
     assert row.asDict() == {"id": DAY_ID, "processing_date": DAY, **DAILY_VALUES}
 
 
-def test_settings_change_zone_robots_and_endpoints(sources_of):
-    settings = Settings(zone="UTC", robot_app_ids=(), launch_endpoint="GET /v1/")
-    (row,) = daily_report(replace(sources_of(**TABLES), settings=settings), [DAY]).collect()
+def test_settings_change_zone_robots_and_endpoints(sources_of, set_option):
+    set_option("spark.showtally.zone", "UTC")
+    set_option("spark.showtally.robot_app_ids", "")
+    set_option("spark.showtally.launch_endpoint", "GET /v1/")
+    (row,) = daily_report(sources_of(**TABLES), [DAY]).collect()
     assert (row.id, row.user_registered, row.total_user, row.dau) == (DAY_ID + 8 * 3600, 2, 3, 1)
 
 

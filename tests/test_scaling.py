@@ -10,11 +10,12 @@ from showtally import Sources
 from showtally.analytics.hosts.leaderboards import top_fans
 from showtally.analytics.quality.orphan_games import orphan_games
 from showtally.functions.times import SECOND, moment, span
+from showtally.graphs.similarity import similar_hosts
 from showtally.jobs.extract import extract_tables
+from showtally.operators.frames import stack
 from showtally.operators.running import running
 from showtally.operators.salting import HOT_KEY_ROWS_OPTION, Salted, reshuffled
 from showtally.plans.daily import daily_report
-from showtally.sources.schemas import GAMES
 from showtally.workspace import materialize, shared_folder
 from tests.worked_example import DAY, DAY_ID, TABLES
 
@@ -65,7 +66,8 @@ def test_a_days_report_prunes_the_partitions_of_an_extract(spark, sources_of, tm
     copies = Sources.extract(spark, str(tmp_path)).with_log(sources.log_lines)
     plan = plan_of(daily_report(copies, [DAY]))
     (scan,) = re.findall(r"FileScan parquet \[uuid#\d+,compere_id.*", plan)
-    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2024-03-02", scan)
+    (pruning,) = re.findall(r"PartitionFilters: \[[^]]*", scan)
+    assert ">= 2024-03-02" in pruning and "<= 2024-03-02" in pruning
 
 
 def test_top_k_is_cut_before_the_shuffle(sources_of):
@@ -85,10 +87,23 @@ def test_a_join_to_a_reshuffled_aggregate_is_split(like_a_cluster, one_key):
     assert largest_task_share(joined) < 0.2
 
 
-def test_games_at_one_instant_are_spread_over_tasks(like_a_cluster, one_key, sources_of):
-    start = moment(DAY) + F.col("k") * span(SECOND)
-    games = one_key.select("k", "id", start, "t").toDF(*GAMES.types)
-    assert largest_task_share(orphan_games(games, sources_of(**TABLES).shows)) < 0.2
+def test_copies_of_one_game_are_spread_over_tasks(like_a_cluster, sources_of):
+    sources = sources_of(game_bonus_stats=TABLES["game_bonus_stats"][:1] * 50_001)
+    orphans = orphan_games(sources.games, sources.shows)
+    assert orphans.count() == 50_001
+    assert largest_task_share(orphans) < 0.2
+
+
+def test_a_sender_who_gives_to_every_host_pairs_few_classes(spark):
+    hosts = spark.range(100_000)
+    edges = stack(
+        hosts.selectExpr("'everywhere' AS uuid", "id AS compere_id"),
+        hosts.selectExpr("concat('wide', id % 10) AS uuid", "id AS compere_id"),
+        hosts.selectExpr("string(id DIV 2) AS uuid", "id AS compere_id"),
+    )
+    # Pairing all hosts would make ten billion rows.
+    partners = similar_hosts(edges).where("compere_id = 0").orderBy("place").collect()
+    assert [row.other_id for row in partners] == [1, 10, 20, 30, 40]
 
 
 def test_lineage_is_cut_by_a_reliable_checkpoint(spark):
