@@ -4,8 +4,9 @@ import pytest
 
 from showtally import cli
 from showtally.jobs.warehouse import Warehouse
+from showtally.sources.schemas import OPERATIONAL_TABLES
 from tests.comparison import assert_rows
-from tests.tables import LAUNCH, at, log_line, token, write_log_files, write_tables
+from tests.tables import LAUNCH, at, log_line, token, write_log_files, write_rows, write_tables
 from tests.worked_example import DAILY_VALUES, DAY, DAY_ID, HISTORY_ROWS, TABLES
 
 
@@ -64,9 +65,27 @@ def test_restating_corrects_only_the_log_metrics(run, warehouse, tmp_path):
     assert_rows(warehouse.report.read(), [(DAY_ID, at("03-10"), DAY, *corrected.values())])
 
 
-def test_a_stream_reads_the_log_folder(run, warehouse):
-    run("stream", "identities")
-    assert_rows(warehouse.identity_counts.read(only=[DAY]), [(DAY, 2, 1)])
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("catch-up", "daily_statistics", 1),
+        ("snapshots", "metric_snapshots", 3),
+        ("stream report", "daily_statistics", 4),
+        ("stream identities", "identity_counts", 2),
+        ("stream day-close", "closed_days", 1),
+        ("stream requests", "streamed_requests", 9),
+        ("stream gift-windows", "gift_windows", 10),
+        ("stream gift-combos", "gift_runs", 5),
+        ("stream payer-totals", "payer_totals", 2),
+        ("stream interactive-shows", "interactive_shows", 2),
+    ],
+)
+def test_each_command_fills_its_table(run, spark, tmp_path, target, command, table, rows):
+    inbox = tmp_path / "inbox"
+    for source in OPERATIONAL_TABLES:
+        write_rows(inbox / source.name / "first.parquet", source, TABLES[source.name])
+    run(*command.split(), "--inbox", str(inbox))
+    assert spark.read.parquet(str(target / table)).count() == rows
 
 
 def test_queries_are_listed_and_run_by_name(run, spark, target, capsys):
