@@ -124,7 +124,7 @@ def complete_lists(result, earlier):
     return lists
 
 
-def test_recommendations_beat_the_most_popular_hosts(sources, medium_dir):
+def test_recommendations_beat_popularity_without_seeing_the_future(sources, medium_dir):
     earlier, later = hosts_by_sender(medium_dir)
     evaluated = recommend_hosts(sources.gifts, CUTOFF)
     lists = complete_lists(evaluated.predictions, earlier)
@@ -136,6 +136,8 @@ def test_recommendations_beat_the_most_popular_hosts(sources, medium_dir):
     )
     hits = sum(not later[sender].isdisjoint(hosts) for sender, hosts in lists.items())
     assert evaluated.quality["hits"] == hits > baseline
+    blind = recommend_hosts(until(sources.gifts, "send_time", CUTOFF), CUTOFF)
+    assert_rows(blind.predictions, evaluated.predictions.collect())
 
 
 def test_recommendations_when_few_new_hosts_are_left(spark, odd_dir):

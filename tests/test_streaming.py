@@ -166,3 +166,20 @@ def test_log_ingest_skips_a_batch_that_it_has_already_stored(spark, tmp_path):
     ingest_continuously(logs.stream(), store, runner).awaitTermination()
     assert_rows(store.requests().select("identity"), [("1",), ("2",)])
     assert_rows(store.quarantine(), [("access.log-1.gz", "")])
+
+
+def test_a_running_stream_takes_files_as_they_appear(spark, tmp_path):
+    logs = LogFolder(spark, write_log_files(tmp_path / "logs", []))
+    store = RequestStore(spark, str(tmp_path / "store"))
+    runner = Runner(str(tmp_path / "job"), interval="1 second")
+    query = ingest_continuously(logs.stream(continuous=True), store, runner)
+    try:
+        for number, name in enumerate(["access.log-1.gz", "access.log-[2]"]):
+            write_log_files(tmp_path / "unfinished", [launch(name, "03-01", number)])
+            (tmp_path / "unfinished" / name).rename(tmp_path / "logs" / name)
+        # The first call may return on a listing that began before the files were there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(store.requests().select("identity"), [("0",), ("1",)])
