@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showtally import files
 from showtally.catalog import all_queries
 from showtally.jobs.daily import catch_up, report_days, run_daily
 from showtally.jobs.extract import control_totals, extract_tables
@@ -100,8 +101,10 @@ class Call:
     def sources_with_logs(self) -> Sources:
         """The input tables, with the request table or the log folder if one of them is given."""
         sources = self.sources()
-        if self.options.requests:
-            return sources.with_requests(RequestStore(self.spark, self.options.requests).requests())
+        if path := self.options.requests:
+            if not files.exists(self.spark, path):
+                raise UsageError(f"no request table at {path}")
+            return sources.with_requests(RequestStore(self.spark, path).requests())
         return sources.with_log(self.logs().read_all()) if self.options.logs else sources
 
     def arriving(self, *tables: Table) -> Sources:

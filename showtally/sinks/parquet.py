@@ -7,6 +7,7 @@ that stops before its commit leaves the table as it was.
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,22 +30,18 @@ class PartitionedTable:
         writer = conform(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
-    def partitions(self) -> dict[str, str]:
-        """The folder of each stored value of the first partition column."""
+    def partitions(self) -> list[str]:
+        """The stored values of the first partition column."""
         prefix = f"{self.partition_by[0]}="
-        return {
-            unquote(entry.name.removeprefix(prefix)): entry.path
-            for entry in files.list_folder(self.spark, self.path)
-            if entry.name.startswith(prefix)
-        }
+        names = (entry.name for entry in files.list_folder(self.spark, self.path))
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+    def read(self, only: Iterable[date | int] | None = None) -> DataFrame:
         """The stored rows. With ``only``, other values' partitions are not even listed."""
-        if only is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            stored = self.partitions()
-            folders = [stored[value] for value in sorted(stored.keys() & set(map(str, only)))]
+        wanted = [self.path]
+        if only is not None:
+            wanted = [f"{self.path}/{self.partition_by[0]}={value}" for value in sorted(set(only))]
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

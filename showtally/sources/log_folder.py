@@ -1,5 +1,6 @@
 """The web server's log folder: a live file and one gzip archive per rotation."""
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from showtally import files
 from showtally.functions.times import DAY
-from showtally.operators.frames import empty_frame
+from showtally.operators.frames import empty_frame, stack
 from showtally.operators.series import days_in
 from showtally.settings import Settings
 from showtally.sources.schemas import ACCESS_LOG
 from showtally.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 GZIP_SUFFIX = ".gz"
 # Compressed bytes whose lines one task should parse. Logs unpack to about ten times this.
 _GZIP_BYTES_PER_TASK = 16 * 1024 * 1024
@@ -103,6 +106,8 @@ class LogFolder:
         """The lines of the files that a daily run reads. A missing live file adds nothing."""
         present = {entry.name: entry for entry in self.entries()}
         chosen = files_for_day(self.base_name, day, present)
+        if chosen[-1] not in present:
+            logger.warning("%s has no %s, so %s may be undercounted", self.path, chosen[-1], day)
         return self._read([present[name] for name in chosen if name in present])
 
     def stream(self, continuous: bool = False) -> DataFrame:
@@ -120,17 +125,15 @@ class LogFolder:
     def _read(self, entries: Sequence[files.Entry]) -> DataFrame:
         if not entries:
             return empty_frame(self.spark, ACCESS_LOG.schema)
-        large = [
-            entry
-            for entry in entries
-            if entry.name.endswith(GZIP_SUFFIX) and entry.size > 2 * _GZIP_BYTES_PER_TASK
-        ]
-        if not large:
-            return self._scan(entries)
-        # One task has to unpack a gzip file, but all tasks can share the parsing of its lines.
-        tasks = sum(entry.size for entry in large) // _GZIP_BYTES_PER_TASK
-        others = self._read([entry for entry in entries if entry not in large])
-        return self._scan(large).repartition(tasks).unionByName(others)
+        # One task has to unpack a gzip file. If that is far more than a core's share of the work,
+        # its lines are dealt out for parsing, file by file so that a task still sees few days.
+        share = sum(entry.size for entry in entries) / self.spark.sparkContext.defaultParallelism
+        limit = 2 * max(share, _GZIP_BYTES_PER_TASK)
+        large = [e for e in entries if e.name.endswith(GZIP_SUFFIX) and e.size > limit]
+        parts = [self._scan([e]).repartition(e.size // _GZIP_BYTES_PER_TASK) for e in large]
+        if others := [entry for entry in entries if entry not in large]:
+            parts.append(self._scan(others))
+        return stack(*parts)
 
     def _scan(self, entries: Sequence[files.Entry]) -> DataFrame:
         return _named_lines(self.spark.read.text([files.literal_path(e.path) for e in entries]))

@@ -26,7 +26,7 @@ def spark():
         # No result may depend on the session's zone. This one skips an hour on 2024-03-10.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("showtally tests", "local[*]", options)
+    session = build_session("showtally tests", "local[8]", options)
     yield session
     session.stop()
 

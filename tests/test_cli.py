@@ -107,6 +107,7 @@ def test_settings_reach_the_queries(run, spark, target):
         (["--clock", "2024-03-02 10:15", "--processing-time", "2024-03-02 11:00"], "later hour"),
         (["range"], "needs --first-day"),
         (["range", "--first-day", "2024-03-02", "--last-day", "2024-03-01"], "is before"),
+        (["summarize", "--requests", "no-such-folder"], "no request table"),
         (["query", "nothing"], "needs one of"),
     ],
 )
