@@ -19,17 +19,19 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "query_"
 _ROOT = Path(__file__).parent
+_PACKAGES = ("analytics", "graphs", "jobs", "metrics", "models", "plans", "sketches", "streaming")
 # A line such as "-- uses: launches, accounts" names other SQL files that serve as views.
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query by name."""
+    """Every query over the service's tables, by name."""
     found = {}
-    for module in pkgutil.walk_packages([str(_ROOT)], f"{__package__}."):
-        for name, function in vars(importlib.import_module(module.name)).items():
-            if name.startswith(_PREFIX) and inspect.isfunction(function):
-                found[name.removeprefix(_PREFIX)] = function
+    for package in _PACKAGES:
+        for module in pkgutil.walk_packages([str(_ROOT / package)], f"{__package__}.{package}."):
+            for name, function in vars(importlib.import_module(module.name)).items():
+                if name.startswith(_PREFIX) and inspect.isfunction(function):
+                    found[name.removeprefix(_PREFIX)] = function
     return dict(sorted(found.items()))
 
 

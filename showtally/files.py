@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark understands it, as an escaped URI that names its file system."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries directly inside ``folder`` in order of name; none if it is missing."""
     system, target = _resolve(spark, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showtally.operators.salting import look_up, with_ends
 from showtally.workspace import materialize_table
 
 
@@ -19,20 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = _leaders(edges)
         steps.append(leaders)
-        edges = _simple(
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-        )
+        edges = _simple(with_ends(edges, leaders).select("value_a", "value_b").toDF("a", "b"))
     components = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
-        merged = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = materialize_table(
-            merged.select("node", F.coalesce("component", "leader").alias("component"))
-        )
+        named = leaders.toDF("node", "component")
+        components = materialize_table(with_component(named, components))
     return components
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each row's ``component`` by the one that a two-column table merges it into."""
+    merged = look_up(rows, components.toDF("component", "_merged"), "component", "left")
+    return merged.withColumn("component", F.coalesce("_merged", "component")).select(rows.columns)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize_table(ordered.where(F.col("a") != F.col("b")).distinct())

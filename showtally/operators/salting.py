@@ -17,21 +17,28 @@ from showtally.workspace import cached
 
 HOT_KEY_ROWS_OPTION = f"{OPTION_PREFIX}hot_key_rows"
 _DEFAULT_HOT_KEY_ROWS = 500_000
+BROADCAST_ROWS_OPTION = f"{OPTION_PREFIX}broadcast_rows"
+_DEFAULT_BROADCAST_ROWS = 500_000
 # Any key beyond these holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 1000
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 class Salted:
     """Rows prepared for joins on ``key``, with their largest keys spread over many tasks.
 
-    The keys are counted once, on construction. The salt is a hash of the row, so a retried task
-    sends every row to the same place; exact copies should be aggregated beforehand.
+    The keys are counted once, on construction, in ``rows`` or in a cheaper frame with the same
+    ``keys``. The salt is a hash of the row, so a retried task sends every row to the same place;
+    exact copies should be aggregated beforehand.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(_DEFAULT_HOT_KEY_ROWS)))
-        sizes = rows.groupBy(key).count().where(F.col("count") > limit)
+    def __init__(self, rows: DataFrame, key: str, keys: DataFrame | None = None):
+        limit = _hot_key_rows(rows)
+        sizes = (rows if keys is None else keys).groupBy(key).count().where(F.col("count") > limit)
         hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
         self.key = key
         self.hot_keys = list(hot)
@@ -59,6 +66,37 @@ class Salted:
             yield pinned
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table of a few fixed-width columns has few enough rows to be broadcast."""
+    limit = table.sparkSession.conf.get(BROADCAST_ROWS_OPTION, str(_DEFAULT_BROADCAST_ROWS))
+    return table.count() <= int(limit)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A narrow table, marked for broadcast if its counted size allows that."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a narrow table: broadcast if it is small, and else salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return Salted(rows, key).join(table, how)
+
+
+def with_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Stored pairs of nodes ``a`` and ``b``, with ``value_a`` and ``value_b``. Hubs are salted.
+
+    ``values`` has two columns: a node and its value.
+    """
+    may_have_hubs = pairs.count() > _hot_key_rows(pairs)
+    joined = pairs
+    for end in ("a", "b"):
+        named = values.toDF(end, f"value_{end}")
+        joined = Salted(joined, end, pairs).join(named) if may_have_hubs else joined.join(named, end)
+    return joined
+
+
 def reshuffled(aggregate: DataFrame) -> DataFrame:
     """Give up an aggregate's partitioning, so that adaptive execution can split a join to it.
 
