@@ -5,6 +5,9 @@ each, and the bytes that the good one saves are divided by the document's size.
 (Platt, 1999) turns that advantage into the probability of being good. The curve is fitted on texts
 that the dictionaries did not see, because a dictionary compresses its own texts far too well.
 
+A long text soon teaches the compressor more than any dictionary does. So all of it is compressed in
+short, independent windows, which makes the advantage the same for long and short texts of one kind.
+
 The model is fitted on a bounded sample. Scoring reads nothing but the text, and shuffles nothing.
 """
 
@@ -29,8 +32,10 @@ HELD_OUT_FOLD = (2, 4)
 
 _LEVEL = 3
 _CALIBRATION_FOLDS = 4
-# Added to a text's size, so that a byte or two of chance does not decide for a tiny text.
-_DAMPING_BYTES = 200
+_WINDOW_BYTES = 1024
+# So much typical text is imagined beside a text, or as much as it has itself if that is less. A
+# byte or two of chance then does not decide for a tiny text.
+_PRIOR_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -47,10 +52,11 @@ class Training:
 
 
 class QualityModel(NamedTuple):
-    """The two dictionaries, and the log-odds of being good as a line in the advantage."""
+    """The dictionaries, the ``typical`` advantage, and the log-odds as a line in the advantage."""
 
     bad: bytes
     good: bytes
+    typical: float
     slope: float
     intercept: float
 
@@ -64,7 +70,8 @@ class QualityModel(NamedTuple):
             model = shared.value
             judge = _Judge(model.bad, model.good)
             for batch in batches:
-                advantages = np.array([judge.advantage(text.as_buffer()) for text in batch])
+                measured = [judge.measure(text.as_buffer()) for text in batch]
+                advantages = _advantages(measured, model.typical)
                 yield pa.array(_logistic(model.slope * advantages + model.intercept))
 
         return probability(clean_text(text))
@@ -81,9 +88,20 @@ class _Judge:
             for dictionary in (bad, good)
         )
 
-    def advantage(self, text: bytes) -> float:
-        saved = len(self._bad.compress(text)) - len(self._good.compress(text))
-        return saved / (len(text) + _DAMPING_BYTES)
+    def measure(self, text: bytes) -> tuple[int, int]:
+        """The bytes that the good dictionary saves over all windows, and the text's own."""
+        size, saved = len(text), 0
+        count = size // _WINDOW_BYTES + 1
+        for number in range(count):
+            window = memoryview(text)[size * number // count : size * (number + 1) // count]
+            saved += len(self._bad.compress(window)) - len(self._good.compress(window))
+        return saved, size
+
+
+def _advantages(measured: Sequence[tuple[int, int]], typical: float) -> np.ndarray:
+    saved, sizes = np.reshape(measured, (-1, 2)).T
+    imagined = np.minimum(sizes, _PRIOR_BYTES)
+    return (saved + typical * imagined) / np.maximum(sizes + imagined, 1)
 
 
 def fit_quality_model(
@@ -94,24 +112,28 @@ def fit_quality_model(
     Other labels, null ids and labels without a document are ignored. Equal texts count once for
     each kind. Without examples of both kinds there is no ground to reject, and all texts score 1.
     """
+    labels = labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).distinct()
     sample = _sample(documents, labels, training)
     if {row.quality for row in sample} != {0, 1}:
-        return QualityModel(b"", b"", 0.0, np.inf)
-    advantages, outcomes = [], []
+        return QualityModel(b"", b"", 0.0, 0.0, np.inf)
+    measured, outcomes = [], []
     for fold in range(_CALIBRATION_FOLDS):
         seen = [row for row in sample if row.text_hash % _CALIBRATION_FOLDS != fold]
         unseen = [row for row in sample if row.text_hash % _CALIBRATION_FOLDS == fold]
         judge = _Judge(*_dictionaries(seen, training))
-        advantages += [judge.advantage(row.text) for row in unseen]
+        measured += [judge.measure(row.text) for row in unseen]
         outcomes += [row.quality for row in unseen]
-    curve = _fit_curve(np.array(advantages), np.array(outcomes))
-    return QualityModel(*_dictionaries(sample, training), *curve)
+    # Each kind was sampled apart, so weights restore their shares among all labels.
+    totals = dict(labels.groupBy("quality").count().collect())
+    weights = (np.array([totals[0], totals[1]]) / np.bincount(outcomes))[outcomes]
+    typical = np.quantile(_advantages(measured, 0), 0.5, method="inverted_cdf", weights=weights)
+    curve = _fit_curve(_advantages(measured, typical), np.array(outcomes), weights)
+    return QualityModel(*_dictionaries(sample, training), float(typical), *curve)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> list:
     """Rows of ``quality``, ``text_hash`` and ``text``, in an order that depends on nothing else."""
-    labels = labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
-    labels = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).distinct()
     kinds = (labels.where(F.col("quality") == kind) for kind in (0, 1))
     chosen = (kind.orderBy(F.xxhash64("doc_id")).limit(training.sample_rows) for kind in kinds)
     examples = materialize_table(
@@ -146,23 +168,25 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _fit_curve(advantages: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
+def _fit_curve(
+    advantages: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """Slope and intercept by Newton's method. Targets short of 0 and 1 keep them finite."""
     good, bad = outcomes.sum(), (1 - outcomes).sum()
     targets = np.where(outcomes == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     inputs = np.column_stack([advantages, np.ones(len(advantages))])
 
-    def loss(weights: np.ndarray) -> float:
-        log_odds = inputs @ weights
-        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds)
+    def loss(line: np.ndarray) -> float:
+        log_odds = inputs @ line
+        return weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
 
-    weights = np.zeros(2)
+    line = np.zeros(2)
     for _ in range(50):
-        chances = _logistic(inputs @ weights)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs
-        step = np.linalg.pinv(curvature) @ (inputs.T @ (targets - chances))
-        weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(weights[0]), float(weights[1])
+        chances = _logistic(inputs @ line)
+        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs
+        step = np.linalg.pinv(curvature) @ (inputs.T * weights) @ (targets - chances)
+        line = min((line + step / 2**halvings for halvings in range(8)), key=loss)
+    return float(line[0]), float(line[1])
 
 
 def score_quality(
