@@ -46,7 +46,7 @@ class Codec:
         self._split_added = re.compile(f"({longest_first or '(?!)'})").split
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._labels = _label_bytes(vocabulary, self._added)
-        self._memo = PieceMemo(lambda pieces: list(map(self._encode_piece, pieces)))
+        self._memo = PieceMemo(lambda pieces: list(map(self._encode_piece, pieces)), self._added)
 
     def _encode_piece(self, piece: str) -> list[int]:
         ids = []

@@ -1,7 +1,7 @@
 """Encoding whole texts with a tokenizer file of the ``tokenizers`` library.
 
-A byte-level tokenizer never joins a word to the white space after it, so a text's ids are those of
-its pieces between such places. Most pieces recur, and a worker encodes each of them only once.
+A byte-level tokenizer never joins a word to the white space or punctuation after it, so a text's
+ids are those of its pieces between such places. Most pieces recur, and a worker encodes each once.
 
 In DataFrames, ``token_ids`` is a binary column of little-endian unsigned 32-bit integers, which
 ``numpy.frombuffer`` reads as they are.
@@ -9,9 +9,10 @@ In DataFrames, ``token_ids`` is a binary column of little-endian unsigned 32-bit
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +24,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 from showtally.llm.tasks import bounds_of, byte_parts, cut_bytes, list_parts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ID_LISTS = pa.large_list(pa.uint32())
 
 _MEMO_BYTES = 64 << 20
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 256
 # The second-last UTF-8 byte of every white-space character outside ASCII is one of these.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_IN_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
 
 
 def read_tokenizer(path: str | None) -> str:
@@ -69,29 +69,55 @@ def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u4"), bounds // 4
 
 
+def _id_lists(lists: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+    return pa.LargeListArray.from_arrays(bounds_of(np.fromiter(map(len, lists), np.int64)), ids)
+
+
 class PieceMemo:
     """Encodes texts piece by piece, and remembers pieces within a fixed amount of memory."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(
+        self, encode_pieces: Callable[[list[str]], list[list[int]]], added_tokens: Iterable[str]
+    ):
         self._encode_pieces = encode_pieces
-        self._forget()
+        self._pieces, self._ids = pa.array([], pa.large_binary()), _id_lists([])
+        # A mark that occurs in an added token could be in the middle of one.
+        marks = set(string.punctuation).difference(*added_tokens)
+        self._may_start_piece = np.isin(np.arange(256), [ord(sign) for sign in (*marks, *" \n")])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds among them."""
         data, text_bounds = byte_parts(texts)
-        piece_bounds = _piece_bounds(data, text_bounds)
+        piece_bounds = self._piece_bounds(data, text_bounds)
         pieces = cut_bytes(data, piece_bounds).dictionary_encode()
         places = self._learn(pieces.dictionary)
         ids, bounds = list_parts(self._ids.take(places).take(pieces.indices))
         return ids.to_numpy(), bounds[np.searchsorted(piece_bounds, text_bounds)]
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+    def _piece_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The texts' bounds, and places where the split into words is sure to have one.
+
+        Those are before an ASCII mark that follows an ASCII letter, before a space or line feed
+        that follows no white space, and after such a line feed if a visible character comes next.
+        """
+        places = np.flatnonzero(self._may_start_piece[data[2:-1]]) + 2
+        here, last = data[places], data[places - 1]
+        after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+        after_word = (last > 0x20) & ((last < 0x80) | ~_IN_WIDE_SPACE[data[places - 2]])
+        places = places[np.where(here > 0x20, after_letter, after_word)]
+        line_starts = places[data[places] == ord("\n")] + 1
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[line_starts] = (data[line_starts] > 0x20) & (data[line_starts] < 0x80)
+        is_bound[places] = is_bound[text_bounds] = True
+        return np.flatnonzero(is_bound)
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Where each of these distinct pieces is remembered, after adding the new ones."""
-        if self._pieces.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
+        while self._pieces.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            # Frequent pieces are met early, so the latest ones go.
+            kept = len(self._pieces) * 3 // 4
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
         # This way round, the hash table is built from the smaller side.
         matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         known = np.flatnonzero(matches >= 0)
@@ -100,23 +126,13 @@ class PieceMemo:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._pieces) + np.arange(len(missing))
         new = pieces.take(missing)
-        calls = batched(new.view(pa.large_string()).to_pylist(), _PIECES_PER_CALL)
-        ids = [pa.array(self._encode_pieces(list(call)), ID_LISTS) for call in calls]
+        calls = batched(new.view(pa.large_string()).to_numpy(False), _PIECES_PER_CALL)
+        ids = [_id_lists(self._encode_pieces(list(call))) for call in calls]
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._ids = pa.concat_arrays([self._ids, *ids])
         return places
 
 
-def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space or line feed that surely follows no white space."""
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[blanks - 1]
-    after_word = np.where(last < 0x80, last > 0x20, ~np.isin(data[blanks - 2], _WIDE_SPACE_BYTES))
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[blanks[after_word]] = is_bound[text_bounds] = True
-    return np.flatnonzero(is_bound)
-
-
 class TextEncoder:
     """What the library gives for whole texts, without added tokens, truncation or padding."""
 
@@ -124,17 +140,18 @@ class TextEncoder:
         parsed = json.loads(definition) | dict.fromkeys(("truncation", "padding", "post_processor"))
         self._tokenizer = Tokenizer.from_str(json.dumps(parsed))
         vocabulary = self._tokenizer.get_vocab()
-        self._memo = PieceMemo(self._library_ids) if is_plain_byte_level(parsed) else None
+        added = {token["id"]: token["content"] for token in parsed["added_tokens"]}
+        is_plain = is_plain_byte_level(parsed)
+        self._memo = PieceMemo(self._library_ids, added.values()) if is_plain else None
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token in parsed["added_tokens"]:
-            self._token_bytes[token["id"]] = len(token["content"].encode())
+        self._token_bytes[list(added)] = [len(content.encode()) for content in added.values()]
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds among them."""
         if self._memo:
             return self._memo.encode(texts)
-        ids, bounds = list_parts(pa.array(self._library_ids(texts.to_pylist()), ID_LISTS))
+        ids, bounds = list_parts(_id_lists(self._library_ids(texts.to_pylist())))
         return ids.to_numpy(), bounds
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
