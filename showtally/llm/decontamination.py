@@ -114,9 +114,10 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
     cell, bits = _filter_place(F.col("seed"))
     cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     words = keyed_texts(documents).select("key", _words(F.col("text")).alias("words"))
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
     hits = (
         _seeds(words, overlap)
-        .join(F.broadcast(cells), (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits))
+        .join(F.broadcast(cells), passes)
         .select("key", "at", "seed", _context(overlap).alias("context"))
         .join(index, "seed")
     )

@@ -204,9 +204,9 @@ def _score_at_shards(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "block long, documents array<struct<doc_id long, text string>>"
     blocks = materialize_table(map_batches(rows, number, schema))
-    asked = stack(model.shards, map_batches(blocks, ask, "shard int, block long, n int, keys binary"))
+    asked = map_batches(blocks, ask, "shard int, block long, n int, keys binary")
     answered = map_batches(
-        asked.repartition("shard").sortWithinPartitions("shard", "block"),
+        stack(model.shards, asked).repartition("shard").sortWithinPartitions("shard", "block"),
         lambda batches: as_columns(answers(batches), 64),
         "block long, n int, shard int, levels binary, exact binary",
     )

@@ -34,7 +34,7 @@ class Likeness:
             raise ValueError("sketches of this size cannot keep to this miss rate")
 
     def _least_shared(self, adjacent: bool) -> int:
-        """The fewest shared values, or shared adjacent pairs of values, in a link's union sketch."""
+        """The fewest shared values, or adjacent pairs of them, in a link's union sketch."""
         share = self.percent / 100
         after_shared, after_other = np.zeros((2, self.sketch_size + 1))
         after_other[0] = 1
@@ -60,7 +60,7 @@ class Likeness:
         return F.greatest(F.lit(1), F.least(certain, F.lit(self._least_shared(adjacent=True))))
 
     def plausible(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-        """The stored pairs whose similarity, estimated on the sketch of their union, may suffice."""
+        """The stored pairs whose similarity, estimated on their union's sketch, may suffice."""
         a, b = F.col("value_a"), F.col("value_b")
         union = F.slice(F.sort_array(F.array_union(a, b)), 1, self.sketch_size)
         shared = F.size(F.array_intersect(F.array_intersect(a, b), union))

@@ -21,7 +21,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def scaled(hashes: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-    """A place below each size, from the hashes' high bits. For one size, places rise with hashes."""
+    """A place below each size, from the hashes' high bits, so that their order is kept."""
     places = (hashes >> np.uint64(32)) * np.asarray(sizes, np.uint64) >> np.uint64(32)
     return places.view(np.int64)
 

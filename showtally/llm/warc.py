@@ -147,12 +147,12 @@ def deduplicate_archives(
     at the original, or stay as they are if there is none. All records keep their ids, so references
     among them hold; lengths, block digests and each archive's opening record are made anew.
     """
-    reference = ("original.record_id", "original.url", "original.date")
+    original = ("original.record_id", "original.url", "original.date")
     revisits = (
         resolve_revisits(read_headers(spark, source))
         .where("file != original.file OR position != original.position")
         .where((F.col("record_type") == "revisit") | (F.col("payload_bytes") >= min_payload_bytes))
-        .select("file", "position", "payload_digest", *reference)
+        .select("file", "position", "payload_digest", *original)
     )
     origin = SharedFolder(spark, source)
 
