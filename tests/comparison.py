@@ -6,18 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from showtally.sources.schemas import ALL_TABLES
-
 _SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which the folder's tables are views."""
     connection = duckdb.connect(config={"threads": 1})
-    for table in ALL_TABLES:
-        path = Path(data_dir, f"{table.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
