@@ -12,36 +12,52 @@ from pyspark.sql import functions as F
 from showtally.graphs.gift_network import HOST, SENDER, Side, gift_network
 from showtally.operators.frames import stack
 from showtally.operators.ranking import top_k
-from showtally.operators.salting import reshuffled
+from showtally.operators.salting import Salted, reshuffled
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize_table
 
+MIN_GAIN = 0.002
 
-def fan_communities(gifts: DataFrame, min_gain: float = 0.002) -> DataFrame:
+
+def fan_communities(gifts: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """One row per host and sender, with its ``community``, its ``gifts`` and those inside it.
 
     A community is named by its lowest host id. The search ends when a step adds less than
     ``min_gain`` to the modularity.
     """
     with gift_network(gifts) as (senders, hosts):
-        all_gifts = hosts.nodes.agg(F.sum("weight")).first()[0] or 1
-        host_labels = hosts.nodes.withColumn("community", F.col(HOST))
-        modularity = -1.0
-        while True:
-            sender_labels = _best_communities(senders, hosts, host_labels, all_gifts)
-            labelled = _labelled_edges(hosts, host_labels, sender_labels)
-            flows = materialize_table(
-                labelled.groupBy("giving", "receiving").agg(F.sum("gifts").alias("gifts"))
-            )
-            volumes = materialize_table(_volumes(flows, all_gifts))
-            gain = _modularity(volumes) - modularity
-            if gain > 0:
-                best_edges, best_hosts, modularity = labelled, host_labels, modularity + gain
-            if gain < min_gain:
-                return materialize_table(_members(best_edges, best_hosts))
-            merged = sender_labels.join(_merges(flows, volumes, all_gifts), "community", "left")
-            merged = merged.withColumn("community", F.coalesce("partner", "community"))
-            host_labels = _best_communities(hosts, senders, merged, all_gifts)
+        return materialize_table(_members(*_search(senders, hosts, min_gain)))
+
+
+def host_communities(gifts: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Only the hosts, each with a label of its ``community``."""
+    with gift_network(gifts) as (senders, hosts):
+        _, host_labels = _search(senders, hosts, min_gain)
+        return host_labels.select(HOST, "community")
+
+
+def _search(senders: Side, hosts: Side, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """The labelled edges and the hosts' labels of the best division that is found."""
+    all_gifts = hosts.nodes.agg(F.sum("weight")).first()[0] or 1
+    host_labels = hosts.nodes.withColumn("community", F.col(HOST))
+    modularity = -1.0
+    while True:
+        sender_labels = _best_communities(senders, hosts, host_labels, all_gifts)
+        received = hosts.edges.join(host_labels.select(HOST, F.col("community").alias("receiving")))
+        givers = sender_labels.select(SENDER, F.col("community").alias("giving"))
+        labelled = senders.edges.like(received).join(givers)
+        flows = materialize_table(
+            labelled.groupBy("giving", "receiving").agg(F.sum("gifts").alias("gifts"))
+        )
+        volumes = materialize_table(_volumes(flows, all_gifts))
+        gain = _modularity(volumes) - modularity
+        if gain > 0:
+            best, modularity = (labelled, host_labels), modularity + gain
+        if gain < min_gain:
+            return best
+        merged = Salted(sender_labels, "community").join(_merges(flows, volumes, all_gifts), "left")
+        merged = merged.withColumn("community", F.coalesce("partner", "community"))
+        host_labels = _best_communities(hosts, senders, merged, all_gifts)
 
 
 def _best_communities(movers: Side, others: Side, labels: DataFrame, all_gifts: int) -> DataFrame:
@@ -59,11 +75,6 @@ def _best_communities(movers: Side, others: Side, labels: DataFrame, all_gifts:
     return materialize_table(chosen.select(movers.key, "weight", "community"))
 
 
-def _labelled_edges(hosts: Side, host_labels: DataFrame, sender_labels: DataFrame) -> DataFrame:
-    received = hosts.edges.join(host_labels.select(HOST, F.col("community").alias("receiving")))
-    return received.join(sender_labels.select(SENDER, F.col("community").alias("giving")), SENDER)
-
-
 def _modularity(volumes: DataFrame) -> float:
     return volumes.selectExpr("sum(inside - given * received)").first()[0] or 0.0
 

@@ -37,7 +37,7 @@ def account_clusters(accounts: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = materialize_table(links)
     owners = materialize_table(links.groupBy("device").agg(F.min("uuid").alias("owner")))
-    components = connected_components(links.join(owners, "device").select("uuid", "owner"))
+    components = connected_components(Salted(links, "device").join(owners).select("uuid", "owner"))
     members = materialize_table(
         align(
             accounts.select("uuid"),

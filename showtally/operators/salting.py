@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from copy import copy
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.settings import OPTION_PREFIX
@@ -38,22 +38,36 @@ class Salted:
 
     def __init__(self, rows: DataFrame, key: str, keys: DataFrame | None = None):
         limit = _hot_key_rows(rows)
-        sizes = (rows if keys is None else keys).groupBy(key).count().where(F.col("count") > limit)
-        hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
         self.key = key
-        self.hot_keys = list(hot)
-        self._rows, self._on = rows, [key]
-        if hot:
-            salts = min(_MAX_SALTS, 1 + max(hot.values()) // limit)
-            is_hot = F.col(key).isin([value for value in hot if value is not None])
-            salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*rows.columns), F.lit(salts)))
-            self._rows, self._on = rows.withColumn("_salt", salt.otherwise(0)), [key, "_salt"]
-            self._all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        # Hot keys are recognised by a hash, which suits keys of any type and null too.
+        self._key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+        sizes = (rows if keys is None else keys).groupBy(key).count().where(F.col("count") > limit)
+        hot = sizes.select("*", self._key_hash).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        self.hot_keys = [value for value, _, _ in hot]
+        self._hot_hashes = [hashed for _, _, hashed in hot]
+        self._salts = min(_MAX_SALTS, 1 + hot[0]["count"] // limit) if hot else 1
+        self._on = [key, "_salt"] if hot else [key]
+        self._rows = self._with_salt(rows)
+
+    def _salt_count(self) -> Column:
+        return F.when(self._key_hash.isin(self._hot_hashes), self._salts).otherwise(1)
+
+    def _with_salt(self, rows: DataFrame) -> DataFrame:
+        if not self._hot_hashes:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salt_count()))
+
+    def like(self, rows: DataFrame) -> Self:
+        """Other rows that have the same hot keys, prepared without counting them again."""
+        other = copy(self)
+        other._rows = self._with_salt(rows)
+        return other
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join to ``other``, whose rows for hot keys are copied to each salt."""
-        if self.hot_keys:
-            other = other.withColumn("_salt", F.explode(self._all_salts))
+        if self._hot_hashes:
+            salts = F.sequence(F.lit(0), self._salt_count() - 1)
+            other = other.withColumn("_salt", F.explode(salts))
         return self._rows.join(other, self._on, how).drop("_salt")
 
     @contextmanager
@@ -66,20 +80,19 @@ class Salted:
             yield pinned
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a table of a few fixed-width columns has few enough rows to be broadcast."""
-    limit = table.sparkSession.conf.get(BROADCAST_ROWS_OPTION, str(_DEFAULT_BROADCAST_ROWS))
-    return table.count() <= int(limit)
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many rows of a few short columns may be broadcast."""
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_OPTION, str(_DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A narrow table, marked for broadcast if its counted size allows that."""
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, table.count()) else table
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a narrow table: broadcast if it is small, and else salted."""
-    if is_small(table):
+    if fits_broadcast(table.sparkSession, table.count()):
         return rows.join(F.broadcast(table), key, how)
     return Salted(rows, key).join(table, how)
 
@@ -89,11 +102,11 @@ def with_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
     ``values`` has two columns: a node and its value.
     """
-    may_have_hubs = pairs.count() > _hot_key_rows(pairs)
+    has_many = pairs.count() > _hot_key_rows(pairs)
     joined = pairs
     for end in ("a", "b"):
         named = values.toDF(end, f"value_{end}")
-        joined = Salted(joined, end, pairs).join(named) if may_have_hubs else joined.join(named, end)
+        joined = Salted(joined, end, pairs).join(named) if has_many else joined.join(named, end)
     return joined
 
 
