@@ -20,6 +20,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+_GRIDS = 3
+_GRID_FACTOR = 2048
+
 
 def moment(value: date | datetime) -> Column:
     """A wall-clock time as a literal; a date stands for its midnight."""
@@ -36,6 +39,11 @@ def midnight(day: ColumnLike) -> Column:
     return as_column(day).cast("timestamp_ntz")
 
 
+def day_end(day: date) -> Column:
+    """The first instant after a day, even after the last one that Python knows."""
+    return moment(day) + span(DAY)
+
+
 def hour_start(time: ColumnLike) -> Column:
     """The time cut to the hour."""
     return midnight(F.to_date(time)) + F.hour(time) * span(HOUR)
@@ -71,6 +79,29 @@ def slots_between(start: ColumnLike, end: ColumnLike, width: timedelta) -> Colum
     return F.sequence(slot(start, width), slot(end, width))
 
 
+def cells_between(start: ColumnLike, end: ColumnLike, width: timedelta) -> Column:
+    """The cells that cover an interval: slots of ``width``, or wider ones if it is long.
+
+    There are about ``_GRID_FACTOR`` at most, even for an interval of millennia.
+    """
+    pairs = list(zip(_cells(start, width), _cells(end, width)))
+    step = F.lit(_GRIDS)
+    covers = (
+        F.when(last - first <= _GRIDS * _GRID_FACTOR, F.sequence(first, last, step))
+        for first, last in pairs[:-1]
+    )
+    return F.coalesce(*covers, F.sequence(*pairs[-1], step))
+
+
+def cells_at(time: ColumnLike, width: timedelta) -> Column:
+    """The time's cell in each grid. An interval around the time has exactly one of them."""
+    return F.array(*_cells(time, width))
+
+
+def _cells(time: ColumnLike, width: timedelta) -> list[Column]:
+    return [slot(time, width * _GRID_FACTOR**grid) * _GRIDS + grid for grid in range(_GRIDS)]
+
+
 def from_epoch(seconds: ColumnLike, zone: str) -> Column:
     """The wall-clock time in ``zone`` at the given epoch seconds; null if out of range."""
     utc = F.try_add(moment(EPOCH), F.try_multiply(span(SECOND), as_column(seconds)))

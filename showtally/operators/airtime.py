@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.functions.times import EPOCH, HOUR, MICROSECOND, moment, slot, slots_between, span
+from showtally.functions.times import (
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    cells_at,
+    cells_between,
+    moment,
+    slots_between,
+    span,
+)
 from showtally.operators.frames import having, stack
 from showtally.operators.running import as_of
 
@@ -57,11 +66,11 @@ def front_shows(shows: DataFrame) -> DataFrame:
     after_close = as_of(closes, starts, ["rid"], "at", {"latest": F.max, "on_air_until": F.max})
     latest_runs = F.col("latest.close_time") >= F.col("at")
     earlier_runs = ~latest_runs & (F.col("on_air_until") >= F.col("at"))
-    by_hour = shows.withColumn("hour", F.explode(slots_between("start_time", "close_time", HOUR)))
+    filed = shows.withColumn("cell", F.explode(cells_between("start_time", "close_time", HOUR)))
     searched = (
         after_close.where(earlier_runs)
-        .withColumn("hour", slot("at", HOUR))
-        .join(by_hour, ["rid", "hour"])
+        .withColumn("cell", F.explode(cells_at("at", HOUR)))
+        .join(filed, ["rid", "cell"])
         .where(F.col("at").between(F.col("start_time"), F.col("close_time")))
         .groupBy("rid", "at")
         .agg(F.max("start_time").alias("front"))

@@ -7,7 +7,14 @@ before its close. A null never matches, and either interval may be reversed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.functions.times import MICROSECOND, MINUTE, clock_seconds, slot, slots_between, span
+from showtally.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    cells_at,
+    cells_between,
+    clock_seconds,
+    span,
+)
 from showtally.operators.frames import having, stack
 from showtally.operators.running import as_of
 
@@ -49,7 +56,7 @@ def first_games(shows: DataFrame, games: DataFrame) -> DataFrame:
     """The ``first_game_start`` of each distinct show interval that contains a game.
 
     The answer lies between the next game to start and the next game to end. Mostly the first of
-    them fits. If not, only the games that start between the two are searched, minute by minute.
+    them fits. If not, only the games that start between the two are searched, cell by cell.
     """
     games = game_bounds(games)
     upcoming = games.select(
@@ -64,12 +71,13 @@ def first_games(shows: DataFrame, games: DataFrame) -> DataFrame:
         F.col("ends_next.game_end") <= F.col("close_time")
     )
     next_fits = F.col("starts_next.game_end") <= F.col("close_time")
-    minutes = slots_between("starts_next.game_start", "ends_next.game_start", MINUTE)
+    cells = cells_between("starts_next.game_start", "ends_next.game_start", MINUTE)
     shortest = games.groupBy("rid", "game_start").agg(F.min("game_end").alias("game_end"))
+    filed = shortest.withColumn("cell", F.explode(cells_at("game_start", MINUTE)))
     searched = (
         matched.where(~next_fits)
-        .select(*SHOW_BOUNDS, F.explode(minutes).alias("minute"))
-        .join(shortest.withColumn("minute", slot("game_start", MINUTE)), ["rid", "minute"])
+        .select(*SHOW_BOUNDS, F.explode(cells).alias("cell"))
+        .join(filed, ["rid", "cell"])
         .where(_contained())
         .groupBy(*SHOW_BOUNDS)
         .agg(F.min("game_start").alias("game_start"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.columns import ColumnLike, as_column
-from showtally.functions.times import DAY, during
+from showtally.functions.times import DAY, day_end, moment
 from showtally.operators.frames import having, stack
 
 
@@ -43,7 +43,7 @@ def on_days(rows: DataFrame, time: str, days: Collection[date]) -> DataFrame:
     if not days:
         return rows.limit(0)
     first, last = min(days), max(days)
-    rows = rows.where(during(time, first, last + DAY))
+    rows = rows.where((F.col(time) >= moment(first)) & (F.col(time) < day_end(last)))
     day = F.to_date(time)
     if "day" in rows.columns:
         day = F.col("day")
