@@ -1,33 +1,37 @@
 """Hourly active users a week ahead, as weekday level x growth x share of the hour.
 
-Counting the users is the distributed part. The model then sees a fixed number of hours.
+Counting the users is the distributed part. The model then sees one row for each hour on record.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.columns import ratio
-from showtally.functions.times import HOUR, WEEK, during, hour_start, moment, span
-from showtally.operators.series import align
+from showtally.functions.times import DAY, HOUR, WEEK, day_end, hour_start, midnight, span
+from showtally.operators.series import align, calendar, date_range
 from showtally.sources.inputs import Sources
+from showtally.workspace import materialize
 
-TRAINING_WEEKS = 6
 # A day this many times above or below its weekday's median is a gala or an outage.
 _UNUSUAL = 1.5
 
 
-def hourly_active_users(launches: DataFrame, start: date, end: date) -> DataFrame:
-    """The ``actual`` distinct users of every hour from ``start`` up to ``end``, 0 for none."""
-    hours = launches.sparkSession.range((end - start) // HOUR).select(
-        (moment(start) + F.col("id") * span(HOUR)).alias("hour_start")
-    )
-    counts = (
-        launches.where(during("ts", start, end))
+def hourly_active_users(launches: DataFrame, days: Collection[date]) -> DataFrame:
+    """The ``actual`` distinct users in each hour of these days and of earlier ones with any."""
+    counts = materialize(
+        launches.where(F.col("ts") < day_end(max(days)))
         .groupBy(hour_start("ts").alias("hour_start"))
         .agg(F.count_distinct("identity").alias("actual"))
     )
+    observed = counts.select(F.to_date("hour_start").alias("day"))
+    hours = (
+        observed.union(calendar(launches.sparkSession, days))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .select((midnight("day") + F.col("hour") * span(HOUR)).alias("hour_start"))
+    )
     return align(hours, counts, keys=["hour_start"]).fillna(0)
 
 
@@ -53,7 +57,7 @@ def forecast_active_users(launches: DataFrame, cutoff: date) -> DataFrame:
     )
     expected = F.col("level") * (1 + F.coalesce(growth * F.col("days_on"), F.lit(0))) * share
     return (
-        hourly_active_users(launches, cutoff - TRAINING_WEEKS * WEEK, cutoff + WEEK)
+        hourly_active_users(launches, date_range(cutoff - WEEK, cutoff + WEEK - DAY))
         .withColumn("week_before", F.lag("actual", WEEK // HOUR).over(Window.orderBy("hour_start")))
         .withColumn("volume", F.sum(known).over(same_day))
         .withColumn("median", F.median("volume").over(same_weekday))

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions.times import DAY, WEEK, midnight, seconds_between
-from showtally.models.features import (
-    after,
-    at_cutoffs,
-    before,
-    faded_sum,
-    feature_array,
-    training_cutoffs,
-)
+from showtally.models.features import after, at_cutoffs, before, faded_sum, feature_array
 from showtally.models.training import Evaluated, classifier_quality, fit_probability
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize
@@ -21,13 +14,13 @@ from showtally.workspace import materialize
 HORIZON = 2 * WEEK
 
 
-def churn_examples(launches: DataFrame, cutoffs: list[date]) -> DataFrame:
+def churn_examples(launches: DataFrame, cutoff: date) -> DataFrame:
     """Features and outcome of every device that was active in the two weeks before a cutoff."""
     daily = launches.groupBy("identity", "day").agg(
         F.count("*").alias("launches"), F.max("ts").alias("last_launch")
     )
     devices = (
-        at_cutoffs(daily, cutoffs)
+        at_cutoffs(daily, cutoff, HORIZON)
         .groupBy("identity", "cutoff")
         .agg(
             F.count(before("day", HORIZON)).alias("active_days"),
@@ -57,8 +50,7 @@ def churn_examples(launches: DataFrame, cutoffs: list[date]) -> DataFrame:
 
 def predict_churn(launches: DataFrame, cutoff: date) -> Evaluated:
     """The chance that each device churns, learned from earlier cutoffs, beside what it did."""
-    cutoffs = [cutoff, *training_cutoffs(cutoff, HORIZON, count=3)]
-    examples = materialize(churn_examples(launches, cutoffs))
+    examples = materialize(churn_examples(launches, cutoff))
     predict = fit_probability(examples.where(F.col("cutoff") < cutoff), "churned")
     scored = predict(examples.where(F.col("cutoff") == cutoff)).select(
         "identity", "active_days", "churned", F.col("prediction").alias("probability")

@@ -1,10 +1,10 @@
 """Features as of a cutoff, from tables with one row per member and day.
 
-A model learns from the same features at earlier cutoffs whose outcomes were known by the real one.
-All cutoffs are computed in one aggregation.
+A model learns from the same features at all earlier cutoffs whose outcomes were known by the real
+one. All cutoffs are computed in one aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +12,34 @@ from pyspark.sql import functions as F
 
 from showtally.functions.columns import ColumnLike, as_column
 from showtally.functions.times import DAY, WEEK
-
-
-def training_cutoffs(cutoff: date, horizon: timedelta, count: int) -> list[date]:
-    """The latest weekly cutoffs whose ``horizon`` has passed by ``cutoff``."""
-    return [cutoff - horizon - weeks * WEEK for weeks in range(count)]
-
-
-def at_cutoffs(daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Each row once per ``cutoff``. ``days_ago`` is 1 for the day before it, and 0 for its own."""
-    copies = daily.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-    return copies.withColumn("days_ago", F.datediff("cutoff", "day"))
+from showtally.operators.series import days_in
+from showtally.workspace import materialize
+
+
+def training_cutoffs(days: Collection[date], cutoff: date, horizon: timedelta) -> list[date]:
+    """All weekly cutoffs whose ``horizon`` has passed by ``cutoff``, given the ``days`` with data.
+
+    A cutoff needs data before it and within its horizon. A period without any is a gap in the
+    records and not an outcome, so a stray date in 1970 adds no decades of empty weeks.
+    """
+    offsets = range(horizon // DAY)
+    first = min(days, default=cutoff)
+    starts = {day - n * DAY for day in days for n in offsets if (day - first).days > n}
+    return sorted(s for s in starts if cutoff - s >= horizon and not (cutoff - s) % WEEK)
+
+
+def at_cutoffs(daily: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
+    """Each row once for ``cutoff`` and for every training cutoff that it matters to.
+
+    ``days_ago`` is 1 for the day before a row's ``cutoff``, and 0 for its own.
+    """
+    daily = materialize(daily)
+    cutoffs = [*training_cutoffs(days_in(daily), cutoff, horizon), cutoff]
+    return (
+        daily.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .withColumn("days_ago", F.datediff("cutoff", "day"))
+        .where(F.col("days_ago") > -(horizon // DAY))
+    )
 
 
 def before(value: ColumnLike, within: timedelta | None = None) -> Column:

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from showtally.functions.money import total
 from showtally.functions.times import WEEK
 from showtally.metrics.gifts import priced_vcy_gifts
-from showtally.models.features import (
-    after,
-    at_cutoffs,
-    before,
-    faded_sum,
-    feature_array,
-    training_cutoffs,
-)
+from showtally.models.features import after, at_cutoffs, before, faded_sum, feature_array
 from showtally.models.training import Evaluated, fit_mean
 from showtally.operators.frames import having, stack
 from showtally.operators.series import by_day
@@ -23,7 +16,7 @@ from showtally.sources.inputs import Sources
 from showtally.workspace import materialize
 
 
-def income_examples(shows: DataFrame, gifts: DataFrame, cutoffs: list[date]) -> DataFrame:
+def income_examples(shows: DataFrame, gifts: DataFrame, cutoff: date) -> DataFrame:
     """Features and next week's ``actual`` income of every host with a show before a cutoff."""
     daily = stack(
         by_day(having(shows, "rid"), "start_time", "rid").agg(F.count("*").alias("shows")),
@@ -32,7 +25,7 @@ def income_examples(shows: DataFrame, gifts: DataFrame, cutoffs: list[date]) ->
         ),
     )
     hosts = (
-        at_cutoffs(daily, cutoffs)
+        at_cutoffs(daily, cutoff, WEEK)
         .withColumn("show_days_ago", before(F.when(F.col("shows") > 0, F.col("days_ago"))))
         .groupBy("rid", "cutoff")
         .agg(
@@ -62,9 +55,8 @@ def income_examples(shows: DataFrame, gifts: DataFrame, cutoffs: list[date]) ->
 
 
 def forecast_host_income(shows: DataFrame, gifts: DataFrame, cutoff: date) -> Evaluated:
-    """Forecast on a logarithmic scale, learning from the six weeks that ended by the cutoff."""
-    cutoffs = [cutoff, *training_cutoffs(cutoff, WEEK, count=6)]
-    examples = materialize(income_examples(shows, gifts, cutoffs))
+    """Forecast on a logarithmic scale, learning from all weeks that ended by the cutoff."""
+    examples = materialize(income_examples(shows, gifts, cutoff))
     predict = fit_mean(examples.where(F.col("cutoff") < cutoff), F.log1p("actual"))
     forecast = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast")
     scored = predict(examples.where(F.col("cutoff") == cutoff)).select(

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions.times import WEEK
 from showtally.metrics.payments import top_ups
-from showtally.models.features import (
-    after,
-    at_cutoffs,
-    before,
-    faded_sum,
-    feature_array,
-    training_cutoffs,
-)
+from showtally.models.features import after, at_cutoffs, before, faded_sum, feature_array
 from showtally.models.training import Evaluated, classifier_quality, fit_probability
 from showtally.operators.frames import stack
 from showtally.operators.series import by_day
@@ -24,7 +17,7 @@ from showtally.workspace import materialize
 HORIZON = 2 * WEEK
 
 
-def payment_examples(sources: Sources, cutoffs: list[date]) -> DataFrame:
+def payment_examples(sources: Sources, cutoff: date) -> DataFrame:
     """Features and outcome of every account that existed before a cutoff."""
     daily = stack(
         sources.accounts.select(
@@ -44,7 +37,7 @@ def payment_examples(sources: Sources, cutoffs: list[date]) -> DataFrame:
         "gift_volume": faded_sum("gifts", days=14),
     }
     accounts = (
-        at_cutoffs(daily, cutoffs)
+        at_cutoffs(daily, cutoff, HORIZON)
         .groupBy("uuid", "cutoff")
         .agg(
             F.max(F.when(F.col("is_created"), F.col("days_ago"))).alias("age"),
@@ -65,8 +58,7 @@ def payment_examples(sources: Sources, cutoffs: list[date]) -> DataFrame:
 
 def predict_payments(sources: Sources, cutoff: date) -> Evaluated:
     """The chance that each account tops up, learned from earlier cutoffs, beside what it did."""
-    cutoffs = [cutoff, *training_cutoffs(cutoff, HORIZON, count=3)]
-    examples = materialize(payment_examples(sources, cutoffs))
+    examples = materialize(payment_examples(sources, cutoff))
     predict = fit_probability(examples.where(F.col("cutoff") < cutoff), "paid")
     scored = predict(examples.where(F.col("cutoff") == cutoff)).select(
         "uuid", "recent_payments", "paid", F.col("prediction").alias("probability")

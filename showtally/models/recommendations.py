@@ -1,4 +1,8 @@
-"""Hosts that a sender has not given to yet, from the neighbours of those they have."""
+"""Hosts that a sender has not given to yet, from the communities of those they have.
+
+Communities are found from every gift, without listing pairs of hosts. Within one, the hosts have
+the same order for all senders, so a sender's list is taken from the heads of a few shared lists.
+"""
 
 from datetime import date
 
@@ -7,81 +11,74 @@ from pyspark.sql import functions as F
 
 from showtally.functions.columns import ratio
 from showtally.functions.times import moment
+from showtally.graphs.communities import host_communities
 from showtally.graphs.gift_network import HOST, SENDER
-from showtally.graphs.similarity import similar_hosts
 from showtally.models.training import Evaluated
-from showtally.operators.frames import having, stack
+from showtally.operators.frames import having
 from showtally.operators.ranking import numbered, top_k
-from showtally.operators.salting import reshuffled
+from showtally.operators.salting import Salted, look_up
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize_table
 
-# The size of a host's neighbourhood in the model.
-NEIGHBOURS = 20
 # Days in which a gift's evidence that its host is in demand fades to 1/e.
 _FADE_DAYS = 14
-# Imagined extra senders, so that a tiny audience does not speak with certainty.
+# Imagined demand for other hosts, so that a tiny community does not speak with certainty.
 _SHRINKAGE = 10
-_POPULARITY_WEIGHT = 0.5
+# A sender is imagined to know this many more hosts, chosen by popularity alone.
+_POPULARITY_WEIGHT = 1.0
 
 
 def recommend_hosts(gifts: DataFrame, cutoff: date, k: int = 10) -> Evaluated:
     """Each sender's ``k`` best new hosts by the gifts before the cutoff, tested on those after it.
 
-    A host's score is the mean share of the audiences of the sender's hosts that gives to it too,
-    lowered if it has gone quiet, plus a little for its recent popularity.
+    A host's score is its share of the recent demand in its community, once for every host that the
+    sender has there, plus its share of all recent demand.
     """
     gifts = having(gifts, SENDER, HOST)
-    days_ago = F.datediff(F.lit(cutoff), F.max("send_time"))
-    edges = materialize_table(
-        gifts.where(F.col("send_time") < moment(cutoff))
-        .groupBy(SENDER, HOST)
-        .agg(F.exp(-days_ago / _FADE_DAYS).alias("recency"))
-    )
-    hosts = materialize_table(_hosts_by_popularity(edges))
-    senders = edges.groupBy(SENDER).agg(F.count("*").alias("known_hosts"))
-    # The k most popular new hosts are among the first k + known_hosts, so no list can fall short.
+    earlier = gifts.where(F.col("send_time") < moment(cutoff))
+    recency = F.exp(-F.datediff(F.lit(cutoff), F.max("send_time")) / _FADE_DAYS)
+    edges = materialize_table(earlier.groupBy(SENDER, HOST).agg(recency.alias("recency")))
+    # Every host is on two charts: that of its community, and the empty one of all hosts.
+    chart = F.explode(F.array(F.array("community"), F.array()))
+    charted = look_up(edges, host_communities(earlier), HOST).withColumn("chart", chart)
+    charts = _charts(charted)
+    # A chart's k best new hosts are among its first k + known_hosts, so no list can fall short.
     positions = F.explode(F.sequence(F.lit(1), F.col("known_hosts") + k))
-    candidates = stack(
-        edges.join(_neighbours(edges, hosts), HOST).withColumn(HOST, F.col("other_id")),
-        senders.select(SENDER, positions.alias("position")).join(hosts, "position"),
-        edges.withColumn("is_known", F.lit(True)),
+    wanted = (
+        charted.groupBy(SENDER, "chart")
+        .agg(F.count("*").alias("known_hosts"))
+        .withColumn("position", positions)
+        .select(SENDER, "known_hosts", F.struct("chart", "position").alias("entry"))
     )
-    affinity = F.coalesce(F.col("affinity") / F.col("known_hosts"), F.lit(0.0))
+    score = F.col("known_hosts") * F.col("share") + _POPULARITY_WEIGHT * F.col("popularity")
     scored = (
-        candidates.groupBy(SENDER, HOST)
-        .agg(
-            F.sum("affinity").alias("affinity"),
-            F.max("popularity").alias("popularity"),
-            F.count("is_known").alias("times_known"),
-        )
-        .where(F.col("times_known") == 0)
-        .join(reshuffled(senders), SENDER)
-        .withColumn("score", F.round(affinity + _POPULARITY_WEIGHT * F.col("popularity"), 12))
+        look_up(wanted, charts, "entry")
+        .groupBy(SENDER, HOST)
+        .agg(F.round(F.max(score), 12).alias("score"))
+        .join(edges, [SENDER, HOST], "left_anti")
     )
     best = top_k(scored, [SENDER], [F.desc("score"), HOST], k)
     lists = materialize_table(best.select(SENDER, "place", HOST, "score"))
     later = gifts.where(F.col("send_time") >= moment(cutoff))
-    return Evaluated(lists, _hit_rate(lists, later, edges, hosts))
-
+    return Evaluated(lists, _hit_rate(lists, later, edges, charts))
 
-def _hosts_by_popularity(edges: DataFrame) -> DataFrame:
-    share = F.coalesce(ratio("demand", edges.agg(F.sum("recency")).scalar()), F.lit(0.0))
-    hosts = edges.groupBy(HOST).agg(
-        F.count("*").alias("audience"),
-        F.sum("recency").alias("demand"),
-        F.max("recency").alias("freshness"),
-    )
-    return numbered(hosts, "demand", HOST).withColumn("popularity", share)
 
-
-def _neighbours(edges: DataFrame, hosts: DataFrame) -> DataFrame:
-    share = F.col("shared_senders") / (F.col("audience") + _SHRINKAGE)
-    return (
-        similar_hosts(edges, NEIGHBOURS, min_shared=1)
-        .join(hosts.select(HOST, "audience"), HOST)
-        .join(hosts.select(F.col(HOST).alias("other_id"), "freshness", "popularity"), "other_id")
-        .select(HOST, "other_id", (share * F.col("freshness") ** 2).alias("affinity"), "popularity")
+def _charts(charted: DataFrame) -> DataFrame:
+    """Each ``entry`` of a chart: its host, that one's ``share`` there and its ``popularity``."""
+    # A host that has gone quiet loses more than its fading senders alone would take from it.
+    demand = F.sum("recency") * F.max("recency") ** 2
+    hosts = materialize_table(charted.groupBy("chart", HOST).agg(demand.alias("demand")))
+    totals = hosts.groupBy("chart").agg((F.sum("demand") + _SHRINKAGE).alias("total"))
+    is_overall = F.size("chart") == 0
+    overall = totals.where(is_overall).select("total").scalar()
+    entries = Salted(numbered(hosts, "demand", HOST, ["chart"]), "chart", hosts).join(totals)
+    return materialize_table(
+        entries.select(
+            F.struct("chart", "position").alias("entry"),
+            HOST,
+            F.when(is_overall, 0.0).otherwise(F.col("demand") / F.col("total")).alias("share"),
+            (F.col("demand") / overall).alias("popularity"),
+        )
     )
 
 

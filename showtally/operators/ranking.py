@@ -65,8 +65,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def numbered(rows: DataFrame, score: str, identifier: str) -> DataFrame:
-    """Number all rows from 1 as ``position``, by falling ``score`` to within about a percent.
+def numbered(rows: DataFrame, score: str, identifier: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Number each key's rows from 1 as ``position``, by falling ``score`` to about a percent.
 
     Scores that close are ordered by a hash of the unique ``identifier``, so that ties can be split.
     """
@@ -75,4 +75,4 @@ def numbered(rows: DataFrame, score: str, identifier: str) -> DataFrame:
         F.shiftright(F.xxhash64(identifier), 58).alias("part"),
     ]
     ordered = rows.withColumns({"order": F.struct(*block, identifier), "position": F.lit(1)})
-    return running(ordered, [], "order", {"position": F.sum}, F.struct(*block)).drop("order")
+    return running(ordered, keys, "order", {"position": F.sum}, F.struct(*block)).drop("order")

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from showtally import Sources
 from showtally.catalog import load_sql
-from showtally.functions.times import moment
+from showtally.functions.times import WEEK, moment
 from showtally.models.active_users import forecast_active_users, query_active_users_forecast
 from showtally.models.churn import predict_churn, query_churn_model
+from showtally.models.features import training_cutoffs
 from showtally.models.host_income import forecast_host_income, query_host_gift_forecast
 from showtally.models.propensity import predict_payments, query_payment_propensity_model
 from showtally.models.recommendations import query_host_recommendations, recommend_hosts
 from showtally.models.robots import predict_robots, query_robot_device_model
 from showtally.models.segments import query_spender_segments
+from showtally.operators.series import date_range
 from showtally.sources.schemas import GIFTS, PAYMENTS
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import at, read_tables, write_tables
+from tests.tables import LAUNCH, at, log_line, read_tables, token, write_tables
 
 CUTOFF = date(2024, 3, 4)
 LAST_WEEK = date(2024, 3, 11)
@@ -103,6 +105,31 @@ def test_income_forecast_beats_last_week_without_seeing_the_future(sources):
     assert_rows(blind.predictions.drop("actual"), result.drop("actual").collect())
 
 
+def test_every_week_on_record_is_a_training_cutoff():
+    days = [date(1970, 1, 1), *date_range(date(2023, 1, 3), LAST_WEEK)]
+    cutoffs = training_cutoffs(days, LAST_WEEK, WEEK)
+    assert cutoffs == [date(2023, 1, 2) + number * WEEK for number in range(62)]
+    assert cutoffs[-1] == LAST_WEEK - WEEK
+
+
+def test_the_earliest_week_changes_both_forecasts(sources_of):
+    def forecasts(first_week):
+        mondays = [at("01-01 10:00") + number * WEEK for number in range(10)]
+        sizes = [first_week, 4, *[5] * 8]
+        events = [(time, n) for time, size in zip(mondays, sizes) for n in range(size)]
+        sources = sources_of(
+            access_log=[("access.log", log_line(t, LAUNCH, token(n))) for t, n in events],
+            live_histories=[(room, at("01-01") - WEEK, None, "live") for room in (1, 2)],
+            income_log=[("a", 1, time, "vcy", 1) for time, _ in events],
+        )
+        # The second room's own record is the same both times, so only training can change it.
+        income = forecast_host_income(sources.shows, sources.gifts, LAST_WEEK).predictions
+        hours = forecast_active_users(sources.launches, LAST_WEEK)
+        return [columns(rows, "forecast").sum() for rows in (hours, income.where("rid = 2"))]
+
+    assert all(one != other for one, other in zip(forecasts(4), forecasts(6)))
+
+
 def hosts_by_sender(folder):
     earlier, later = defaultdict(set), defaultdict(set)
     for sender, host, time, _, _ in read_tables(folder)["income_log"]:
