@@ -1,12 +1,14 @@
 """Each host's most similar hosts, by the Jaccard index of their senders. The result is exact.
 
-Pairing the hosts of a sender costs the square of their number. So senders are sorted into tiers by
-how many hosts they reach, and a tier pairs classes of hosts: those that have the same senders in
-this tier and all wider ones. A sender who gives to every host thus pairs only a few classes.
-
-Two hosts' shared senders are counted in full in the narrowest tier in which they share one. Among
-the hosts with one such count, those with the smallest audience are the most similar, so only these
-need to be offered as candidates.
+Pairing the hosts of a sender costs the square of their number. That is done only for narrow
+senders, who reach few hosts. A few promising partners of every host are then scored, and the k-th
+best of them is a bound that any other partner has to reach. Wide senders are searched only where
+that is still possible:
+
+- A host's wide senders are taken rarest first, and it stops when those left are too few.
+- A sender's hosts lie in bands of audience size, and bands that are too large are skipped.
+- Of hosts with the same wide senders only the smallest are listed, since they always score best.
+- What remains is joined in blocks, and a 64-bit summary of the senders rejects most of it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,93 +17,172 @@ from pyspark.sql import functions as F
 from showtally.graphs.gift_network import HOST, SENDER, gift_edges
 from showtally.operators.frames import stack
 from showtally.operators.ranking import top_k
-from showtally.operators.salting import Salted, reshuffled
+from showtally.operators.running import running
+from showtally.operators.salting import Salted, look_up
 from showtally.sources.inputs import Sources
 from showtally.workspace import materialize_table
 
-# The reach of the narrowest tier, and the factor to the next. They change cost, never the result.
-NARROWEST_REACH = 64
-_TIER_FACTOR = 4
-# A set of senders is named by two independent 64-bit hashes.
-_SEEDS = (1, 2)
+# The most hosts of a narrow sender, and of a block. They change cost, never the result.
+NARROW_REACH = 64
+_BLOCK_HOSTS = 256
 
 
 def similar_hosts(
-    edges: DataFrame, k: int = 5, min_shared: int = 2, narrowest: int = NARROWEST_REACH
+    edges: DataFrame, k: int = 5, min_shared: int = 2, narrow_reach: int = NARROW_REACH
 ) -> DataFrame:
     """Each host's top ``k`` among the hosts that share at least ``min_shared`` senders with it."""
-    edges = _with_tiers(materialize_table(edges.select(SENDER, HOST)), narrowest)
-    tiers = sorted(edges.agg(F.collect_set("tier")).first()[0] or [0], reverse=True)
-    hosts = materialize_table(
-        edges.groupBy(HOST).agg(F.count("*").alias("audience"), _sender_sets(tiers).alias("class"))
+    edges = _described(materialize_table(edges.select(SENDER, HOST)), narrow_reach)
+    narrow = _narrow_pairs(edges.where("NOT is_wide"))
+    wide = _ranked(edges.where("is_wide"), k)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = _plus_wide_senders(pairs, wide).where(F.col("shared") >= min_shared)
+        return top_k(scored, ["host"], [_standing(F.col("shared")).desc()], k)
+
+    promising = top_k(narrow, ["host"], [_standing(_most_shared()).desc()], 2 * k)
+    bounds = best(stack(promising, _look_alikes(wide, k))).where(F.col("place") == k)
+    bounds = materialize_table(bounds.select("host", _standing(F.col("shared")).alias("bound")))
+    contenders = stack(
+        look_up(narrow, bounds, "host", "left"),
+        _wide_pairs(look_up(wide, bounds, "host", "left"), wide, min_shared),
     )
-    wider: dict[int, DataFrame] = {}
-    candidates = []
-    for depth, tier in enumerate(tiers, start=1):
-        members = hosts.withColumn("class", _class_at("class", depth))
-        pairs = _class_pairs(edges.where(F.col("tier") == tier), members)
-        counted = _plus_wider_tiers(pairs, wider).where(F.col("shared") >= min_shared)
-        candidates.append(_best_members(counted, members, k))
-        wider[depth] = pairs
-    union = F.col("audience") + F.col("other_audience") - F.col("shared_senders")
-    scored = (
-        stack(*candidates)
-        .groupBy(HOST, "other_id", "audience", "other_audience")
-        .agg(F.max("shared").alias("shared_senders"))
-        .withColumn("jaccard", F.col("shared_senders") / union)
+    may_reach = F.isnull("bound") | (_standing(_most_shared()) >= F.col("bound"))
+    return best(contenders.where((_most_shared() >= min_shared) & may_reach)).select(
+        F.col("host.id").alias(HOST),
+        "place",
+        F.col("other.id").alias("other_id"),
+        F.col("shared").alias("shared_senders"),
+        _standing(F.col("shared"))["jaccard"].alias("jaccard"),
     )
-    best = top_k(scored, [HOST], [F.desc("jaccard"), "other_id"], k)
-    return best.select(HOST, "place", "other_id", "shared_senders", "jaccard")
 
 
-def _with_tiers(edges: DataFrame, narrowest: int) -> DataFrame:
-    """The edges with their sender's ``tier``; none for a sender of a single host."""
-    reach = F.count("*")
-    tier = F.greatest(F.ceil(F.log(float(_TIER_FACTOR), reach / narrowest)), F.lit(0))
-    senders = edges.groupBy(SENDER).agg(F.when(reach > 1, tier).alias("tier"))
-    return materialize_table(Salted(edges, SENDER).join(senders))
+def _jaccard(shared: Column, other_audience: Column) -> Column:
+    return F.try_divide(shared, F.col("host.audience") + other_audience - shared)
 
 
-def _sender_sets(tiers: list[int]) -> Column:
-    """The names of a host's set of senders in each tier, widest first."""
-    hashes = (
-        F.bit_xor(F.when(F.col("tier") == tier, F.xxhash64(F.lit(seed), SENDER)).otherwise(0))
-        for tier in tiers
-        for seed in _SEEDS
-    )
-    return F.array(*hashes)
+def _standing(shared: Column) -> Column:
+    """What orders the partners of a host: the index, and then the lower id."""
+    jaccard = _jaccard(shared, F.col("other.audience"))
+    return F.struct(jaccard.alias("jaccard"), F.bitwise_not("other.id").alias("lowness"))
+
+
+def _most_shared() -> Column:
+    """The narrow senders that a pair has ``shared``, and as many wide ones as it can have."""
+
+    def unrefuted(one: Column, another: Column) -> Column:
+        return one["wide"] - F.bit_count(one["bits"].bitwiseAND(F.bitwise_not(another["bits"])))
 
+    host, other = F.col("host"), F.col("other")
+    return F.col("shared") + F.least(unrefuted(host, other), unrefuted(other, host))
 
-def _class_at(sender_sets: str, depth: int) -> Column:
-    return F.slice(sender_sets, 1, depth * len(_SEEDS))
 
+def _described(edges: DataFrame, narrow_reach: int) -> DataFrame:
+    """The edges of senders with several hosts, with their ``reach`` and a struct for the ``host``.
 
-def _class_pairs(tier_edges: DataFrame, members: DataFrame) -> DataFrame:
-    """The number of the tier's senders that two classes have ``shared``."""
-    reached = materialize_table(tier_edges.join(members, HOST).select(SENDER, "class").distinct())
-    pairs = reached.join(reached.toDF(SENDER, "other_class"), SENDER)
-    return pairs.groupBy("class", "other_class").agg(F.count("*").alias("shared"))
+    That has its ``audience``, its ``id``, its number of ``wide`` senders and one of 64 ``bits`` for
+    each of them. Two independent hashes name the set of those senders as its ``class``.
+    """
+    senders = edges.groupBy(SENDER).agg(F.count("*").alias("reach"))
+    senders = senders.withColumn("is_wide", F.col("reach") > narrow_reach)
+    edges = materialize_table(Salted(edges, SENDER).join(senders))
 
+    def of_wide(value: Column) -> Column:
+        return F.when(F.col("is_wide"), value).otherwise(0)
 
-def _plus_wider_tiers(pairs: DataFrame, wider: dict[int, DataFrame]) -> DataFrame:
-    for depth, counts in wider.items():
-        enclosing = {"a": _class_at("class", depth), "b": _class_at("other_class", depth)}
-        pairs = (
-            pairs.withColumns(enclosing)
-            .join(reshuffled(counts.toDF("a", "b", "more")), ["a", "b"], "left")
-            .selectExpr("class", "other_class", "shared + coalesce(more, 0) AS shared")
+    host = F.struct(
+        F.count("*").alias("audience"),
+        F.col(HOST).alias("id"),
+        F.count_if("is_wide").alias("wide"),
+        F.bit_or(of_wide(F.expr(f"shiftleft(1L, hash({SENDER}) & 63)"))).alias("bits"),
+    )
+    halves = (F.bit_xor(of_wide(F.xxhash64(F.lit(seed), SENDER))) for seed in (1, 2))
+    hosts = edges.groupBy(HOST).agg(host.alias("host"), F.array(*halves).alias("class"))
+    return materialize_table(Salted(edges.where(F.col("reach") > 1), HOST).join(hosts))
+
+
+def _narrow_pairs(edges: DataFrame) -> DataFrame:
+    others = edges.select(SENDER, F.col("host").alias("other"))
+    pairs = edges.join(others, SENDER).where("host.id != other.id")
+    return materialize_table(pairs.groupBy("host", "other").agg(F.count("*").alias("shared")))
+
+
+def _ranked(edges: DataFrame, k: int) -> DataFrame:
+    """A host's wide senders, rarest first, and whether the host ``is_listed`` under them.
+
+    ``rest`` counts them from this one on, and ``path`` is a hash of those up to this one.
+    """
+    order = F.struct("reach", F.hash(SENDER).alias("hash"), SENDER)
+    steps = {"order": order, "place": F.lit(1), "path": F.hash(SENDER)}
+    block = F.struct("order.reach", F.shiftright("order.hash", 26))
+    sums = {"place": F.sum, "path": F.sum}
+    rest = (F.col("host.wide") - F.col("place") + 1).alias("rest")
+    ranked = running(edges.withColumns(steps), [HOST], "order", sums, block)
+    ranked = ranked.select(SENDER, "host", rest, "path")
+    # One more than k is listed, because a host may find itself among them.
+    listed = top_k(edges.select("class", "host").distinct(), ["class"], ["host"], k + 1)
+    listed = materialize_table(listed.select("host", F.lit(True).alias("is_listed")))
+    return materialize_table(look_up(ranked, listed, "host", "left"))
+
+
+def _look_alikes(wide: DataFrame, k: int) -> DataFrame:
+    """For each host, the smallest hosts whose rarest wide senders agree longest with its own."""
+    smallest = top_k(wide.where("is_listed"), ["path"], ["host"], k + 1)
+    offers = smallest.groupBy("path").agg(F.collect_list("host").alias("others"))
+    offered = Salted(wide, "path").join(offers.where(F.size("others") > k))
+    longest = top_k(offered, ["host"], ["rest"], 2)
+    pairs = longest.select("host", F.explode("others").alias("other"), F.lit(0).alias("shared"))
+    return pairs.where("host.id != other.id")
+
+
+def _wide_pairs(probes: DataFrame, wide: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that may reach the bound if this is the rarest sender that they share."""
+    enough = F.col("rest") >= min_shared
+    band = F.struct(SENDER, F.floor(F.log2("host.audience")).alias("size")).alias("band")
+    listed = wide.where(enough & F.col("is_listed")).select(band, "host", "rest")
+    listed = listed.toDF("band", "other", "other_rest")
+    bands = materialize_table(
+        listed.groupBy("band").agg(
+            F.min("other.audience").alias("smallest"),
+            F.max("other_rest").alias("longest"),
+            F.ceil(F.count("*") / _BLOCK_HOSTS).alias("blocks"),
         )
-    return pairs
+    )
 
+    def may_reach(other_rest: str, other_audience: str) -> Column:
+        shared = F.least("rest", other_rest)
+        jaccard = _jaccard(shared, F.greatest(other_audience, shared))
+        return F.isnull("bound") | (jaccard >= F.col("bound.jaccard"))
+
+    blocked = Salted(listed, "band").join(bands.select("band", "blocks"))
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("other.id"), "blocks")).drop("blocks")
+    return (
+        Salted(probes.where(enough), SENDER, wide)
+        .join(bands.withColumn(SENDER, F.col("band")[SENDER]))
+        .where(may_reach("longest", "smallest"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(blocked.hint("shuffle_hash"), ["band", "block"])
+        .where((F.col("host.id") != F.col("other.id")) & may_reach("other_rest", "other.audience"))
+        .select("host", "other", "bound", F.lit(0).alias("shared"))
+    )
 
-def _best_members(pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """For each host and count of shared senders, the partners with the smallest audiences."""
-    others = members.toDF("other_id", "other_audience", "other_class")
-    smallest_first = ["other_audience", "other_id"]
-    # One more than k is kept, because a host may find itself among them.
-    delegates = reshuffled(top_k(others, ["other_class"], smallest_first, k + 1))
-    offers = top_k(pairs.join(delegates, "other_class"), ["class", "shared"], smallest_first, k + 1)
-    return members.join(offers, "class").where(F.col(HOST) != F.col("other_id"))
+
+def _plus_wide_senders(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Add the wide senders that each pair shares, by looking up those of the host with fewer."""
+    pairs = pairs.groupBy("host", "other").agg(F.max("shared").alias("shared"))
+    has_fewer = F.col("host.wide") <= F.col("other.wide")
+    ends = {
+        "fewer": F.when(has_fewer, F.col("host.id")).otherwise(F.col("other.id")),
+        "more": F.when(has_fewer, F.col("other.id")).otherwise(F.col("host.id")),
+    }
+    pairs = materialize_table(pairs.withColumns(ends))
+    edges = wide.select(SENDER, "host.id")
+    common = (
+        Salted(pairs, "fewer")
+        .join(edges.toDF(SENDER, "fewer"))
+        .join(edges.toDF(SENDER, "more"), [SENDER, "more"], "left_semi")
+        .withColumn("shared", F.lit(1))
+    )
+    return stack(pairs, common).groupBy("host", "other").agg(F.sum("shared").alias("shared"))
 
 
 def query_similar_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
