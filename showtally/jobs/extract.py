@@ -3,6 +3,9 @@
 ``Sources.extract`` reads the copies.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,35 +13,50 @@ from showtally.functions.money import MONEY, total
 from showtally.functions.times import from_epoch
 from showtally.operators.frames import stack
 from showtally.session import side_by_side
-from showtally.sinks.parquet import VersionedTable
+from showtally.sinks.table_copy import TableCopy
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import EXTRACT_DAY, GIFTS, OPERATIONAL_TABLES, PAYMENTS, USERS, Table
 from showtally.workspace import new_folder
 
+TIMED_TABLES = tuple(table for table in OPERATIONAL_TABLES if table.time_column)
+
 _AMOUNT_COLUMNS = {GIFTS: "t_price", PAYMENTS: "money"}
 
 
-def _day_of(table: Table, zone: str) -> Column:
-    return F.to_date(from_epoch(table.time_column, zone) if table == USERS else table.time_column)
+def time_of(table: Table, zone: str) -> Column:
+    """The wall-clock time that decides which day a row belongs to."""
+    return from_epoch(table.time_column, zone) if table == USERS else F.col(table.time_column)
+
 
+def _dated(sources: Sources, table: Table, *days: date) -> DataFrame:
+    """The table's rows with their day, after a check of its columns."""
+    rows = sources.read(table, *days)
+    table.check(rows)
+    rows = rows.select(*table.types)
+    if table.time_column:
+        return rows.withColumn(EXTRACT_DAY, F.to_date(time_of(table, sources.settings.zone)))
+    return rows
 
-def extract_tables(sources: Sources, folder: str) -> None:
+
+def extract_tables(
+    sources: Sources, folder: str, tables: Sequence[Table] = OPERATIONAL_TABLES
+) -> None:
     """Publish a new copy of each table. Nothing is written unless all match their schemas."""
-    originals = {table: sources.read(table) for table in OPERATIONAL_TABLES}
-    for table, rows in originals.items():
-        table.check(rows)
-
-    def publish(table: Table) -> None:
-        copy = VersionedTable(sources.spark, f"{folder}/{table.name}")
-        rows = originals[table].select(*table.types)
-        if table.time_column:
-            dated = rows.withColumn(EXTRACT_DAY, _day_of(table, sources.settings.zone))
-            # Rebalancing gathers small days into few files and splits a large day over many tasks.
-            copy.publish(dated.hint("rebalance", EXTRACT_DAY), partition_by=[EXTRACT_DAY])
-        else:
-            copy.publish(rows)
-
-    side_by_side(sources.spark, publish, OPERATIONAL_TABLES)
+    spark, rows = sources.spark, {table: _dated(sources, table) for table in tables}
+    side_by_side(spark, lambda table: TableCopy(spark, folder, table).replace(rows[table]), tables)
+
+
+def refresh_days(sources: Sources, folder: str, first: date, last: date) -> None:
+    """Replace a range of days in the copies, asking the source for nothing else.
+
+    Rows without a time and the devices belong to no day, and change only with a full extract.
+    """
+    rows = {table: _dated(sources, table, first, last) for table in TIMED_TABLES}
+
+    def refresh(table: Table) -> None:
+        TableCopy(sources.spark, folder, table).replace_days(rows[table], first, last)
+
+    side_by_side(sources.spark, refresh, TIMED_TABLES)
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:

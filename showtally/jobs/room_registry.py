@@ -1,17 +1,20 @@
 """A stored summary of every room, so that new hosts can be found without rereading all shows."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.times import during, moment
+from showtally.functions.times import DAY, WEEK, during, moment
+from showtally.metrics.hosts import first_shows
 from showtally.operators.frames import having, stack
 from showtally.sinks.parquet import VersionedTable
 from showtally.sources.inputs import Sources
+from showtally.sources.schemas import SHOWS
 from showtally.workspace import new_folder
 
+_SETTLED = "through-"
 _STATE_SCHEMA = (
     "rid bigint, first_start timestamp_ntz, last_start timestamp_ntz, shows bigint,"
     " days array<date>"
@@ -23,9 +26,11 @@ class RoomRegistry:
     """One row per room, merged from named loads of shows that may come in any order.
 
     A room's days are stored with it, at most one per calendar day, because loads may share a day.
+    The shows without a room form one more stored row, which the daily report counts as a new host.
     """
 
     table: VersionedTable
+    settling_time: timedelta = 2 * WEEK
 
     def merge(self, load_name: str, shows: DataFrame) -> bool:
         """Merge a load and say whether it was new.
@@ -36,7 +41,7 @@ class RoomRegistry:
         if load_name in merged_loads:
             return False
         rooms = (
-            having(shows, "rid", "start_time")
+            having(shows, "start_time")
             .groupBy("rid")
             .agg(
                 F.min("start_time").alias("first_start"),
@@ -59,9 +64,25 @@ class RoomRegistry:
         self.table.publish(rooms, label=load_name)
         return True
 
+    def rooms_through(self, sources: Sources, day: date) -> DataFrame:
+        """The ``first_start`` of at least all rooms seen through ``day``, from recent shows only.
+
+        Days that have settled since the last call are merged first, as a load named after the last
+        of them. A show that reaches its table after its day has settled is not seen.
+        """
+        loads = [label for label in self.table.labels() if label.startswith(_SETTLED)]
+        merged = date.fromisoformat(max(loads).removeprefix(_SETTLED)) if loads else None
+        settled = day - self.settling_time
+        if merged is None or merged < settled:
+            load = sources.read(SHOWS, merged and merged + DAY, settled)
+            self.merge(f"{_SETTLED}{settled}", load)
+            merged = settled
+        known = self.table.read(_STATE_SCHEMA).withColumnRenamed("first_start", "start_time")
+        return first_shows(stack(known, sources.read(SHOWS, merged + DAY, max(day, merged + DAY))))
+
     def read(self) -> DataFrame:
         """Each room's first and last show, and its number of shows and of days with one."""
-        return self.table.read(_STATE_SCHEMA).select(
+        return having(self.table.read(_STATE_SCHEMA), "rid").select(
             "rid",
             F.to_date("first_start").alias("first_day"),
             "first_start",

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.times import DAY, day_key, moment
+from showtally.functions.times import day_key, moment
 from showtally.metrics import hosts
 from showtally.metrics.accounts import registrations, total_users
 from showtally.metrics.auth import identity_counts
@@ -14,50 +14,55 @@ from showtally.metrics.gifts import gift_metrics
 from showtally.metrics.payments import recharge_metrics
 from showtally.operators.containment import games_in_reach
 from showtally.operators.frames import conform, empty_frame, stack
-from showtally.operators.series import align, calendar, days_in, on_days, to_date_total
+from showtally.operators.series import align, calendar, days_in, to_date_total
 from showtally.plans.columns import REPORT_SCHEMA
 from showtally.settings import LAUNCH, LOGIN
 from showtally.sources.inputs import Sources
-from showtally.sources.schemas import GAMES, GIFTS, PAYMENTS, SHOWS
+from showtally.sources.schemas import DATED_TABLES, GAMES, GIFTS, PAYMENTS, SHOWS
 
 
-def daily_report(sources: Sources, days: Collection[date]) -> DataFrame:
+def daily_report(
+    sources: Sources,
+    days: Collection[date],
+    rooms: DataFrame | None = None,
+    shows: DataFrame | None = None,
+) -> DataFrame:
     """One row for each of the days, with 0 where there is nothing to count.
 
-    Every table is cut to these days at its scan, with two exceptions: a host is new only if no
-    earlier show exists, and a show's game may be played after the last day.
+    Every table is cut to these days at its source, with two exceptions: a show's game may be played
+    after the last day, and a host is new only if no earlier show exists. A caller can save that
+    scan by giving the ``first_start`` of all ``rooms``, and may have the days' ``shows`` at hand.
     """
     if not days:
         return empty_frame(sources.spark, REPORT_SCHEMA)
-    all_shows, all_games = sources.shows, sources.games
-    shows = on_days(all_shows, "start_time", days)
-    shows_to_date = all_shows.where(F.col("start_time") < moment(max(days) + DAY))
-    later_games = all_games.where(F.col("game_start") >= moment(min(days)))
+    if rooms is None:
+        rooms = hosts.first_shows(sources.read(SHOWS, last=max(days)))
+    if shows is None:
+        shows = sources.on_days(SHOWS, days)
     return report_rows(
         sources,
         days,
-        hosts.host_arrivals(hosts.first_shows(shows_to_date)),
+        hosts.host_arrivals(rooms),
         hosts.show_counts(shows),
-        hosts.interactive_counts(shows, games_in_reach(shows, later_games)),
-        hosts.game_kinds(on_days(all_games, "game_start", days)),
-        gift_metrics(on_days(sources.gifts, "send_time", days)),
-        recharge_metrics(on_days(sources.payments, "complete_time", days)),
+        hosts.interactive_counts(shows, games_in_reach(shows, sources.read(GAMES, min(days)))),
+        hosts.game_kinds(sources.on_days(GAMES, days)),
+        gift_metrics(sources.on_days(GIFTS, days)),
+        recharge_metrics(sources.on_days(PAYMENTS, days)),
         identity_counts(sources.auth_events(LOGIN, LAUNCH, days=days)),
+        registrations(sources.accounts_created_on(days)),
+        present_users(sources),
     )
 
 
-def report_rows(sources: Sources, days: Collection[date], *series: DataFrame) -> DataFrame:
-    """Add the account metrics to the other metrics' series, and keep the rows of ``days``.
+def present_users(sources: Sources) -> DataFrame:
+    """``total_user`` as a series. It has no date, so it is added before every day."""
+    users = total_users(sources.accounts, sources.devices)
+    return users.withColumn("day", F.to_date(moment(date.min)))
 
-    The series must include the host arrivals of all history. ``total_user`` has no date: it is the
-    present count on every row.
-    """
-    aligned = align(
-        calendar(sources.spark, days).withColumn("wanted", F.lit(True)),
-        registrations(sources.accounts_created_on(days)),
-        total_users(sources.accounts, sources.devices).withColumn("day", F.lit(min(days))),
-        *series,
-    )
+
+def report_rows(sources: Sources, days: Collection[date], *series: DataFrame) -> DataFrame:
+    """The report's rows for ``days``, from series that include the host arrivals of all history."""
+    aligned = align(calendar(sources.spark, days).withColumn("wanted", F.lit(True)), *series)
     rows = aligned.withColumns(
         {
             "id": day_key("day", sources.settings.zone),
@@ -72,6 +77,5 @@ def report_rows(sources: Sources, days: Collection[date], *series: DataFrame) ->
 def query_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 metrics of every day with a show, game, gift or payment, without storing them."""
     sources = Sources.parquet(spark, data_dir)
-    tables = (SHOWS, GAMES, GIFTS, PAYMENTS)
-    times = stack(*(sources.read(t).select(F.col(t.time_column).alias("time")) for t in tables))
+    times = stack(*(sources.read(t).select(t.time_column).toDF("time") for t in DATED_TABLES))
     return daily_report(sources, days_in(times, "time"))

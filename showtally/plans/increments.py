@@ -64,17 +64,20 @@ def member_sightings(sources: Sources, days: Collection[date] | None = None) ->
     ``days``, the log lines of other days are skipped.
     """
 
-    def seen(rows: DataFrame, time: str, member: str, metric: str) -> DataFrame:
-        text = F.col(member).cast("string")
-        return adding(having(rows, member), time, metric=F.lit(metric), member=text)
+    def seen(rows: DataFrame, time: str, **members: str) -> DataFrame:
+        sightings = (
+            F.struct(F.lit(metric).alias("metric"), F.col(name).cast("string").alias("member"))
+            for metric, name in members.items()
+        )
+        rows = having(rows.select(time, F.inline(F.array(*sightings))), "member")
+        return adding(rows, time, metric=F.col("metric"), member=F.col("member"))
 
     counted_as = F.when(is_counted_login(), "user_logined").when(is_counted_launch(), "dau")
     events = sources.auth_events(LOGIN, LAUNCH, days=days)
     return stack(
-        seen(sources.shows, "start_time", "rid", "active_compere"),
-        seen(sources.gifts, "send_time", "compere_id", "recipient"),
-        seen(sources.gifts, "send_time", "uuid", "presenter"),
-        seen(sources.payments, "complete_time", "uuid", "user_recharged"),
+        seen(sources.shows, "start_time", active_compere="rid"),
+        seen(sources.gifts, "send_time", recipient="compere_id", presenter="uuid"),
+        seen(sources.payments, "complete_time", user_recharged="uuid"),
         adding(events, "ts", metric=counted_as, member=F.col("identity")),
     )
 

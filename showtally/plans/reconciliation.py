@@ -12,9 +12,10 @@ from showtally.metrics.accounts import registrations
 from showtally.metrics.auth import is_counted_login
 from showtally.metrics.hosts import first_shows, host_arrivals
 from showtally.metrics.payments import recharge_metrics
-from showtally.operators.series import align, by_day, calendar, date_range, on_days, to_date_total
+from showtally.operators.series import align, by_day, calendar, date_range, to_date_total
 from showtally.settings import LOGIN, SIGN_UP
 from showtally.sources.inputs import Sources
+from showtally.sources.schemas import PAYMENTS, SHOWS
 
 
 def _log_counts(events: DataFrame) -> DataFrame:
@@ -37,13 +38,11 @@ def reconcile_reports(sources: Sources, days: Collection[date]) -> DataFrame:
     """For each day, the six metrics that the two reports define differently, side by side."""
     series = align(
         calendar(sources.spark, days).withColumn("wanted", F.lit(True)),
-        host_arrivals(first_shows(sources.shows)),
-        by_day(on_days(sources.shows, "start_time", days), "start_time").agg(
-            F.count("*").alias("shows")
-        ),
+        host_arrivals(first_shows(sources.read(SHOWS, last=max(days)))),
+        by_day(sources.on_days(SHOWS, days), "start_time").agg(F.count("*").alias("shows")),
         registrations(sources.accounts_created_on(days)),
         _log_counts(sources.auth_events(SIGN_UP, LOGIN, days=days)),
-        recharge_metrics(on_days(sources.payments, "complete_time", days)),
+        recharge_metrics(sources.on_days(PAYMENTS, days)),
         _shifted_payments(sources, days),
     ).fillna(0)
     hosts_on_show_days = F.when(F.col("shows") > 0, to_date_total("new_hosts")).otherwise(0)

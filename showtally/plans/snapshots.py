@@ -13,7 +13,7 @@ from showtally.metrics.hosts import first_shows, show_starts
 from showtally.operators.containment import first_games, games_in_reach
 from showtally.operators.frames import conform, having, stack
 from showtally.operators.salting import Salted
-from showtally.operators.series import days_in, on_days
+from showtally.operators.series import days_in
 from showtally.plans.columns import DAILY_METRICS, SNAPSHOT_SCHEMA
 from showtally.plans.increments import (
     MEMBER_KEY,
@@ -24,18 +24,20 @@ from showtally.plans.increments import (
 )
 from showtally.plans.schedule import daily_runs
 from showtally.sources.inputs import Sources
+from showtally.sources.schemas import DATED_TABLES, GAMES, SHOWS
 
 
 def metric_snapshots(sources: Sources) -> DataFrame:
     """One row per valid daily run: its day's 18 metrics over the data as of its ``run_time``."""
     runs = daily_runs(sources.runs)
     days = days_in(runs, "processing_date")
-    sightings = on_days(member_sightings(sources, days), "at", days)
+    sliced = sources.with_tables({table: sources.on_days(table, days) for table in DATED_TABLES})
+    sightings = member_sightings(sliced, days)
     increments = stack(
-        on_days(summed_increments(sources), "at", days),
+        summed_increments(sliced),
         member_increments(sightings.groupBy(*MEMBER_KEY).agg(F.min("at").alias("at"))),
-        _arrival_increments(sources.shows),
-        _interactive_increments(on_days(sources.shows, "start_time", days), sources.games),
+        _arrival_increments(sources.read(SHOWS, last=max(days, default=None))),
+        _interactive_increments(sliced.shows, sources.read(GAMES, min(days, default=None))),
         _account_increments(sources.accounts, sources.devices),
     )
     readings = runs.withColumns({"day": F.col("processing_date"), "at": F.col("run_time")})

@@ -5,15 +5,17 @@ that stops before its commit leaves the table as it was.
 """
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally import files
 from showtally.operators.frames import conform, empty_frame
+from showtally.sources.schemas import SchemaMismatch, require_columns
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class PartitionedTable:
         names = (entry.name for entry in files.list_folder(self.spark, self.path))
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def read(self, only: Iterable[date | int] | None = None) -> DataFrame:
+    def read(self, only: Iterable[date | int | str] | None = None) -> DataFrame:
         """The stored rows. With ``only``, other values' partitions are not even listed."""
         wanted = [self.path]
         if only is not None:
@@ -55,6 +57,16 @@ class DayTable(PartitionedTable):
         """Insert each day's row, or replace the stored one."""
         self.replace_partitions(rows)
 
+    def as_stored(self) -> Self:
+        """The table with the columns and types of its files, which must include the declared."""
+        if not self.partitions():
+            if any(entry.name[0] not in "_." for entry in files.list_folder(self.spark, self.path)):
+                raise SchemaMismatch(f"{self.path} is not partitioned by {self.partition_by[0]}")
+            return self
+        found = dict(self.spark.read.parquet(files.literal_path(self.path)).dtypes)
+        require_columns(self.path, self.schema, found)
+        return replace(self, schema=", ".join(map(" ".join, found.items())))
+
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
@@ -101,14 +113,19 @@ class VersionedTable:
 
     def labels(self) -> list[str]:
         """The labels of all published versions, oldest first."""
-        return [label for _, label, folder in self._versions() if self._is_complete(folder)]
+        return [label for label, _ in self.newest_first()][::-1]
+
+    def newest_first(self) -> Iterator[tuple[str, str]]:
+        """The label and folder of each published version."""
+        for _, label, folder in reversed(self._versions()):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                yield label, folder
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The latest published version."""
-        for _, _, folder in reversed(self._versions()):
-            if self._is_complete(folder):
-                reader = self.spark.read.schema(schema) if schema else self.spark.read
-                return reader.parquet(files.literal_path(folder))
+        for _, folder in self.newest_first():
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(files.literal_path(folder))
         raise FileNotFoundError(f"nothing has been published at {self.path}")
 
     def _versions(self) -> list[tuple[int, str, str]]:
@@ -117,6 +134,3 @@ class VersionedTable:
             for entry in files.list_folder(self.spark, self.path)
             if (match := re.fullmatch(r"v(\d+)(?:-(.+))?", entry.name))
         )
-
-    def _is_complete(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{folder}/_SUCCESS")

@@ -2,15 +2,26 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime, time
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructField, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StructField,
+    TimestampType,
+)
 
-from showtally.functions.times import EPOCH, MICROSECOND, moment, span
+from showtally.functions.times import DAY
+from showtally.settings import Settings
 from showtally.sources.schemas import Table
+from showtally.sources.stored_times import on_wall_clock
+
+Bound = int | datetime | None
 
 
 @dataclass(frozen=True)
@@ -32,41 +43,82 @@ class Database:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         return spark.read.jdbc(self.url, relation, predicates=parts, properties=options)
 
-    def read(self, spark: SparkSession, table: Table, zone: str) -> DataFrame:
-        """Read a table split on its time column, or on its first column if it has no time."""
+    def read(
+        self,
+        spark: SparkSession,
+        table: Table,
+        settings: Settings,
+        first: date | None = None,
+        last: date | None = None,
+    ) -> DataFrame:
+        """A table, or only the given business days of it, split evenly over the connections.
+
+        It is split on its time column, or on its first column if it has no time.
+        """
         column = table.time_column or next(iter(table.types))
-        extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}) extent"
-        low, high = self.load(spark, extent).first()
-        rows = self.load(spark, table.name, _ranges(column, low, high, self.connections))
-        declared = table.types
-        return rows.select(
-            [
-                _widened(stored, declared[name], zone).alias(name)
-                for stored in rows.schema
-                if (name := stored.name.lower()) in declared
-            ]
-        )
-
-
-def _ranges(column: str, low: int | datetime, high: int | datetime, count: int) -> list[str] | None:
-    """Conditions that cover every row once. Spark's own splitting refuses times without a zone."""
-    if low == high or count < 2:
-        return None
-    steps = sorted({low + (high - low) * number // count for number in range(1, count)})
-    cuts = [f"'{step}'" if isinstance(step, datetime) else step for step in steps]
-    return [
-        f"{column} < {cuts[0]} OR {column} IS NULL",
-        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
-        f"{column} >= {cuts[-1]}",
-    ]
-
-
-def _widened(column: StructField, declared: str, zone: str) -> Column:
-    """The column as its declared type where nothing is lost by that, else unchanged."""
+        stored = self.load(spark, table.name).schema
+        kind = {one.name.lower(): one.dataType for one in stored}.get(column)
+        start, end = day_bounds(kind, first, last, settings)
+        low, high = start, end
+        if start is None or end is None:
+            (inside,) = split_range(column, start, end, [])
+            extent = f"MIN({column}) AS low, MAX({column}) AS high FROM {table.name} WHERE {inside}"
+            low, high = self.load(spark, f"(SELECT {extent}) extent").first()
+            if low is not None and isinstance(kind, TimestampType):
+                low, high = low.astimezone(settings.tzinfo), high.astimezone(settings.tzinfo)
+        parts = split_range(column, start, end, even_cuts(low, high, self.connections))
+        columns = [
+            _widened(one, table.types[name]).alias(name)
+            for one in stored
+            if (name := one.name.lower()) in table.types
+        ]
+        return on_wall_clock(self.load(spark, table.name, parts).select(columns), settings.zone)
+
+
+def day_bounds(
+    kind: DataType, first: date | None, last: date | None, settings: Settings
+) -> tuple[Bound, Bound]:
+    """The start of one business day and the end of another, as a column of this kind has them."""
+
+    def start_of(day: date) -> Bound:
+        instant = datetime.combine(day, time(), settings.tzinfo)
+        if isinstance(kind, NumericType):
+            return int(instant.timestamp())
+        return instant if isinstance(kind, TimestampType) else instant.replace(tzinfo=None)
+
+    return first and start_of(first), start_of(last + DAY) if last and last < date.max else None
+
+
+def even_cuts(low: Bound, high: Bound, count: int) -> list[Bound]:
+    """The values that divide a range into ``count`` equal parts, or fewer if it is short."""
+    if low == high:
+        return []
+    return sorted({low + (high - low) * number // count for number in range(1, count)})
+
+
+def split_range(column: str, start: Bound, end: Bound, cuts: list[Bound]) -> list[str]:
+    """Conditions that cover each row of a range once. With no bounds, nulls are in it too.
+
+    Spark's own splitting refuses times without a zone, and never leaves rows out.
+    """
+
+    def condition(low: Bound, high: Bound) -> str:
+        sides = [(sign, at) for sign, at in ((">=", low), ("<", high)) if at is not None]
+        return " AND ".join(f"{column} {sign} {_literal(at)}" for sign, at in sides) or "1 = 1"
+
+    parts = [condition(low, high) for low, high in pairwise([start, *cuts, end])]
+    if cuts and start is None and end is None:
+        parts[0] += f" OR {column} IS NULL"
+    return parts
+
+
+def _literal(value: Bound) -> str:
+    return f"'{value}'" if isinstance(value, datetime) else str(value)
+
+
+def _widened(column: StructField, declared: str) -> Column:
+    """A number as its declared type where nothing is lost by that; anything else unchanged."""
     value, kind = F.col(column.name), column.dataType
-    if isinstance(kind, TimestampType):
-        utc = moment(EPOCH) + F.unix_micros(value) * span(MICROSECOND)
-        return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     if isinstance(kind, IntegralType) and declared == "bigint":
         return value.cast(declared)
     if isinstance(kind, DecimalType) and declared.startswith("decimal") and kind.scale <= 2:

@@ -12,25 +12,27 @@ from pyspark.sql import functions as F
 from showtally.files import file_stream
 from showtally.functions.columns import evaluated_once
 from showtally.functions.devices import device_attributes
-from showtally.functions.times import DAY, day_key, from_epoch
+from showtally.functions.times import from_epoch
 from showtally.functions.tokens import names_a_device
 from showtally.operators.series import on_days
 from showtally.settings import LAUNCH, Settings
-from showtally.sinks.parquet import VersionedTable
+from showtally.sinks.table_copy import TableCopy
 from showtally.sources import access_log, schemas
 from showtally.sources.database import Database
 from showtally.sources.schemas import Table
+from showtally.sources.stored_times import on_wall_clock, within_days
 
 
 @dataclass(frozen=True)
 class Sources:
     """The input tables, and the views of them that depend on the session's settings.
 
-    A table is opened only when it is asked for, so a job needs no tables but its own.
+    A table is opened only when it is asked for, so a job needs no tables but its own. ``fetch`` is
+    told the first and last day that are wanted, if any, and may return more than those.
     """
 
     spark: SparkSession
-    read: Callable[[Table], DataFrame]
+    fetch: Callable[[Table, date | None, date | None], DataFrame]
     settings: Settings
     request_table: DataFrame | None = None
 
@@ -41,31 +43,46 @@ class Sources:
         They are read with their declared schemas, or with ``as_stored`` as the files describe them.
         """
 
-        def read(table: Table) -> DataFrame:
+        def fetch(table: Table, *_: date | None) -> DataFrame:
             reader = spark.read if as_stored else spark.read.schema(table.schema)
             return reader.parquet(f"{folder}/{table.name}.parquet")
 
-        return cls(spark, read, Settings.from_session(spark))
+        return cls(spark, fetch, Settings.from_session(spark))
 
     @classmethod
     def extract(cls, spark: SparkSession, folder: str) -> Self:
         """The day-partitioned copies made by the extract job."""
 
-        def read(table: Table) -> DataFrame:
-            copy = VersionedTable(spark, f"{folder}/{table.name}")
-            return copy.read(f"{table.schema}, {schemas.EXTRACT_DAY} date")
+        def fetch(table: Table, *_: date | None) -> DataFrame:
+            return TableCopy(spark, folder, table).read()
 
-        return cls(spark, read, Settings.from_session(spark))
+        return cls(spark, fetch, Settings.from_session(spark))
 
     @classmethod
     def database(cls, spark: SparkSession, database: Database) -> Self:
         """Tables in a relational database."""
         settings = Settings.from_session(spark)
-        return cls(spark, lambda table: database.read(spark, table, settings.zone), settings)
+        return cls(spark, lambda t, *days: database.read(spark, t, settings, *days), settings)
+
+    def read(self, table: Table, first: date | None = None, last: date | None = None) -> DataFrame:
+        """A table with its times on the business clock, cut at its source to the given days."""
+        rows = self.fetch(table, first, last)
+        if first or last:
+            rows = within_days(rows, table.time_column, first, last, self.settings.zone)
+        return on_wall_clock(rows, self.settings.zone)
+
+    def on_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The shows, games, gifts or payments of the given days."""
+        rows = self.read(table, min(days, default=None), max(days, default=None))
+        return on_days(rows, table.time_column, days)
 
     def with_tables(self, tables: Mapping[Table, DataFrame]) -> Self:
         """The same sources with some tables replaced."""
-        return replace(self, read=lambda t: tables[t] if t in tables else self.read(t))
+
+        def fetch(table: Table, *days: date | None) -> DataFrame:
+            return tables[table] if table in tables else self.fetch(table, *days)
+
+        return replace(self, fetch=fetch)
 
     def with_log(self, lines: DataFrame) -> Self:
         """The same sources with other log lines."""
@@ -111,14 +128,15 @@ class Sources:
     @property
     def accounts(self) -> DataFrame:
         """One row per account, with ``created_time`` on the business clock."""
-        created = from_epoch("created", self.settings.zone)
-        return self.read(schemas.USERS).withColumn("created_time", created)
+        return self._accounts(self.read(schemas.USERS))
 
     def accounts_created_on(self, days: Collection[date]) -> DataFrame:
-        """The accounts created on one of the days, with bounds in epoch seconds for the scan."""
-        start, end = (day_key(F.lit(d), self.settings.zone) for d in (min(days), max(days) + DAY))
-        accounts = self.accounts.where(F.col("created").between(start, end))
-        return on_days(accounts, "created_time", days)
+        """The accounts created on one of the days."""
+        users = self.read(schemas.USERS, min(days), max(days))
+        return on_days(self._accounts(users), "created_time", days)
+
+    def _accounts(self, users: DataFrame) -> DataFrame:
+        return users.withColumn("created_time", from_epoch("created", self.settings.zone))
 
     @property
     def devices(self) -> DataFrame:

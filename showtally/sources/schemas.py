@@ -1,5 +1,6 @@
 """The declared columns of every input table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,13 @@ EXTRACT_DAY = "day"
 
 
 class SchemaMismatch(ValueError):
-    """A source lacks a declared column, or holds it as another type."""
+    """A table lacks a declared column, or holds it as another type."""
+
+
+def require_columns(table: str, schema: str, found: Collection[str]) -> None:
+    """Raise ``SchemaMismatch`` unless every column of the schema is among those found."""
+    if missing := [name for name in column_types(schema) if name not in found]:
+        raise SchemaMismatch(f"{table} has no column {', '.join(missing)}")
 
 
 @dataclass(frozen=True)
@@ -69,5 +76,6 @@ RUNS = Table(
     "run_time",
 )
 
-OPERATIONAL_TABLES = (SHOWS, GAMES, GIFTS, PAYMENTS, USERS, DEVICES)
+DATED_TABLES = (SHOWS, GAMES, GIFTS, PAYMENTS)
+OPERATIONAL_TABLES = (*DATED_TABLES, USERS, DEVICES)
 ALL_TABLES = (ACCESS_LOG, *OPERATIONAL_TABLES, RUNS)

@@ -16,7 +16,11 @@ from showtally.operators.frames import stack
 from showtally.operators.running import running
 from showtally.operators.salting import HOT_KEY_ROWS_OPTION, Salted, reshuffled
 from showtally.plans.daily import daily_report
+from showtally.plans.snapshots import metric_snapshots
+from showtally.sources.schemas import GAMES, GIFTS, PAYMENTS, RUNS, SHOWS
 from showtally.workspace import materialize, shared_folder
+from tests.comparison import assert_rows
+from tests.tables import at
 from tests.worked_example import DAY, DAY_ID, TABLES
 
 
@@ -60,14 +64,28 @@ def test_a_days_report_filters_at_the_scans_and_parses_lines_once(sources_of, se
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-def test_a_days_report_prunes_the_partitions_of_an_extract(spark, sources_of, tmp_path):
-    sources = sources_of(**TABLES)
+@pytest.mark.parametrize("report", [lambda sources: daily_report(sources, [DAY]), metric_snapshots])
+def test_every_day_bound_scan_of_an_extract_is_pruned(sources_of, set_option, tmp_path, report):
+    set_option("spark.sql.maxMetadataStringLength", 1000)
+    sources = sources_of(**TABLES | {"report_runs": TABLES["report_runs"][1:2]})
     extract_tables(sources, str(tmp_path))
-    copies = Sources.extract(spark, str(tmp_path)).with_log(sources.log_lines)
-    plan = plan_of(daily_report(copies, [DAY]))
-    (scan,) = re.findall(r"FileScan parquet \[uuid#\d+,compere_id.*", plan)
-    (pruning,) = re.findall(r"PartitionFilters: \[[^]]*", scan)
-    assert ">= 2024-03-02" in pruning and "<= 2024-03-02" in pruning
+    copies = Sources.extract(sources.spark, str(tmp_path)).with_log(sources.log_lines)
+    plan = plan_of(report(copies.with_tables({RUNS: sources.runs})))
+    # Earlier shows decide which hosts are new, and a show's game may start on any later day.
+    expected = {SHOWS: {"<>", "<"}, GAMES: {"<>", ">"}, GIFTS: {"<>"}, PAYMENTS: {"<>"}}
+    for table, bounds in expected.items():
+        scans = re.findall(rf"FileScan.*/{table.name}/.*PartitionFilters: \[([^]]*)", plan)
+        assert {"".join(sorted(re.findall(f"([<>])= {DAY}", scan))) for scan in scans} == bounds
+
+
+def test_the_days_of_a_zoned_column_reach_the_scan(spark, tmp_path, set_option):
+    set_option("spark.sql.maxMetadataStringLength", 1000)
+    micros = F.explode(F.lit([-1, 0, 86_400_000_000 - 1, 86_400_000_000])).alias("micros")
+    start = F.timestamp_micros(F.col("micros") + DAY_ID * 10**6).alias("start_time")
+    spark.range(1).select(micros).select(start).write.parquet(f"{tmp_path}/{SHOWS.name}.parquet")
+    shows = Sources.parquet(spark, str(tmp_path), as_stored=True).read(SHOWS, DAY, DAY)
+    assert re.search(r"GreaterThanOrEqual\(start_time.*LessThan\(start_time", plan_of(shows))
+    assert_rows(shows, [(at("03-02"),), (at("03-02 23:59:59.999999"),)])
 
 
 def test_top_k_is_cut_before_the_shuffle(sources_of):
