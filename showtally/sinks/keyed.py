@@ -5,13 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.operators.frames import conform, stack
+from showtally.operators.frames import column_types, conform, stack
 from showtally.operators.ranking import top_k
 from showtally.operators.running import Folds
+from showtally.operators.salting import fits_broadcast
 from showtally.sinks.parquet import PartitionedTable
+from showtally.workspace import cached
 
 # A true value in this optional column of a change removes the row with its key.
 DELETED = "deleted"
+# For tables whose keys grow with the service, unlike days.
+MANY_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -20,6 +24,8 @@ class KeyedTable:
 
     A batch writes nothing but its own partition, so running it again after a failure is harmless.
     Every ``compact_every``-th batch also carries the unchanged rows, and readers start from there.
+    Keys are hashed into ``buckets``, whose number must stay the same for a stored table. A batch
+    reads only the buckets of its own keys.
     """
 
     spark: SparkSession
@@ -27,6 +33,7 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     compact_every: int = 100
+    buckets: int = 1
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store the batch's changes, which must be unique on the keys."""
@@ -36,7 +43,10 @@ class KeyedTable:
         if batch_id and batch_id % self.compact_every == 0:
             latest = self._latest(stack(rows, self._versions(before=batch_id)))
             rows = latest.where(~F.col(DELETED) | (F.col("version") == batch_id))
-        self._batches.replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
+        rows = rows.withColumns({"batch": F.lit(batch_id), "bucket": self._bucket(self._key)})
+        if self.buckets > 1:
+            rows = rows.hint("rebalance", "bucket")
+        self._batches.replace_partitions(rows)
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch.
@@ -44,33 +54,49 @@ class KeyedTable:
         ``where`` is applied at the scan. It must hold for a key's later rows once it holds for one.
         """
         versions = self._versions(before)
-        latest = self._latest(versions if where is None else versions.where(where))
-        return conform(latest.where(~F.col(DELETED)), self.schema)
+        return self._current(versions if where is None else versions.where(where))
+
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """``read`` for the keys of some rows, which are read twice. Other keys are not ranked."""
+        wanted = keys.select(self._key.alias("_key")).distinct()
+        sizes = dict(wanted.groupBy(self._bucket(F.col("_key"))).count().collect())
+        if fits_broadcast(self.spark, sum(sizes.values())):
+            wanted = F.broadcast(wanted)
+        versions = self._versions(before).where(F.col("bucket").isin(list(sizes)))
+        return self._current(versions.join(wanted, self._key == F.col("_key"), "left_semi"))
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
         own = self._batches.read(only=[batch_id]).where(F.col("version") == batch_id)
         return conform(own.where(~F.col(DELETED)), self.schema)
 
-    def accumulate(
-        self, rows: DataFrame, folds: Folds, batch_id: int, where: Column | None = None
-    ) -> None:
-        """Fold ``rows`` into the stored rows with their keys, and store those that change.
-
-        ``where`` may narrow the stored rows that are read to a superset of those keys.
-        """
-        stored = self.read(before=batch_id, where=where).withColumn("is_stored", F.lit(True))
+    def accumulate(self, rows: DataFrame, folds: Folds, batch_id: int) -> None:
+        """Fold ``rows`` into the stored rows with their keys, and store those that change."""
+        values = [fold(name).alias(name) for name, fold in folds.items()]
         is_changed = F.count("is_stored") == 0
         for name, fold in folds.items():
             is_changed |= ~fold(name).eqNullSafe(F.max(F.when(F.col("is_stored"), F.col(name))))
-        values = (fold(name).alias(name) for name, fold in folds.items())
-        folded = stack(rows, stored).groupBy(*self.keys).agg(is_changed.alias("changed"), *values)
-        self.upsert(folded.where("changed"), batch_id)
+        with cached(rows.groupBy(*self.keys).agg(*values)) as gains:
+            stored = self.rows_for(gains, before=batch_id).withColumn("is_stored", F.lit(True))
+            both = stack(gains, stored).groupBy(*self.keys)
+            self.upsert(both.agg(is_changed.alias("changed"), *values).where("changed"), batch_id)
+
+    @property
+    def _key(self) -> Column:
+        """The keys as one value of a fixed type, in which nulls are equal."""
+        types = column_types(self.schema)
+        return F.struct(*(F.col(name).cast(types[name]).alias(name) for name in self.keys))
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     @property
     def _batches(self) -> PartitionedTable:
-        schema = f"{self.schema}, {DELETED} boolean, version bigint, batch bigint"
-        return PartitionedTable(self.spark, self.path, schema, ("batch",))
+        schema = f"{self.schema}, {DELETED} boolean, version bigint, batch bigint, bucket int"
+        return PartitionedTable(self.spark, self.path, schema, ("batch", "bucket"))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return conform(self._latest(versions).where(~F.col(DELETED)), self.schema)
 
     def _versions(self, before: int | None) -> DataFrame:
         stored = [n for n in map(int, self._batches.partitions()) if before is None or n < before]

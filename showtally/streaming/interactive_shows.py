@@ -3,6 +3,10 @@
 Spark's stream-stream join would compare every show of a room with every game ever played in it.
 Here both are filed under each day they reach into. A show and a game inside it always share a day,
 so a batch is matched only against its own rooms on its own days.
+
+The rare interval that reaches over more than a week, such as one that closes in 1970, is filed once
+on a shelf of its own. Every batch looks there for its rooms, and such an interval's own batch looks
+at all that its room has within its reach.
 """
 
 from collections.abc import Collection
@@ -13,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showtally.functions.times import DAY, moment, week_start
+from showtally.functions.times import DAY, week_start
 from showtally.operators.containment import first_games, game_bounds
 from showtally.operators.frames import having, stack
 from showtally.operators.series import days_in
-from showtally.sinks.keyed import KeyedTable
+from showtally.sinks.keyed import MANY_BUCKETS, KeyedTable
 from showtally.sinks.parquet import PartitionedTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import GAMES, SHOWS
@@ -28,14 +32,17 @@ from showtally.workspace import cached, new_folder
 _TIMES = ("start_time", "close_time", "game_start", "game_end")
 _LEDGER_SCHEMA = (
     f"rid bigint, {', '.join(f'{time} timestamp_ntz' for time in _TIMES)},"
-    " day date, week date, batch bigint"
+    " day date, shelf string, batch bigint"
 )
+# A shelf is named after the Monday of its week, except for this one.
+_LONG = "long"
+_LONGEST_DAYS = 7
 
 
 def match_table(spark: SparkSession, path: str) -> KeyedTable:
     """The room and start of every show with a game inside, and when its first game began."""
     schema = "rid bigint, start_time timestamp_ntz, first_game_start timestamp_ntz"
-    return KeyedTable(spark, path, schema, ("rid", "start_time"))
+    return KeyedTable(spark, path, schema, ("rid", "start_time"), buckets=MANY_BUCKETS)
 
 
 def shows_and_games(sources: Sources) -> DataFrame:
@@ -53,28 +60,39 @@ class ShowMatcher:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """File a batch of ``shows_and_games``, and store the matches that are new or earlier."""
-        reached = F.sequence(F.to_date(F.least(*_TIMES)), F.to_date(F.greatest(*_TIMES)))
-        filed = batch.withColumn("day", F.explode(reached)).withColumns(
-            {"week": week_start("day"), "batch": F.lit(batch_id)}
-        )
-        self._ledger.replace_partitions(filed.hint("rebalance", "day"))
-        touched = filed.select("rid", "day").distinct()
-        with cached(self.filed(days_in(filed)).join(touched, ["rid", "day"], "left_semi")) as near:
-            earliest, latest = near.agg(F.min("start_time"), F.max("start_time")).first()
-            if earliest is not None:
-                found = first_games(near, near.withColumnRenamed("rid", "room_id"))
-                same_shows = F.col("start_time").between(moment(earliest), moment(latest))
-                self.matches.accumulate(found, {"first_game_start": F.min}, batch_id, same_shows)
+        first, last = F.to_date(F.least(*_TIMES)), F.to_date(F.greatest(*_TIMES))
+        is_long = F.datediff(last, first) > _LONGEST_DAYS
+        own_day = F.to_date(F.coalesce("start_time", "game_start"))
+        days = F.when(is_long, F.array(own_day)).otherwise(F.sequence(first, last))
+        shelf = F.when(is_long, _LONG).otherwise(week_start("day").cast("string"))
+        filed = batch.withColumn("day", F.explode(days))
+        shelved = filed.withColumns({"shelf": shelf, "batch": F.lit(batch_id)})
+        self._ledger.replace_partitions(shelved.hint("rebalance", "day"))
+
+        short = filed.where(~is_long).select("rid", "day").distinct()
+        near = [
+            self.filed(days_in(short)).join(short, ["rid", "day"], "semi"),
+            self._ledger.read(only=[_LONG]).join(batch.select("rid").distinct(), "rid", "semi"),
+        ]
+        weeks = (F.min(week_start(first)).cast("string"), F.max(last).cast("string"))
+        earliest, latest = batch.where(is_long).agg(*weeks).first()
+        if earliest is not None:
+            reached = [name for name in self._ledger.partitions() if earliest <= name <= latest]
+            rooms = batch.where(is_long).select("rid").distinct()
+            near.append(self._ledger.read(only=reached).join(rooms, "rid", "semi"))
+        with cached(stack(*near)) as rows:
+            found = first_games(rows, rows.withColumnRenamed("rid", "room_id"))
+            self.matches.accumulate(found, {"first_game_start": F.min}, batch_id)
 
     def filed(self, days: Collection[date]) -> DataFrame:
-        """The shows and games that reach into the days, once for each such ``day``."""
-        mondays = {day - day.weekday() * DAY for day in days}
-        return self._ledger.read(only=mondays).where(F.col("day").isin(list(days)))
+        """What is filed under the days, once for each such ``day``. That includes all starts."""
+        shelves = {_LONG, *(str(day - day.weekday() * DAY) for day in days)}
+        return self._ledger.read(only=shelves).where(F.col("day").isin(list(days)))
 
     @property
     def _ledger(self) -> PartitionedTable:
         spark = self.matches.spark
-        return PartitionedTable(spark, self.ledger_path, _LEDGER_SCHEMA, ("week", "batch"))
+        return PartitionedTable(spark, self.ledger_path, _LEDGER_SCHEMA, ("shelf", "batch"))
 
 
 def keep_interactive_shows(

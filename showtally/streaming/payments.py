@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showtally.functions.money import MONEY, total
-from showtally.operators.frames import having
-from showtally.sinks.keyed import KeyedTable
+from showtally.operators.frames import having, stack
+from showtally.operators.salting import broadcast_if_small
+from showtally.sinks.keyed import MANY_BUCKETS, KeyedTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import PAYMENTS
 from showtally.streaming.deduplication import first_arrivals
 from showtally.streaming.replay import replay_tables
 from showtally.streaming.runner import Runner
-from showtally.workspace import new_folder
+from showtally.workspace import cached, new_folder
 
 _FOLDS = {
     "known_account": F.max,
@@ -29,7 +30,7 @@ def payer_table(spark: SparkSession, path: str) -> KeyedTable:
         f"uuid string, known_account boolean, payments bigint, amount {MONEY},"
         " first_payment timestamp_ntz, last_payment timestamp_ntz"
     )
-    return KeyedTable(spark, path, schema, ("uuid",))
+    return KeyedTable(spark, path, schema, ("uuid",), buckets=MANY_BUCKETS)
 
 
 def keep_payer_totals(arriving: Sources, payers: KeyedTable, runner: Runner) -> StreamingQuery:
@@ -42,8 +43,12 @@ def keep_payer_totals(arriving: Sources, payers: KeyedTable, runner: Runner) ->
             F.min("complete_time").alias("first_payment"),
             F.max("complete_time").alias("last_payment"),
         )
-        known = arriving.accounts.select("uuid", F.lit(True).alias("known_account"))
-        payers.accumulate(gains.join(known, "uuid", "left").fillna(False), _FOLDS, batch_id)
+        with cached(gains.withColumn("known_account", F.lit(False))) as gains:
+            # Accounts are only scanned for the batch's payers, and not shuffled for a few of them.
+            wanted = broadcast_if_small(gains.select("uuid"))
+            known = arriving.accounts.join(wanted, "uuid", "left_semi")
+            known = known.select("uuid", F.lit(True).alias("known_account"))
+            payers.accumulate(stack(gains, known), _FOLDS, batch_id)
 
     return runner.for_each_batch(first_arrivals(having(arriving.payments, *PAYMENTS.types)), add)
 

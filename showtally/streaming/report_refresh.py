@@ -3,25 +3,28 @@
 The metrics that depend on one day alone are running totals, to which each batch adds its rows and
 its new members, so old log lines, gifts and payments are never read again. Three metrics reach
 across days: a late show can move a room's first day, and a late game can make an older show
-interactive. They have tables of their own.
+interactive. They have tables of their own, of which a batch reads only its keys. Accounts are
+counted once per start, and then hourly.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showtally.functions.times import moment
+from showtally.functions.times import HOUR, moment
 from showtally.jobs.warehouse import Warehouse, empty_warehouse
+from showtally.metrics.accounts import registrations
 from showtally.metrics.hosts import first_shows, host_arrivals
 from showtally.operators.containment import game_bounds
 from showtally.operators.frames import having, stack
 from showtally.operators.series import days_in, on_days
 from showtally.plans import increments
 from showtally.plans.columns import DAILY_METRICS, typed_metrics
-from showtally.plans.daily import report_rows
-from showtally.sinks.keyed import KeyedTable
+from showtally.plans.daily import present_users, report_rows
+from showtally.sinks.keyed import MANY_BUCKETS, KeyedTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import ACCESS_LOG, GAMES, GIFTS, PAYMENTS, SHOWS
 from showtally.streaming.deduplication import first_arrivals
@@ -32,7 +35,11 @@ from showtally.workspace import cached, materialize
 
 STREAMED_TABLES = (ACCESS_LOG, SHOWS, GAMES, GIFTS, PAYMENTS)
 
-_RUNNING_TOTALS = dict.fromkeys((*increments.SUMMED_METRICS, *increments.DISTINCT_METRICS), F.sum)
+_ARRIVALS = ("new_compere", "new_hosts")
+_RUNNING_TOTALS = dict.fromkeys(
+    (*increments.SUMMED_METRICS, *increments.DISTINCT_METRICS, *_ARRIVALS), F.sum
+)
+_RECOUNT_ACCOUNTS_AFTER = HOUR
 
 
 def keep_report(arriving: Sources, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
@@ -48,24 +55,42 @@ def keep_report(arriving: Sources, warehouse: Warehouse, runner: Runner) -> Stre
     return runner.for_each_batch(rows, _Refresh(arriving, warehouse, runner.folder).absorb)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Refresh:
     sources: Sources
     warehouse: Warehouse
     folder: str
+    accounts: DataFrame | None = None
+    counted_at: datetime = datetime.min
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         totals = self._table("day_totals", f"day date, {typed_metrics(_RUNNING_TOTALS)}", "day")
-        rooms = self._table("rooms", "rid bigint, first_start timestamp_ntz", "rid")
         interactive = self._table("interactive", "day date, interactive_show bigint", "day")
         with cached(batch):
-            totals.accumulate(having(batch, "day"), _RUNNING_TOTALS, batch_id)
-            rooms.accumulate(first_shows(batch), {"first_start": F.min}, batch_id)
+            gains = stack(having(batch, "day"), self._moved_arrivals(batch, batch_id))
+            totals.accumulate(gains, _RUNNING_TOTALS, batch_id)
             interactive.upsert(self._recount_interactive(having(batch, "rid"), batch_id), batch_id)
-        self._publish(totals.read(), host_arrivals(rooms.read()), interactive.read())
-
-    def _table(self, name: str, schema: str, key: str) -> KeyedTable:
-        return KeyedTable(self.sources.spark, f"{self.folder}/{name}", schema, (key,))
+        self._publish(totals.read(), interactive.read(), self._account_metrics())
+
+    def _table(self, name: str, schema: str, key: str, buckets: int = 1) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.sources.spark, path, schema, (key,), buckets=buckets)
+
+    def _moved_arrivals(self, shows: DataFrame, batch_id: int) -> DataFrame:
+        """What the batch adds to each day's new hosts. A late show takes one from a later day."""
+        rooms = self._table("rooms", "rid bigint, first_start timestamp_ntz", "rid", MANY_BUCKETS)
+        rooms.accumulate(first_shows(shows), {"first_start": F.min}, batch_id)
+        changed = rooms.changed_in(batch_id)
+        former = host_arrivals(rooms.rows_for(changed, before=batch_id))
+        return stack(host_arrivals(changed), former.withColumns({n: -F.col(n) for n in _ARRIVALS}))
+
+    def _account_metrics(self) -> DataFrame:
+        """The metrics of accounts and devices, which are not streamed, as last counted."""
+        now = self.sources.settings.now()
+        if now - self.counted_at >= _RECOUNT_ACCOUNTS_AFTER:
+            series = stack(registrations(self.sources.accounts), present_users(self.sources))
+            self.accounts, self.counted_at = materialize(series), now
+        return self.accounts
 
     def _recount_interactive(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The interactive shows of the days that got a new show or a new match."""

@@ -86,3 +86,15 @@ def test_keyed_table_updates_deletes_repeats_and_compacts(spark, tmp_path, rows)
     assert_rows(table.changed_in(3), [(WEDNESDAY, 4)])
     table.accumulate(rows((MONDAY, 5), (WEDNESDAY, 2), (WEDNESDAY, 1)), {"value": F.min}, 4)
     assert_rows(table.changed_in(4), [(WEDNESDAY, 1)])
+
+
+def test_a_batch_reads_only_the_bucket_of_its_key(spark, tmp_path):
+    schema = "name bigint, value bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ("name",), buckets=8)
+    table.upsert(literal_frame(spark, [(name, 1) for name in [None, *range(40)]], schema), 0)
+    own = spark.read.parquet(str(tmp_path)).where("name IS NULL").first().bucket
+    # Made-up damage to all other buckets, which fails the batch if it opens one.
+    for file in tmp_path.glob(f"batch=0/bucket=[!{own}]/*.parquet"):
+        file.write_text("not parquet")
+    table.accumulate(literal_frame(spark, [(None, 5)], schema), {"value": F.sum}, 1)
+    assert_rows(table.changed_in(1), [(None, 6)])

@@ -1,7 +1,9 @@
 """Streaming jobs under late rows, different batch boundaries and failures."""
 
-from datetime import date
-from itertools import count
+from collections import Counter
+from datetime import date, datetime
+from itertools import count, product
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from showtally.sources.log_folder import LogFolder
 from showtally.sources.schemas import ACCESS_LOG, GAMES, GIFTS, PAYMENTS, SHOWS
 from showtally.streaming.gifts import combos, keep_gift_combos, run_table
 from showtally.streaming.identities import close_days, keep_identity_counts
+from showtally.streaming.interactive_shows import keep_interactive_shows, match_table
 from showtally.streaming.log_ingest import ingest_continuously
 from showtally.streaming.payments import keep_payer_totals, payer_table
 from showtally.streaming.report_refresh import STREAMED_TABLES, keep_report
@@ -154,6 +157,29 @@ def test_late_shows_and_games_correct_other_days_of_the_report(inbox, warehouse,
     )
 
 
+def test_times_in_1970_and_9999_are_matched_from_a_small_ledger(spark, inbox, warehouse):
+    random, far = Random(3), [datetime(1970, 1, 1), datetime(9999, 12, 31, 23)]
+    times = far + [at(f"03-{day} {hour}:00") for day in ("01", "02", "20") for hour in (10, 11)]
+    shows = [(random.randrange(25), *random.choices(times, k=2), "live") for _ in range(90)]
+    games = [(random.randrange(25), 1, *random.choices(times, k=2)) for _ in range(60)]
+    job = Runner(str(inbox.folder / "matching"))
+    matches = match_table(spark, str(inbox.folder / "matches"))
+    for batch in range(3):
+        inbox.deliver(SHOWS, *shows[batch::3])
+        inbox.deliver(GAMES, *games[batch::3])
+        inbox.run(keep_report, warehouse)
+        keep_interactive_shows(inbox.arriving, matches, job).awaitTermination()
+    first_games = {}
+    for (rid, start, close, _), (room, _, begun, ended) in product(shows, games):
+        if rid == room and begun >= start and ended <= close:
+            first_games[rid, start] = min(begun, first_games.get((rid, start), begun))
+    assert_rows(matches.read(), [(*key, first) for key, first in first_games.items()])
+    counts = Counter(show[1].date() for show in shows if show[:2] in first_games)
+    report = warehouse.report.read().select("processing_date", "interactive_show")
+    assert_rows(report.where("interactive_show > 0"), list(counts.items()))
+    assert len(list((inbox.folder / "matching" / "ledger").glob("shelf=*"))) <= 5
+
+
 def test_log_ingest_skips_a_batch_that_it_has_already_stored(spark, tmp_path):
     lines = [launch("access.log-1.gz", "03-01", 1), ("access.log-1.gz", ""), ("error.log", "x")]
     logs = LogFolder(spark, write_log_files(tmp_path / "logs", lines))
