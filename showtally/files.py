@@ -1,8 +1,13 @@
-"""Listing and renaming on whichever file system a path names. No file content passes here."""
+"""Listing, renaming and joining files, on whichever file system a path names."""
 
 import re
+import shutil
+import uuid
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -62,6 +67,35 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot move {source} to {destination}")
 
 
+def concatenate(spark: SparkSession, groups: Sequence[Sequence[str]], folder: str) -> list[str]:
+    """For each group of files, the path of one that holds them end to end.
+
+    That is the file itself for a group of one, and else a new one in ``folder``, made by a task.
+    """
+    paths = [group[0] for group in groups]
+    work = [(n, [full_uri(spark, path) for path in g]) for n, g in enumerate(groups) if len(g) > 1]
+    if not work:
+        return paths
+    target = full_uri(spark, folder)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(target)
+        for batch in batches:
+            for number, uris in (work[task] for task in batch["id"].to_pylist()):
+                # A name of its own keeps this attempt apart from a lost or speculative one.
+                name = uuid.uuid4().hex
+                with system.open_output_stream(f"{base}/{name}") as whole:
+                    for uri in uris:
+                        with system.open_input_file(FileSystem.from_uri(uri)[1]) as part:
+                            shutil.copyfileobj(part, whole, 1 << 20)
+                yield pa.RecordBatch.from_pydict({"number": [number], "name": [name]})
+
+    tasks = spark.range(len(work), numPartitions=len(work))
+    for number, name in tasks.mapInArrow(copy, "number long, name string").collect():
+        paths[number] = f"{folder}/{name}"
+    return paths
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time, by which a stream orders the files that wait for it."""
     system, target = _resolve(spark, path)

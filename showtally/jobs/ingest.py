@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from showtally.functions.log_fields import whole_number
 from showtally.operators.frames import conform
-from showtally.sinks.parquet import PartitionedTable
+from showtally.sinks.parquet import PartitionedTable, VersionedTable
 from showtally.sources.access_log import parse_lines
 from showtally.sources.inputs import Sources
-from showtally.sources.log_folder import restore_log_folder
+from showtally.sources.log_folder import LogFolder, restore_log_folder
 from showtally.workspace import new_folder
 
 REQUEST_SCHEMA = (
@@ -28,18 +28,32 @@ class RequestStore(PartitionedTable):
 
     They are two branches of one partitioned folder. One write fills both, so the logs are unpacked
     and parsed once and nothing has to be cached.
+
+    Below the day, each archive has a partition of its own. The live file's lines will move into an
+    archive, so they are kept apart and replaced whole.
     """
 
     schema: str = _STORE_SCHEMA
-    partition_by: tuple[str, ...] = ("kind", "day")
+    partition_by: tuple[str, ...] = ("kind", "day", "file_name")
+
+    @property
+    def live(self) -> VersionedTable:
+        """The rows of the live file. The underscore hides them from readers of the archives'."""
+        return VersionedTable(self.spark, f"{self.path}/_live")
+
+    def _rows(self, kind: str) -> DataFrame:
+        rows = self.read()
+        if next(self.live.newest_first(), None):
+            rows = rows.unionByName(self.live.read(self.schema))
+        return rows.where(F.col("kind") == kind)
 
     def requests(self) -> DataFrame:
         """One typed row per readable line."""
-        return conform(self.read().where(F.col("kind") == _REQUESTS), REQUEST_SCHEMA)
+        return conform(self._rows(_REQUESTS), REQUEST_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         """The file name and text of each unreadable line."""
-        return self.read().where(F.col("kind") == _QUARANTINE).select("file_name", "line")
+        return self._rows(_QUARANTINE).select("file_name", "line")
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
@@ -55,17 +69,20 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     return conform(typed, _STORE_SCHEMA)
 
 
-def ingest(lines: DataFrame, store: RequestStore) -> None:
-    """Rebuild the days that occur in ``lines``, which must hold all lines of those days.
+def ingest(logs: LogFolder, store: RequestStore) -> None:
+    """Store each file of the folder in place of its earlier rows. Archives that are gone stay.
 
+    The live file is stored first, so that a stop in between never leaves a line stored twice.
     There is no shuffle: a log file is nearly in time order, so each task writes to few days.
     """
-    store.replace_partitions(sort_lines(lines))
+    live, archives = logs.read_live_and_archives()
+    store.live.publish(sort_lines(live), partition_by=store.partition_by)
+    store.replace_partitions(sort_lines(archives))
 
 
 def query_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-partitioned request table built from a folder of plain and gzip logs."""
     logs = restore_log_folder(Sources.parquet(spark, data_dir).log_lines)
     store = RequestStore(spark, new_folder(spark, "requests"))
-    ingest(logs.read_all(), store)
+    ingest(logs, store)
     return store.requests()

@@ -1,6 +1,7 @@
 """The web server's log folder: a live file and one gzip archive per rotation."""
 
 import logging
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +22,8 @@ from showtally.workspace import new_folder
 logger = logging.getLogger(__name__)
 
 GZIP_SUFFIX = ".gz"
+# Spark would also end a line at a lone carriage return.
+_LINE_END = "\n"
 # Compressed bytes whose lines one task should parse. Logs unpack to about ten times this.
 _GZIP_BYTES_PER_TASK = 16 * 1024 * 1024
 
@@ -102,6 +105,12 @@ class LogFolder:
         """The lines of every access log, repeats included."""
         return self._read(self.entries())
 
+    def read_live_and_archives(self) -> tuple[DataFrame, DataFrame]:
+        """The lines of the live file, and those of all other access logs."""
+        entries = self.entries()
+        live = [entry for entry in entries if entry.name == self.base_name]
+        return self._read(live), self._read([entry for entry in entries if entry not in live])
+
     def read_day(self, day: date) -> DataFrame:
         """The lines of the files that a daily run reads. A missing live file adds nothing."""
         present = {entry.name: entry for entry in self.entries()}
@@ -110,54 +119,69 @@ class LogFolder:
             logger.warning("%s has no %s, so %s may be undercounted", self.path, chosen[-1], day)
         return self._read([present[name] for name in chosen if name in present])
 
-    def stream(self, continuous: bool = False) -> DataFrame:
-        """The lines of files as they appear. A file is read once, so it must be finished.
+    def stream(self, continuous: bool = False, with_live: bool = False) -> DataFrame:
+        """The lines of archives as they appear; a batch takes all that are waiting.
 
-        Spark rereads a whole batch for every path in it that looks like a glob pattern. Files are
-        taken one at a time if there is such a path, or if a ``continuous`` stream may yet meet one.
+        A file is read once, and the live file's lines come again in their archive. So it is left
+        out, unless the folder no longer rotates and it is asked for.
         """
-        names = f"{files.literal_path(self.base_name)}*"
-        reader = files.file_stream(self.spark).option("pathGlobFilter", names)
-        if continuous or any(files.literal_path(e.path) != e.path for e in self.entries()):
-            reader = reader.option("maxFilesPerTrigger", 1)
-        return _named_lines(reader.text(files.literal_path(self.path)))
+        names = files.literal_path(self.base_name) + ("*" if with_live else "?*")
+        # Without a recursive lookup, Spark rereads a whole batch for every path in it that looks
+        # like a glob pattern. What that lookup finds in subfolders is dropped again.
+        text = files.file_stream(self.spark).text(
+            files.literal_path(self.path),
+            lineSep=_LINE_END,
+            pathGlobFilter=names,
+            recursiveFileLookup=True,
+        )
+        depth = len(re.findall("[^/]+", files.full_uri(self.spark, self.path)))
+        is_inside = F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth + 1
+        lines = _named_lines(text.where(is_inside))
+        # A running stream mostly gets one archive at a time, which one task has to unpack.
+        if continuous or self._outsized(self.entries()):
+            return lines.repartition(self.spark.sparkContext.defaultParallelism)
+        return lines
+
+    def _outsized(self, entries: Sequence[files.Entry]) -> list[files.Entry]:
+        """The archives whose parsing is far more than one core's share of the work."""
+        share = sum(entry.size for entry in entries) / self.spark.sparkContext.defaultParallelism
+        limit = 2 * max(share, _GZIP_BYTES_PER_TASK)
+        return [e for e in entries if e.name.endswith(GZIP_SUFFIX) and e.size > limit]
 
     def _read(self, entries: Sequence[files.Entry]) -> DataFrame:
         if not entries:
             return empty_frame(self.spark, ACCESS_LOG.schema)
-        # One task has to unpack a gzip file. If that is far more than a core's share of the work,
-        # its lines are dealt out for parsing, file by file so that a task still sees few days.
-        share = sum(entry.size for entry in entries) / self.spark.sparkContext.defaultParallelism
-        limit = 2 * max(share, _GZIP_BYTES_PER_TASK)
-        large = [e for e in entries if e.name.endswith(GZIP_SUFFIX) and e.size > limit]
+        # One task has to unpack a gzip file. The lines of a large one are dealt out for parsing,
+        # file by file so that a task still sees few days.
+        large = self._outsized(entries)
         parts = [self._scan([e]).repartition(e.size // _GZIP_BYTES_PER_TASK) for e in large]
         if others := [entry for entry in entries if entry not in large]:
             parts.append(self._scan(others))
         return stack(*parts)
 
     def _scan(self, entries: Sequence[files.Entry]) -> DataFrame:
-        return _named_lines(self.spark.read.text([files.literal_path(e.path) for e in entries]))
+        paths = [files.literal_path(entry.path) for entry in entries]
+        return _named_lines(self.spark.read.text(paths, lineSep=_LINE_END))
 
 
 def restore_log_folder(lines: DataFrame) -> LogFolder:
     """Write archived lines back out as the files they came from, in a new shared folder.
 
-    A file has one writer, so each is streamed by one task; different files are written in parallel.
+    A large file is written and compressed in parts by many tasks. Its parts are then copied end to
+    end, which also makes a valid gzip file.
     """
     spark = lines.sparkSession
     root = new_folder(spark, "logs")
-    folder = LogFolder(spark, f"{root}/files")
-    files.make_folder(spark, folder.path)
-    packed = F.col("file_name").endswith(GZIP_SUFFIX)
+    packed, parts = F.col("file_name").endswith(GZIP_SUFFIX), {}
     for codec, chosen in (("gzip", packed), ("none", ~packed)):
-        by_file = lines.where(chosen).repartition(
-            spark.sparkContext.defaultParallelism, "file_name"
-        )
-        writer = by_file.write.partitionBy("file_name").option("maxRecordsPerFile", 0)
-        writer.text(f"{root}/{codec}", compression=codec)
+        writer = lines.where(chosen).hint("rebalance", "file_name").write.partitionBy("file_name")
+        writer.text(f"{root}/{codec}", compression=codec, lineSep=_LINE_END)
         for partition in files.list_folder(spark, f"{root}/{codec}"):
             if not partition.is_file:
                 name = unquote(partition.name.removeprefix("file_name="))
-                (part,) = files.list_folder(spark, partition.path)
-                files.move(spark, part.path, f"{folder.path}/{name}")
+                parts[name] = [part.path for part in files.list_folder(spark, partition.path)]
+    folder = LogFolder(spark, f"{root}/files")
+    files.make_folder(spark, folder.path)
+    for name, path in zip(parts, files.concatenate(spark, list(parts.values()), root)):
+        files.move(spark, path, f"{folder.path}/{name}")
     return folder

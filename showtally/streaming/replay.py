@@ -62,4 +62,4 @@ def replay_log_files(
         for entry in delivery:
             files.move(spark, entry.path, f"{inbox.path}/{entry.name}")
             files.set_modified(spark, f"{inbox.path}/{entry.name}", next(arrival_times))
-        job(inbox.stream(), Runner(f"{root}/job")).awaitTermination()
+        job(inbox.stream(with_live=True), Runner(f"{root}/job")).awaitTermination()

@@ -12,12 +12,13 @@ from showtally.sources.log_folder import (
     files_for_day_column,
     restore_log_folder,
 )
+from showtally.streaming.runner import Runner
 from tests.comparison import assert_rows
 from tests.tables import write_log_files
 
 DAY = date(2024, 2, 29)
 OWN, NEXT, LIVE = "access.log-20240229.gz", "access.log-20240301.gz", "access.log"
-LINES = [(OWN, "a"), (OWN, "a"), (OWN, ""), (LIVE, ' "访客 '), ("access.log [1]+%41", "c")]
+LINES = [(OWN, "a"), (OWN, "a"), (OWN, ""), (LIVE, ' "访客 '), ("access.log [1]+%41", "c\rd")]
 
 
 @pytest.mark.parametrize(
@@ -60,3 +61,25 @@ def test_lines_of_a_large_archive_are_shared_among_tasks(spark, tmp_path, monkey
 
 def test_restoring_a_folder_is_a_round_trip(sources_of):
     assert_rows(restore_log_folder(sources_of(access_log=LINES).log_lines).read_all(), LINES)
+
+
+def test_a_dominant_file_is_compressed_by_many_tasks(spark, set_option):
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    name = F.when(F.col("id") % 100 > 0, OWN).otherwise(LIVE).alias("file_name")
+    lines = spark.range(8000, numPartitions=8).select(name, F.hex("id").alias("line"))
+    folder = restore_log_folder(lines)
+    assert_rows(folder.read_all(), lines.collect())
+    content = spark.read.format("binaryFile").load(f"{folder.path}/{OWN}").first().content
+    assert content.count(b"\x1f\x8b\x08\x00") >= 4
+
+
+def test_a_continuous_stream_takes_all_waiting_files_in_many_tasks(spark, tmp_path):
+    lines = [*LINES, *((NEXT, str(number)) for number in range(100))]
+    write_log_files(tmp_path / "logs" / "access.log.d", [(OWN, "nested")])
+    folder, batches = LogFolder(spark, write_log_files(tmp_path / "logs", lines)), []
+    stream = folder.stream(continuous=True).withColumn("task", F.spark_partition_id())
+    runner = Runner(str(tmp_path / "job"))
+    runner.for_each_batch(stream, lambda rows, _: batches.append(rows.collect())).awaitTermination()
+    (batch,) = batches
+    assert sorted(row[:2] for row in batch) == sorted(line for line in lines if line[0] != LIVE)
+    assert len({row.task for row in batch if row.file_name == NEXT}) > 2
