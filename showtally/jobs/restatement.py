@@ -4,22 +4,24 @@ A daily run reads only the files in which the day's lines are expected. A line w
 a missed rotation, puts some of them elsewhere.
 """
 
+import logging
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.times import moment
 from showtally.jobs.warehouse import Warehouse, empty_warehouse
 from showtally.metrics.auth import identity_counts
-from showtally.operators.series import align
+from showtally.operators.series import align, days_in
 from showtally.settings import LAUNCH, LOGIN
 from showtally.sinks.parquet import DayTable
 from showtally.sources.inputs import Sources
 from showtally.sources.log_folder import archives_in, files_for_day_column
 from showtally.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _STORED_NAMES = {"new_logins": "user_logined", "new_dau": "dau"}
 
 
@@ -33,34 +35,42 @@ def counts_from_own_files(sources: Sources) -> DataFrame:
 
 
 def _changes(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The old and new counts of the stored days that ``events`` count differently."""
+    """The old and new counts of the stored days for which ``events`` count more.
+
+    A lower recount means that some of the day's log files are gone. Such a day is reported in a
+    warning and left out.
+    """
     old = stored.toDF("day", "old_logins", "old_dau")
     new = identity_counts(events).toDF("day", "new_logins", "new_dau")
-    return materialize(
+    differing = materialize(
         align(old, new)
+        .fillna(0, list(_STORED_NAMES))
         .where("old_logins != new_logins OR old_dau != new_dau")
         .select("day", "old_logins", "new_logins", "old_dau", "new_dau")
     )
+    is_lower = F.expr("(new_logins < old_logins OR new_dau < old_dau) IS TRUE")
+    if refused := days_in(differing.where(is_lower)):
+        logger.warning("not restated, as logs are missing: %s", ", ".join(map(str, refused)))
+    return differing.where(~is_lower)
 
 
 def restate(sources: Sources, counts: DayTable) -> DataFrame:
-    """Recount from all files, rewrite only the days that differ, and return their old and new."""
+    """Recount from all files, rewrite only the days that rise, and return their old and new."""
     changes = _changes(counts.read(), sources.auth_events(LOGIN, LAUNCH))
     counts.upsert(changes.withColumnsRenamed(_STORED_NAMES))
     return changes
 
 
-def restate_report(
-    sources: Sources, warehouse: Warehouse, days: Collection[date], clock: datetime
-) -> DataFrame:
-    """The same for the stored daily report, on days that the logs still cover in full."""
-    stored = warehouse.report.read()
+def restate_report(sources: Sources, warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """The same for these days of the stored daily report.
+
+    ``update_time`` stays. It says when the other metrics were read, and so whether a row is final.
+    """
+    stored = warehouse.report.read().where(F.col("processing_date").isin(list(days)))
     events = sources.auth_events(LOGIN, LAUNCH, days=days)
     changes = _changes(stored.select("processing_date", *_STORED_NAMES.values()), events)
-    corrected = (
-        stored.drop(*_STORED_NAMES.values())
-        .join(changes.withColumnsRenamed(_STORED_NAMES), F.col("processing_date") == F.col("day"))
-        .withColumn("update_time", moment(clock))
+    corrected = stored.drop(*_STORED_NAMES.values()).join(
+        changes.withColumnsRenamed(_STORED_NAMES), F.col("processing_date") == F.col("day")
     )
     warehouse.report.upsert(materialize(corrected))
     return changes
