@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions.times import moment
+from showtally.jobs.room_registry import RoomRegistry
 from showtally.jobs.warehouse import Warehouse, empty_warehouse
 from showtally.operators.series import date_range
 from showtally.plans.columns import DAILY_METRICS
 from showtally.plans.daily import daily_report
 from showtally.plans.schedule import reporting_day, unclosed_days
 from showtally.sources.inputs import Sources
+from showtally.sources.log_faults import BAD_TIMES, BAD_TOKENS, refuse_faults
 from showtally.sources.log_folder import LogFolder, restore_log_folder
-from showtally.workspace import materialize
+from showtally.sources.schemas import SHOWS
+from showtally.workspace import cached, materialize
 
 EXAMPLE_CLOCKS = (
     datetime(2024, 3, 3, 0, 5),
@@ -30,14 +33,21 @@ def run_daily(
     warehouse: Warehouse,
     clock: datetime,
     processing_time: datetime | None = None,
+    registry: RoomRegistry | None = None,
 ) -> date:
     """The scheduled run: upsert the reporting day's row, log it, and return that day.
 
-    Only the one or two log files that hold the day are read.
+    Only the one or two log files that hold the day are read, and with a ``registry`` only recent
+    shows. A strict run fails on a bad time or token in those files, and then writes nothing.
     """
     day = reporting_day(clock, processing_time)
-    report = daily_report(sources.with_log(logs.read_day(day)), [day])
-    row = materialize(report.withColumn("update_time", moment(clock)))
+    sources = sources.with_log(logs.read_day(day))
+    if sources.settings.strict_logs:
+        refuse_faults(sources.log_lines, sources.settings, BAD_TIMES, BAD_TOKENS)
+    rooms = registry.rooms_through(sources, day) if registry else None
+    with cached(sources.on_days(SHOWS, [day])) as shows:
+        report = daily_report(sources, [day], rooms, shows)
+        row = materialize(report.withColumn("update_time", moment(clock)))
     warehouse.report.upsert(row)
     warehouse.run_log.append(row)
     return day
@@ -46,7 +56,12 @@ def run_daily(
 def report_days(
     sources: Sources, warehouse: Warehouse, days: Collection[date], clock: datetime
 ) -> None:
-    """Compute the days in one pass over all log files and upsert them. Other days are kept."""
+    """Compute the days in one pass over all log files and upsert them. Other days are kept.
+
+    A strict run fails on a bad time in any file.
+    """
+    if sources.settings.strict_logs:
+        refuse_faults(sources.log_lines, sources.settings, BAD_TIMES)
     warehouse.report.upsert(daily_report(sources, days).withColumn("update_time", moment(clock)))
 
 

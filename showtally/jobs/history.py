@@ -10,6 +10,7 @@ from showtally.jobs.warehouse import Warehouse, empty_warehouse
 from showtally.plans.history import history_report
 from showtally.plans.snapshots import metric_snapshots
 from showtally.sources.inputs import Sources
+from showtally.sources.log_faults import BAD_TIMES, refuse_faults
 from showtally.sources.log_folder import restore_log_folder
 from showtally.sources.schemas import RUNS
 
@@ -19,7 +20,12 @@ EXAMPLE_CLOCKS = (datetime(2024, 3, 18, 21), datetime(2024, 3, 18, 22))
 def backfill_history(
     sources: Sources, warehouse: Warehouse, clock: datetime, trim: bool = True
 ) -> None:
-    """Insert the history report's days, all or none. Days that are stored already are kept."""
+    """Insert the history report's days, all or none. Days that are stored already are kept.
+
+    A strict run fails on a bad time in any access log. Tokens are counted as they are written.
+    """
+    if sources.settings.strict_logs:
+        refuse_faults(sources.access_log_lines, sources.settings, BAD_TIMES)
     keys = {"id": day_key("processing_date", sources.settings.zone), "update_time": moment(clock)}
     warehouse.history.insert_new(history_report(sources, trim).withColumns(keys))
 

@@ -30,6 +30,7 @@ class Settings:
     ``zone`` is the business time zone, as an offset or a region: table and log times are wall-clock
     times in it.
     ``history_payment_shift_hours`` is added to payment times by the history report only.
+    With ``strict_logs``, a report fails on log lines that it would otherwise skip.
     """
 
     zone: str = "+08:00"
@@ -39,6 +40,7 @@ class Settings:
     login_endpoint: str = "POST /v1/passport/login"
     sign_up_endpoint: str = "POST /v1/passport/reg_user"
     robot_app_ids: tuple[str, ...] = ("example.robot.android", "example.robot.ios")
+    strict_logs: bool = False
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self:
@@ -47,8 +49,7 @@ class Settings:
         for name, default in asdict(cls()).items():
             text = spark.conf.get(OPTION_PREFIX + name, None)
             if text is not None:
-                is_list = isinstance(default, tuple)
-                changes[name] = type(default)(filter(None, text.split(",")) if is_list else text)
+                changes[name] = _parse(text, type(default))
         return cls(**changes)
 
     @property
@@ -69,3 +70,11 @@ class Settings:
     def now(self) -> datetime:
         """The present time on the business clock, whatever the machine's zone."""
         return datetime.now(self.tzinfo).replace(tzinfo=None)
+
+
+def _parse(text: str, kind: type) -> object:
+    if kind is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"{text!r} is neither true nor false")
+        return text.lower() == "true"
+    return kind(filter(None, text.split(",")) if kind is tuple else text)

@@ -47,19 +47,16 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 11 text fields, the time ``ts``, its ``day`` and the token's ``identity``.
 
     ``ts`` is the time as written, whatever the offset beside it. A line without a real time is
-    unreadable: its ``ts`` is null, or with ``strict`` it fails the job.
+    unreadable: its ``ts`` is null.
     """
-    time = request_time("time")
-    if strict:
-        time = F.coalesce(time, F.raise_error(F.concat(F.lit("unreadable log line: "), "line")))
     return (
         _with_fields(lines)
         .select(*lines.columns, *(field("fields", name).alias(name) for name in LOG_FIELDS))
-        .withColumn("ts", evaluated_once(time))
+        .withColumn("ts", evaluated_once(request_time("time")))
         .withColumns({"day": F.to_date("ts"), "identity": token_identity("token")})
     )
 

@@ -4,15 +4,16 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from showtally import Settings
 from showtally.functions import log_fields, times, tokens
 from showtally.functions.devices import device_attributes
 from showtally.functions.log_fields import LOG_FIELDS
 from showtally.operators.frames import literal_frame
 from showtally.sources.access_log import parse_lines
-from tests.tables import at
+from showtally.sources.log_faults import fault_counts, with_actions
+from tests.tables import LOGIN, SIGN_UP, at, log_line
 
 KEY = "a" * 36
 
@@ -69,11 +70,22 @@ def test_only_real_times_in_the_exact_form_are_read(check):
     check(log_fields.request_time, cases)
 
 
-def test_strict_parsing_fails_on_an_unreadable_line(spark):
-    lines = literal_frame(spark, [("no time here",)], "line string")
-    assert parse_lines(lines).first().ts is None
-    with pytest.raises(SparkRuntimeException, match="unreadable log line: no time here"):
-        parse_lines(lines, strict=True).collect()
+@pytest.mark.parametrize(
+    ("line", "faults"),
+    [
+        ("", (0, 0)),
+        ("no time here", (0, 0)),
+        ("a b c [30/Feb/2024:00:00:00", (1, 0)),
+        (log_line(at("03-01"), LOGIN, "x" * 37), (0, 0)),
+        (log_line(at("03-01"), LOGIN, "x" * 38), (0, 1)),
+        (log_line(at("03-01"), LOGIN, ""), (0, 1)),
+        (log_line(at("03-01"), LOGIN, "", status="401"), (0, 0)),
+        (log_line(at("03-01"), SIGN_UP, ""), (0, 0)),
+    ],
+)
+def test_what_a_strict_run_counts_as_a_bad_time_or_token(spark, line, faults):
+    parsed = with_actions(literal_frame(spark, [(line,)], "line string"), Settings())
+    assert tuple(parsed.agg(*fault_counts().values()).first()) == faults
 
 
 def test_endpoints_lose_their_query_and_ids(check):
