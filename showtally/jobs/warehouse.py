@@ -1,14 +1,19 @@
 """The tables that the report jobs write."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from showtally.functions.money import MONEY
 from showtally.metrics.auth import IDENTITY_COUNTS_SCHEMA
+from showtally.operators.frames import column_types
 from showtally.plans.columns import SNAPSHOT_SCHEMA, STORED_HISTORY_SCHEMA, STORED_REPORT_SCHEMA
 from showtally.sinks.database import DatabaseTable
-from showtally.sinks.parquet import AppendOnlyTable, DayTable
+from showtally.sinks.mapped import MappedTable
+from showtally.sinks.parquet import AppendOnlyTable, DayTable, PartitionedTable
 from showtally.sources.database import Database
+from showtally.sources.schemas import SchemaMismatch
 from showtally.workspace import new_folder
 
 REPORT_TABLE = "daily_statistics"
@@ -17,19 +22,36 @@ HISTORY_TABLE = "history_statistics"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Parquet tables under one folder. With a ``database``, the two reports are kept there."""
+    """Parquet tables under one folder. With a ``database``, the two reports are kept there.
+
+    ``report_names`` gives the report table's own name for any column that it calls otherwise.
+    """
 
     spark: SparkSession
     folder: str
     database: Database | None = None
+    report_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def report(self) -> DayTable | DatabaseTable:
+    def report(self) -> MappedTable:
         """The daily report: the latest reading of each day."""
+        types = column_types(STORED_REPORT_SCHEMA)
+        if unknown := self.report_names.keys() - types.keys():
+            raise SchemaMismatch(f"the report has no column {', '.join(sorted(unknown))}")
+        names = {name: self.report_names.get(name, name) for name in types}
+        schema = ", ".join(f"{names[name]} {kind}" for name, kind in types.items())
         if self.database:
-            return DatabaseTable(self.spark, self.database, REPORT_TABLE, STORED_REPORT_SCHEMA)
-        path = f"{self.folder}/{REPORT_TABLE}"
-        return DayTable(self.spark, path, STORED_REPORT_SCHEMA, ("processing_date",))
+            table = DatabaseTable(self.spark, self.database, REPORT_TABLE, schema, names["id"])
+        else:
+            path = f"{self.folder}/{REPORT_TABLE}"
+            table = DayTable(self.spark, path, schema, (names["processing_date"],))
+        return MappedTable(table, STORED_REPORT_SCHEMA)
+
+    @property
+    def defined_metrics(self) -> PartitionedTable:
+        """The daily values of the metrics that a settings file defines."""
+        schema = f"day date, metric string, metric_value {MONEY}"
+        return PartitionedTable(self.spark, f"{self.folder}/defined_metrics", schema, ("metric",))
 
     @property
     def history(self) -> AppendOnlyTable | DatabaseTable:

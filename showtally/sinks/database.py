@@ -4,11 +4,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.operators.frames import conform
 from showtally.sources.database import Database
+from showtally.sources.schemas import require_columns
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,12 @@ class DatabaseTable:
         """The stored rows."""
         return conform(self.database.load(self.spark, self.name), self.schema)
 
+    def as_stored(self) -> Self:
+        """The table, once it is known to have the declared columns."""
+        found = [name.lower() for name in self.database.load(self.spark, self.name).columns]
+        require_columns(self.name, self.schema.lower(), found)
+        return self
+
     def _merge(self, rows: DataFrame, update: bool) -> None:
         rows = conform(rows, self.schema)
         stage = f"{self.name}_{uuid.uuid4().hex[:12]}"

@@ -2,19 +2,23 @@
 
 import uuid
 from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType, TimestampType
 
-from showtally import Sources
+from showtally import Settings, Sources
 from showtally.jobs.daily import report_days
 from showtally.jobs.history import backfill_history
+from showtally.jobs.takeover import take_over
 from showtally.jobs.warehouse import HISTORY_TABLE, REPORT_TABLE, Warehouse
 from showtally.operators.frames import literal_frame
 from showtally.plans.columns import STORED_HISTORY_SCHEMA, STORED_REPORT_SCHEMA
 from showtally.plans.daily import daily_report
 from showtally.sinks.database import DatabaseTable
-from showtally.sources.database import Database
-from showtally.sources.schemas import OPERATIONAL_TABLES
+from showtally.sources.database import Database, day_bounds, even_cuts, split_range
+from showtally.sources.schemas import OPERATIONAL_TABLES, SHOWS, SchemaMismatch
 from tests.comparison import assert_rows
 from tests.tables import at
 from tests.worked_example import DAILY_VALUES, DAY, DAY_ID, HISTORY_ROWS, TABLES
@@ -48,6 +52,8 @@ def test_tables_are_read_in_parallel_ranges(spark, sources_of, database, create)
         table.check(sources.read(table))
         assert_rows(sources.read(table), files.read(table).collect())
     assert sources.shows.rdd.getNumPartitions() == 3
+    one_day = sources.read(SHOWS, DAY, DAY).groupBy(F.spark_partition_id()).count()
+    assert_rows(one_day, [(1, 4), (2, 1)])
     assert_rows(daily_report(sources, [DAY]), [(DAY_ID, DAY, *DAILY_VALUES.values())])
 
 
@@ -74,3 +80,31 @@ def test_one_refused_row_stops_the_whole_merge(spark, database, create):
     with pytest.raises(Exception, match="check constraint"):
         table.insert_new(literal_frame(spark, [(1, 5), (2, -5)], schema))
     assert_rows(table.read(), [])
+
+
+@pytest.mark.parametrize(
+    ("kind", "bounds"),
+    [
+        (TimestampType(), [f"'2024-03-{h}:00:00+08:00'" for h in ("02 00", "02 12", "03 00")]),
+        (TimestampNTZType(), [f"'2024-03-{h}:00:00'" for h in ("02 00", "02 12", "03 00")]),
+        (LongType(), [DAY_ID, DAY_ID + 43200, DAY_ID + 86400]),
+    ],
+)
+def test_one_day_is_asked_for_in_the_columns_own_terms(kind, bounds):
+    start, end = day_bounds(kind, DAY, DAY, Settings())
+    parts = split_range("t", start, end, even_cuts(start, end, 2))
+    assert parts == [f"t >= {low} AND t < {high}" for low, high in pairwise(bounds)]
+
+
+def test_a_table_with_other_names_is_taken_over(spark, sources_of, database, create, tmp_path):
+    create(REPORT_TABLE, f"note int, {STORED_REPORT_SCHEMA.replace('user_logined', 'logins')}")
+    stored = [(7, DAY_ID, DAY, 99)]
+    columns = "note int, id bigint, processing_date date, qna bigint"
+    literal_frame(spark, stored, columns).write.jdbc(database.url, REPORT_TABLE, "append")
+    sources, days = sources_of(**TABLES), [date(2024, 3, 3)]
+    with pytest.raises(SchemaMismatch, match="no column user_logined"):
+        take_over(sources, Warehouse(spark, str(tmp_path), database), days, at("03-05"))
+    warehouse = Warehouse(spark, str(tmp_path), database, {"user_logined": "logins"})
+    take_over(sources, warehouse, days, at("03-05"))
+    rows = database.load(spark, REPORT_TABLE).select("processing_date", "note", "logins", "qna")
+    assert_rows(rows, [(DAY, 7, 2, 99), (days[0], None, 0, 0)])

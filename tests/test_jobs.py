@@ -1,6 +1,6 @@
 """What the batch jobs store, and that running them again is safe."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from showtally import Sources
 from showtally.jobs.daily import catch_up, report_days
-from showtally.jobs.extract import extract_tables
+from showtally.jobs.extract import extract_tables, refresh_days
 from showtally.jobs.gift_pivot import gift_value_pivot
 from showtally.jobs.history import store_snapshots
 from showtally.jobs.ingest import RequestStore, ingest
 from showtally.jobs.restatement import counts_from_own_files, restate
 from showtally.jobs.room_registry import RoomRegistry
-from showtally.jobs.warehouse import Warehouse
+from showtally.jobs.takeover import take_over
+from showtally.jobs.warehouse import REPORT_TABLE, Warehouse
+from showtally.metrics.hosts import first_shows
+from showtally.operators.frames import literal_frame
+from showtally.plans.columns import typed_metrics
 from showtally.sinks.parquet import VersionedTable
+from showtally.sources.log_folder import LogFolder
 from showtally.sources.schemas import DEVICES, OPERATIONAL_TABLES, SchemaMismatch
 from tests.comparison import assert_rows
-from tests.tables import LAUNCH, at, log_line, token
+from tests.tables import LAUNCH, at, log_line, token, write_log_files
 from tests.worked_example import DAILY_VALUES, DAY, DAY_ID, TABLES
 
 
@@ -27,6 +32,11 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
+@pytest.fixture
+def logs_of(spark, tmp_path_factory):
+    return lambda *lines: LogFolder(spark, write_log_files(tmp_path_factory.mktemp("logs"), lines))
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
@@ -72,18 +82,80 @@ def test_restatement_rewrites_only_changed_days(sources_of, warehouse, tmp_path)
     assert data_files(tmp_path) == after
 
 
-def test_ingest_keeps_every_line_once(spark, sources_of, tmp_path):
+def test_ingest_keeps_every_line_once(spark, logs_of, tmp_path):
     # Made-up unreadable lines: an empty one and one cut before its time.
     unreadable = [("access.log", ""), ("access.log", "192.0.2.1 - - [02/Mar")]
-    lines = sources_of(access_log=[*TABLES["access_log"] * 2, *unreadable]).log_lines
+    logs = logs_of(*TABLES["access_log"] * 2, *unreadable)
     store = RequestStore(spark, str(tmp_path))
     for _ in range(2):
-        ingest(lines, store)
+        ingest(logs, store)
     assert_rows(store.requests().groupBy("day").count(), [(date(2024, 3, 1), 2), (DAY, 16)])
     assert_rows(store.quarantine(), unreadable)
     assert (tmp_path / "kind=requests" / "day=2024-03-02").is_dir()
 
 
+def test_ingest_survives_rotation_and_the_ageing_out_of_archives(spark, logs_of, tmp_path):
+    old, late, live, new = (
+        log_line(at(time), LAUNCH, token(number))
+        for number, time in enumerate(["03-01", "03-01", "03-05", "03-06"])
+    )
+    store = RequestStore(spark, str(tmp_path))
+    aged, kept = [("access.log-1.gz", old), ("access.log-1.gz", "")], ("access.log-5.gz", late)
+    ingest(logs_of(*aged, kept, ("access.log", live), ("access.log", "x")), store)
+    rotated = [("access.log-6.gz", live), ("access.log-6.gz", "x"), ("access.log", new)]
+    ingest(logs_of(kept, *rotated), store)
+    stored = store.requests().select(F.day("day"), "identity")
+    assert_rows(stored, [(1, "0"), (1, "1"), (5, "2"), (6, "3")])
+    assert_rows(store.quarantine(), [aged[1], rotated[1]])
+
+
+def test_a_refresh_replaces_exactly_its_days_even_with_nothing(spark, sources_of, tmp_path):
+    def payments(payer, *times):
+        return sources_of(payment_history=[(payer, 1, time and at(time)) for time in times])
+
+    folder, later = str(tmp_path), date(2024, 3, 3)
+    with pytest.raises(FileNotFoundError):
+        refresh_days(payments("none"), folder, DAY, DAY)
+    extract_tables(payments("old", None, "03-01", "03-02", "03-03", "03-04"), folder)
+    source = payments("new", None, "03-01 23:59:59.999999", "03-02", "03-02", "03-03", "03-04")
+    for _ in range(2):
+        refresh_days(source, folder, DAY, later)
+    refresh_days(payments("none"), folder, later, later)
+    stored = Sources.extract(spark, folder).payments.select("uuid", F.day("complete_time"))
+    assert_rows(stored, [("old", None), ("old", 1), ("new", 2), ("new", 2), ("old", 4)])
+
+
+def test_a_takeover_keeps_the_tables_own_columns_types_and_values(spark, sources_of, tmp_path):
+    others = [name for name in DAILY_VALUES if name not in ("dau", "presenter")]
+    schema = f"note string, actives int, presenter int, id bigint, {typed_metrics(others)}"
+    schema += ", update_time timestamp_ntz, day date"
+    row = ("checked", None, 99, DAY_ID, *[None] * len(others), "2024-03-03", DAY)
+    path = f"{tmp_path}/{REPORT_TABLE}"
+    literal_frame(spark, [row], schema).write.partitionBy("day").parquet(path)
+    before, sources = spark.read.parquet(path).dtypes, sources_of(**TABLES)
+    days, names = [date(2024, 3, 4)], {"processing_date": "day"}
+    with pytest.raises(SchemaMismatch, match="no column dau"):
+        take_over(sources, Warehouse(spark, str(tmp_path), None, names), days, at("03-05"))
+    warehouse = Warehouse(spark, str(tmp_path), None, names | {"dau": "actives"})
+    for _ in range(2):
+        take_over(sources, warehouse, days, at("03-05"))
+    stored = spark.read.parquet(path)
+    assert stored.dtypes == before
+    assert_rows(
+        stored.select("day", "note", "actives", "presenter", "qna", "update_time"),
+        [(DAY, "checked", 1, 99, 1, at("03-03")), (days[0], None, 0, 0, 0, at("03-05"))],
+    )
+
+
+def test_the_registry_spares_the_daily_job_all_settled_shows(spark, sources_of, tmp_path):
+    registry = RoomRegistry(VersionedTable(spark, str(tmp_path)), timedelta(days=1))
+    shows = TABLES["live_histories"]
+    expected = first_shows(sources_of(live_histories=shows).shows).collect()
+    for day, first_needed in [(2, "03-01"), (4, "03-02"), (4, "03-04"), (2, "03-09")]:
+        recent = sources_of(live_histories=[show for show in shows if show[1] >= at(first_needed)])
+        assert_rows(registry.rooms_through(recent, date(2024, 3, day)), expected)
+
+
 def test_extract_copies_exactly_and_replaces_the_old_copy(spark, sources_of, tmp_path):
     gone = (9, at("01-01 00:00"), None, None)
     kept = [(None, None, None, None), (1, at("03-02 23:59:59.999999"), None, "")]
