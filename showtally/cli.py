@@ -15,19 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from showtally import files
 from showtally.catalog import all_queries
 from showtally.jobs.daily import catch_up, report_days, run_daily
-from showtally.jobs.extract import control_totals, extract_tables
+from showtally.jobs.defined_metrics import BadDefinition, read_definitions, store_defined_metrics
+from showtally.jobs.extract import control_totals, extract_tables, refresh_days
 from showtally.jobs.history import backfill_history, store_snapshots
 from showtally.jobs.ingest import RequestStore, ingest
 from showtally.jobs.restatement import restate_report
+from showtally.jobs.room_registry import RoomRegistry
+from showtally.jobs.takeover import take_over
 from showtally.jobs.warehouse import Warehouse
 from showtally.operators.series import date_range
 from showtally.plans.schedule import HISTORY_COMMANDS, FutureProcessingTime, reporting_day
 from showtally.session import build_session
 from showtally.settings import OPTION_PREFIX, Settings
+from showtally.sinks.parquet import VersionedTable
 from showtally.sources.database import Database
 from showtally.sources.inputs import Sources
+from showtally.sources.log_faults import BadLogFile
 from showtally.sources.log_folder import LogFolder
-from showtally.sources.schemas import GAMES, GIFTS, PAYMENTS, SHOWS, Table
+from showtally.sources.schemas import GAMES, GIFTS, PAYMENTS, SHOWS, SchemaMismatch, Table
 from showtally.streaming import gifts, identities, interactive_shows, payments, report_refresh
 from showtally.streaming.log_ingest import ingest_continuously
 from showtally.streaming.runner import Runner
@@ -96,12 +101,14 @@ class Call:
 
     def log_stream(self) -> DataFrame:
         """The lines of the log folder's files as they appear."""
-        return self.logs().stream(continuous=bool(self.options.interval))
+        return self.logs().stream(bool(self.options.interval), self.options.finished_logs)
 
     def sources_with_logs(self) -> Sources:
         """The input tables, with the request table or the log folder if one of them is given."""
         sources = self.sources()
         if path := self.options.requests:
+            if sources.settings.strict_logs:
+                raise UsageError("--strict-logs needs the log files, and not --requests")
             if not files.exists(self.spark, path):
                 raise UsageError(f"no request table at {path}")
             return sources.with_requests(RequestStore(self.spark, path).requests())
@@ -114,7 +121,8 @@ class Call:
     def warehouse(self) -> Warehouse:
         """The output tables."""
         folder, url = self.required("target"), self.options.report_database
-        return Warehouse(self.spark, folder, self.database(url) if url else None)
+        database = self.database(url) if url else None
+        return Warehouse(self.spark, folder, database, dict(self.options.report_column))
 
     def output(self, table: Callable, name: str):
         """A further output table beside those of the warehouse."""
@@ -123,8 +131,9 @@ class Call:
 
 def _daily(call: Call) -> None:
     """Upsert the reporting day's 18 metrics."""
-    arguments = (call.sources(), call.logs(), call.warehouse())
-    logger.info("stored %s", run_daily(*arguments, call.clock, call.options.processing_time))
+    arguments = (call.sources(), call.logs(), call.warehouse(), call.clock)
+    registry = RoomRegistry(call.output(VersionedTable, "rooms")) if call.options.registry else None
+    logger.info("stored %s", run_daily(*arguments, call.options.processing_time, registry))
 
 
 def _summarize(call: Call) -> None:
@@ -150,12 +159,23 @@ def _snapshots(call: Call) -> None:
 
 def _restate(call: Call) -> None:
     """Correct the report's log metrics from --first-day through --last-day for late lines."""
-    restate_report(call.sources_with_logs(), call.warehouse(), call.days(), call.clock).show()
+    restate_report(call.sources_with_logs(), call.warehouse(), call.days()).show()
+
+
+def _take_over(call: Call) -> None:
+    """As range, and fill in the null metrics of an existing table's earlier rows."""
+    take_over(call.sources_with_logs(), call.warehouse(), call.days(), call.clock)
+
+
+def _metrics(call: Call) -> None:
+    """Upsert the daily metrics that the --definitions file lists."""
+    definitions = read_definitions(call.required("definitions"))
+    store_defined_metrics(call.sources_with_logs(), definitions, call.warehouse().defined_metrics)
 
 
 def _ingest(call: Call) -> None:
     """Parse the log folder into the request table."""
-    ingest(call.logs().read_all(), call.output(RequestStore, "requests"))
+    ingest(call.logs(), call.output(RequestStore, "requests"))
 
 
 def _extract(call: Call) -> None:
@@ -165,6 +185,12 @@ def _extract(call: Call) -> None:
     totals.groupBy("table_name").sum("row_count", "amount").show()
 
 
+def _refresh(call: Call) -> None:
+    """Copy only --first-day through --last-day again, into an existing extract."""
+    days = call.days()
+    refresh_days(call.sources(as_stored=True), call.required("target"), days[0], days[-1])
+
+
 STREAMS = {
     "report": lambda call, runner: report_refresh.keep_report(
         call.arriving(SHOWS, GAMES, GIFTS, PAYMENTS).with_log(call.log_stream()),
@@ -233,8 +259,11 @@ COMMANDS = {
     "catch-up": _catch_up,
     "snapshots": _snapshots,
     "restate": _restate,
+    "take-over": _take_over,
+    "metrics": _metrics,
     "ingest": _ingest,
     "extract": _extract,
+    "refresh": _refresh,
     "stream": _stream,
     "query": _query,
     "list": _list,
@@ -257,6 +286,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--inbox", help="folder in whose NAME subfolders streamed Parquet files arrive")
     add("--target", help="folder of the output tables")
     add("--report-database", help="JDBC URL of the daily and history tables, if not in --target")
+    add(
+        "--report-column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("COLUMN", "NAME"),
+        help="the report table's own name for a column; may be repeated",
+    )
+    add("--definitions", help="TOML file of further daily metrics")
+    add("--registry", action="store_true", help="remember rooms, and read only recent shows")
+    add("--finished-logs", action="store_true", help="nothing rotates, so stream the live file too")
     add("--jdbc-options", help="file of key=value lines, such as user and password")
     add("--clock", type=datetime.fromisoformat, help="the time of this run (default: now)")
     add("--processing-time", type=datetime.fromisoformat, help="report as at this earlier time")
@@ -266,12 +306,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--interval", help="keep a stream running, with a batch every so often: '5 minutes'")
     for name, default in asdict(Settings()).items():
         shown = ",".join(default) if isinstance(default, tuple) else default
-        add(f"--{name.replace('_', '-')}", metavar="VALUE", help=f"default: {shown}")
+        form = {"action": "store_const", "const": "true"} if default is False else {}
+        add(f"--{name.replace('_', '-')}", metavar="VALUE", help=f"default: {shown}", **form)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. A wrong call is reported, writes nothing and exits with status 2."""
+    """Run one command. A wrong call exits with status 2, and logs refused as unsound with 1."""
     parser = _parser()
     call = Call(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -280,6 +321,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if call.options.processing_time:
             reporting_day(call.clock, call.options.processing_time)
         COMMANDS[call.options.command](call)
-    except (UsageError, FutureProcessingTime) as error:
+    except (UsageError, FutureProcessingTime, SchemaMismatch, BadDefinition) as error:
         parser.error(str(error))
+    except BadLogFile as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     return 0

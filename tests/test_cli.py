@@ -6,9 +6,20 @@ from showtally import cli
 from showtally.jobs.warehouse import Warehouse
 from showtally.sources.schemas import OPERATIONAL_TABLES
 from tests.comparison import assert_rows
-from tests.tables import LAUNCH, at, log_line, token, write_log_files, write_rows, write_tables
+from tests.tables import (
+    LAUNCH,
+    LOGIN,
+    at,
+    log_line,
+    token,
+    write_log_files,
+    write_rows,
+    write_tables,
+)
 from tests.worked_example import DAILY_VALUES, DAY, DAY_ID, HISTORY_ROWS, TABLES
 
+ONE_DAY = ("--first-day", str(DAY), "--last-day", str(DAY))
+
 
 @pytest.fixture
 def target(tmp_path):
@@ -62,7 +73,72 @@ def test_restating_corrects_only_the_log_metrics(run, warehouse, tmp_path):
     write_log_files(tmp_path / "logs", [late])
     run("restate", "--first-day", "2024-03-01", "--last-day", str(DAY), "--clock", "2024-03-10")
     corrected = DAILY_VALUES | {"dau": 2}
-    assert_rows(warehouse.report.read(), [(DAY_ID, at("03-10"), DAY, *corrected.values())])
+    assert_rows(warehouse.report.read(), [(DAY_ID, at("03-03 00:05"), DAY, *corrected.values())])
+
+
+def test_a_restated_half_day_is_still_caught_up(run, warehouse, tmp_path):
+    morning = write_tables(tmp_path / "morning", **TABLES | {"payment_history": []})
+    run("--clock", "2024-03-02 11:05", "--tables", morning)
+    late = ("access.log-20240309.gz", log_line(at("03-02 12:00"), LAUNCH, token("late")))
+    write_log_files(tmp_path / "logs", [late])
+    run("restate", *ONE_DAY, "--clock", "2024-03-10")
+    run("catch-up", "--clock", "2024-03-11")
+    final = DAILY_VALUES | {"dau": 2}
+    assert_rows(warehouse.report.read(), [(DAY_ID, at("03-11"), DAY, *final.values())])
+
+
+def test_restating_from_incomplete_logs_is_refused(run, warehouse, tmp_path, caplog):
+    run("--clock", "2024-03-03 00:05")
+    late = [("access.log", log_line(at("03-02 12:00"), LAUNCH, token(n))) for n in range(3)]
+    run("restate", *ONE_DAY, "--logs", write_log_files(tmp_path / "aged", late))
+    assert f"not restated, as logs are missing: {DAY}" in caplog.text
+    assert_rows(warehouse.report.read().select("user_logined", "dau"), [(2, 1)])
+
+
+def test_strict_commands_name_the_bad_file_and_write_nothing(run, target, tmp_path, capsys):
+    def refusal(*arguments):
+        with pytest.raises(SystemExit) as stop:
+            run(*arguments, "--strict-logs")
+        assert stop.value.code == 1 and not target.exists()
+        return capsys.readouterr().err
+
+    # Made-up damage: a token without a separator, and later an impossible date.
+    unparsed = log_line(at("03-03 01:00"), LOGIN, "x" * 40)
+    write_log_files(tmp_path / "logs", [("access.log-20240303.gz", unparsed)])
+    assert "access.log-20240303.gz" in refusal("--clock", "2024-03-03 00:05")
+    assert run("summarize", "--strict-logs", "--target", str(tmp_path / "other")) == 0
+    write_log_files(tmp_path / "logs", [("access.log-1", "a b c [30/Feb/2024:00:00:00")])
+    assert "access.log-1 " in refusal("summarize") and "access.log-1 " in refusal("range", *ONE_DAY)
+
+
+def test_a_table_is_taken_over_under_its_own_names(run, spark, target):
+    run("take-over", *ONE_DAY, "--report-column", "dau", "actives")
+    assert_rows(spark.read.parquet(str(target / "daily_statistics")).select("actives"), [(1,)])
+
+
+def test_a_refreshed_extract_and_the_registry_give_the_same_day(run, warehouse, tmp_path):
+    copies = str(tmp_path / "copies")
+    outdated = write_tables(tmp_path / "outdated", **TABLES | {"income_log": []})
+    run("extract", "--tables", outdated, "--target", copies)
+    run("refresh", *ONE_DAY, "--target", copies)
+    run("--tables", copies, "--extracted", "--registry", "--clock", "2024-03-03 00:05")
+    stored = warehouse.report.read().drop("update_time")
+    assert_rows(stored, [(DAY_ID, DAY, *DAILY_VALUES.values())])
+
+
+def test_a_metric_is_added_by_a_definition_alone(run, warehouse, tmp_path):
+    fields = 'name = "games"\nsource = "game_bonus_stats"\ntime = "game_start"\nmeasure = "rows"'
+    (tmp_path / "metrics.toml").write_text(f"[[metric]]\n{fields}")
+    run("metrics", "--definitions", str(tmp_path / "metrics.toml"))
+    assert_rows(warehouse.defined_metrics.read().where(f"day = '{DAY}'"), [(DAY, "games", 3)])
+
+
+def test_a_stream_stores_each_line_once_across_a_rotation(run, spark, target, tmp_path):
+    run("stream", "requests")
+    cut = [("access.log-3.gz", line) for name, line in TABLES["access_log"] if name == "access.log"]
+    write_log_files(tmp_path / "logs", [*cut, ("access.log", "still growing")])
+    run("stream", "requests")
+    assert spark.read.parquet(str(target / "streamed_requests")).count() == 9
 
 
 @pytest.mark.parametrize(
@@ -84,7 +160,7 @@ def test_each_command_fills_its_table(run, spark, tmp_path, target, command, tab
     inbox = tmp_path / "inbox"
     for source in OPERATIONAL_TABLES:
         write_rows(inbox / source.name / "first.parquet", source, TABLES[source.name])
-    run(*command.split(), "--inbox", str(inbox))
+    run(*command.split(), "--inbox", str(inbox), "--finished-logs")
     assert spark.read.parquet(str(target / table)).count() == rows
 
 
@@ -108,6 +184,7 @@ def test_settings_reach_the_queries(run, spark, target):
         (["range"], "needs --first-day"),
         (["range", "--first-day", "2024-03-02", "--last-day", "2024-03-01"], "is before"),
         (["summarize", "--requests", "no-such-folder"], "no request table"),
+        (["range", *ONE_DAY, "--report-column", "users", "people"], "no column users"),
         (["query", "nothing"], "needs one of"),
     ],
 )
