@@ -35,6 +35,8 @@ _REQUESTS = [
     "POST /v1/passport/Login HTTP/1.1",
     "POST /v22/passport/login?x=/7 HTTP/1.1",
     "GET /v1/rooms/12/34/wallet/5x/6 HTTP/1.1",
+    *(f"POST /v1/rooms/1/{deed} HTTP/1.1" for deed in ("enter", "chat?to=2", "gifts")),
+    "POST /v1/wallet/orders HTTP/1.1",
     "GET /help?q=POST /v1/passport/login HTTP/1.1",
     "GET  HTTP/1.1",
     "",
