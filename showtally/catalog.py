@@ -43,7 +43,11 @@ def sql_for(query: Query) -> str | None:
 
 def load_sql(name: str) -> str:
     """``NAME.sql`` as one self-contained DuckDB statement."""
-    statement = _sql_files()[name]
+    return with_views(_sql_files()[name])
+
+
+def with_views(statement: str) -> str:
+    """The statement, preceded by the views that it uses."""
     views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 
