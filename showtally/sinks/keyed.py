@@ -15,7 +15,7 @@ from showtally.workspace import cached
 # A true value in this optional column of a change removes the row with its key.
 DELETED = "deleted"
 # For tables whose keys grow with the service, unlike days.
-MANY_BUCKETS = 32
+MANY_BUCKETS = 16
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,7 @@ from showtally.operators.series import days_in, on_days
 from showtally.plans import increments
 from showtally.plans.columns import DAILY_METRICS, typed_metrics
 from showtally.plans.daily import present_users, report_rows
+from showtally.session import side_by_side
 from showtally.sinks.keyed import MANY_BUCKETS, KeyedTable
 from showtally.sources.inputs import Sources
 from showtally.sources.schemas import ACCESS_LOG, GAMES, GIFTS, PAYMENTS, SHOWS
@@ -66,11 +67,20 @@ class _Refresh:
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         totals = self._table("day_totals", f"day date, {typed_metrics(_RUNNING_TOTALS)}", "day")
         interactive = self._table("interactive", "day date, interactive_show bigint", "day")
-        with cached(batch):
+
+        def add_to_totals() -> None:
             gains = stack(having(batch, "day"), self._moved_arrivals(batch, batch_id))
             totals.accumulate(gains, _RUNNING_TOTALS, batch_id)
+
+        def match_games() -> None:
             interactive.upsert(self._recount_interactive(having(batch, "rid"), batch_id), batch_id)
-        self._publish(totals.read(), interactive.read(), self._account_metrics())
+
+        with cached(batch):
+            # The stream's state must be updated by one job, before the others share its rows.
+            batch.count()
+            steps = (add_to_totals, match_games, self._recount_accounts)
+            side_by_side(self.sources.spark, lambda step: step(), steps)
+        self._publish(totals.read(), interactive.read(), self.accounts)
 
     def _table(self, name: str, schema: str, key: str, buckets: int = 1) -> KeyedTable:
         path = f"{self.folder}/{name}"
@@ -84,13 +94,12 @@ class _Refresh:
         former = host_arrivals(rooms.rows_for(changed, before=batch_id))
         return stack(host_arrivals(changed), former.withColumns({n: -F.col(n) for n in _ARRIVALS}))
 
-    def _account_metrics(self) -> DataFrame:
-        """The metrics of accounts and devices, which are not streamed, as last counted."""
+    def _recount_accounts(self) -> None:
+        """Renew the metrics of accounts and devices, which are not streamed, if they are stale."""
         now = self.sources.settings.now()
         if now - self.counted_at >= _RECOUNT_ACCOUNTS_AFTER:
             series = stack(registrations(self.sources.accounts), present_users(self.sources))
             self.accounts, self.counted_at = materialize(series), now
-        return self.accounts
 
     def _recount_interactive(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The interactive shows of the days that got a new show or a new match."""
