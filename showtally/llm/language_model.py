@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from showtally.llm.corpus import in_fold, read_table, texts
 from showtally.llm.count_filter import SHARD_SCHEMA, CountFilter, FilterShape, build_shard
 from showtally.llm.ngrams import ABSENT, add_up, ngram_keys, previous, scaled
-from showtally.llm.tasks import Batches, as_columns, cut_bytes, each_row, map_batches, text_chunks
+from showtally.llm.tasks import (
+    CHUNK_BYTES,
+    Batches,
+    as_columns,
+    cut_bytes,
+    each_row,
+    map_batches,
+    text_chunks,
+)
 from showtally.operators.frames import stack
 from showtally.workspace import materialize_table
 
@@ -82,7 +90,7 @@ def fit_language_model(
         for chunk in text_chunks(batches):
             for n, keys in enumerate(ngram_keys(chunk["text"], order)[0], 1):
                 keys, counts = np.unique(keys[keys != ABSENT], return_counts=True)
-                yield _by_shard(n_shards, n, keys, counts=counts)
+                yield _by_shard(n_shards, n, keys, counts=counts.astype(np.int32))
 
     def build(batches: Batches) -> Iterator[dict]:
         for number, parts in groupby(each_row(batches), itemgetter("shard")):
@@ -92,7 +100,9 @@ def fit_language_model(
             yield from as_columns([build_shard(number, words, longer, shape)], 1)
 
     counted = map_batches(rows, count, "shard int, n int, keys binary, counts binary")
-    counted = counted.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "n")
+    tasks = min(n_shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counted = counted.repartitionById(tasks, F.col("shard") % tasks)
+    counted = counted.sortWithinPartitions("shard", "n")
     shards = materialize_table(map_batches(counted, build, SHARD_SCHEMA))
     tokens, words = shards.agg(F.sum("n_tokens"), F.sum("n_words")).first()
     return LanguageModel(shards, ModelFacts(order, prior, shape, n_shards, tokens or 0, words or 0))
@@ -101,8 +111,8 @@ def fit_language_model(
 def _by_shard(n_shards: int, n: int, keys: np.ndarray, **values: np.ndarray) -> dict:
     """Ascending keys and their values as one row per shard."""
     shards, firsts = np.unique(scaled(keys, n_shards), return_index=True)
-    bounds = 8 * np.append(firsts, len(keys))
-    packed = {name: cut_bytes(array, bounds) for name, array in {"keys": keys, **values}.items()}
+    bounds, arrays = np.append(firsts, len(keys)), {"keys": keys, **values}
+    packed = {name: cut_bytes(array, array.itemsize * bounds) for name, array in arrays.items()}
     return {"shard": shards, "n": np.full(len(shards), n), **packed}
 
 
@@ -111,7 +121,7 @@ def _total(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     for part in parts:
         keys.append(np.frombuffer(part["keys"], np.uint64))
-        counts.append(np.frombuffer(part["counts"], np.int64))
+        counts.append(np.frombuffer(part["counts"], np.int32))
         if (waiting := waiting + len(keys[-1])) > _MERGE_KEYS:
             merged = add_up(np.concatenate(keys), np.concatenate(counts))
             keys, counts, waiting = [merged[0]], [merged[1]], 0
@@ -134,7 +144,8 @@ def score_documents(
     shared = documents.sparkSession.sparkContext.broadcast(loaded)
 
     def score(batches: Batches) -> Iterator[dict]:
-        for chunk in text_chunks(batches):
+        # Each worker also holds the filter, so its working arrays are kept small.
+        for chunk in text_chunks(batches, CHUNK_BYTES // 4):
             yield _scores(chunk, facts, lambda n, keys: _probe(shared.value, facts, n, keys))
 
     return map_batches(rows, score, _SCORE_SCHEMA)
