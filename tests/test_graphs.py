@@ -6,11 +6,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from showtally.graphs import similarity
 from showtally.graphs.communities import fan_communities
 from showtally.graphs.influence import query_host_influence_rank
 from showtally.graphs.shared_devices import robot_distances
 from showtally.graphs.similarity import similar_hosts
-from showtally.operators.salting import HOT_KEY_ROWS_OPTION
+from showtally.operators.salting import BROADCAST_ROWS_OPTION, HOT_KEY_ROWS_OPTION
 from tests.comparison import assert_rows
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
@@ -38,8 +39,14 @@ def test_pagerank_equals_the_solved_equations(spark, tmp_path, set_option):
         assert row.score == pytest.approx(exact[index[row.compere_id]], rel=5e-4)
 
 
-@pytest.mark.parametrize(("narrowest", "min_shared"), [(1, 2), (5, 2), (5, 1), (99, 2)])
-def test_similar_hosts_are_exact_however_many_tiers_there_are(spark, narrowest, min_shared):
+@pytest.mark.parametrize(("narrow", "min_shared"), [(1, 2), (5, 2), (5, 1), (99, 2)])
+def test_similar_hosts_are_exact_whichever_senders_are_wide(
+    spark, set_option, monkeypatch, narrow, min_shared
+):
+    monkeypatch.setattr(similarity, "_BLOCK_HOSTS", 4)
+    if min_shared == 1:
+        set_option(HOT_KEY_ROWS_OPTION, 10)
+        set_option(BROADCAST_ROWS_OPTION, 0)
     random = Random(6)
     reach = [40, 40, 30, 12, *random.choices([1, 2, 3, 5], k=50)]
     edges = [(str(s), host) for s, n in enumerate(reach) for host in random.sample(range(40), n)]
@@ -56,7 +63,7 @@ def test_similar_hosts_are_exact_however_many_tiers_there_are(spark, narrowest,
         for place, (negated, other, shared) in enumerate(partners[:5], start=1):
             expected.append((host, place, other, shared, -negated))
     frame = spark.createDataFrame(edges, "uuid string, compere_id bigint")
-    assert_rows(similar_hosts(frame, 5, min_shared, narrowest), expected)
+    assert_rows(similar_hosts(frame, 5, min_shared, narrow), expected)
 
 
 def test_planted_communities_are_found(sources_of):

@@ -112,7 +112,7 @@ def test_copies_of_one_game_are_spread_over_tasks(like_a_cluster, sources_of):
     assert largest_task_share(orphans) < 0.2
 
 
-def test_a_sender_who_gives_to_every_host_pairs_few_classes(spark):
+def test_a_sender_who_gives_to_every_host_pairs_few_of_them(spark):
     hosts = spark.range(100_000)
     edges = stack(
         hosts.selectExpr("'everywhere' AS uuid", "id AS compere_id"),
