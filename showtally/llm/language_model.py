@@ -9,18 +9,16 @@ prior (MacKay and Peto, 1995): ``(c(context, word) + prior * p) / (c(context) +
 n-gram is never more frequent than its parts, which corrects most of the filter's errors.
 
 The filter is broadcast, and scoring shuffles nothing. A filter too large for that stays in its
-shards, and each chunk of text sends its distinct n-grams to them. The scores are the same.
+shards, and each chunk of text sends its distinct n-grams to them. The scores are the same. With
+many shards a chunk has only a few keys for each, so tasks work on whole batches of such rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +28,25 @@ from showtally.llm.ngrams import ABSENT, add_up, ngram_keys, previous, scaled
 from showtally.llm.tasks import (
     CHUNK_BYTES,
     Batches,
+    SharedFolder,
     as_columns,
+    byte_parts,
     cut_bytes,
+    each_group,
     each_row,
     map_batches,
     text_chunks,
 )
+from showtally.llm.text_blocks import fetch_block, store_blocks
 from showtally.operators.frames import stack
-from showtally.workspace import materialize_table
+from showtally.workspace import materialize_table, new_folder
 
 # Documents in this one of so many folds are not learned from, and serve to measure the model.
 HELD_OUT_FOLD = (2, 7)
 
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _MERGE_KEYS = 2_000_000
+_BLOCKS_PER_TASK = 32
 
 # From an n and ascending keys to their levels, and to their exact counts if they are single words.
 _Probe = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -93,10 +96,10 @@ def fit_language_model(
                 yield _by_shard(n_shards, n, keys, counts=counts.astype(np.int32))
 
     def build(batches: Batches) -> Iterator[dict]:
-        for number, parts in groupby(each_row(batches), itemgetter("shard")):
-            kinds = groupby(parts, lambda part: part["n"] == 1)
-            totals = {is_word: _total(kind) for is_word, kind in kinds}
-            words, longer = (totals.get(is_word, _total([])) for is_word in (True, False))
+        for number, parts in each_group(batches, "shard"):
+            totals = {n: _total(kind) for n, kind in each_group(parts, "n")}
+            words = totals.pop(1, _total([]))
+            longer = tuple(map(np.concatenate, zip(_total([]), *totals.values())))
             yield from as_columns([build_shard(number, words, longer, shape)], 1)
 
     counted = map_batches(rows, count, "shard int, n int, keys binary, counts binary")
@@ -116,12 +119,17 @@ def _by_shard(n_shards: int, n: int, keys: np.ndarray, **values: np.ndarray) ->
     return {"shard": shards, "n": np.full(len(shards), n), **packed}
 
 
-def _total(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _values(rows: pa.RecordBatch, name: str, kind: type) -> np.ndarray:
+    """The arrays in a binary column, end to end."""
+    return byte_parts(rows[name])[0].view(kind)
+
+
+def _total(parts: Batches) -> tuple[np.ndarray, np.ndarray]:
     """Add up partial counts in steps, so that memory follows the number of distinct keys."""
     keys, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     for part in parts:
-        keys.append(np.frombuffer(part["keys"], np.uint64))
-        counts.append(np.frombuffer(part["counts"], np.int32))
+        keys.append(_values(part, "keys", np.uint64))
+        counts.append(_values(part, "counts", np.int32))
         if (waiting := waiting + len(keys[-1])) > _MERGE_KEYS:
             merged = add_up(np.concatenate(keys), np.concatenate(counts))
             keys, counts, waiting = [merged[0]], [merged[1]], 0
@@ -181,57 +189,65 @@ def _scores(chunk: pa.RecordBatch, facts: ModelFacts, probe: _Probe) -> dict:
 
 
 def _score_at_shards(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Send each chunk's keys to the shards, and the answers back to the chunk."""
-    facts = model.facts
-
-    def number(batches: Batches) -> Iterator[dict]:
-        for block, chunk in enumerate(text_chunks(batches), TaskContext.get().partitionId() << 32):
-            documents = pa.ListArray.from_arrays([0, len(chunk)], chunk.to_struct_array())
-            yield {"block": [block], "documents": documents}
+    """Send each chunk's keys to the shards, and the answers to a task that fetches the chunk."""
+    spark, facts = rows.sparkSession, model.facts
+    folder = SharedFolder.make(spark, new_folder(spark, "blocks"))
+    blocks = store_blocks(rows, folder)
+    tasks = max(spark.sparkContext.defaultParallelism, blocks.count() // _BLOCKS_PER_TASK)
 
-    def chunk_of(block: dict) -> pa.RecordBatch:
-        schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-        return pa.RecordBatch.from_pylist(block["documents"], schema)
+    def deliver(messages: DataFrame, receivers: DataFrame, key: str) -> DataFrame:
+        """Each receiver as a row with an ``n`` of 0, followed by the messages with its key."""
+        both = stack(receivers.withColumn("n", F.lit(0)), messages)
+        return both.repartition(tasks, key).sortWithinPartitions(key, "n", "shard")
 
     def ask(batches: Batches) -> Iterator[dict]:
-        for block in each_row(batches):
-            for n, keys in enumerate(ngram_keys(chunk_of(block)["text"], facts.order)[0], 1):
+        for address in each_row(batches):
+            chunk = fetch_block(folder, address)
+            for n, keys in enumerate(ngram_keys(chunk["text"], facts.order)[0], 1):
                 questions = _by_shard(facts.n_shards, n, np.unique_counts(keys).values)
-                yield questions | {"block": np.full(len(questions["n"]), block["block"])}
-
-    def answers(batches: Batches) -> Iterator[dict]:
-        for _, group in groupby(each_row(batches), itemgetter("shard")):
-            counts = CountFilter([], facts.n_shards)
-            for row in group:
-                if row["block"] is None:
-                    counts = CountFilter([row], facts.n_shards)
+                yield questions | {"block": np.full(len(questions["n"]), address["block"])}
+
+    def answer(batches: Batches) -> Iterator[dict]:
+        for _, parts in each_group(batches, "shard"):
+            counts = CountFilter([], 1)
+            for n, kind in each_group(parts, "n"):
+                if n == 0:
+                    counts = CountFilter([row | {"shard": 0} for row in each_row(kind)], 1)
                 else:
-                    found = _probe(counts, facts, row["n"], np.frombuffer(row["keys"], np.uint64))
-                    yield row | {"levels": found[0].tobytes(), "exact": found[1].tobytes()}
+                    yield from (_answers(questions, counts, facts, n) for questions in kind)
 
     def score(batches: Batches) -> Iterator[dict]:
-        for _, (block, *found) in groupby(each_row(batches), itemgetter("block")):
-            yield _scores(chunk_of(block), facts, _recorded(found))
-
-    schema = "block long, documents array<struct<doc_id long, text string>>"
-    blocks = materialize_table(map_batches(rows, number, schema))
-    asked = map_batches(blocks, ask, "shard int, block long, n int, keys binary")
-    answered = map_batches(
-        stack(model.shards, asked).repartition("shard").sortWithinPartitions("shard", "block"),
-        lambda batches: as_columns(answers(batches), 64),
-        "block long, n int, shard int, levels binary, exact binary",
-    )
-    gathered = stack(blocks, answered).repartition("block").sortWithinPartitions("block", "shard")
-    return map_batches(gathered, score, _SCORE_SCHEMA)
+        for _, parts in each_group(batches, "block"):
+            received = {n: list(kind) for n, kind in each_group(parts, "n")}
+            (address,) = each_row(received[0])
+            yield _scores(fetch_block(folder, address), facts, _recorded(received))
+
+    route = "block long, shard int, n int"
+    asked = map_batches(blocks.repartition(tasks, "block"), ask, f"{route}, keys binary")
+    asked = deliver(asked, model.shards, "shard")
+    answered = map_batches(asked, answer, f"{route}, levels binary, exact binary")
+    return map_batches(deliver(answered, blocks, "block"), score, _SCORE_SCHEMA)
+
+
+def _answers(questions: pa.RecordBatch, counts: CountFilter, facts: ModelFacts, n: int) -> dict:
+    """A row of answers for each row of keys, from one probe of them all."""
+    data, edges = byte_parts(questions["keys"])
+    keys = data.view(np.uint64)
+    levels, exact = _probe(counts, facts, n, keys)
+    bounds = edges // keys.itemsize
+    return {
+        **{name: questions[name] for name in ("block", "shard", "n")},
+        "levels": cut_bytes(levels, levels.itemsize * bounds),
+        "exact": cut_bytes(exact, exact.itemsize * np.minimum(bounds, len(exact))),
+    }
 
 
-def _recorded(answers: list[dict]) -> _Probe:
+def _recorded(answers: dict[int, Batches]) -> _Probe:
     """Replays a chunk's answers. In order of shard, they are in the order of its keys."""
 
     def probe(n: int, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = [answer for answer in answers if answer["n"] == n]
-        levels, exact = (b"".join(answer[name] for answer in own) for name in ("levels", "exact"))
-        return np.frombuffer(levels, np.int32), np.frombuffer(exact, np.int64)
+        rows = pa.concat_batches(answers[n])
+        return _values(rows, "levels", np.int32), _values(rows, "exact", np.int64)
 
     return probe
 

@@ -5,7 +5,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -74,6 +74,18 @@ def each_row(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def each_group(batches: Batches, name: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """For rows sorted by a non-null integer column, each value with the slices that hold it."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.unique(batch[name].to_numpy(), return_index=True)[1]
+            for first, end in pairwise([*firsts, len(batch)]):
+                yield batch[first:end]
+
+    return groupby(runs(), lambda run: run[name][0].as_py())
+
+
 def as_columns(rows: Iterable[dict], size: int) -> Iterator[dict]:
     """The rows in batches of this size, each as its columns by name."""
     for batch in batched(rows, size):

@@ -80,6 +80,17 @@ def test_broadcast_and_shards_agree_and_know_word_order(spark):
     assert_rows(score_documents(documents, model, broadcast_bytes=0), rows)
 
 
+def test_shards_and_blocks_may_span_batches_and_no_text_is_shuffled(spark, set_option):
+    documents = frame(spark, [(n, prose(n % 20, 60)) for n in range(40)])
+    expected = score_documents(documents, fit_language_model(documents, 3, shard_text_bytes=3000))
+    expected = expected.collect()
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    model = fit_language_model(documents, 3, shard_text_bytes=3000)
+    found = score_documents(documents, model, broadcast_bytes=0)
+    assert "text#" not in plan_of(found)
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10**9])
 def test_empty_tables(spark, broadcast_bytes):
     model = fit_language_model(frame(spark, []))
