@@ -8,6 +8,10 @@ Seeds of both sides are joined, and the words around each hit are compared.
 Nearly all of a corpus matches nothing. A Bloom filter of fixed size over the benchmark's seeds
 removes those positions in the scan, so that only likely hits reach the join, however large the
 benchmark is. Everything is done with built-in functions.
+
+Items often share a phrase, such as their instruction. Its seeds are crowded: comparing each hit
+with all their items would pair up the two tables. The windows around such a hit are hashed once
+for every choice of words to ignore, and looked up. That costs the same for any number of items.
 """
 
 from dataclasses import dataclass
@@ -18,12 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.corpus import clean_text, filter_by_keys, keyed_texts, read_table
+from showtally.llm.groups import with_group_values
 from showtally.llm.shingles import word_hashes
+from showtally.operators.salting import look_up
 from showtally.workspace import materialize_table
 
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 # The filter has at most 2 ** 21 cells of 64 bits, and passes 3% of the misses at 15 million seeds.
 _CELL_BITS = 21
+_MATCH = ("key", "item_id", "first_word", "end_word", "substitutions")
 
 
 def _ones(mask: str) -> list[int]:
@@ -36,13 +43,15 @@ class Overlap:
 
     Words are runs of letters and digits, in lower case. An item with fewer words than the window
     must occur whole and unchanged. One with fewer than ``shortest_item`` is too common a phrase to
-    prove anything, and matches nothing.
+    prove anything, and matches nothing. A seed is crowded if it has more than ``crowded_above``
+    places in the benchmark; that setting moves work, and does not change the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
     shortest_item: int = 8
+    crowded_above: int = 512
 
     def __post_init__(self):
         if not self.shortest_mask <= self.shortest_item <= self.window <= 32:
@@ -67,6 +76,16 @@ class Overlap:
         """How many words before a seed a window around it can start."""
         return self.window - self.shortest_mask
 
+    @property
+    def window_masks(self) -> list[tuple[int, int]]:
+        """Every way to overlap: a width, and as bits the positions that must agree."""
+        unchanged = [(width, 2**width - 1) for width in range(self.shortest_item, self.window)]
+        return unchanged + [
+            (self.window, 2**self.window - 1 - sum(2**place for place in changed))
+            for count in range(self.substitutions + 1)
+            for changed in combinations(range(self.window), count)
+        ]
+
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
@@ -78,22 +97,26 @@ def find_overlaps(
     same words count as the one with the smallest id. Null and empty texts match nothing, and a null
     id is reported as null. Texts of any length are searched whole.
     """
-    return _overlaps(documents, benchmark, overlap).select("key.doc_id", "*").drop("key")
+    found = _matches(documents, benchmark, overlap, every_item=True)
+    return found.groupBy("key", "item_id").agg(*_extent()).select("key.doc_id", "*").drop("key")
 
 
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """One row per input row: whether it is ``contaminated``, and ``find_overlaps`` summed up."""
-    found = _overlaps(documents, benchmark, overlap)
-    found = found.groupBy("key").agg(F.count("*").alias("n_items"), *_extent())
+    """One row per input row: whether it is ``contaminated``, and ``find_overlaps`` summed up.
+
+    ``first_item`` is the smallest id of the items that it overlaps.
+    """
+    found = _matches(documents, benchmark, overlap)
+    found = found.groupBy("key").agg(F.min("item_id").alias("first_item"), *_extent())
     return (
         keyed_texts(documents)
         .join(found, "key", "left")
         .select(
             "key.doc_id",
-            F.isnotnull("n_items").alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
+            F.isnotnull("first_word").alias("contaminated"),
+            "first_item",
             "first_word",
             "end_word",
             "substitutions",
@@ -105,23 +128,36 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that overlap no item, unchanged. Rows that share an id are judged separately."""
-    found = _overlaps(documents, benchmark, overlap).select("key").distinct()
+    found = _matches(documents, benchmark, overlap).select("key").distinct()
     return filter_by_keys(documents, materialize_table(found), "anti")
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _matches(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap, every_item: bool = False
+) -> DataFrame:
+    """All matching windows. Without ``every_item``, the first of items that match alike will do."""
     index = _index(benchmark, overlap)
-    cell, bits = _filter_place(F.col("seed"))
-    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     words = keyed_texts(documents).select("key", _words(F.col("text")).alias("words"))
+    hits = _screened(_seeds(words, overlap), index)
+    hits = hits.select("key", "at", "seed", _context(overlap).alias("context"))
+    is_crowded = F.col("count") > overlap.crowded_above
+    crowded = index.groupBy("seed").count().where(is_crowded)
+    if crowded.isEmpty():
+        return _verified(hits.join(index, "seed"), overlap)
+    hits = materialize_table(hits)
+    index = with_group_values(index, "seed", ["item_id", "item_context"], count=F.count("*"))
+    index = materialize_table(index)
+    compared = _verified(hits.join(index.where(~is_crowded), "seed"), overlap)
+    known = _item_windows(index.where(is_crowded), overlap, every_item)
+    return compared.union(_looked_up(look_up(hits, crowded, "seed"), known, overlap))
+
+
+def _screened(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` passes a Bloom filter of the known ones."""
+    cell, bits = _filter_place(F.col("seed"))
+    cells = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    hits = (
-        _seeds(words, overlap)
-        .join(F.broadcast(cells), passes)
-        .select("key", "at", "seed", _context(overlap).alias("context"))
-        .join(index, "seed")
-    )
-    return _verified(hits, overlap).groupBy("key", "item_id").agg(*_extent())
+    return rows.join(F.broadcast(cells), passes).drop("cell", "bits")
 
 
 def _extent() -> list[Column]:
@@ -176,6 +212,11 @@ def _context(overlap: Overlap) -> Column:
     return F.array(*(F.get("words", F.col("at") + step) for step in steps))
 
 
+def _each_shift(overlap: Overlap) -> Column:
+    """A row for every place in a context at which a window can start."""
+    return F.explode(F.lit(list(range(overlap.reach + 1))))
+
+
 def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """A row for each matching window around a hit."""
     agree = [
@@ -199,11 +240,61 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     }
     return (
         hits.withColumns(compared)
-        .withColumn("shift", F.explode(F.lit(list(range(overlap.reach + 1)))))
+        .withColumn("shift", _each_shift(overlap))
         .withColumn("substitutions", in_window("different"))
         .where(F.col("substitutions") <= allowed)
         .where(in_window("same") + F.col("substitutions") == F.col("width"))
         .withColumns({"first_word": first, "end_word": first + F.col("width")})
+        .select(*_MATCH)
+    )
+
+
+def _masked_windows(rows: DataFrame, overlap: Overlap, *kept: Column | str) -> DataFrame:
+    """Every window in a ``context`` under every mask, as a 128-bit ``seed`` and ``check``."""
+    window = F.slice("context", F.col("shift") + 1, overlap.window).alias("window")
+    windows = rows.withColumn("shift", _each_shift(overlap)).select(*kept, window)
+    masks = ", ".join(f"({width}, {mask}L)" for width, mask in overlap.window_masks)
+    words = [
+        F.when(F.getbit("mask", F.lit(place)) == 1, F.get("window", place))
+        for place in range(overlap.window)
+    ]
+    # With a fixed number of tasks, Spark does not merge these few rows before they are multiplied.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        windows.where(F.isnotnull(F.get("window", 0)))
+        .distinct()
+        .repartition(tasks)
+        .select("*", F.inline(F.expr(f"array({masks})")).alias("width", "mask"))
+        .where(F.isnotnull(F.get("window", F.col("width") - 1)))
+        .withColumn("seed", F.xxhash64("width", "mask", *words))
+        .withColumn("check", F.xxhash64(*words, "width", "mask"))
+        .drop("window")
+    )
+
+
+def _item_windows(index: DataFrame, overlap: Overlap, every_item: bool) -> DataFrame:
+    """The masked windows around the seeds of an index, each with all its items or the first."""
+    width = F.least("item_words", F.lit(overlap.window)).alias("item_width")
+    index = index.withColumnRenamed("item_context", "context")
+    windows = _masked_windows(index, overlap, "item_id", width).where("width = item_width")
+    windows = windows.select("seed", F.col("check").alias("item_check"), "item_id")
+    firsts = windows.groupBy("seed", "item_check").agg(F.min("item_id").alias("item_id"))
+    return materialize_table(windows.distinct() if every_item else firsts)
+
+
+def _looked_up(hits: DataFrame, known: DataFrame, overlap: Overlap) -> DataFrame:
+    """A row for each masked window around a hit that an item has too.
+
+    Ignored words count as ``substitutions``. Their least number for a window is the true one.
+    """
+    first = (F.col("at") - overlap.reach + F.col("shift")).alias("first_word")
+    windows = _screened(_masked_windows(hits, overlap, "key", first), known)
+    return (
+        look_up(windows, known, "seed")
+        .where(F.col("check") == F.col("item_check"))
+        .withColumn("end_word", F.col("first_word") + F.col("width"))
+        .withColumn("substitutions", F.col("width") - F.bit_count("mask"))
+        .select(*_MATCH)
     )
 
 

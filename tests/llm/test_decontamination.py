@@ -17,6 +17,7 @@ from tests.llm.samples import assert_native, cluttered, frame, odd_documents, pr
 
 ITEMS = "item_id long, text string"
 PASSAGE = [f"w{number}" for number in range(13)]
+ALL_CROWDED = Overlap(crowded_above=0)
 
 
 def brute_force(text, item):
@@ -30,16 +31,19 @@ def brute_force(text, item):
     return hits and (min(hits)[0], max(hits)[0] + width, min(changed for _, changed in hits))
 
 
-def test_any_two_substitutions_are_tolerated_and_no_three(spark):
+@pytest.mark.parametrize("overlap", [Overlap(), ALL_CROWDED])
+def test_any_two_substitutions_are_tolerated_and_no_three(spark, overlap):
     changes = [places for count in range(4) for places in combinations(range(13), count)]
     texts = (["x" if n in places else word for n, word in enumerate(PASSAGE)] for places in changes)
     documents = frame(spark, list(enumerate(map(" ".join, texts))))
-    result = find_overlaps(documents, frame(spark, [(7, " ".join(PASSAGE))], ITEMS))
+    result = find_overlaps(documents, frame(spark, [(7, " ".join(PASSAGE))], ITEMS), overlap)
     assert_rows(result, [(n, 7, 0, 13, len(c)) for n, c in enumerate(changes) if len(c) <= 2])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
-def test_overlaps_equal_brute_force(spark, set_option, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "overlap"), [(-1, Overlap()), (10_000_000, Overlap()), (-1, ALL_CROWDED)]
+)
+def test_overlaps_equal_brute_force(spark, set_option, broadcast_bytes, overlap):
     set_option("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     random = Random(4)
     items = [words(random, size) for size in (5, 7, 8, 12, 13, 14, 30)]
@@ -56,20 +60,39 @@ def test_overlaps_equal_brute_force(spark, set_option, broadcast_bytes):
         if (found := brute_force(text, item))
     ]
     assert 30 < len(expected) < 80
-    result = find_overlaps(frame(spark, list(enumerate(texts))), frame(spark, items, ITEMS))
+    documents = frame(spark, list(enumerate(texts)))
+    result = find_overlaps(documents, frame(spark, items, ITEMS), overlap)
     assert_native(result)
     assert_rows(result, expected)
 
 
+def test_items_that_share_an_instruction_give_the_flags_of_brute_force(spark):
+    random = Random(9)
+    items = [PASSAGE[:size] + words(random, 1 + n) for size in (7, 10, 13) for n in range(12)]
+    texts = [PASSAGE[:size] + words(random, 9) for size in range(6, 14)]
+    texts += [["x" if random.random() < 0.12 else word for word in item] for item in items]
+    items, texts = (list(enumerate(map(" ".join, rows))) for rows in (items, texts))
+    expected = []
+    for doc_id, text in texts:
+        found = [(item_id, *hit) for item_id, item in items if (hit := brute_force(text, item))]
+        folded = [fold(values) for fold, values in zip((min, min, max, min), zip(*found))]
+        expected.append((doc_id, bool(found), *(folded or [None] * 4)))
+    assert 10 < sum(row[1] for row in expected) < len(texts) - 5
+    documents, benchmark = frame(spark, texts), frame(spark, items, ITEMS)
+    assert_rows(flag_contaminated(documents, benchmark, Overlap(crowded_above=5)), expected)
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     passage = " ".join(PASSAGE)
     leaks = [(21, passage), (21, passage), (None, passage), (30, f"{prose(5, 40_000)} {passage}")]
     documents = cluttered(frame(spark, odd_documents() + leaks))
     items = [(None, passage), (4, passage.upper()), (3, passage), (1, None), (2, "")]
     benchmark = cluttered(frame(spark, items, ITEMS))
-    flags = flag_contaminated(documents, benchmark).select("doc_id", "contaminated", "n_items")
-    clean = [(doc_id, False, 0) for doc_id, _ in odd_documents()]
-    assert_rows(flags, clean + [(doc_id, True, 1) for doc_id, _ in leaks])
+    flags = flag_contaminated(documents, benchmark).select("doc_id", "contaminated", "first_item")
+    clean = [(doc_id, False, None) for doc_id, _ in odd_documents()]
+    assert_rows(flags, clean + [(doc_id, True, 3) for doc_id, _ in leaks])
+    pairs = find_overlaps(documents, benchmark).select("doc_id", "item_id")
+    assert_rows(pairs, [(21, 3), (None, 3), (30, 3)])
     kept = drop_contaminated(documents, benchmark)
     assert_rows(kept, cluttered(frame(spark, odd_documents())).collect())
 
