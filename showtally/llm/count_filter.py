@@ -7,6 +7,10 @@ chance of an error falls geometrically with its size.
 
 The filter is cut into shards by ranges of keys, so that each is built by one task. Beside its bits
 a shard keeps the exact counts of single words, which are far fewer than the n-grams.
+
+The high half of a key chooses its shard and the low half its bits there, so a shard needs only the
+low half of an n-gram's key. Among a million keys that confuses one in 4,000 with another, which is
+far rarer than the filter's own errors and likewise only raises a count.
 """
 
 import math
@@ -45,14 +49,24 @@ class FilterShape:
         powers = self.base ** np.arange(math.ceil(math.log(2**62, self.base)))
         return np.unique(np.ceil(np.append(0, powers)).astype(np.int64))
 
+    @cached_property
+    def level_type(self) -> np.dtype:
+        """The narrowest integer that holds every level."""
+        return np.min_scalar_type(len(self.floors))
+
     def estimate(self, levels: np.ndarray) -> np.ndarray:
         """The count in the middle of each level."""
         return ((self.floors[:-1] + self.floors[1:] - 1) / 2).take(levels, mode="clip")
 
 
+def key_type(n: int) -> type:
+    """As much of an n-gram's key as its shard needs. Exact counts of words take all of it."""
+    return np.uint64 if n == 1 else np.uint32
+
+
 def _places(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each pair of key and level within its shard, and the pair's bits in that cell."""
-    hashes = mix(keys + np.uint64(level * _LEVEL_STEP % 2**64))
+    hashes = mix(keys.astype(np.uint32) + np.uint64(level * _LEVEL_STEP % 2**64))
     bits = np.zeros_like(hashes)
     for number in range(_BITS_PER_PROBE):
         bits |= np.uint64(1) << (hashes >> np.uint64(6 * number) & np.uint64(63))
@@ -65,7 +79,7 @@ def build_shard(
     longer: tuple[np.ndarray, np.ndarray],
     shape: FilterShape,
 ) -> dict:
-    """A row of ``SHARD_SCHEMA`` for the ascending keys and counts of words and longer n-grams."""
+    """A row of ``SHARD_SCHEMA`` for the keys and counts of words, ascending, and n-grams."""
     keys, counts = (np.concatenate(parts) for parts in zip(words, longer))
     levels = np.searchsorted(shape.floors, counts, "right") - 1
     cells = np.zeros(int(levels.sum()) * shape.bits_per_entry // 64 + 1, np.uint64)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.corpus import in_fold, read_table, texts
-from showtally.llm.count_filter import SHARD_SCHEMA, CountFilter, FilterShape, build_shard
+from showtally.llm.count_filter import SHARD_SCHEMA, CountFilter, FilterShape, build_shard, key_type
 from showtally.llm.ngrams import ABSENT, add_up, ngram_keys, previous, scaled
 from showtally.llm.tasks import (
     CHUNK_BYTES,
@@ -97,9 +97,9 @@ def fit_language_model(
 
     def build(batches: Batches) -> Iterator[dict]:
         for number, parts in each_group(batches, "shard"):
-            totals = {n: _total(kind) for n, kind in each_group(parts, "n")}
-            words = totals.pop(1, _total([]))
-            longer = tuple(map(np.concatenate, zip(_total([]), *totals.values())))
+            totals = {n: _total(n, kind) for n, kind in each_group(parts, "n")}
+            words = totals.pop(1, _total(1, []))
+            longer = tuple(map(np.concatenate, zip(_total(2, []), *totals.values())))
             yield from as_columns([build_shard(number, words, longer, shape)], 1)
 
     counted = map_batches(rows, count, "shard int, n int, keys binary, counts binary")
@@ -114,21 +114,21 @@ def fit_language_model(
 def _by_shard(n_shards: int, n: int, keys: np.ndarray, **values: np.ndarray) -> dict:
     """Ascending keys and their values as one row per shard."""
     shards, firsts = np.unique(scaled(keys, n_shards), return_index=True)
-    bounds, arrays = np.append(firsts, len(keys)), {"keys": keys, **values}
+    bounds, arrays = np.append(firsts, len(keys)), {"keys": keys.astype(key_type(n)), **values}
     packed = {name: cut_bytes(array, array.itemsize * bounds) for name, array in arrays.items()}
     return {"shard": shards, "n": np.full(len(shards), n), **packed}
 
 
-def _values(rows: pa.RecordBatch, name: str, kind: type) -> np.ndarray:
+def _values(rows: pa.RecordBatch, name: str, kind: type | np.dtype) -> np.ndarray:
     """The arrays in a binary column, end to end."""
     return byte_parts(rows[name])[0].view(kind)
 
 
-def _total(parts: Batches) -> tuple[np.ndarray, np.ndarray]:
+def _total(n: int, parts: Batches) -> tuple[np.ndarray, np.ndarray]:
     """Add up partial counts in steps, so that memory follows the number of distinct keys."""
-    keys, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    keys, counts, waiting = [np.zeros(0, key_type(n))], [np.zeros(0, np.int64)], 0
     for part in parts:
-        keys.append(_values(part, "keys", np.uint64))
+        keys.append(_values(part, "keys", key_type(n)))
         counts.append(_values(part, "counts", np.int32))
         if (waiting := waiting + len(keys[-1])) > _MERGE_KEYS:
             merged = add_up(np.concatenate(keys), np.concatenate(counts))
@@ -163,7 +163,8 @@ def _probe(
     counts: CountFilter, facts: ModelFacts, n: int, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     top = int(np.searchsorted(facts.shape.floors, facts.train_tokens, "right")) - 1
-    return counts.levels(keys, top), counts.word_counts(keys if n == 1 else keys[:0])
+    levels = counts.levels(keys, top).astype(facts.shape.level_type)
+    return levels, counts.word_counts(keys if n == 1 else keys[:0])
 
 
 def _scores(chunk: pa.RecordBatch, facts: ModelFacts, probe: _Probe) -> dict:
@@ -220,7 +221,7 @@ def _score_at_shards(rows: DataFrame, model: LanguageModel) -> DataFrame:
         for _, parts in each_group(batches, "block"):
             received = {n: list(kind) for n, kind in each_group(parts, "n")}
             (address,) = each_row(received[0])
-            yield _scores(fetch_block(folder, address), facts, _recorded(received))
+            yield _scores(fetch_block(folder, address), facts, _recorded(received, facts.shape))
 
     route = "block long, shard int, n int"
     asked = map_batches(blocks.repartition(tasks, "block"), ask, f"{route}, keys binary")
@@ -232,7 +233,7 @@ def _score_at_shards(rows: DataFrame, model: LanguageModel) -> DataFrame:
 def _answers(questions: pa.RecordBatch, counts: CountFilter, facts: ModelFacts, n: int) -> dict:
     """A row of answers for each row of keys, from one probe of them all."""
     data, edges = byte_parts(questions["keys"])
-    keys = data.view(np.uint64)
+    keys = data.view(key_type(n))
     levels, exact = _probe(counts, facts, n, keys)
     bounds = edges // keys.itemsize
     return {
@@ -242,12 +243,12 @@ def _answers(questions: pa.RecordBatch, counts: CountFilter, facts: ModelFacts,
     }
 
 
-def _recorded(answers: dict[int, Batches]) -> _Probe:
+def _recorded(answers: dict[int, Batches], shape: FilterShape) -> _Probe:
     """Replays a chunk's answers. In order of shard, they are in the order of its keys."""
 
     def probe(n: int, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = pa.concat_batches(answers[n])
-        return _values(rows, "levels", np.int32), _values(rows, "exact", np.int64)
+        return _values(rows, "levels", shape.level_type), _values(rows, "exact", np.int64)
 
     return probe
 
