@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.times import SECOND, midnight, seconds_between, slot
-from showtally.operators.airtime import air_changes
+from showtally.functions.times import DAY, MICROSECOND, SECOND, midnight, seconds_between, slot
+from showtally.operators.airtime import air_changes, split_whole_days
+from showtally.operators.frames import stack
 from showtally.operators.running import running
 from showtally.operators.series import align
 from showtally.sources.inputs import Sources
@@ -14,15 +15,21 @@ from showtally.workspace import materialize
 def host_airtime(shows: DataFrame) -> DataFrame:
     """Each room's microseconds on air and unbroken ``stretches`` per day."""
     micros_into_day = (seconds_between(midnight("day"), "at") * 1_000_000).cast("long")
-    return (
-        air_changes(shows)
+    whole_days, rest = split_whole_days(shows)
+    changes = (
+        air_changes(rest)
         # Going off and on again at a full hour cancels out, except across midnight.
         .groupBy("rid", F.to_date("hour_start").alias("day"), "at")
         .agg(F.sum("change").alias("change"))
+    )
+    is_whole = F.count("whole") > 0
+    micros, stretches = F.sum(-F.col("change") * micros_into_day), F.count_if(F.col("change") > 0)
+    return (
+        stack(changes, whole_days.withColumn("whole", F.lit(True)))
         .groupBy("rid", "day")
         .agg(
-            F.sum(-F.col("change") * micros_into_day).alias("airtime_micros"),
-            F.count_if(F.col("change") > 0).alias("stretches"),
+            F.when(is_whole, DAY // MICROSECOND).otherwise(micros).alias("airtime_micros"),
+            F.when(is_whole, 1).otherwise(stretches).alias("stretches"),
         )
     )
 

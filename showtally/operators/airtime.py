@@ -9,13 +9,29 @@ from showtally.functions.times import (
     MICROSECOND,
     cells_at,
     cells_between,
+    midnight,
     moment,
-    slots_between,
+    slot,
     span,
 )
 from showtally.operators.frames import having, stack
 from showtally.operators.running import as_of
 
+# A show's hours are listed in runs of this length, so that one of millennia makes no huge array.
+_HOURS_PER_RUN = 1024
+
+
+def split_whole_days(shows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``day`` between a show's first and last, and the shows with those days cut out."""
+    shows = having(shows, "rid", "start_time", "close_time")
+    second, last = F.date_add(F.to_date("start_time"), 1), F.to_date("close_time")
+    days = F.explode(F.when(second < last, F.sequence(second, F.date_sub(last, 1))))
+    head = F.struct("start_time", midnight(second).alias("close_time"))
+    tail = F.struct(midnight(last).alias("start_time"), "close_time")
+    uncut = F.array(F.struct("start_time", "close_time"))
+    rest = F.inline(F.when(second < last, F.array(head, tail)).otherwise(uncut))
+    return shows.select("rid", days.alias("day")), shows.select("rid", rest)
+
 
 def air_changes(shows: DataFrame) -> DataFrame:
     """The instants ``at`` which a room goes on air (``change`` 1) or off air (-1).
@@ -24,10 +40,12 @@ def air_changes(shows: DataFrame) -> DataFrame:
     touch are merged. Shows are cut at full hours first: in every ``hour_start`` a room goes on and
     off again, so each of its hours can be worked out by a different task.
     """
-    hours = slots_between("start_time", "close_time", HOUR)
+    first, last = slot("start_time", HOUR), slot("close_time", HOUR)
+    hours = F.sequence("run", F.least(F.col("run") + _HOURS_PER_RUN - 1, last))
     pieces = (
         having(shows, "rid")
         .where(F.col("close_time") > F.col("start_time"))
+        .withColumn("run", F.explode(F.sequence(first, last, F.lit(_HOURS_PER_RUN))))
         .withColumn("hour", F.explode(hours))
         .withColumn("hour_start", moment(EPOCH) + F.col("hour") * span(HOUR))
     )

@@ -96,6 +96,26 @@ def test_a_show_that_closes_at_midnight_gives_the_next_day_nothing(result_of):
     assert_rows(result_of("host_airtime_daily", live_histories=shows), expected)
 
 
+def test_the_days_inside_a_long_show_are_whole_whatever_else_is_on(result_of):
+    shows = [
+        (1, at("03-01 23:00"), at("03-04 02:00"), "live"),
+        (1, at("03-02 10:00"), at("03-02 11:00"), "live"),
+        (1, at("03-04 03:00"), at("03-04 04:00"), "live"),
+        (2, at("03-01"), at("03-01") + 3000 * DAY, "live"),
+    ]
+    hours = [(1, MARCH_1, 1, 1), (1, MARCH_2, 24, 1), (1, MARCH_3, 24, 1), (1, MARCH_4, 3, 2)]
+    hours += [(2, MARCH_1 + offset * DAY, 24, 1) for offset in range(3000)]
+    expected = [(room, day, n * HOUR // MICROSECOND, parts) for room, day, n, parts in hours]
+    assert_rows(result_of("host_airtime_daily", live_histories=shows), expected)
+
+
+def test_a_show_of_months_counts_once_in_each_of_its_hours(result_of):
+    hours = [at("03-01") + offset * HOUR for offset in range(2500)]
+    shows = [(1, hours[0], hours[-1] + HOUR, "live")]
+    result = result_of("concurrent_shows_hourly", live_histories=shows)
+    assert_rows(result, [(hour, 1, 1, hour) for hour in hours])
+
+
 def test_a_room_that_closes_as_another_starts_does_not_overlap_it(result_of):
     shows = [
         (1, at("03-01 10:10"), at("03-01 10:30"), "live"),
