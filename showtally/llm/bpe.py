@@ -12,7 +12,6 @@ Texts of any length are encoded whole.
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from showtally.llm.bpe_automaton import Automaton
 from showtally.llm.corpus import read_table, texts
-from showtally.llm.tasks import Batches, byte_parts, cut_bytes, map_batches, text_chunks
+from showtally.llm.tasks import (
+    Batches,
+    byte_parts,
+    cut_bytes,
+    map_batches,
+    text_chunks,
+    worker_state,
+)
 from showtally.llm.tokenizing import (
     PieceMemo,
     is_plain_byte_level,
@@ -80,11 +86,6 @@ def _label_bytes(vocabulary: dict[str, int], added: dict[str, int]) -> pa.Array:
     return pa.array([labels.get(token, b"") for token in range(max(labels) + 2)], pa.large_binary())
 
 
-@lru_cache(maxsize=1)
-def _worker_codec(definition: str) -> Codec:
-    return Codec(definition)
-
-
 def _apply(
     rows: DataFrame, work: Callable[[Codec, pa.Array], dict], schema: str, path: str | None
 ) -> DataFrame:
@@ -96,7 +97,7 @@ def _apply(
 
     def run(batches: Batches) -> Iterator[dict]:
         for chunk in text_chunks(batches):
-            codec = _worker_codec(definition.value)
+            codec = worker_state(Codec, definition.value)
             yield {"doc_id": chunk["doc_id"], **work(codec, chunk["text"])}
 
     return map_batches(rows.toDF("doc_id", "text"), run, f"doc_id long, {schema}")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.corpus import clean_text, in_fold, read_table, texts
-from showtally.llm.tasks import ship_library
+from showtally.llm.tasks import ship_library, worker_state
 from showtally.operators.frames import stack
 from showtally.workspace import materialize_table
 
@@ -68,7 +68,7 @@ class QualityModel(NamedTuple):
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = shared.value
-            judge = _Judge(model.bad, model.good)
+            judge = worker_state(_Judge, model.bad, model.good)
             for batch in batches:
                 measured = [judge.measure(text.as_buffer()) for text in batch]
                 advantages = _advantages(measured, model.typical)

@@ -1,10 +1,11 @@
 """Python inside Spark tasks: Arrow batches of bounded size, and files that all executors share."""
 
+import gc
 import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import batched, groupby, pairwise
 from pathlib import Path
 
@@ -27,6 +28,7 @@ CHUNK_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = weakref.WeakSet()
+_held_state = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -55,10 +57,31 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def worker_state[State](build: Callable[..., State], *arguments: Hashable) -> State:
+    """``build(*arguments)``, made once for the tasks of one Python worker.
+
+    A worker outlives its job and serves every operator, so it holds only the latest such state.
+    """
+    key = (build, arguments)
+    if key not in _held_state:
+        _held_state.clear()
+        gc.collect()
+        _release_memory()
+        _held_state[key] = build(*arguments)
+    return _held_state[key]
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow's and NumPy's allocators keep, which an idle worker would sit on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in order, in slices whose ``text`` is under ``limit`` bytes plus one document."""
     for batch in batches:

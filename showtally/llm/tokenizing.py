@@ -11,7 +11,6 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from showtally.llm.tasks import bounds_of, byte_parts, cut_bytes, list_parts
+from showtally.llm.tasks import bounds_of, byte_parts, cut_bytes, list_parts, worker_state
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -74,6 +73,35 @@ def _id_lists(lists: list[list[int]]) -> pa.Array:
     return pa.LargeListArray.from_arrays(bounds_of(np.fromiter(map(len, lists), np.int64)), ids)
 
 
+def _placed(target: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """The array with the values from ``at`` on, or if they do not fit a copy with room to spare."""
+    end = at + len(values)
+    if end > len(target):
+        kept, target = target[:at], np.empty(2 * end, target.dtype)
+        target[:at] = kept
+    target[at:end] = values
+    return target
+
+
+class _Lists:
+    """The first ``count`` of some lists that lie end to end. More are added in place."""
+
+    def __init__(self, kind: type):
+        self.count, self._values, self._bounds = 0, np.empty(0, kind), np.zeros(1, np.int64)
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The values, and the lists' bounds among them."""
+        bounds = self._bounds[: self.count + 1]
+        return self._values[: bounds[-1]], bounds
+
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        """Add the lists with these bounds."""
+        end = self._bounds[self.count]
+        self._values = _placed(self._values, end, values)
+        self._bounds = _placed(self._bounds, self.count, end + bounds)
+        self.count += len(bounds) - 1
+
+
 class PieceMemo:
     """Encodes texts piece by piece, and remembers pieces within a fixed amount of memory."""
 
@@ -81,7 +109,7 @@ class PieceMemo:
         self, encode_pieces: Callable[[list[str]], list[list[int]]], added_tokens: Iterable[str]
     ):
         self._encode_pieces = encode_pieces
-        self._pieces, self._ids = pa.array([], pa.large_binary()), _id_lists([])
+        self._pieces, self._ids = _Lists(np.uint8), _Lists(np.uint32)
         # A mark that occurs in an added token could be in the middle of one.
         marks = set(string.punctuation).difference(*added_tokens)
         self._may_start_piece = np.isin(np.arange(256), [ord(sign) for sign in (*marks, *" \n")])
@@ -92,7 +120,9 @@ class PieceMemo:
         piece_bounds = self._piece_bounds(data, text_bounds)
         pieces = cut_bytes(data, piece_bounds).dictionary_encode()
         places = self._learn(pieces.dictionary)
-        ids, bounds = list_parts(self._ids.take(places).take(pieces.indices))
+        known_ids, known_bounds = self._ids.parts()
+        known = pa.LargeListArray.from_arrays(known_bounds, known_ids)
+        ids, bounds = list_parts(known.take(places).take(pieces.indices))
         return ids.to_numpy(), bounds[np.searchsorted(piece_bounds, text_bounds)]
 
     def _piece_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -114,22 +144,22 @@ class PieceMemo:
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Where each of these distinct pieces is remembered, after adding the new ones."""
-        while self._pieces.nbytes + self._ids.nbytes > _MEMO_BYTES:
+        while sum(part.nbytes for part in self._pieces.parts() + self._ids.parts()) > _MEMO_BYTES:
             # Frequent pieces are met early, so the latest ones go.
-            kept = len(self._pieces) * 3 // 4
-            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+            self._pieces.count = self._ids.count = self._pieces.count * 3 // 4
         # This way round, the hash table is built from the smaller side.
-        matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        matches = pc.index_in(cut_bytes(*self._pieces.parts()), pieces).fill_null(-1).to_numpy()
         known = np.flatnonzero(matches >= 0)
         places = np.full(len(pieces), -1)
         places[matches[known]] = known
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._pieces) + np.arange(len(missing))
+        places[missing] = self._pieces.count + np.arange(len(missing))
         new = pieces.take(missing)
         calls = batched(new.view(pa.large_string()).to_numpy(False), _PIECES_PER_CALL)
-        ids = [_id_lists(self._encode_pieces(list(call))) for call in calls]
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, *ids])
+        encoded = [_id_lists(self._encode_pieces(list(call))) for call in calls]
+        self._pieces.extend(*byte_parts(new))
+        for ids, bounds in map(list_parts, encoded):
+            self._ids.extend(ids.to_numpy(), bounds)
         return places
 
 
@@ -176,9 +206,8 @@ class TextEncoder:
         return [one.ids for one in encoded]
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> TextEncoder:
     """The encoder that the tasks of one Python worker share."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(definition)
+    return worker_state(TextEncoder, definition)
