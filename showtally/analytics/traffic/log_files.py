@@ -8,20 +8,26 @@ from showtally.sources.inputs import Sources
 from showtally.sources.log_folder import (
     archive_day,
     archives_in,
+    deal_out,
     files_for_day_column,
     restore_log_folder,
 )
 
 
-def log_file_summary(lines: DataFrame) -> DataFrame:
+def log_file_summary(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each file's lines, requests and time span, and the lines that another file has too.
 
-    Copies are counted first, so a much-repeated line brings one row per file to its window.
+    Copies are counted first, so a much-repeated line brings one row per file to its window. Most
+    lines are unique, so they are spread over ``tasks`` before that: counted where they are read, a
+    whole archive would be held by one task. The default is the session's shuffle partitions.
     """
+    tasks = tasks or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files_with_line = F.count("*").over(Window.partitionBy("line"))
     distinct = (
-        lines.groupBy("file_name", "line")
+        deal_out(lines, tasks, "file_name", "line")
+        .groupBy("file_name", "line")
         .agg(F.count("*").alias("copies"))
+        .repartition(tasks, "line")
         .withColumn("is_shared", files_with_line > 1)
     )
     copies = F.col("copies")
@@ -80,7 +86,7 @@ def archive_delays(requests: DataFrame, base_name: str) -> DataFrame:
 def query_log_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time span, unreadable lines and overlap of every access log in a folder."""
     logs = restore_log_folder(Sources.parquet(spark, data_dir).log_lines)
-    return log_file_summary(logs.read_all())
+    return log_file_summary(logs.read_all(), logs.tasks_to_hold())
 
 
 def query_rotated_log_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:

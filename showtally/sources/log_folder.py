@@ -26,6 +26,11 @@ GZIP_SUFFIX = ".gz"
 _LINE_END = "\n"
 # Compressed bytes whose lines one task should parse. Logs unpack to about ten times this.
 _GZIP_BYTES_PER_TASK = 16 * 1024 * 1024
+_GZIP_RATIO = 10
+# Text that one task should hold when it groups or sorts whole lines.
+_HELD_BYTES_PER_TASK = 32 * 1024 * 1024
+# The longest run of a file's lines that one task is given to write.
+_LINES_PER_RUN = 300_000
 
 
 def archive_name(base_name: str, day: date) -> str:
@@ -76,6 +81,17 @@ def archives_in(lines: DataFrame, base_name: str) -> list[str]:
     return [archive_name(base_name, day) for day in cut_days]
 
 
+def deal_out(lines: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Spread lines over at most ``tasks`` tasks by ``keys``, or else evenly, as they are read.
+
+    The sender may be unpacking an archive of any size, so it must not hold them. Spark would sort
+    them all in memory for a round-robin shuffle, and for one to more tasks than it keeps files for.
+    """
+    options = lines.sparkSession.sparkContext.getConf()
+    most = int(options.get("spark.shuffle.sort.bypassMergeThreshold", "200")) or tasks
+    return lines.repartition(min(tasks, most), *(keys or [F.rand(seed=0)]))
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     # Spark reports the name as part of a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -101,6 +117,12 @@ class LogFolder:
         listed = files.list_folder(self.spark, self.path)
         return [e for e in listed if e.is_file and e.name.startswith(self.base_name)]
 
+    def tasks_to_hold(self) -> int:
+        """How many tasks must share all lines for each to hold few, and at least one per core."""
+        entries = self.entries()
+        sizes = (e.size * _GZIP_RATIO if e.name.endswith(GZIP_SUFFIX) else e.size for e in entries)
+        return max(sum(sizes) // _HELD_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+
     def read_all(self) -> DataFrame:
         """The lines of every access log, repeats included."""
         return self._read(self.entries())
@@ -139,7 +161,7 @@ class LogFolder:
         lines = _named_lines(text.where(is_inside))
         # A running stream mostly gets one archive at a time, which one task has to unpack.
         if continuous or self._outsized(self.entries()):
-            return lines.repartition(self.spark.sparkContext.defaultParallelism)
+            return deal_out(lines, self.spark.sparkContext.defaultParallelism)
         return lines
 
     def _outsized(self, entries: Sequence[files.Entry]) -> list[files.Entry]:
@@ -154,7 +176,7 @@ class LogFolder:
         # One task has to unpack a gzip file. The lines of a large one are dealt out for parsing,
         # file by file so that a task still sees few days.
         large = self._outsized(entries)
-        parts = [self._scan([e]).repartition(e.size // _GZIP_BYTES_PER_TASK) for e in large]
+        parts = [deal_out(self._scan([e]), e.size // _GZIP_BYTES_PER_TASK) for e in large]
         if others := [entry for entry in entries if entry not in large]:
             parts.append(self._scan(others))
         return stack(*parts)
@@ -173,8 +195,12 @@ def restore_log_folder(lines: DataFrame) -> LogFolder:
     spark = lines.sparkSession
     root = new_folder(spark, "logs")
     packed, parts = F.col("file_name").endswith(GZIP_SUFFIX), {}
+    # Rebalancing cannot split what one task sends under one key, so its lines are cut into runs.
+    # The low 33 bits of an id count the task's rows.
+    run = F.floor(F.monotonically_increasing_id() % 2**33 / _LINES_PER_RUN)
     for codec, chosen in (("gzip", packed), ("none", ~packed)):
-        writer = lines.where(chosen).hint("rebalance", "file_name").write.partitionBy("file_name")
+        runs = lines.where(chosen).withColumn("run", run).hint("rebalance", "file_name", "run")
+        writer = runs.drop("run").write.partitionBy("file_name")
         writer.text(f"{root}/{codec}", compression=codec, lineSep=_LINE_END)
         for partition in files.list_folder(spark, f"{root}/{codec}"):
             if not partition.is_file:

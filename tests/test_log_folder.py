@@ -1,10 +1,12 @@
 """Reading and restoring log folders."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from showtally.analytics.traffic.log_files import log_file_summary
 from showtally.sources import log_folder
 from showtally.sources.log_folder import (
     LogFolder,
@@ -59,6 +61,30 @@ def test_lines_of_a_large_archive_are_shared_among_tasks(spark, tmp_path, monkey
     assert sum(name == OWN for name, _ in tasks) > 2
 
 
+@pytest.mark.parametrize("bytes_per_task", [200, 10**6])
+def test_the_task_that_unpacks_an_archive_holds_none_of_it(
+    spark, tmp_path, monkeypatch, set_option, bytes_per_task
+):
+    monkeypatch.setattr(log_folder, "_GZIP_BYTES_PER_TASK", bytes_per_task)
+    set_option("spark.sql.shuffle.partitions", 1000)
+    folder = LogFolder(spark, write_log_files(tmp_path, [(OWN, str(n)) for n in range(600)]))
+    plan = log_file_summary(folder.read_all())._jdf.queryExecution().executedPlan().toString()
+    unpacking = plan.rpartition("Exchange")[2]
+    assert not re.search("Aggregate|Sort|RoundRobin", unpacking)
+    assert int(re.search(r", (\d+)\), ", unpacking)[1]) <= 200
+
+
+def test_more_text_is_summarised_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_folder, "_HELD_BYTES_PER_TASK", 100)
+    lines = [(LIVE, "a")] * 600 + [(LIVE, ""), (OWN, "a"), (OWN, "A"), (OWN, "A")]
+    folder = LogFolder(spark, write_log_files(tmp_path, lines))
+    assert folder.tasks_to_hold() > 12
+    assert_rows(
+        log_file_summary(folder.read_all(), folder.tasks_to_hold()),
+        [(LIVE, 601, 0, None, None, 2, 600), (OWN, 3, 0, None, None, 2, 1)],
+    )
+
+
 def test_restoring_a_folder_is_a_round_trip(sources_of):
     assert_rows(restore_log_folder(sources_of(access_log=LINES).log_lines).read_all(), LINES)
 
@@ -73,6 +99,17 @@ def test_a_dominant_file_is_compressed_by_many_tasks(spark, set_option):
     assert content.count(b"\x1f\x8b\x08\x00") >= 4
 
 
+def test_a_file_that_one_task_reads_is_compressed_by_many(spark, set_option, monkeypatch):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(log_folder, "_LINES_PER_RUN", 50)
+    name = F.when(F.col("id") > 0, OWN).otherwise(LIVE).alias("file_name")
+    lines = spark.range(1000, numPartitions=1).select(name, F.hex("id").alias("line"))
+    folder = restore_log_folder(lines)
+    assert_rows(folder.read_all(), lines.collect())
+    content = spark.read.format("binaryFile").load(f"{folder.path}/{OWN}").first().content
+    assert content.count(b"\x1f\x8b\x08\x00") >= 3
+
+
 def test_a_continuous_stream_takes_all_waiting_files_in_many_tasks(spark, tmp_path):
     lines = [*LINES, *((NEXT, str(number)) for number in range(100))]
     write_log_files(tmp_path / "logs" / "access.log.d", [(OWN, "nested")])
