@@ -1,20 +1,44 @@
-"""Removing repeated rows from a stream."""
+"""Removing repeated rows from a stream.
+
+Spark's state store looks rows up one at a time, and replays its changes at every start. Here the
+rows seen so far are filed in Parquet by week, and a batch meets its own weeks in one aggregation.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showtally.functions.times import week_start
+from showtally.operators.frames import stack
+from showtally.operators.salting import fits_broadcast
+from showtally.sinks.parquet import PartitionedTable
+
+# A shelf is named after the Monday of its week, except for this one.
+_UNDATED = "undated"
+
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first occurs. The output mode is ``update``.
+def first_arrivals(rows: DataFrame, time: str, ledger_path: str, batch_id: int) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch had; the same if the batch runs again.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges the
-    copies before the shuffle. In a stream the current time is the batch's own, and is the same when
-    a batch runs again, so a row is new exactly if it has been seen at one time only.
+    They are added to the ledger, under the week of their column ``time``. Copies are merged before
+    the shuffle, and nulls are equal. ``rows`` are read more than once, so they should be cached.
     """
-    return (
-        rows.withColumn("_seen", F.current_timestamp())
+    spark = rows.sparkSession
+    schema = f"{', '.join(map(' '.join, rows.dtypes))}, shelf string, batch bigint"
+    ledger = PartitionedTable(spark, ledger_path, schema, ("shelf", "batch"))
+    shelf = F.coalesce(week_start(time).cast("string"), F.lit(_UNDATED))
+    sizes = dict(rows.groupBy(shelf).count().collect())
+    earlier = ledger.read(only=sizes).where(F.col("batch") < batch_id)
+    if fits_broadcast(spark, sum(sizes.values())):
+        # A small batch only scans its weeks, and shuffles just the rows that may equal its own.
+        row_hash = F.xxhash64(*rows.columns)
+        wanted = F.broadcast(rows.select(row_hash.alias("_hash")))
+        earlier = earlier.join(wanted, row_hash == F.col("_hash"), "left_semi")
+    is_own = F.col("batch") == batch_id
+    new = (
+        stack(rows.withColumn("batch", F.lit(batch_id)), earlier)
         .groupBy(*rows.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        .agg(F.min("batch").alias("batch"))
+        .where(is_own)
     )
+    ledger.replace_partitions(new.withColumn("shelf", shelf).hint("rebalance", "shelf"))
+    return ledger.read(only=sizes).where(is_own).select(*rows.columns)

@@ -25,13 +25,14 @@ def keep_identity_counts(arriving: Sources, counts: DayTable, runner: Runner) ->
     """Replace the counts of the days that each batch changes. No line is ever too late."""
     totals = KeyedTable(arriving.spark, f"{runner.folder}/totals", counts.schema, ("day",))
 
-    def add(new_identities: DataFrame, batch_id: int) -> None:
+    def add(seen: DataFrame, batch_id: int) -> None:
+        with cached(seen):
+            new_identities = first_arrivals(seen, "day", f"{runner.folder}/seen", batch_id)
         gains = new_identities.groupBy("day").agg(*identity_totals())
         totals.accumulate(gains, {"user_logined": F.sum, "dau": F.sum}, batch_id)
         counts.upsert(totals.changed_in(batch_id))
 
-    seen = arriving.auth_events(LOGIN, LAUNCH).select(*IDENTITY_KEY)
-    return runner.for_each_batch(first_arrivals(seen), add)
+    return runner.for_each_batch(arriving.auth_events(LOGIN, LAUNCH).select(*IDENTITY_KEY), add)
 
 
 def close_days(arriving: Sources, counts: DayTable, runner: Runner) -> StreamingQuery:

@@ -27,7 +27,7 @@ from showtally.sources.inputs import Sources
 from showtally.sources.schemas import GAMES, SHOWS
 from showtally.streaming.replay import replay_tables
 from showtally.streaming.runner import Runner
-from showtally.workspace import cached, new_folder
+from showtally.workspace import materialize, new_folder
 
 _TIMES = ("start_time", "close_time", "game_start", "game_end")
 _LEDGER_SCHEMA = (
@@ -69,9 +69,14 @@ class ShowMatcher:
         shelved = filed.withColumns({"shelf": shelf, "batch": F.lit(batch_id)})
         self._ledger.replace_partitions(shelved.hint("rebalance", "day"))
 
-        short = filed.where(~is_long).select("rid", "day").distinct()
+        # Earlier shows have met the earlier games, so an arrival needs only the other kind.
+        short = filed.where(~is_long)
+        is_show = F.col("start_time").isNotNull()
+        wanted = short.select("rid", "day", (~is_show).alias("is_show")).distinct()
+        earlier = self.filed(days_in(short)).where(F.col("batch") < batch_id)
         near = [
-            self.filed(days_in(short)).join(short, ["rid", "day"], "semi"),
+            batch.where(~is_long),
+            earlier.withColumn("is_show", is_show).join(wanted, wanted.columns, "semi"),
             self._ledger.read(only=[_LONG]).join(batch.select("rid").distinct(), "rid", "semi"),
         ]
         weeks = (F.min(week_start(first)).cast("string"), F.max(last).cast("string"))
@@ -80,9 +85,10 @@ class ShowMatcher:
             reached = [name for name in self._ledger.partitions() if earliest <= name <= latest]
             rooms = batch.where(is_long).select("rid").distinct()
             near.append(self._ledger.read(only=reached).join(rooms, "rid", "semi"))
-        with cached(stack(*near)) as rows:
-            found = first_games(rows, rows.withColumnRenamed("rid", "room_id"))
-            self.matches.accumulate(found, {"first_game_start": F.min}, batch_id)
+        # The search reads its shuffles several times. Above a cache, Spark would repeat them.
+        rows = materialize(stack(*near).select("rid", *_TIMES))
+        found = first_games(rows, rows.withColumnRenamed("rid", "room_id"))
+        self.matches.accumulate(found, {"first_game_start": F.min}, batch_id)
 
     def filed(self, days: Collection[date]) -> DataFrame:
         """What is filed under the days, once for each such ``day``. That includes all starts."""

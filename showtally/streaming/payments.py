@@ -36,7 +36,9 @@ def payer_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_payer_totals(arriving: Sources, payers: KeyedTable, runner: Runner) -> StreamingQuery:
     """Upsert the payers that each batch changes. Equal rows are one payment, however far apart."""
 
-    def add(new_payments: DataFrame, batch_id: int) -> None:
+    def add(seen: DataFrame, batch_id: int) -> None:
+        with cached(seen):
+            new_payments = first_arrivals(seen, "complete_time", f"{runner.folder}/seen", batch_id)
         gains = new_payments.groupBy("uuid").agg(
             F.count("*").alias("payments"),
             total("money").alias("amount"),
@@ -50,7 +52,7 @@ def keep_payer_totals(arriving: Sources, payers: KeyedTable, runner: Runner) ->
             known = known.select("uuid", F.lit(True).alias("known_account"))
             payers.accumulate(stack(gains, known), _FOLDS, batch_id)
 
-    return runner.for_each_batch(first_arrivals(having(arriving.payments, *PAYMENTS.types)), add)
+    return runner.for_each_batch(having(arriving.payments, *PAYMENTS.types), add)
 
 
 def query_stream_payer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

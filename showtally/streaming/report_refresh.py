@@ -45,11 +45,10 @@ _RECOUNT_ACCOUNTS_AFTER = HOUR
 
 def keep_report(arriving: Sources, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Upsert the report rows that each batch changes. No row is ever too late."""
-    sightings = increments.member_sightings(arriving).select(*increments.MEMBER_KEY)
-    # One query carries increments, shows and games, so that they share one saved position.
+    # One query carries increments, members, shows and games, so they share one saved position.
     rows = stack(
         increments.summed_increments(arriving).drop("at"),
-        increments.member_increments(first_arrivals(sightings)),
+        increments.member_sightings(arriving).select(*increments.MEMBER_KEY),
         having(arriving.shows, "start_time"),
         game_bounds(arriving.games),
     )
@@ -69,14 +68,18 @@ class _Refresh:
         interactive = self._table("interactive", "day date, interactive_show bigint", "day")
 
         def add_to_totals() -> None:
-            gains = stack(having(batch, "day"), self._moved_arrivals(batch, batch_id))
+            gains = stack(
+                having(batch, "day").where(F.col("metric").isNull()),
+                self._new_members(batch, batch_id),
+                self._moved_arrivals(batch, batch_id),
+            )
             totals.accumulate(gains, _RUNNING_TOTALS, batch_id)
 
         def match_games() -> None:
             interactive.upsert(self._recount_interactive(having(batch, "rid"), batch_id), batch_id)
 
         with cached(batch):
-            # The stream's state must be updated by one job, before the others share its rows.
+            # One job reads and parses the batch, before the others share its rows.
             batch.count()
             steps = (add_to_totals, match_games, self._recount_accounts)
             side_by_side(self.sources.spark, lambda step: step(), steps)
@@ -86,6 +89,13 @@ class _Refresh:
         path = f"{self.folder}/{name}"
         return KeyedTable(self.sources.spark, path, schema, (key,), buckets=buckets)
 
+    def _new_members(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What the batch adds to the distinct counts."""
+        sightings = having(batch, "metric").select(*increments.MEMBER_KEY)
+        new = first_arrivals(sightings, "day", f"{self.folder}/members", batch_id)
+        counts = (F.sum(name).alias(name) for name in increments.DISTINCT_METRICS)
+        return increments.member_increments(new).groupBy("day").agg(*counts)
+
     def _moved_arrivals(self, shows: DataFrame, batch_id: int) -> DataFrame:
         """What the batch adds to each day's new hosts. A late show takes one from a later day."""
         rooms = self._table("rooms", "rid bigint, first_start timestamp_ntz", "rid", MANY_BUCKETS)

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from showtally.functions.times import SECOND
 from showtally.jobs.ingest import RequestStore
 from showtally.jobs.warehouse import Warehouse
+from showtally.operators.frames import literal_frame
+from showtally.operators.salting import BROADCAST_ROWS_OPTION
 from showtally.sources.log_folder import LogFolder
 from showtally.sources.schemas import ACCESS_LOG, GAMES, GIFTS, PAYMENTS, SHOWS
+from showtally.streaming import interactive_shows
+from showtally.streaming.deduplication import first_arrivals
 from showtally.streaming.gifts import combos, keep_gift_combos, run_table
 from showtally.streaming.identities import close_days, keep_identity_counts
 from showtally.streaming.interactive_shows import keep_interactive_shows, match_table
@@ -157,6 +161,56 @@ def test_late_shows_and_games_correct_other_days_of_the_report(inbox, warehouse,
     )
 
 
+def test_the_report_counts_members_once_without_a_state_store(inbox, warehouse):
+    inbox.deliver(ACCESS_LOG, launch("a", "03-01", 1), launch("a", "03-01", 1))
+    inbox.run(keep_report, warehouse)
+    nameless = ("b", log_line(at("03-02"), LAUNCH, "-"))
+    inbox.deliver(ACCESS_LOG, launch("b", "03-01", 1), launch("b", "03-01", 2), nameless)
+    inbox.run(keep_report, warehouse)
+    assert_rows(warehouse.report.read().select(F.day("processing_date"), "dau"), [(1, 2), (2, 0)])
+    assert not (inbox.folder / "job" / "progress" / "state").exists()
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_first_arrivals_read_only_their_own_weeks(spark, tmp_path, set_option, broadcast_rows):
+    set_option(BROADCAST_ROWS_OPTION, broadcast_rows)
+
+    def arrive(batch_id, *rows):
+        batch = literal_frame(spark, rows, "day date, name string")
+        return first_arrivals(batch, "day", str(tmp_path), batch_id)
+
+    old, day = date(2024, 1, 1), date(2024, 3, 1)
+    known = [(day, "a"), (day, None), (None, "a")]
+    assert_rows(arrive(0, *known, *known, (old, "a")), [*known, (old, "a")])
+    # Made-up damage to another week, which fails the batch if it is opened.
+    next(tmp_path.glob(f"shelf={old}/batch=0/*.parquet")).write_text("not parquet")
+    for _ in range(2):
+        assert_rows(arrive(1, *known, (day, ""), (day, "")), [(day, "")])
+    assert_rows(arrive(2, *known, (day, "")), [])
+    assert_rows(arrive(3), [])
+
+
+def test_a_new_game_is_matched_without_the_earlier_games(spark, inbox, monkeypatch):
+    searched, search = [], interactive_shows.first_games
+
+    def count_and_search(shows, games):
+        searched.append(games.where("game_start IS NOT NULL").count())
+        return search(shows, games)
+
+    def game(hour):
+        return 1, 1, at(f"03-01 {hour}:00"), at(f"03-01 {hour}:30")
+
+    monkeypatch.setattr(interactive_shows, "first_games", count_and_search)
+    matches = match_table(spark, str(inbox.folder / "matches"))
+    inbox.deliver(SHOWS, (1, at("03-01 10:00"), at("03-01 20:00"), "live"))
+    inbox.deliver(GAMES, game(12), game(13))
+    inbox.run(keep_interactive_shows, matches)
+    inbox.deliver(GAMES, game(11))
+    inbox.run(keep_interactive_shows, matches)
+    assert_rows(matches.read(), [(1, at("03-01 10:00"), at("03-01 11:00"))])
+    assert searched == [2, 1]
+
+
 def test_times_in_1970_and_9999_are_matched_from_a_small_ledger(spark, inbox, warehouse):
     random, far = Random(3), [datetime(1970, 1, 1), datetime(9999, 12, 31, 23)]
     times = far + [at(f"03-{day} {hour}:00") for day in ("01", "02", "20") for hour in (10, 11)]
