@@ -37,49 +37,59 @@ DISTINCT_METRICS = (
 MEMBER_KEY = ("day", "metric", "member")
 
 
-def adding(rows: DataFrame, time: str, **amounts: Column) -> DataFrame:
-    """The ``day`` and instant of each row that has a time, with the named amounts."""
-    named = (amount.alias(name) for name, amount in amounts.items())
+def adding(rows: DataFrame, time: str, *kept: str, **amounts: Column) -> DataFrame:
+    """The ``day`` and instant of each row that has a time, with ``kept`` columns and amounts."""
+    named = [*kept, *(amount.alias(name) for name, amount in amounts.items())]
     return having(rows, time).select(F.to_date(time).alias("day"), F.col(time).alias("at"), *named)
 
 
-def summed_increments(sources: Sources) -> DataFrame:
-    """What every show, game, gift and payment adds to the metrics that are counts or sums."""
+def table_activity(sources: Sources) -> DataFrame:
+    """One row for every show, game, gift and payment with a time, from one scan of each table.
+
+    A summed metric's column holds the row's amount, and a distinct metric's column its member.
+    Shows and games also keep their room and their times.
+    """
 
     def ones(tests: dict[str, Column]) -> dict[str, Column]:
         return {name: test.cast("int") for name, test in tests.items()}
 
+    show = {**ones(show_type_tests()), "active_compere": F.col("rid")}
+    game = ones(game_kind_tests())
+    gift = {**gift_values(), "recipient": F.col("compere_id"), "presenter": F.col("uuid")}
+    payment = {"recharged_amount": F.col("money"), "user_recharged": F.col("uuid")}
     return stack(
-        adding(sources.shows, "start_time", **ones(show_type_tests())),
-        adding(sources.games, "game_start", **ones(game_kind_tests())),
-        adding(sources.gifts, "send_time", **gift_values()),
-        adding(sources.payments, "complete_time", recharged_amount=F.col("money")),
+        adding(sources.shows, "start_time", "rid", "start_time", "close_time", **show),
+        adding(sources.games, "game_start", "room_id", "game_start", "game_end", **game),
+        adding(sources.gifts, "send_time", **gift),
+        adding(sources.payments, "complete_time", **payment),
     )
 
 
-def member_sightings(sources: Sources, days: Collection[date] | None = None) -> DataFrame:
-    """Every occurrence of a ``member`` of a distinct count, which ``metric`` names.
+def log_activity(sources: Sources, days: Collection[date] | None = None) -> DataFrame:
+    """One row for every login and launch, with its identity under the metric that it counts for.
 
-    A login or launch that counts for neither metric has none, and only marks its day. With
-    ``days``, the log lines of other days are skipped.
+    One that counts for neither only marks its day. With ``days``, other days' lines are skipped.
     """
+    return adding(
+        sources.auth_events(LOGIN, LAUNCH, days=days),
+        "ts",
+        user_logined=F.when(is_counted_login(), F.col("identity")),
+        dau=F.when(is_counted_launch(), F.col("identity")),
+    )
 
-    def seen(rows: DataFrame, time: str, **members: str) -> DataFrame:
-        sightings = (
-            F.struct(F.lit(metric).alias("metric"), F.col(name).cast("string").alias("member"))
-            for metric, name in members.items()
-        )
-        rows = having(rows.select(time, F.inline(F.array(*sightings))), "member")
-        return adding(rows, time, metric=F.col("metric"), member=F.col("member"))
 
-    counted_as = F.when(is_counted_login(), "user_logined").when(is_counted_launch(), "dau")
-    events = sources.auth_events(LOGIN, LAUNCH, days=days)
-    return stack(
-        seen(sources.shows, "start_time", active_compere="rid"),
-        seen(sources.gifts, "send_time", recipient="compere_id", presenter="uuid"),
-        seen(sources.payments, "complete_time", user_recharged="uuid"),
-        adding(events, "ts", metric=counted_as, member=F.col("identity")),
-    )
+def summed_increments(activity: DataFrame) -> DataFrame:
+    """What every row of activity adds to the metrics that are counts or sums."""
+    return activity.select("day", "at", *SUMMED_METRICS)
+
+
+def member_sightings(activity: DataFrame) -> DataFrame:
+    """Every occurrence of a ``member`` of a distinct count, which ``metric`` names."""
+    members = (F.col(name).cast("string") for name in DISTINCT_METRICS)
+    # The filter spares Spark the scan of a source without members.
+    rows = activity.where(" OR ".join(f"{name} IS NOT NULL" for name in DISTINCT_METRICS))
+    sightings = rows.select("day", "at", *members).unpivot(["day", "at"], None, "metric", "member")
+    return having(sightings, "member")
 
 
 def member_increments(first_sightings: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ from showtally.plans.columns import DAILY_METRICS, SNAPSHOT_SCHEMA
 from showtally.plans.increments import (
     MEMBER_KEY,
     adding,
+    log_activity,
     member_increments,
     member_sightings,
     summed_increments,
+    table_activity,
 )
 from showtally.plans.schedule import daily_runs
 from showtally.sources.inputs import Sources
@@ -32,9 +34,10 @@ def metric_snapshots(sources: Sources) -> DataFrame:
     runs = daily_runs(sources.runs)
     days = days_in(runs, "processing_date")
     sliced = sources.with_tables({table: sources.on_days(table, days) for table in DATED_TABLES})
-    sightings = member_sightings(sliced, days)
+    activity = table_activity(sliced)
+    sightings = member_sightings(stack(activity, log_activity(sliced, days)))
     increments = stack(
-        summed_increments(sliced),
+        summed_increments(activity),
         member_increments(sightings.groupBy(*MEMBER_KEY).agg(F.min("at").alias("at"))),
         _arrival_increments(sources.read(SHOWS, last=max(days, default=None))),
         _interactive_increments(sliced.shows, sources.read(GAMES, min(days, default=None))),

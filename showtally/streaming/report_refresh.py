@@ -18,7 +18,7 @@ from showtally.functions.times import HOUR, moment
 from showtally.jobs.warehouse import Warehouse, empty_warehouse
 from showtally.metrics.accounts import registrations
 from showtally.metrics.hosts import first_shows, host_arrivals
-from showtally.operators.containment import game_bounds
+from showtally.operators.containment import SHOW_BOUNDS, game_bounds
 from showtally.operators.frames import having, stack
 from showtally.operators.series import days_in, on_days
 from showtally.plans import increments
@@ -45,13 +45,9 @@ _RECOUNT_ACCOUNTS_AFTER = HOUR
 
 def keep_report(arriving: Sources, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Upsert the report rows that each batch changes. No row is ever too late."""
-    # One query carries increments, members, shows and games, so they share one saved position.
-    rows = stack(
-        increments.summed_increments(arriving).drop("at"),
-        increments.member_sightings(arriving).select(*increments.MEMBER_KEY),
-        having(arriving.shows, "start_time"),
-        game_bounds(arriving.games),
-    )
+    # One query carries all five sources, so they share one saved position. Each stands in it once,
+    # because Spark scans a source again for every branch that names it.
+    rows = stack(increments.table_activity(arriving), increments.log_activity(arriving))
     return runner.for_each_batch(rows, _Refresh(arriving, warehouse, runner.folder).absorb)
 
 
@@ -69,14 +65,17 @@ class _Refresh:
 
         def add_to_totals() -> None:
             gains = stack(
-                having(batch, "day").where(F.col("metric").isNull()),
+                increments.summed_increments(batch),
                 self._new_members(batch, batch_id),
                 self._moved_arrivals(batch, batch_id),
             )
             totals.accumulate(gains, _RUNNING_TOTALS, batch_id)
 
         def match_games() -> None:
-            interactive.upsert(self._recount_interactive(having(batch, "rid"), batch_id), batch_id)
+            shows = having(batch, "rid", "start_time").select(*SHOW_BOUNDS)
+            # Matching passes over its rows several times, and they are a small part of the batch.
+            with cached(stack(shows, game_bounds(batch))) as arrived:
+                interactive.upsert(self._recount_interactive(arrived, batch_id), batch_id)
 
         with cached(batch):
             # One job reads and parses the batch, before the others share its rows.
@@ -91,7 +90,7 @@ class _Refresh:
 
     def _new_members(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What the batch adds to the distinct counts."""
-        sightings = having(batch, "metric").select(*increments.MEMBER_KEY)
+        sightings = increments.member_sightings(batch).select(*increments.MEMBER_KEY)
         new = first_arrivals(sightings, "day", f"{self.folder}/members", batch_id)
         counts = (F.sum(name).alias(name) for name in increments.DISTINCT_METRICS)
         return increments.member_increments(new).groupBy("day").agg(*counts)

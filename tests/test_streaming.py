@@ -14,6 +14,7 @@ from showtally.jobs.ingest import RequestStore
 from showtally.jobs.warehouse import Warehouse
 from showtally.operators.frames import literal_frame
 from showtally.operators.salting import BROADCAST_ROWS_OPTION
+from showtally.plans.increments import DISTINCT_METRICS, SUMMED_METRICS
 from showtally.sources.log_folder import LogFolder
 from showtally.sources.schemas import ACCESS_LOG, GAMES, GIFTS, PAYMENTS, SHOWS
 from showtally.streaming import interactive_shows
@@ -171,6 +172,31 @@ def test_the_report_counts_members_once_without_a_state_store(inbox, warehouse):
     assert not (inbox.folder / "job" / "progress" / "state").exists()
 
 
+def test_a_report_batch_reads_each_row_once_even_with_nulls_and_repeats(inbox, warehouse):
+    start, close = at("03-01 10:00"), at("03-01 11:00")
+    show, game, gift = (1, start, close, "live"), (1, 1, start, close), ("a", 1, start, "vcy", 4)
+    # Made-up lines: one launch twice, and a launch that names no device.
+    lines = [launch("a", "03-01", 1)] * 2 + [("a", log_line(at("03-04"), LAUNCH, "-"))]
+    delivery = {
+        SHOWS: [show, show, (None, start, close, "paid"), (2, start, close, None)],
+        GAMES: [game, game, (None, 2, start, close), (2, 2, start, None)],
+        GIFTS: [gift, gift, (None, 2, start, "vfc", 1), (None, None, at("03-02"), None, None)],
+        PAYMENTS: [("", None, start), (None, 5, start), (None, None, at("03-03"))],
+        ACCESS_LOG: lines,
+    }
+    for table, rows in delivery.items():
+        inbox.deliver(table, *rows)
+    query = keep_report(inbox.arriving, warehouse, Runner(str(inbox.folder / "job")))
+    query.awaitTermination()
+    metrics = ("interactive_show", *SUMMED_METRICS, *DISTINCT_METRICS)
+    empty_days = [(day, *[0] * len(metrics)) for day in (2, 3, 4)]
+    assert_rows(
+        warehouse.report.read().select(F.day("processing_date"), *metrics),
+        [(1, 2, 2, 1, 2, 2, 8, 1, 5, 2, 2, 1, 1, 0, 1), *empty_days],
+    )
+    assert query.recentProgress[0].numInputRows == sum(map(len, delivery.values()))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_first_arrivals_read_only_their_own_weeks(spark, tmp_path, set_option, broadcast_rows):
     set_option(BROADCAST_ROWS_OPTION, broadcast_rows)
