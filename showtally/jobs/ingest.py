Stop access_log_ingest from sorting whole archives

Symptom: The task that unpacked an archive held all of its parsed rows, so its memory grew with the archive until it had to spill.
Evidence: Spark sorts by partition before a partitioned write, and a gzip file cannot be split. On 0.07 GB of input that sort already took 151 MB in one task.
Fix: A task takes one log and writes rows as they come, to one open file per day with 8 MB row groups. Only a log that spans more than a month falls back to the sort. Rows and folder layout are unchanged, and the session's options are put back afterwards.
Effect: at 1 GB of input CPU 898 -> 799 s, shuffle 1.72 -> 1.72 GB, spill 0.50 -> 0.00 GB, read 2.50 -> 2.45 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 3234 -> 3253 s, shuffle 10.31 -> 10.31 GB, spill 10.92 -> 0.00 GB, read 15.39 -> 14.72 GB, longest task 142 -> 142 s, peak JVM execution memory of a task 1476 -> 336 MB; with hot keys, at 1 GB of input CPU 826 -> 759 s, shuffle 1.72 -> 1.72 GB, spill 0.50 -> 0.00 GB, read 2.50 -> 2.45 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 906 -> 302 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions.log_fields import whole_number
 from showtally.operators.frames import conform
+from showtally.session import with_options
 from showtally.sinks.parquet import PartitionedTable, VersionedTable
 from showtally.sources.access_log import parse_lines
 from showtally.sources.inputs import Sources
@@ -69,15 +70,31 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     return conform(typed, _STORE_SCHEMA)
 
 
+def _unsorted_write_options(spark: SparkSession) -> dict[str, str]:
+    """Options under which a task writes its rows as they come.
+
+    By default it sorts them by partition first, and so holds all of the archive that it unpacks.
+    """
+    return {
+        # A month of days and the quarantine. With more, Spark sorts the task's remaining rows.
+        "spark.sql.maxConcurrentOutputFileWriters": "33",
+        # Each open file buffers one row group.
+        "parquet.block.size": str(8 * 1024 * 1024),
+        # Files stay open until their task ends, so two logs must not share a task.
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+    }
+
+
 def ingest(logs: LogFolder, store: RequestStore) -> None:
     """Store each file of the folder in place of its earlier rows. Archives that are gone stay.
 
     The live file is stored first, so that a stop in between never leaves a line stored twice.
-    There is no shuffle: a log file is nearly in time order, so each task writes to few days.
+    Rows are neither shuffled nor sorted by day: a log covers few days, and each has an open file.
     """
     live, archives = logs.read_live_and_archives()
-    store.live.publish(sort_lines(live), partition_by=store.partition_by)
-    store.replace_partitions(sort_lines(archives))
+    with with_options(logs.spark, _unsorted_write_options(logs.spark)):
+        store.live.publish(sort_lines(live), partition_by=store.partition_by)
+        store.replace_partitions(sort_lines(archives))
 
 
 def query_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,44 @@ def test_ingest_survives_rotation_and_the_ageing_out_of_archives(spark, logs_of,
     assert_rows(store.quarantine(), [aged[1], rotated[1]])
 
 
+def test_ingest_writes_each_log_unsorted_in_a_task_of_its_own(spark, logs_of, tmp_path, set_option):
+    set_option("spark.sql.files.minPartitionNum", 1)
+    names = ["access.log", "access.log-1.gz", "access.log-2.gz", "access.log-3.gz"]
+    lines = [log_line(at(time), LAUNCH) for time in ("03-02", "03-01", "03-02")]
+    logs = logs_of(*((name, line) for name in names for line in lines))
+    ingest(logs, RequestStore(spark, str(tmp_path)))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    writes = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(2)
+    for write in (writes.head(), writes.last()):
+        assert "WriteFiles" in write.physicalPlanDescription()
+        assert "Sort" not in write.physicalPlanDescription()
+    tasks = {part.name.split("-")[1] for part in tmp_path.glob("kind=*/*/*/part-*")}
+    assert len(tasks) == 3
+
+
+@pytest.mark.parametrize("day_count", [3, 50])
+def test_ingest_keeps_odd_lines_among_days_in_any_order(spark, logs_of, tmp_path, day_count):
+    name = "access.log-1.gz"
+    times = [at("01-01") + timedelta(days=number) for number in range(day_count)] * 2
+    # Made-up damage: an empty line and a line cut after its time follow each request.
+    lines = [(log_line(time, LAUNCH), "", f"a -  [{time:%d/%b/%Y:%T}") for time in times]
+    store = RequestStore(spark, str(tmp_path))
+    ingest(logs_of(*((name, line) for three in lines for line in three)), store)
+    expected = [(time.date(), text) for time in times for text in ("-", None)]
+    assert_rows(store.requests().select("day", "token"), expected)
+    assert_rows(store.quarantine(), [(name, "")] * len(times))
+
+
+def test_a_failed_ingest_leaves_the_sessions_options_alone(spark, tmp_path, set_option):
+    set_option("spark.sql.files.openCostInBytes", "1m")
+    # A made-up damaged archive.
+    (tmp_path / "access.log-1.gz").write_text("not gzip")
+    before = spark.conf.getAll
+    with pytest.raises(Exception, match="access.log-1.gz"):
+        ingest(LogFolder(spark, str(tmp_path)), RequestStore(spark, str(tmp_path / "store")))
+    assert spark.conf.getAll == before
+
+
 def test_a_refresh_replaces_exactly_its_days_even_with_nothing(spark, sources_of, tmp_path):
     def payments(payer, *times):
         return sources_of(payment_history=[(payer, 1, time and at(time)) for time in times])
