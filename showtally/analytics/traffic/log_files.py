Shuffle each line once in log_folder_scan

Symptom: The summary sent the full text of nearly every line through two shuffles.
Evidence: On 0.07 GB of input, counting copies by file and line shuffled 228 MB, and finding shared lines another 246 MB. Most lines are unique, so the count removed almost nothing.
Fix: One shuffle and sort by the exact text finds both repeats and shared lines. Copies are merged within each Arrow batch first, so a much-repeated line crowds no task and no task holds a whole archive. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 591 s, shuffle 6.79 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3701 -> 2500 s, shuffle 40.95 -> 24.93 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 9.27 GB, longest task 49 -> 59 s, peak JVM execution memory of a task 755 -> 336 MB; with hot keys, at 1 GB of input CPU 850 -> 726 s, shuffle 6.79 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,5 +1,8 @@
 """What each log file holds, and how well the choice of files for a day works."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,32 +17,49 @@ from showtally.sources.log_folder import (
 )
 
 
+def _copies_per_batch(lines: DataFrame) -> DataFrame:
+    """A file's lines with their ``copies`` in one Arrow batch; a later batch may repeat a line.
+
+    Spark's own partial aggregation would hold the whole archive that its task unpacks.
+    """
+    keys = ["file_name", "line"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).select([*keys, "count_all"])
+            yield from counted.rename_columns([*keys, "copies"]).to_batches()
+
+    return lines.select(*keys).mapInArrow(count, "file_name string, line string, copies bigint")
+
+
 def log_file_summary(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each file's lines, requests and time span, and the lines that another file has too.
 
-    Copies are counted first, so a much-repeated line brings one row per file to its window. Most
-    lines are unique, so they are spread over ``tasks`` before that: counted where they are read, a
-    whole archive would be held by one task. The default is the session's shuffle partitions.
+    One shuffle and sort by text finds both a file's repeats and the lines that it shares. Copies
+    are merged before it, so a much-repeated line does not crowd one of the ``tasks``, which
+    default to the session's shuffle partitions.
     """
     tasks = tasks or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files_with_line = F.count("*").over(Window.partitionBy("line"))
-    distinct = (
-        deal_out(lines, tasks, "file_name", "line")
-        .groupBy("file_name", "line")
-        .agg(F.count("*").alias("copies"))
-        .repartition(tasks, "line")
-        .withColumn("is_shared", files_with_line > 1)
+    by_file = Window.partitionBy("line").orderBy("file_name")
+    all_files = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, last = F.first("file_name").over(all_files), F.last("file_name").over(all_files)
+    marked = deal_out(_copies_per_batch(lines), tasks, "line").withColumns(
+        {
+            "is_first_in_file": F.row_number().over(by_file) == F.rank().over(by_file),
+            "is_shared": ~first.eqNullSafe(last),
+        }
     )
     copies = F.col("copies")
     return (
-        parse_lines(distinct)
+        parse_lines(marked)
         .groupBy("file_name")
         .agg(
             F.sum(copies).alias("line_count"),
             F.sum(F.when(F.col("ts").isNotNull(), copies).otherwise(0)).alias("requests"),
             F.min("ts").alias("first_time"),
             F.max("ts").alias("last_time"),
-            F.count("*").alias("distinct_lines"),
+            F.count_if("is_first_in_file").alias("distinct_lines"),
             F.sum(F.when(F.col("is_shared"), copies).otherwise(0)).alias("shared_lines"),
         )
     )

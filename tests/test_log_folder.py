@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from showtally.analytics.traffic.log_files import log_file_summary
+from showtally.analytics.traffic.log_files import _copies_per_batch, log_file_summary
 from showtally.sources import log_folder
 from showtally.sources.log_folder import (
     LogFolder,
@@ -16,7 +16,7 @@ from showtally.sources.log_folder import (
 )
 from showtally.streaming.runner import Runner
 from tests.comparison import assert_rows
-from tests.tables import write_log_files
+from tests.tables import LAUNCH, at, log_line, write_log_files
 
 DAY = date(2024, 2, 29)
 OWN, NEXT, LIVE = "access.log-20240229.gz", "access.log-20240301.gz", "access.log"
@@ -85,6 +85,51 @@ def test_more_text_is_summarised_by_more_tasks(spark, tmp_path, monkeypatch):
     )
 
 
+def test_a_summary_shuffles_lines_once(spark, tmp_path):
+    folder = LogFolder(spark, write_log_files(tmp_path, LINES))
+    plan = log_file_summary(folder.read_all())._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\bline#", plan)) == 1
+
+
+def test_a_much_repeated_line_is_shuffled_once_per_batch(spark, tmp_path, set_option):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    folder = LogFolder(spark, write_log_files(tmp_path, [(OWN, "a"), (OWN, "")] * 150))
+    assert_rows(_copies_per_batch(folder.read_all()), [(OWN, "a", 50), (OWN, "", 50)] * 3)
+
+
+def test_a_summary_tells_invalid_bytes_apart(spark, tmp_path):
+    # Made-up corrupted lines, which are not UTF-8.
+    (tmp_path / LIVE).write_bytes(b"a\xff\na\xfe\na\xff\n")
+    (tmp_path / f"{LIVE}.1").write_bytes(b"a\xfe\na\xfd\n")
+    assert_rows(
+        log_file_summary(LogFolder(spark, str(tmp_path)).read_all()),
+        [(LIVE, 3, 0, None, None, 2, 1), (f"{LIVE}.1", 2, 0, None, None, 2, 1)],
+    )
+
+
+@pytest.mark.parametrize(("tasks", "batch_rows"), [(1, 100), (7, 1)])
+def test_a_summary_compares_repeated_empty_and_null_lines(spark, set_option, tasks, batch_rows):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    early, late = at("02-28 23:00"), at("02-29 01:00")
+    own, common = log_line(early, LAUNCH), log_line(late, LAUNCH)
+    texts = {
+        OWN: [own, own, common, common, "", None],
+        NEXT: [common, f"{common} ", " ", None, None],
+        None: ["", "", "a"],
+    }
+    rows = [(name, line) for name, lines in texts.items() for line in lines]
+    lines = spark.createDataFrame(rows, "file_name string, line string").coalesce(1)
+    assert_rows(
+        log_file_summary(lines, tasks),
+        [
+            (OWN, 6, 4, early, late, 4, 4),
+            (NEXT, 5, 2, late, late, 4, 3),
+            (None, 3, 0, None, None, 2, 2),
+        ],
+    )
+    assert_rows(log_file_summary(lines.limit(0), tasks), [])
+
+
 def test_restoring_a_folder_is_a_round_trip(sources_of):
     assert_rows(restore_log_folder(sources_of(access_log=LINES).log_lines).read_all(), LINES)
 
